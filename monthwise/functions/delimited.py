@@ -33,12 +33,8 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
 
 
-def _field_text(raw_field: Column) -> Column:
+def field_text(raw_field: Column) -> Column:
+    """What a raw field says: no enclosing quotes, and no outer spaces on either side of them."""
     trimmed = F.trim(raw_field)
     unquoted = F.regexp_replace(trimmed, r'\A"|"(")?', "$1")
     return F.when(trimmed.startswith('"'), F.trim(unquoted)).otherwise(trimmed)
-
-
-def fields(line: Column) -> Column:
-    """What a line's fields say: without enclosing quotes, and without outer spaces on either side of them."""
-    return F.transform(raw_fields(line), _field_text)

@@ -42,7 +42,7 @@ def clean_names(spark: SparkSession, source: Source) -> DataFrame:
     return (
         load(spark, source, "feed_files")
         .where(header != "")
-        .withColumn("raw_name", delimited.fields(header))
+        .withColumn("raw_name", F.transform(delimited.raw_fields(header), delimited.field_text))
         .withColumn("clean_name", clean_header(F.col("raw_name")))
         .select("file_id", F.posexplode(F.arrays_zip("raw_name", "clean_name")).alias("offset", "field"))
         .select("file_id", (F.col("offset") + 1).alias("pos"), "field.*")

@@ -10,7 +10,7 @@ Header wording varies between downloads, so fields are bound by position and onl
 
 import json
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,26 +46,30 @@ SERIES_KEYS = ("area_id", "measure")
 # Download times can tie, and file ids alone are not in time order.
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
+# The label fields that are read. Any others only count towards a line's length.
+_LABELS = ("period_code", "year", "month_name", "sex")
 
-def _layout() -> Column:
-    """The layout of each row's feed as a struct. Null for a feed that has none."""
-    layouts = json.dumps({feed: asdict(layout) for feed, layout in LAYOUTS.items()})
-    schema = "map<string, struct<measures array<string>, labels array<string>, decimal_comma boolean>>"
-    return F.try_element_at(F.from_json(F.lit(layouts), schema), "feed")
-
-
-def _fits(fields: Column, layout: Column) -> Column:
-    return F.array_size(fields) == F.array_size(layout["labels"]) + F.array_size(layout["measures"])
 
-
-def label_text(label: str) -> Column:
-    """The text of one label field of `feed_lines`. Null in feeds that have no such field."""
-    return F.get("fields", F.array_position("layout.labels", label).cast("int") - 1)
+def _layout() -> Column:
+    """What parsing needs to know about each row's feed, as a struct. Null for a feed that has no layout."""
+    facts = {
+        feed: {
+            "n_fields": len(layout.labels) + len(layout.measures),
+            "measures": layout.measures,
+            "decimal_comma": layout.decimal_comma,
+            **{f"{label}_at": at for at, label in enumerate(layout.labels)},
+        }
+        for feed, layout in LAYOUTS.items()
+    }
+    positions = ", ".join(f"{label}_at int" for label in _LABELS)
+    schema = f"map<string, struct<n_fields int, measures array<string>, decimal_comma boolean, {positions}>>"
+    return F.try_element_at(F.from_json(F.lit(json.dumps(facts)), schema), "feed")
 
 
 def is_sound() -> Column:
     """Whether each file's header fits its feed. Error pages, empty files and changed layouts do not."""
-    return _fits(delimited.raw_fields(delimited.header_line(F.col("csv_text"))), _layout()).eqNullSafe(True)
+    header = delimited.raw_fields(delimited.header_line(F.col("csv_text")))
+    return F.coalesce(F.size(header) == _layout()["n_fields"], F.lit(False))
 
 
 def current_files(files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
@@ -85,24 +89,26 @@ def current_files(files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) ->
 
 
 def feed_lines(sound_files: DataFrame) -> DataFrame:
-    """One row per non-empty data line, with the file's other columns.
+    """One row per non-empty data line, with the file's other columns and its feed's layout.
 
-    Adds the feed's `layout`, `line_no`, `line_text`, its `fields`, `fits` (their count is right), `date` (null if
-    the line names no valid month) and `sex` (null outside the hours feed).
+    Adds `line_no`, `line_text`, the raw `fields`, `fits` (their count is right), the text of each label field
+    (null in feeds without it) and `date` (null if the line names no valid month).
     """
-    carried = [name for name in sound_files.columns if name != "csv_text"]
     text = F.col("csv_text")
     lines = (
-        sound_files.withColumns({"layout": _layout(), "header_no": delimited.header_line_number(text)})
+        sound_files.withColumn("layout", _layout())
+        .select("*", "layout.*", delimited.header_line_number(text).alias("header_no"))
         .select("*", F.posexplode(delimited.text_lines(text)).alias("offset", "line_text"))
         .where("offset >= header_no AND line_text != ''")
-        .selectExpr(*carried, "layout", "offset + 1 AS line_no", "line_text")
+        .selectExpr("* EXCEPT (csv_text, layout, header_no, offset)", "offset + 1 AS line_no")
     )
-    month = F.coalesce(
-        parse_period_code(label_text("period_code")), parse_named_month(label_text("year"), label_text("month_name"))
+    labelled = with_computed_once(lines, fields=delimited.raw_fields(F.col("line_text"))).select(
+        "*",
+        F.expr("size(fields) = n_fields AS fits"),
+        *[delimited.field_text(F.get("fields", f"{label}_at")).alias(label) for label in _LABELS],
     )
-    lines = with_computed_once(lines, fields=delimited.fields(F.col("line_text")))
-    return with_computed_once(lines, fits=_fits(F.col("fields"), F.col("layout")), date=month, sex=label_text("sex"))
+    month = F.coalesce(parse_period_code(F.col("period_code")), parse_named_month(F.col("year"), F.col("month_name")))
+    return with_computed_once(labelled, date=month)
 
 
 def feed_cells(lines: DataFrame) -> DataFrame:
@@ -110,11 +116,10 @@ def feed_cells(lines: DataFrame) -> DataFrame:
     cell = F.col("cell")
     return (
         lines.where("fits")
-        .select("*", F.posexplode("layout.measures").alias("slot", "measure"))
-        .withColumn("cell", F.expr("get(fields, size(layout.labels) + slot)"))
-        .withColumn("plain", F.when(F.col("layout.decimal_comma"), to_plain_notation(cell)).otherwise(cell))
-        .withColumn("value", parse_plain_number(F.col("plain")))
-        .drop("slot", "plain")
+        .selectExpr("*", "posexplode(measures) AS (slot, measure)")
+        .withColumn("cell", delimited.field_text(F.expr("get(fields, n_fields - size(measures) + slot)")))
+        .withColumn("value", F.when(F.col("decimal_comma"), to_plain_notation(cell)).otherwise(cell))
+        .withColumn("value", parse_plain_number(F.col("value")))
     )
 
 
