@@ -2,12 +2,15 @@ import os
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from monthwise.session import build_session
+from monthwise.sources.inputs import SCHEMAS, table_path
 from monthwise.storage.folders import Folder
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.build import arrow_table
+from tests.support.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -20,31 +23,31 @@ def spark():
     }
     session = build_session("monthwise tests", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
-def data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data(spark, tmp_path_factory) -> str:
+    """A folder with the sample tables and the odd rows."""
+    samples, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("data")
+    for name, schema in SCHEMAS.items():
+        parts = [pq.read_table(table_path(samples, name)), arrow_table(schema, ODD_ROWS[name])]
+        pq.write_table(pa.concat_tables(parts), table_path(folder, name))
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
-def sql_on():
-    """Opens DuckDB with a view of each Parquet table in a folder."""
-
-    def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-        connection = duckdb.connect()
-        for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        return connection
-
-    return connect
+def duck(data) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of each table in `data`."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.read_parquet(table_path(data, name)).create_view(name)
+    return connection
 
 
 @pytest.fixture

@@ -1 +1,5 @@
 """Test helpers: builders of small inputs, slow but obvious versions of the algorithms, and row comparison."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

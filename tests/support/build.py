@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from monthwise.sources.inputs import SCHEMAS
 from monthwise.window import shift_months
+from tests.support.slow_documents import COLUMN_LETTERS
 
 _SHEET_NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -113,5 +114,5 @@ def workbook(rows_xml: str, shared_xml: str = "", n_sheets: int = 5) -> bytes:
 
 def counts_workbook(counts) -> bytes:
     """A workbook with the counts side by side from cell D7."""
-    cells = "".join(f"<c><v>{count}</v></c>" for count in counts)
-    return workbook(f'<row r="7"><c r="C7"/>{cells}</row>')
+    cells = "".join(f'<c r="{COLUMN_LETTERS[n]}7"><v>{count}</v></c>' for n, count in enumerate(counts, start=3))
+    return workbook(f'<row r="7">{cells}</row>')

@@ -10,8 +10,8 @@ from itertools import count, product
 from string import ascii_uppercase
 from xml.dom import minidom
 
-_COLUMN_LETTERS = ["".join(letters) for size in (1, 2, 3) for letters in product(ascii_uppercase, repeat=size)]
-_COLUMN_NUMBERS = {letters: number for number, letters in enumerate(_COLUMN_LETTERS, start=1)}
+COLUMN_LETTERS = ["".join(letters) for size in (1, 2, 3) for letters in product(ascii_uppercase, repeat=size)]
+_COLUMN_NUMBERS = {letters: number for number, letters in enumerate(COLUMN_LETTERS, start=1)}
 
 
 def links(html: str | None) -> list[str]:
