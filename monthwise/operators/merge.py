@@ -2,29 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.operators.skew import shuffle_width
 from monthwise.storage.folders import Folder
 from monthwise.storage.scratch import cached
-from monthwise.storage.tables import SavedTable, partitions_of
+from monthwise.storage.tables import SavedTable, in_partitions, partitions_of
 
 
-def _same(keys: Sequence[str]) -> list[Column]:
-    return [F.col(f"incoming.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
+def _beside_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The load's rows and the stored ones in one table, told apart by `is_new`."""
+    return rows.withColumn("is_new", F.lit(True)).union(stored.select(*rows.columns, F.lit(False)))
 
 
-def insert_new(table: SavedTable, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-    """Add one row for each combination of keys that a partitioned table lacks, null equalling null.
+def insert_new(table: SavedTable, rows: DataFrame, **stamps) -> set[str]:
+    """Add each distinct row that a partitioned table lacks, null equalling null, with `stamps` as further columns.
 
-    The keys must determine the partition. Returns the partitions that the load has rows for, new or not.
+    Returns the partitions that the load has rows for, new or not.
     """
+    stamped = {name: F.lit(value) for name, value in stamps.items()}
+    if not table.exists():
+        table.replace(rows.distinct().withColumns(stamped))
+        return table.partitions()
     touched = partitions_of(rows, table.partition_by)
-    new = rows.dropDuplicates(list(keys))
-    if table.exists():
-        new = new.alias("incoming").join(table.read(touched).alias("stored"), _same(keys), "left_anti")
-    table.append(new)
+    distinct = _beside_stored(rows, table.read(touched)).groupBy(*rows.columns).agg(F.every("is_new").alias("is_new"))
+    table.append(distinct.where("is_new").drop("is_new").withColumns(stamped))
     return touched
 
 
@@ -49,13 +52,12 @@ class LatestVersions:
         if not self.table.exists():
             self.table.replace(rows, n_buckets=n_buckets)
             return
-        with cached(rows), cached(self._winners(rows)) as winners:
-            if changed := partitions_of(winners, "bucket"):
-                replaced = winners.select(*self.keys).alias("incoming")
-                kept = self.table.read(changed).alias("stored").join(replaced, _same(self.keys), "left_anti")
-                self.table.replace_partitions(kept.unionByName(winners), changed)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        stored = self.table.read(partitions_of(rows, "bucket")).select(*self.keys, *self.version)
-        held, offered = (F.struct(*[f"{side}.{name}" for name in self.version]) for side in ("stored", "incoming"))
-        return rows.alias("incoming").join(stored.alias("stored"), [*_same(self.keys), held >= offered], "left_anti")
+        with cached(rows), cached(self._merged(rows)) as merged:
+            if changed := partitions_of(merged.where("is_new"), "bucket"):
+                self.table.replace_partitions(merged.where(in_partitions("bucket", changed)).drop("is_new"), changed)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The buckets that the load touches, as they are after it. Between equal versions the stored one stays."""
+        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version), "is_new"))
+        candidates = _beside_stored(rows, self.table.read(partitions_of(rows, "bucket")))
+        return candidates.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")

@@ -21,15 +21,19 @@ TREND_YEARS = 5
 TREND_WINDOW = TREND_YEARS * MONTHS_PER_YEAR + 1
 
 _MONTHS_PER_QUARTER = 3
+# Matrices of about this many points stay in the processor's cache.
+_POINTS_PER_FIT = 10_000
 # Spacings that divide a year, widest first.
 _STEPS = (12, 6, 4, 3, 2, 1)
 
 
 def _fit_batch(slots: pd.Series, values: pd.Series, periods: pd.Series, windows: pd.Series) -> pd.DataFrame:
-    """Fit the series of a batch, all those of one shape at once. `slots` places their values on a regular grid."""
-    shapes = pd.DataFrame({"length": [at[-1] + 1 for at in slots], "period": periods, "window": windows}).dropna()
+    """Fit the series of a batch, many of one shape at once. `slots` places their values on a regular grid."""
+    shapes = pd.DataFrame({"length": [at[-1] + 1 for at in slots], "period": periods, "window": windows})
+    shapes = shapes.dropna().astype(int)
+    shapes["chunk"] = shapes.groupby(list(shapes)).cumcount() * shapes["length"] // _POINTS_PER_FIT
     seasons, trends = [None] * len(slots), [None] * len(slots)
-    for (length, period, window), rows in shapes.astype(int).groupby(["length", "period", "window"]).groups.items():
+    for (length, period, window, _), rows in shapes.groupby(list(shapes)).groups.items():
         grid = np.full((len(rows), length), np.nan)
         for line, row in zip(grid, rows, strict=True):
             line[slots[row]] = values[row]
@@ -41,7 +45,7 @@ def _fit_batch(slots: pd.Series, values: pd.Series, periods: pd.Series, windows:
 def _pack(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series: its `points` in order, their `offsets` in months from the first, and `n_known` values."""
     point = F.struct("date", *[name for name in series.columns if name not in (*keys, "date")])
-    packed = series.groupBy(*keys).agg(
+    packed = spread(series, *keys).groupBy(*keys).agg(
         F.sort_array(F.collect_list(point)).alias("points"),
         F.min("date").alias("first_date"),
         F.count("value").alias("n_known"),
@@ -53,7 +57,7 @@ def _fit(packed: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) ->
     """Fit packed series by their `step_months`, `period` and `trend_window`. One with a null period is skipped."""
     fit = F.pandas_udf(_fit_batch, "season array<double>, trend array<double>")
     slots = F.transform("offsets", lambda offset: (offset / F.col("step_months")).cast("int"))
-    fitted = spread(packed, *keys).withColumn("fit", fit(slots, "points.value", "period", "trend_window"))
+    fitted = packed.withColumn("fit", fit(slots, "points.value", "period", "trend_window"))
     points = fitted.select(*keys, *carried, "fit", F.posexplode("points").alias("place", "point"))
     season, trend = (finite(F.get(F.col("fit")[part], "place")) for part in ("season", "trend"))
     value = F.col("point.value")

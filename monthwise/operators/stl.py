@@ -9,7 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 ROBUST_PASSES = 15
 
-_POINTS_PER_BLOCK = 128
+_POINTS_PER_BLOCK = 32
 # Residuals this small beside a series' range are rounding noise, and count as zero.
 _NOISE = 1e-12
 
@@ -39,7 +39,8 @@ class _LocalLines:
         terms = np.stack([weights, weights * values], axis=1)
         sums = [(terms[:, :, near] @ moments).reshape(len(values), 6, -1) for near, moments in self._blocks]
         total, *others = np.concatenate(sums, axis=2).transpose(1, 0, 2)
-        centre, square, level, product, _ = others / np.where(total > 0, total, 1)
+        divisor = np.where(total > 0, total, 1)
+        centre, square, level, product = (moment / divisor for moment in others[:4])
         variance = square - centre**2
         slope = (product - centre * level) / np.where(variance > self._least_variance, variance, np.inf)
         return np.where(total > 0, level - slope * centre, values)
@@ -50,13 +51,20 @@ def _phase_sums(values: np.ndarray, period: int) -> np.ndarray:
     return np.hstack([values, padding]).reshape(len(values), -1, period).sum(axis=1)
 
 
-def _cycle(detrended: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
-    """Each phase's weighted mean, continued a cycle past both ends. A phase with no weight keeps its values."""
+def _season(detrended: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
+    """Each phase's weighted mean, less what a low-pass filter finds in them. A phase with no weight keeps its values."""
     length = detrended.shape[1]
-    source = np.r_[0:period, 0:length, length - period : length]
     total = _phase_sums(weights, period)
     mean = _phase_sums(weights * detrended, period) / np.where(total > 0, total, 1)
-    return np.where(total[:, source % period] > 0, mean[:, source % period], detrended[:, source])
+    # The filter's three moving averages use up one cycle at each end.
+    extended = np.r_[0:period, 0:length, length - period : length]
+    cycle = np.where(total[:, extended % period] > 0, mean[:, extended % period], detrended[:, extended])
+    averages = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3)) / (3 * period**2)
+    drift = sliding_window_view(cycle, len(averages), axis=1) @ averages
+    # Of a cycle that repeats exactly they leave a constant, which the filter's loess step would not change.
+    if (uneven := (total == 0).any(axis=1)).any():
+        drift[uneven] = _LocalLines(length, period | 1).fit(drift[uneven], np.ones_like(drift[uneven]))
+    return cycle[:, period:-period] - drift
 
 
 def _robustness(residuals: np.ndarray, known: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -77,14 +85,11 @@ def fit(series: np.ndarray, period: int, trend_window: int) -> tuple[np.ndarray,
     values = values - origin
     noise = _NOISE * np.abs(values).max(axis=1, keepdims=True)
 
-    low_pass, trend_lines = _LocalLines(len(grid), max(3, period | 1)), _LocalLines(len(grid), trend_window)
-    moving_average = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3)) / (3 * period**2)
+    trend_lines = _LocalLines(len(grid), trend_window)
     season, trend, weights = np.zeros_like(values), np.zeros_like(values), known.astype(float)
     for _ in range(1 + ROBUST_PASSES):
         if period > 1:
-            cycle = _cycle(values - trend, weights, period)
-            drift = sliding_window_view(cycle, len(moving_average), axis=1) @ moving_average
-            season = cycle[:, period:-period] - low_pass.fit(drift, np.ones_like(drift))
+            season = _season(values - trend, weights, period)
         trend = trend_lines.fit(values - season, weights)
         weights = _robustness(np.abs(values - season - trend), known, noise)
 

@@ -20,7 +20,7 @@ from monthwise.sources.workbooks import SheetRange, range_cells, read_ranges
 @job
 def extract_links(spark: SparkSession, source: Source) -> DataFrame:
     """The target of every anchor on every page, in document order."""
-    return page_links(load(spark, source, "link_pages"))
+    return page_links(load(spark, source, "link_pages")).drop("url")
 
 
 @job

@@ -1,4 +1,4 @@
-"""Quick estimates from the member records. Tasks shuffle only summaries of bounded size, never members or wages."""
+"""Quick estimates from the member records. Each group is summarised in bounded space, however many records it has."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -16,6 +16,8 @@ from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 _SKETCH_BITS = 14
 # An estimated quantile is off by at most one part in this many of its group's rows.
 _QUANTILE_ACCURACY = 1000
+# What a row of a broadcast table takes in memory besides its text.
+_BYTES_PER_ROW = 64
 
 
 def _mature_records(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
@@ -34,16 +36,24 @@ def _quantiles(records: DataFrame, keys: Sequence[str], value: Column, levels: M
 
 
 @job
-def approx_members_by_country(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Records and estimated distinct members per month and country of citizenship."""
-    return (
-        _mature_records(spark, source, as_of)
-        .groupBy("member_id", "date")
-        .count()
-        .join(load(spark, source, "members"), "member_id", "left")
-        .groupBy("date", "country")
-        .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_members"))
-    )
+def approx_members_by_country(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, max_broadcast_bytes: int = 64 * 2**20
+) -> DataFrame:
+    """Records and estimated distinct members per month and country of citizenship.
+
+    If the register is small enough to broadcast, only sketches are ever shuffled. A larger one has to be joined
+    by member, and once the records are reduced to member-months for that, the exact count comes for free.
+    """
+    records = _mature_records(spark, source, as_of)
+    countries = load(spark, source, "members").select("member_id", "country").dropna()
+    (register_bytes,) = countries.agg(F.sum(F.octet_length("country") + _BYTES_PER_ROW)).first()
+    if (register_bytes or 0) <= max_broadcast_bytes:
+        joined = records.join(F.broadcast(countries), "member_id", "left")
+        n_records, n_members = F.count("*"), F.hll_sketch_estimate(_member_sketch())
+    else:
+        joined = records.groupBy("member_id", "date").count().join(countries, "member_id", "left")
+        n_records, n_members = F.sum("count"), F.count("*")
+    return joined.groupBy("date", "country").agg(n_records.alias("n_records"), n_members.alias("n_members"))
 
 
 def roll_up_sketches(sketches: DataFrame, first_month: date) -> DataFrame:

@@ -30,6 +30,10 @@ class FeedLayout:
     labels: tuple[str, ...] = ("period_code",)
     decimal_comma: bool = True
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.labels + self.measures
+
 
 LAYOUTS = {
     "prices": FeedLayout(("cpi", "cpi_ex_housing")),
@@ -50,26 +54,27 @@ DOWNLOAD_ORDER = ("fetched_at", "file_id")
 _LABELS = ("period_code", "year", "month_name", "sex")
 
 
-def _layout() -> Column:
+def layout_of_feed() -> Column:
     """What parsing needs to know about each row's feed, as a struct. Null for a feed that has no layout."""
     facts = {
         feed: {
-            "n_fields": len(layout.labels) + len(layout.measures),
+            "names": layout.names,
+            "n_fields": len(layout.names),
             "measures": layout.measures,
             "decimal_comma": layout.decimal_comma,
             **{f"{label}_at": at for at, label in enumerate(layout.labels)},
         }
         for feed, layout in LAYOUTS.items()
     }
-    positions = ", ".join(f"{label}_at int" for label in _LABELS)
-    schema = f"map<string, struct<n_fields int, measures array<string>, decimal_comma boolean, {positions}>>"
-    return F.try_element_at(F.from_json(F.lit(json.dumps(facts)), schema), "feed")
+    columns = ["names array<string>", "n_fields int", "measures array<string>", "decimal_comma boolean"]
+    columns += [f"{label}_at int" for label in _LABELS]
+    return F.try_element_at(F.from_json(F.lit(json.dumps(facts)), f"map<string, struct<{', '.join(columns)}>>"), "feed")
 
 
 def is_sound() -> Column:
     """Whether each file's header fits its feed. Error pages, empty files and changed layouts do not."""
     header = delimited.raw_fields(delimited.header_line(F.col("csv_text")))
-    return F.coalesce(F.size(header) == _layout()["n_fields"], F.lit(False))
+    return F.coalesce(F.size(header) == layout_of_feed()["n_fields"], F.lit(False))
 
 
 def current_files(files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
@@ -96,7 +101,7 @@ def feed_lines(sound_files: DataFrame) -> DataFrame:
     """
     text = F.col("csv_text")
     lines = (
-        sound_files.withColumn("layout", _layout())
+        sound_files.withColumn("layout", layout_of_feed())
         .select("*", "layout.*", delimited.header_line_number(text).alias("header_no"))
         .select("*", F.posexplode(delimited.text_lines(text)).alias("offset", "line_text"))
         .where("offset >= header_no AND line_text != ''")

@@ -58,6 +58,12 @@ def member_presence(records: DataFrame, span: MonthSpan | None = None, by: Seque
     return pack_months(active_records(records, span), ["member_id", *by])
 
 
+def with_register(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `registered` and the register's attributes. Reduce hot members to a few rows before calling this."""
+    register = members.select("member_id", F.lit(True).alias("registered"), "sex", "country")
+    return rows.join(register, "member_id", "left").fillna({"registered": False})
+
+
 def delay_days(received_at: Column | str = "received_at") -> Column:
     """Calendar days from the first day of the month reported on to the day the report arrived."""
     return F.datediff(F.to_date(received_at), "date")

@@ -10,9 +10,9 @@ WORKBOOK_SUFFIX = ".xlsx"
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """`(area_id, pos, href)` for every anchor, numbered from 1 in document order."""
-    links = pages.select("area_id", F.posexplode(anchor_targets(F.col("html"))).alias("offset", "href"))
-    return links.select("area_id", (F.col("offset") + 1).alias("pos"), "href")
+    """`(area_id, url, pos, href)` for every anchor of the page at `url`, numbered from 1 in document order."""
+    links = pages.select("area_id", "url", F.posexplode(anchor_targets(F.col("html"))).alias("offset", "href"))
+    return links.select("area_id", "url", (F.col("offset") + 1).alias("pos"), "href")
 
 
 def first_links(pages: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:

@@ -1,11 +1,11 @@
 -- The fields of each feed.
-SELECT feed, n_labels, measures, n_labels + len(measures) AS n_fields
+SELECT feed, measures, labels || measures AS names, len(labels) AS n_labels, len(names) AS n_fields
 FROM (VALUES
-    ('prices', 1, ['cpi', 'cpi_ex_housing']),
-    ('wages', 1, ['private_sector', 'public_sector']),
-    ('slack', 1, ['slack']),
-    ('hours', 3, ['hours_x10']),
-    ('travellers', 1, ['n_domestic', 'n_foreign']),
-    ('stays', 2, ['stays']),
-    ('survey', 1, ['population', 'unemployed'])
-) AS layouts (feed, n_labels, measures)
+    ('prices', ['period_code'], ['cpi', 'cpi_ex_housing']),
+    ('wages', ['period_code'], ['private_sector', 'public_sector']),
+    ('slack', ['period_code'], ['slack']),
+    ('hours', ['period_code', 'sex', 'unit'], ['hours_x10']),
+    ('travellers', ['period_code'], ['n_domestic', 'n_foreign']),
+    ('stays', ['year', 'month_name'], ['stays']),
+    ('survey', ['period_code'], ['population', 'unemployed'])
+) AS layouts (feed, labels, measures)

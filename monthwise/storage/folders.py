@@ -17,10 +17,12 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, class_name)
+
     def _resolve(self):
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
         """The path with its scheme, so that it means the same outside Spark."""
@@ -39,6 +41,12 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a pattern such as `*.json`, without fetching the rest."""
+        file_system, path = (self / pattern)._resolve()
+        in_order = file_system.globStatus(path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that does not exist yet."""
         file_system, path = self._resolve()
@@ -75,8 +83,8 @@ class Journal:
     folder: Folder
 
     def latest(self) -> dict | None:
-        names = self.folder.names()
-        return self.folder.read_json(names[-1]) if names else None
+        name = self.folder.last_name("*.json")
+        return self.folder.read_json(name) if name else None
 
     def add(self, note: dict, after: dict | None) -> None:
         """Add the note that follows `after`. Fails if another writer has added it in the meantime."""

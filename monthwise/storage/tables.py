@@ -8,7 +8,7 @@ halfway is in no note, so the table stays as it was and the write can simply be
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,10 +18,18 @@ from monthwise.storage.scratch import output_folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _partition_name(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+
+
 def partitions_of(rows: DataFrame, column: str) -> set[str]:
     """The partitions that rows fall in. Tables are partitioned by date or bucket number, so there are few."""
-    names = rows.select(column).distinct().select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
-    return {name for (name,) in names.collect()}
+    return {name for (name,) in rows.select(column).distinct().select(_partition_name(column)).collect()}
+
+
+def in_partitions(column: str, partitions: Collection[str]) -> Column:
+    """Whether a row falls in one of the partitions."""
+    return _partition_name(column).isin(*partitions)
 
 
 def _partition_of(folder_name: str) -> str:
@@ -44,6 +52,10 @@ class SavedTable:
         """What writers have noted about the table, such as the last batch it holds."""
         return (self._journal.latest() or {}).get("properties", {})
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {_partition_of(name) for name in self._folder_names()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as it is now. Later writes do not change the rows returned."""
         note = self._journal.latest()
@@ -64,6 +76,8 @@ class SavedTable:
         """Swap the named partitions for these rows. The files of all others are neither read nor rewritten."""
         previous = self._journal.latest()
         kept = [name for name in previous["folders"] if _partition_of(name) not in partitions] if previous else []
+        if kept and (stored := StructType.fromJson(previous["schema"]).simpleString()) != rows.schema.simpleString():
+            raise ValueError(f"{self.folder.path} holds {stored}, not {rows.schema.simpleString()}")
         self._commit(rows, previous, kept, properties)
 
     def append(self, rows: DataFrame, **properties) -> None:
@@ -72,10 +86,13 @@ class SavedTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention policy to clear once nobody reads or writes them."""
-        in_use = {name.partition("/")[0] for name in (self._journal.latest() or {}).get("folders", [])}
+        in_use = {name.partition("/")[0] for name in self._folder_names()}
         writes = [name for name in self.folder.names() if name.startswith("write=")]
         return [(self.folder / name).path for name in writes if name not in in_use]
 
+    def _folder_names(self) -> list[str]:
+        return (self._journal.latest() or {}).get("folders", [])
+
     def _commit(self, rows: DataFrame, previous: dict | None, kept: list[str], properties: dict) -> None:
         note = {
             "folders": kept + self._write(rows),

@@ -24,13 +24,15 @@ class RecordIngest(Stream):
     """Keeps each distinct usable record once, and sets the others aside.
 
     Copies can come any time apart, so remembering records as streaming state would mean holding the whole table
-    there. But copies share their arrival time: a batch is checked against just those months of the saved table.
+    there. But copies share their arrival time, so the table is partitioned by it and a batch is checked against
+    its own partitions only. At high volumes, choose `day` as the `partition_grain` before the first batch.
     """
 
     inputs = ("member_months",)
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, partition_grain: str = "month"):
         super().__init__(folder)
+        self.partition_grain = partition_grain
         self.accepted = SavedTable(folder / "accepted", partition_by="received_in")
         self.quarantine = SavedTable(folder / "quarantine")
 
@@ -39,8 +41,8 @@ class RecordIngest(Stream):
 
     def save_batch(self, records: DataFrame, batch_id: int) -> None:
         usable = dated_records(records.where(F.col("member_id").isNotNull()))
-        filed = usable.withColumn("received_in", F.trunc(F.to_date("received_at"), "month"))
-        insert_new(self.accepted, filed, filed.columns)
+        received_in = F.to_date(F.date_trunc(self.partition_grain, F.to_date("received_at")))
+        insert_new(self.accepted, usable.withColumn("received_in", received_in))
         if self.quarantine.properties().get("batch_id") != batch_id:
             self.quarantine.append(rejected_records(records), batch_id=batch_id)
 

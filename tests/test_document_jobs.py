@@ -10,10 +10,11 @@ from tests.support.compare import assert_matches_sql
 
 HELPER_VIEWS = {
     "series": statements()["feed_series_table"],
+    "candidates": """
+        SELECT area_id, pos, if(href LIKE 'http%', '', array_to_string(string_split(url, '/')[:3], '/')) || href AS url
+        FROM links JOIN link_pages USING (area_id) WHERE href LIKE '%.xlsx'""",
     "chosen": """
-        SELECT area_id, count(*) AS n_links, min(pos) AS pos,
-               arg_min(if(href LIKE 'http%', href, array_to_string(string_split(url, '/')[:3], '/') || href), pos) AS url
-        FROM links JOIN link_pages USING (area_id) WHERE href LIKE '%.xlsx' GROUP BY area_id""",
+        SELECT area_id, count(*) AS n_links, min(pos) AS pos, arg_min(url, pos) AS url FROM candidates GROUP BY ALL""",
     "dated_cells": """
         SELECT *, (DATE '2000-01-01'
                    + to_months(row_number() OVER (PARTITION BY url ORDER BY row_no, col_no)::INT))::DATE AS date
@@ -37,6 +38,7 @@ EXPECTED = {
     "clean_names": "FROM header_names",
     "extract_links": "FROM links",
     "workbook_link_choice": "FROM chosen",
+    "workbook_link_candidates": "SELECT *, url IN (SELECT url FROM workbooks) AS landed FROM candidates",
     "scan_xlsx_range": "FROM cells",
     "scan_flat_archive": "FROM observations",
     "stream_register_counts": "FROM registered WHERE date >= '2020-01-01'",
@@ -86,6 +88,10 @@ EXPECTED = {
                arg_max(rate, day) = max(obs_value) AS agrees
         FROM daily LEFT JOIN monthly ON monthly.country = daily.country AND monthly.date = date_trunc('month', day)
         GROUP BY 1, 2""",
+    "conflicting_policy_rates": """
+        SELECT country, date, count(*) AS n_observations, min(obs_value) / 100 AS lowest_rate,
+               max(obs_value) / 100 AS highest_rate
+        FROM monthly GROUP BY ALL HAVING count(DISTINCT obs_value) > 1""",
     "untranslated_countries": """
         SELECT country, if(country IN (SELECT country FROM country_names), 'null_name', 'not_listed') AS reason,
                count(*) AS n_observations, min(date) AS first_date, max(date) AS last_date
