@@ -39,9 +39,10 @@ def is_yyyymm(code: Column) -> Column:
     return code.isNotNull() & code.rlike(r"\A[0-9]{4}(?:0[1-9]|1[0-2])\z")
 
 
-def parse_yyyymm(code: Column) -> Column:
-    """The month of a code such as `202003`."""
-    return F.when(is_yyyymm(code), _first_day(code.substr(1, 4), code.substr(5, 2)))
+def yyyymm_index(code: Column) -> Column:
+    """The `month_index` of a code that `is_yyyymm`. This runs on every member record, so it is plain arithmetic."""
+    number = code.try_cast("int")
+    return (number / 100).cast("int") * 12 + number % 100 - 1
 
 
 def parse_year_month(text: Column) -> Column:
@@ -73,7 +74,7 @@ def month_index(day: Column | str) -> Column:
 
 def month_at_index(index: Column) -> Column:
     """The inverse of `month_index`."""
-    return _first_day(F.floor(index / 12), index % 12 + 1)
+    return _first_day(F.floor(index / 12), F.pmod(index, F.lit(12)) + 1)
 
 
 def months_from(earlier: Column | str, later: Column | str) -> Column:

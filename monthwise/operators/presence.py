@@ -10,17 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_at_index, month_index
+from monthwise.functions.dates import month_at_index
 
 _MONTHS_PER_BLOCK = 64
 
 
 def pack_months(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The months (`date`) in which each combination of keys has a row. Works on streams too."""
-    month = F.col("month_index")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month % _MONTHS_PER_BLOCK)
-    bits = rows.select(*keys, month_index("date").alias("month_index")).select(
-        *keys, (month / _MONTHS_PER_BLOCK).cast("int").alias("block"), bit.alias("mask")
+    """The months (`month_index`) in which each combination of keys has a row. Works on streams too."""
+    bits = rows.selectExpr(
+        *keys,
+        f"int(month_index div {_MONTHS_PER_BLOCK}) AS block",
+        f"shiftleft(1L, month_index % {_MONTHS_PER_BLOCK}) AS mask",
     )
     return merge_months(bits, keys)
 

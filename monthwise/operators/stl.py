@@ -52,7 +52,7 @@ def _phase_sums(values: np.ndarray, period: int) -> np.ndarray:
 
 
 def _season(detrended: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
-    """Each phase's weighted mean, less what a low-pass filter finds in them. A phase with no weight keeps its values."""
+    """Each phase's weighted mean, less what passes a low-pass filter. A phase with no weight keeps its values."""
     length = detrended.shape[1]
     total = _phase_sums(weights, period)
     mean = _phase_sums(weights * detrended, period) / np.where(total > 0, total, 1)

@@ -15,7 +15,7 @@ from monthwise.sources.feeds import DOWNLOAD_ORDER, feed_cells, feed_lines, feed
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.landing import land_feeds, read_landed_feeds
 from monthwise.storage.folders import Folder
-from monthwise.storage.scratch import materialize, output_folder, scratch_folder
+from monthwise.storage.scratch import cached, output_folder, scratch_folder
 from monthwise.storage.tables import save_table
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
@@ -75,10 +75,10 @@ def feed_quarantine(spark: SparkSession, source: Source, *, output_dir: str | No
         F.lit(0).alias("line_no"),
         F.when(has_header, "bad_header").otherwise("empty_file").alias("reason"),
     )
-    lines = materialize(judge_lines(files.where(is_sound())))
-    save_table(lines.where(F.col("reason").isNull()).drop("reason"), output_dir, "accepted_feed_lines")
-    rejected = lines.where(F.col("reason").isNotNull()).unionByName(rejected_files, allowMissingColumns=True)
-    return save_table(rejected, output_dir, "feed_quarantine")
+    with cached(judge_lines(files.where(is_sound()))) as lines:
+        save_table(lines.where(F.col("reason").isNull()).drop("reason"), output_dir, "accepted_feed_lines")
+        rejected = lines.where(F.col("reason").isNotNull()).unionByName(rejected_files, allowMissingColumns=True)
+        return save_table(rejected, output_dir, "feed_quarantine")
 
 
 @job

@@ -123,7 +123,7 @@ def member_count_nowcast(
     arrivals = materialize(arrival_counts(received, window.to_date))
 
     # The run date's own arrivals are not in yet, hence one day less.
-    ages = month_rows(spark, newest).select(F.col("date").alias("month"), (days_since("date", as_of) - 1).alias("age_days"))
+    ages = month_rows(spark, newest).toDF("month").withColumn("age_days", days_since("month", as_of) - 1)
     usual = _pooled_by_age(ages, arrivals, window.settled).select(
         F.col("month").alias("date"), F.coalesce(F.try_divide("n_reported", "n_final"), F.lit(1.0)).alias("share")
     )

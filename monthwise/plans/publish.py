@@ -47,8 +47,9 @@ class Indicator:
     figure: str = "value"
     sorted_by_date: bool = False
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy("date") if self.sorted_by_date else rows
+    def rows_to_save(self, inputs: Inputs) -> DataFrame:
+        rows = self.compute(inputs)
+        return rows.sortWithinPartitions("date") if self.sorted_by_date else rows
 
 
 def _market_share(inputs: Inputs) -> DataFrame:
@@ -96,8 +97,8 @@ INDICATORS = {
 def save_indicator(name: str, spark: SparkSession, source: Source, as_of: date, output_dir: str | None) -> DataFrame:
     """Compute one indicator, save it under its name in place of the previous run's, and read it back."""
     indicator = INDICATORS[name]
-    rows = indicator.compute(Inputs(spark, source, ReportingWindow(as_of)))
-    return indicator.arrange(save_table(indicator.arrange(rows), output_dir, name))
+    saved = save_table(indicator.rows_to_save(Inputs(spark, source, ReportingWindow(as_of))), output_dir, name)
+    return saved.orderBy("date") if indicator.sorted_by_date else saved
 
 
 @job

@@ -72,11 +72,9 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     problems = _problems(rows.schema, declared)
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    columns = []
-    for field in declared:
-        column = F.col(field.name).cast(field.dataType)
-        columns.append((finite(column) if field.dataType == T.DoubleType() else column).alias(field.name))
-    return rows.select(*columns)
+    casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared]
+    doubles = [field.name for field in declared if field.dataType == T.DoubleType()]
+    return rows.selectExpr(*casts).withColumns({name: finite(F.col(name)) for name in doubles})
 
 
 def load(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import is_yyyymm, parse_yyyymm
+from monthwise.functions.dates import is_yyyymm, month_at_index, yyyymm_index
 from monthwise.functions.labels import age_band
 from monthwise.operators.presence import pack_months
 from monthwise.window import MonthSpan
@@ -34,12 +34,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def dated_records(records: DataFrame, span: MonthSpan | None = None) -> DataFrame:
-    """Records with a valid period, within the span if there is one, with their month as `date`."""
+    """Records with a valid period, within the span if there is one, with their month as `date` and `month_index`."""
     code = F.col("period_code")
     if span is not None:
         # A range on the code as stored reaches Parquet and database scans. One on the parsed date would not.
         records = records.where(code.between(*[f"{end.year:04d}{end.month:02d}" for end in (span.first, span.last)]))
-    return records.where(is_yyyymm(code)).withColumn("date", parse_yyyymm(code))
+    indexed = records.where(is_yyyymm(code)).withColumn("month_index", yyyymm_index(code))
+    return indexed.withColumn("date", month_at_index(F.col("month_index")))
 
 
 def active_records(records: DataFrame, span: MonthSpan | None = None) -> DataFrame:
@@ -49,8 +50,8 @@ def active_records(records: DataFrame, span: MonthSpan | None = None) -> DataFra
 
 
 def distinct_active_records(records: DataFrame, span: MonthSpan | None = None) -> DataFrame:
-    """`active_records` without `age_band`, with records that are equal in every column counted once."""
-    return active_records(records, span).drop("period_code", "age_band").distinct()
+    """Active records with `date` in place of `period_code`, those equal in every column counted once."""
+    return active_records(records, span).drop("period_code", "month_index", "age_band").distinct()
 
 
 def member_presence(records: DataFrame, span: MonthSpan | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ halfway is in no note, so the table stays as it was and the write can simply be
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,7 +102,7 @@ class SavedTable:
         self._journal.add(note, after=previous)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+        name = f"write=w{uuid.uuid4().hex[:12]}"
         target = self.folder / name
         if self.partition_by is None:
             rows.write.parquet(target.path)
@@ -117,3 +117,8 @@ def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     table = SavedTable(output_folder(rows.sparkSession, output_dir) / name)
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The table that a job saved as `name`."""
+    return SavedTable(Folder(spark, output_dir) / name).read()

@@ -67,7 +67,8 @@ class RegisterCounts(Stream):
 
     def result(self) -> DataFrame:
         schema = "area_id bigint, date date, n_registered double, url string"
-        return self.folder.spark.read.schema(schema).parquet(self.published.path)
+        saved = self.folder.spark.read.schema(schema).parquet(self.published.path)
+        return saved.where(F.col("date") >= self.window.start)
 
 
 class LatestPolicyRate(Stream):

@@ -40,7 +40,7 @@ class RecordIngest(Stream):
         return records.writeStream.foreachBatch(self.save_batch)
 
     def save_batch(self, records: DataFrame, batch_id: int) -> None:
-        usable = dated_records(records.where(F.col("member_id").isNotNull()))
+        usable = dated_records(records.where(F.col("member_id").isNotNull())).drop("month_index")
         received_in = F.to_date(F.date_trunc(self.partition_grain, F.to_date("received_at")))
         insert_new(self.accepted, usable.withColumn("received_in", received_in))
         if self.quarantine.properties().get("batch_id") != batch_id:

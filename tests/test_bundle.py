@@ -98,10 +98,11 @@ def test_a_missing_column_stops_the_run_before_any_work(spark, small_data, folde
 
 
 def test_a_restart_computes_only_what_failed(spark, small_data, folder, monkeypatch):
+    failing = spark.sql("SELECT raise_error('lost') IS NULL AS date")
+
     def break_tables(names) -> None:
         for name in names:
-            failing = replace(INDICATORS[name], compute=lambda _: spark.sql("SELECT raise_error('lost') IS NULL AS date"))
-            monkeypatch.setitem(INDICATORS, name, failing)
+            monkeypatch.setitem(INDICATORS, name, replace(INDICATORS[name], compute=lambda _: failing))
 
     break_tables(["inflation"])
     with pytest.raises(Exception, match="lost"):

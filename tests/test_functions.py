@@ -34,7 +34,7 @@ def fields(line):
             ["2020M13", "2020M00", "2020", "36557", "20M03", " 2020M03", "２０２０M03"],
         ),
         (
-            dates.parse_yyyymm,
+            lambda code: F.when(dates.is_yyyymm(code), dates.month_at_index(dates.yyyymm_index(code))),
             {"202003": MARCH, "020212": date(202, 12, 1), "999901": date(9999, 1, 1)},
             ["202013", "202100", "2023-4", "2O2105", "2020031", "20203", "202003\n", "+20203"],
         ),

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.functions.dates import month_index
 from monthwise.operators import series
 from monthwise.operators.columns import to_wide, with_clean_names
 from monthwise.operators.medians import exact_median
@@ -85,7 +86,8 @@ def test_packed_months_are_the_distinct_months(spark):
     chance = random.Random(1)
     months = [shift_months(month("2010-01"), n) for n in range(200)] + [date(1, 1, 1), date(9999, 12, 1)]
     rows = [(0, 0, day) for day in months] + [(n % 5, n % 2, chance.choice(months)) for n in range(1500)]
-    packed = pack_months(frame(spark, "key int, part int, date date", rows), ["key", "part"])
+    indexed = frame(spark, "key int, part int, date date", rows).withColumn("month_index", month_index("date"))
+    packed = pack_months(indexed, ["key", "part"])
     assert_rows(unpack_months(packed), set(rows))
     assert_rows(unpack_months(merge_months(packed, KEY)), {(key, day) for key, _, day in rows})
 

@@ -1,5 +1,6 @@
 import math
 import zipfile
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from monthwise.sources import database
 from monthwise.sources.archives import archive_observations, archive_sizes
 from monthwise.sources.feeds import feed_series
 from monthwise.sources.inputs import SchemaError, conform
-from monthwise.sources.landing import land_feeds, read_landed_feeds, read_landed_files
+from monthwise.sources.landing import land_feeds, read_landed_feeds, read_landed_files, read_locale_csv
 from monthwise.sources.pages import first_links
 from monthwise.sources.unemployed import registered_unemployed
 from monthwise.sources.workbooks import SheetRange, range_cells
@@ -46,7 +47,8 @@ def test_only_the_latest_sound_download_counts(spark):
 
 
 def test_the_last_usable_line_of_a_month_wins(spark):
-    slack = '\N{BYTE ORDER MARK}\r\n2020M09;9\r\n2020M01;1\r\n\r\n" 2020M1 "; 1.234,5 \r\n2020M01;7;7\r\n2020M02;2\n2020M02;..'
+    slack = '\N{BYTE ORDER MARK}\r\n2020M09;9\r\n2020M01;1\r\n\r\n" 2020M1 "; 1.234,5 \r\n'
+    slack += "2020M01;7;7\r\n2020M02;2\n2020M02;.."
     hours = 'm;s;u;h\n2020M01;Alls;"h; week";38.5\n2020M01;Konur;h;30.0\n2020M02;alls;h;1\n2020M02;;h;1'
     stays = "y;m;n\n2020;Janúar;12.5\n2020;Febrúar;1,5\n2020;mars;3\n2020;Samtals;9"
     files = [feed_file(1, "slack", slack), feed_file(2, "hours", hours), feed_file(3, "stays", stays)]
@@ -74,6 +76,14 @@ def test_landed_feeds_come_back_unchanged(spark, folder):
     assert_rows(read_landed_feeds(landing), files)
 
 
+def test_a_locale_csv_file_is_bound_to_an_input_by_position(folder):
+    Path(folder.path, "a.csv").write_text('Dagar;"Stuðull; nýr"\r\n75; 1.001,5 \r\n"76";..\r\n', encoding="utf-8")
+    assert_rows(read_locale_csv(folder, "lag_factors"), [(75, 1001.5), (76, None)])
+    Path(folder.path, "b.csv").write_text("a;b;c\n1;2;3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_locale_csv(folder, "lag_factors").select("factor").collect()
+
+
 def test_a_folder_of_archives_is_read_like_the_table(folder):
     Path(folder.path, "a.zip").write_bytes(rate_archive("IS: Iceland,2020-01,1"))
     Path(folder.path, "notes.txt").write_text("not an archive")
@@ -83,7 +93,7 @@ def test_a_folder_of_archives_is_read_like_the_table(folder):
 @pytest.mark.parametrize("split_by", [None, '"member_id"'])
 def test_a_database_read_neither_loses_nor_doubles_rows(spark, split_by):
     statuses = ["A", ".", "a", "A ", "", None]
-    rows = [record(n, period, status) for n in (None, -5, 1, 1, 10**12) for period in ("", None) for status in statuses]
+    rows = [record(*fields) for fields in product((None, -5, 1, 1, 10**12), ("", None), statuses)]
     with database.embedded_database(spark) as url:
         database.load_embedded_table(tables(spark, member_months=rows)["member_months"], url, "records")
         read = database.read_database_table(spark, url, "records", "member_months", split_by, n_splits=3)
@@ -92,7 +102,8 @@ def test_a_database_read_neither_loses_nor_doubles_rows(spark, split_by):
 
 
 def test_the_first_link_with_exactly_the_right_ending_is_chosen(spark):
-    html = "".join(f'<a href="{href}">' for href in ["/a.pdf", "/b.XLSX", "/c.xlsx?v=2", "/d.xlsx", "/e.xlsx", "/d.xlsx"])
+    targets = ["/a.pdf", "/b.XLSX", "/c.xlsx?v=2", "/d.xlsx", "/e.xlsx", "/d.xlsx"]
+    html = "".join(f'<a href="{target}">' for target in targets)
     pages = [(1, "https://example.com/x/y", html), (2, "https://example.com", html), (3, "u", "<p>"), (4, "u", None)]
     chosen = (3, 4, "https://example.com/d.xlsx")
     assert_rows(
@@ -147,7 +158,7 @@ def test_register_counts_are_dated_by_position_and_no_second_link_is_tried(spark
 
 def test_archives_yield_their_complete_records(spark):
     entries = {
-        "a.csv": '\N{BYTE ORDER MARK}OBS_VALUE,note,Ref_Area,time_period\r\n1.5,"two\r\nlines, ""q""","A, B",2020-01\r\n',
+        "a.csv": '\N{BYTE ORDER MARK}OBS_VALUE,note,Ref_Area,time_period\r\n1.5,"x\r\ny, ""q""","A, B",2020-01\r\n',
         "b/c.csv": f"ref_area,time_period,obs_value,note\n X ,,NaN,{'n' * 200_000}\nshort,1\n\ntoo,long,1,2,3\n",
         "latin.csv": b"ref_area,time_period,obs_value\n\xd0,2020,-2",
         "lacks.csv": "ref_area,time_period,amount\nA,2020-01,1",

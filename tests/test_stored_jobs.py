@@ -13,7 +13,8 @@ JANUARY, FEBRUARY = month("2020-01"), month("2020-02")
 
 
 def test_every_data_line_is_either_accepted_or_quarantined(spark, folder):
-    files = [feed_file(1, "slack", "m;s\n2020M01;1\n\n2020M01;..\n2020;3\n2020M01;1;1"), feed_file(2, "slack", "<html>")]
+    text = "m;s\n2020M01;1\n\n2020M01;..\n2020;3\n2020M01;1;1"
+    files = [feed_file(1, "slack", text), feed_file(2, "slack", "<html>")]
     feed_intake.feed_quarantine(spark, tables(spark, feed_files=files), output_dir=folder.path)
     assert_rows(SavedTable(folder / "accepted_feed_lines").read(), [(1, "slack", 4, "2020M01;..")])
     assert_rows(
