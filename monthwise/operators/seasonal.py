@@ -45,7 +45,8 @@ def _fit_batch(slots: pd.Series, values: pd.Series, periods: pd.Series, windows:
 def _pack(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series: its `points` in order, their `offsets` in months from the first, and `n_known` values."""
     point = F.struct("date", *[name for name in series.columns if name not in (*keys, "date")])
-    packed = spread(series, *keys).groupBy(*keys).agg(
+    by_series = spread(series, *keys).groupBy(*keys)
+    packed = by_series.agg(
         F.sort_array(F.collect_list(point)).alias("points"),
         F.min("date").alias("first_date"),
         F.count("value").alias("n_known"),

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import days_since, months_from, months_of, start_of_day
+from monthwise.operators.presence import pack_months, unpack_months
 from monthwise.operators.reporting_lag import reported_by_age, with_lag_factor
 from monthwise.operators.series import in_date_order, month_rows, rows_earlier
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, conform, load
-from monthwise.sources.members import active_records, arrival_counts, dated_records, has_active_status
+from monthwise.sources.members import arrival_counts, dated_records, has_active_status, member_presence
 from monthwise.storage.scratch import materialize
 from monthwise.storage.tables import save_table
 from monthwise.window import DEFAULT_AS_OF, MonthSpan, ReportingWindow, shift_months, year_before
@@ -24,11 +25,8 @@ _BACKTEST_AS_OF = year_before(DEFAULT_AS_OF)
 def reporting_lag_adjust(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each employer's monthly member counts, the newest included, grossed up for reports still outstanding."""
     window = ReportingWindow(as_of)
-    counts = (
-        active_records(load(spark, source, "member_months"), window.to_date)
-        .groupBy("employer_id", "date")
-        .agg(F.count_distinct("member_id").alias("n_reported"))
-    )
+    presence = member_presence(load(spark, source, "member_months"), window.to_date, by=["employer_id"])
+    counts = unpack_months(presence).groupBy("employer_id", "date").agg(F.count("*").alias("n_reported"))
     factored = with_lag_factor(counts, load(spark, source, "lag_factors"), window)
     n_adjusted = F.col("n_reported") * F.col("factor")
     return factored.select(*counts.columns, "age_days", "factor", n_adjusted.alias("n_adjusted"))
@@ -148,11 +146,16 @@ def missing_employer_reports(
     Shows how many active members the last report had, and the month in which reporting `resumed`, if it has.
     """
     window, employer = ReportingWindow(as_of), ["employer_id"]
-    reports = (
+    # Any record shows that a report came, but only active ones name a member to count.
+    records = (
         dated_records(load(spark, source, "member_months"), window.to_date.reaching_back(regular_months))
         .where(F.col("employer_id").isNotNull())
+        .withColumn("member_id", F.when(has_active_status(), F.col("member_id")))
+    )
+    reports = (
+        unpack_months(pack_months(records, ["employer_id", "member_id"]))
         .groupBy("employer_id", "date")
-        .agg(F.count_distinct(F.when(has_active_status(), F.col("member_id"))).alias("n_members_before"))
+        .agg(F.count("member_id").alias("n_members_before"))
     )
     was_regular = months_from(rows_earlier("date", employer, regular_months - 1), "date") == regular_months - 1
     return (

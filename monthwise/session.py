@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Shuffles carry compressed files and packed months, which are many times more work than their size suggests.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the number of members, so it is kept off the heap.

@@ -19,6 +19,9 @@ from monthwise.storage.folders import Folder
 from monthwise.streaming.base import Stream, run_stream
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
+# Salts are part of a running stream's state, so their number must not follow the session's settings.
+_N_SALTS = 8
+
 
 class Inflation(Stream):
     """Replaces an area's whole inflation series whenever a sound price file newer than its last one lands."""
@@ -52,16 +55,16 @@ class RegisterCounts(Stream):
 
     inputs = ("link_pages", "workbooks")
 
-    def __init__(self, folder: Folder, window: ReportingWindow, n_salts: int = 8):
+    def __init__(self, folder: Folder, window: ReportingWindow):
         super().__init__(folder)
-        self.window, self.n_salts = window, n_salts
+        self.window = window
         self.published = folder / "published"
 
     def sink(self, pages: DataFrame, workbooks: DataFrame) -> DataStreamWriter:
-        salt = F.pmod(F.hash("area_id"), F.lit(self.n_salts))
+        salt = F.pmod(F.hash("area_id"), F.lit(_N_SALTS))
         links = first_links(pages).select("area_id", "url", salt.alias("salt")).dropna()
         figures = workbook_counts(workbooks).where(F.size("counts") > 0)
-        salted = figures.select("url", "counts", F.explode(F.lit(list(range(self.n_salts)))).alias("salt"))
+        salted = figures.select("url", "counts", F.explode(F.lit(list(range(_N_SALTS)))).alias("salt"))
         counts = dated_counts(links.join(salted, ["url", "salt"])).where(F.col("date") >= self.window.start)
         return counts.writeStream.format("parquet").option("path", self.published.path)
 

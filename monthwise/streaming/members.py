@@ -32,8 +32,9 @@ class RecordIngest(Stream):
 
     def __init__(self, folder: Folder, partition_grain: str = "month"):
         super().__init__(folder)
-        self.partition_grain = partition_grain
-        self.accepted = SavedTable(folder / "accepted", partition_by="received_in")
+        # With the grain in the column's name, the table refuses batches that were partitioned by another.
+        self.partition_grain, self.partition = partition_grain, f"received_{partition_grain}"
+        self.accepted = SavedTable(folder / "accepted", partition_by=self.partition)
         self.quarantine = SavedTable(folder / "quarantine")
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
@@ -42,12 +43,12 @@ class RecordIngest(Stream):
     def save_batch(self, records: DataFrame, batch_id: int) -> None:
         usable = dated_records(records.where(F.col("member_id").isNotNull())).drop("month_index")
         received_in = F.to_date(F.date_trunc(self.partition_grain, F.to_date("received_at")))
-        insert_new(self.accepted, usable.withColumn("received_in", received_in))
+        insert_new(self.accepted, usable.withColumn(self.partition, received_in))
         if self.quarantine.properties().get("batch_id") != batch_id:
             self.quarantine.append(rejected_records(records), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.accepted.read().drop("received_in")
+        return self.accepted.read().drop(self.partition)
 
 
 class MemberIndicator(Stream):
@@ -104,9 +105,12 @@ class LateReports(Stream):
 
 
 @job
-def stream_record_ingest(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
+def stream_record_ingest(
+    spark: SparkSession, source: Source, *, partition_grain: str = "month", output_dir: str | None = None
+) -> DataFrame:
     """Ingest member records into a clean table, each distinct record once, with unusable ones in quarantine."""
-    return run_stream(spark, source, output_dir, "stream_record_ingest", RecordIngest)
+    build = partial(RecordIngest, partition_grain=partition_grain)
+    return run_stream(spark, source, output_dir, "stream_record_ingest", build)
 
 
 @job

@@ -3,7 +3,6 @@ import statistics
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_index
 from monthwise.operators import series
