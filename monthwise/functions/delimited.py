@@ -1,7 +1,12 @@
-"""Lines and fields of semicolon-separated text that is held in a column.
+"""Lines, records and fields of delimited text that is held in a column.
 
-Spark's CSV reader pads short lines and forgets line numbers, and both decide which figures count. Here a field
-in double quotes may hold semicolons and doubled quotes, but never runs past its line.
+Spark's CSV reader pads short lines and forgets line numbers, and both decide which figures count. There are two
+dialects, and in both a field in double quotes may hold separators and doubled quotes:
+
+* Feeds separate fields with semicolons, may pad them with spaces, and never let one run past its line.
+* Bulk datasets follow RFC 4180 (the `csv_` functions): commas, significant spaces, line breaks inside quotes.
+
+Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 """
 
 from pyspark.sql import Column
@@ -9,13 +14,29 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BEFORE_HEADER = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+"
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r';((?: *+"(?:[^"]++|"")*+)?+[^;]*+)'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"?'
+
+# A quote opens a quoted field only at the start of a field. Anywhere else it is just a character.
+CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+
+
+def unquoted(raw_field: Column) -> Column:
+    """A field without its enclosing quotes, and with doubled quotes inside them made single."""
+    quote = F.lit('"')
+    inside = F.regexp_extract(raw_field, rf'\A"({_INSIDE_QUOTES})', 1)
+    after = F.regexp_replace(raw_field, rf"\A{_QUOTED}", "")
+    # Nearly all quoted fields have just their two quotes, and get by without a pattern.
+    return (
+        F.when(~raw_field.startswith(quote), raw_field)
+        .when(F.locate('"', raw_field, 2) == F.length(raw_field), F.replace(raw_field, quote))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), quote), after))
+    )
 
 
 def text_lines(text: Column) -> Column:
     """Every line without its LF or CRLF, empty ones included."""
-    return F.split(text, r"\r?\n")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_line(text: Column) -> Column:
@@ -29,12 +50,26 @@ def header_line_number(text: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """A line's fields as written, quotes and padding included."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
+    """A feed line's fields as written, quotes and padding included."""
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(rf";((?: *+{_QUOTED})?+[^;]*+)"), 1)
 
 
 def field_text(raw_field: Column) -> Column:
-    """What a raw field says: no enclosing quotes, and no outer spaces on either side of them."""
-    trimmed = F.trim(raw_field)
-    unquoted = F.regexp_replace(trimmed, r'\A"|"(")?', "$1")
-    return F.when(trimmed.startswith('"'), F.trim(unquoted)).otherwise(trimmed)
+    """What a feed's raw field says: no enclosing quotes, and no outer spaces on either side of them."""
+    return F.trim(unquoted(F.trim(raw_field)))
+
+
+def header_names(text: Column) -> Column:
+    """What the fields of a feed file's header say."""
+    return F.transform(raw_fields(header_line(text)), field_text)
+
+
+def csv_records(text: Column) -> Column:
+    """Every record that is not empty, without its line ending."""
+    return F.regexp_extract_all(text, F.lit(CSV_RECORD), 0)
+
+
+def csv_raw_fields(record: Column) -> Column:
+    """A record's fields as written, quotes included."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",((?:{_QUOTED})?+[^,]*+)"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))

@@ -38,11 +38,10 @@ def scan_csv_locale(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def clean_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each header field of every download beside a unique ASCII snake_case name for it."""
-    header = delimited.header_line(F.col("csv_text"))
     return (
         load(spark, source, "feed_files")
-        .where(header != "")
-        .withColumn("raw_name", F.transform(delimited.raw_fields(header), delimited.field_text))
+        .where(delimited.header_line(F.col("csv_text")) != "")
+        .withColumn("raw_name", delimited.header_names(F.col("csv_text")))
         .withColumn("clean_name", clean_header(F.col("raw_name")))
         .select("file_id", F.posexplode(F.arrays_zip("raw_name", "clean_name")).alias("offset", "field"))
         .select("file_id", (F.col("offset") + 1).alias("pos"), "field.*")

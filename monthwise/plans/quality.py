@@ -26,7 +26,7 @@ from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 @job
 def feed_header_wordings(spark: SparkSession, source: Source) -> DataFrame:
     """Which header wordings stand above each field that is bound by position, to catch columns that swapped places."""
-    header = F.transform(delimited.raw_fields(delimited.header_line(F.col("csv_text"))), delimited.field_text)
+    header = delimited.header_names(F.col("csv_text"))
     return (
         load(spark, source, "feed_files")
         .where(is_sound())

@@ -1,55 +1,88 @@
-"""Bulk datasets: a catalogue of addresses, and zipped flat CSV files with one observation per record."""
+"""Bulk datasets: a catalogue of addresses, and zipped flat CSV files with one observation per record.
+
+One archive can hold most of a dataset, and ZIP entries cannot be split. So the task that has an archive only
+inflates it and cuts the text into blocks of whole records. Spark shares out the blocks and parses them.
+"""
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from monthwise.functions import delimited
 from monthwise.functions.numbers import parse_plain_number
+from monthwise.operators.columns import with_computed_once
 from monthwise.operators.skew import spread
 from monthwise.sources.containers import containers_in
 
 OBSERVATION_COLUMNS = ("ref_area", "time_period", "obs_value")
-
-_RECORDS_PER_BATCH = 20_000
-_LONGEST_FIELD = 2**31 - 1
-
-
-def _records(archive: zipfile.ZipFile, columns: Sequence[str]) -> Iterator[list[str]]:
-    """The named fields of each complete record, streamed from every CSV entry that has all those columns."""
-    csv.field_size_limit(_LONGEST_FIELD)
+BLOCK_CHARACTERS = 2**20
+
+_WHOLE_RECORDS = re.compile(rf"(?:(?:{delimited.CSV_RECORD})?\r?\n)*+")
+_BLOCK = pa.schema(
+    {
+        "url": pa.string(),
+        "readable": pa.bool_(),
+        "block_no": pa.int32(),
+        "n_fields": pa.int32(),
+        "positions": pa.list_(pa.int32()),
+        "text": pa.string(),
+    }
+)
+
+
+def _cut_between_records(text: TextIO, size: int) -> Iterator[str]:
+    pending = ""
+    while piece := text.read(max(size, len(pending))):
+        if end := _WHOLE_RECORDS.match(pending).end():
+            yield pending[:end]
+        pending = pending[end:] + piece
+    yield pending
+
+
+def _blocks(archive: zipfile.ZipFile, columns: Sequence[str], size: int) -> Iterator[dict]:
+    """The text below the header of every CSV entry that has all the columns, and where in a record they are."""
     for entry in archive.infolist():
         if not entry.filename.endswith(".csv"):
             continue
         with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", errors="replace", newline="") as text:
-            records = filter(None, csv.reader(text))
-            header = [name.lower() for name in next(records, [])]
-            if set(columns) <= set(header):
-                positions = [header.index(name) for name in columns]
-                yield from ([record[at] for at in positions] for record in records if len(record) == len(header))
+            try:
+                header = [name.lower() for name in next(filter(None, csv.reader(text)), [])]
+                layout = {"n_fields": len(header), "positions": [header.index(name) for name in columns]}
+            except (csv.Error, ValueError):
+                continue
+            yield from ({**layout, "text": block} for block in _cut_between_records(text, size))
 
 
-def archive_records(archives: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`url` and the text of the named lower-case columns, for every record of every readable archive.
+def _unpack(archives: DataFrame, columns: Sequence[str], block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """A row per record with its raw `fields` and whether it `fits` its header, plus one without for every archive."""
 
-    Records leave Python in small batches, so an archive is never held in memory unpacked.
-    """
-    schema = pa.schema([(name, pa.string()) for name in ("url", *columns)])
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for url, archive in containers_in(batches):
+            about = {"url": url, "readable": archive is not None}
+            yield pa.RecordBatch.from_pylist([about], _BLOCK)
+            for block_no, block in enumerate(_blocks(archive, columns, block_characters) if archive else ()):
+                yield pa.RecordBatch.from_pylist([{**about, "block_no": block_no, **block}], _BLOCK)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url, archive in containers_in(batch):
-                records = _records(archive, columns) if archive else iter(())
-                while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-                    yield pa.record_batch([[url] * len(chunk), *zip(*chunk, strict=True)], schema=schema)
+    blocks = archives.select("url", "file_bytes").mapInArrow(inflate, from_arrow_schema(_BLOCK))
+    record = F.explode_outer(delimited.csv_records(F.col("text")))
+    records = spread(blocks, "url", "block_no").withColumn("record", record)
+    split = with_computed_once(records, fields=delimited.csv_raw_fields(F.col("record")))
+    return split.withColumn("fits", F.size("fields") == F.col("n_fields"))
 
-    return spread(archives.select("url", "file_bytes"), "url").mapInArrow(unpack, from_arrow_schema(schema))
+
+def archive_records(archives: DataFrame, columns: Sequence[str], block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """`url` and the text of the named lower-case columns, for every complete record of every readable archive."""
+    records = _unpack(archives, columns, block_characters).where("fits")
+    texts = {name: delimited.unquoted(F.get("fields", F.get("positions", n))) for n, name in enumerate(columns)}
+    return with_computed_once(records.select("url", "fields", "positions"), **texts).select("url", *columns)
 
 
 def archive_observations(archives: DataFrame) -> DataFrame:
@@ -63,16 +96,8 @@ def archive_observations(archives: DataFrame) -> DataFrame:
 
 
 def archive_sizes(archives: DataFrame) -> DataFrame:
-    """`(url, readable, n_values)` per archive: its observations counted where they are unpacked."""
-    schema = pa.schema([("url", pa.string()), ("readable", pa.bool_()), ("n_values", pa.int64())])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url, archive in containers_in(batch):
-                n_values = sum(1 for _ in _records(archive, OBSERVATION_COLUMNS)) if archive else 0
-                yield pa.record_batch([[url], [archive is not None], [n_values]], schema=schema)
-
-    return spread(archives.select("url", "file_bytes"), "url").mapInArrow(count, from_arrow_schema(schema))
+    """`(url, readable, n_values)`: whether each archive opens, and how many observations it has."""
+    return _unpack(archives, OBSERVATION_COLUMNS).groupBy("url", "readable").agg(F.count_if("fits").alias("n_values"))
 
 
 def dataset_archives(archives: DataFrame, catalog: DataFrame, dataset_id: str) -> DataFrame:

@@ -5,7 +5,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
@@ -24,7 +24,8 @@ def open_container(file_bytes: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def containers_in(batch: pa.RecordBatch) -> Iterator[tuple[str, zipfile.ZipFile | None]]:
+def containers_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, zipfile.ZipFile | None]]:
     """The address and container of each `(url, file_bytes)` row, opened one at a time."""
-    for url, file_bytes in zip(batch["url"], batch["file_bytes"], strict=True):
-        yield url.as_py(), open_container(file_bytes.as_py())
+    for batch in batches:
+        for url, file_bytes in zip(batch["url"], batch["file_bytes"], strict=True):
+            yield url.as_py(), open_container(file_bytes.as_py())

@@ -63,6 +63,8 @@ def _cells_within(workbook: zipfile.ZipFile, area: SheetRange) -> Iterator[tuple
             if row.tag.rpartition("}")[2] != "row":
                 continue
             row_no, col_no = int(row.get("r", row_no + 1)), 0
+            if row_no >= area.rows.stop:
+                return
             for cell in row if row_no in area.rows else ():
                 col_no = _column_number(cell.get("r", "")) or col_no + 1
                 if col_no in area.columns:
@@ -113,9 +115,8 @@ def read_ranges(workbooks: DataFrame, area: SheetRange, with_headers: bool = Tru
             return []
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url, workbook in containers_in(batch):
-                yield pa.record_batch([[url], [workbook is not None], [cells_of(workbook)]], schema=_WORKBOOK)
+        for url, workbook in containers_in(batches):
+            yield pa.record_batch([[url], [workbook is not None], [cells_of(workbook)]], schema=_WORKBOOK)
 
     return spread(workbooks.select("url", "file_bytes"), "url").mapInArrow(read, from_arrow_schema(_WORKBOOK))
 

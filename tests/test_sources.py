@@ -1,4 +1,7 @@
+import csv
+import io
 import math
+import random
 import zipfile
 from itertools import product
 from pathlib import Path
@@ -7,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.sources import database
-from monthwise.sources.archives import archive_observations, archive_sizes
+from monthwise.sources.archives import archive_observations, archive_records, archive_sizes
 from monthwise.sources.feeds import feed_series
 from monthwise.sources.inputs import SchemaError, conform
 from monthwise.sources.landing import land_feeds, read_landed_feeds, read_landed_files, read_locale_csv
@@ -176,7 +179,22 @@ def test_archives_yield_their_complete_records(spark):
     assert_rows(archive_sizes(archives), [("u", True, 3), ("bare", True, 0), *[(url, False, 0) for url, _ in damaged]])
 
 
-def test_an_archive_larger_than_a_batch_is_read_whole(spark):
-    archives = tables(spark, rate_archives=[("u", rate_archive(*[f"A,2020-01,{n}" for n in range(50_001)]))])
-    totals = archive_observations(archives["rate_archives"]).agg(F.count("*"), F.sum("obs_value"))
-    assert_rows(totals, [(50_001, float(sum(range(50_001))))])
+@pytest.mark.parametrize("block_characters", [1, 7, 2**20])
+def test_archives_agree_with_the_csv_module_wherever_blocks_are_cut(spark, block_characters):
+    chance = random.Random(block_characters)
+    pieces = ["x", "ð ", ",", ",", '"', '""', "\n", "\r\n"]
+    texts = {str(n): "".join(chance.choices(pieces, k=60)) for n in range(200)}
+    archives = tables(spark, rate_archives=[(url, zipped({"a.csv": "a,b\n" + text})) for url, text in texts.items()])
+    records = [(url, *record) for url, text in texts.items() for record in csv.reader(io.StringIO(text, newline=""))]
+    assert_rows(
+        archive_records(archives["rate_archives"], ["a", "b"], block_characters),
+        [record for record in records if len(record) == 3],
+    )
+
+
+def test_one_large_archive_is_parsed_whole_by_many_tasks(spark):
+    archives = tables(spark, rate_archives=[("u", rate_archive(*[f"A,2020-01,{n}" for n in range(50_000)]))])
+    records = archive_records(archives["rate_archives"], ["obs_value"], block_characters=10_000)
+    rows = records.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(rows.obs_value.astype(int)) == list(range(50_000))
+    assert rows.task.value_counts(normalize=True).max() < 0.3
