@@ -119,13 +119,13 @@ def feed_lines(sound_files: DataFrame) -> DataFrame:
 def feed_cells(lines: DataFrame) -> DataFrame:
     """One row per figure of each line that fits: its `measure`, its `cell` text, and `value` if that is a number."""
     cell = F.col("cell")
-    return (
+    cells = (
         lines.where("fits")
         .selectExpr("*", "posexplode(measures) AS (slot, measure)")
         .withColumn("cell", delimited.field_text(F.expr("get(fields, n_fields - size(measures) + slot)")))
-        .withColumn("value", F.when(F.col("decimal_comma"), to_plain_notation(cell)).otherwise(cell))
-        .withColumn("value", parse_plain_number(F.col("value")))
+        .withColumn("plain", F.when(F.col("decimal_comma"), to_plain_notation(cell)).otherwise(cell))
     )
+    return with_computed_once(cells, value=parse_plain_number(F.col("plain"))).drop("slot", "plain")
 
 
 def file_observations(sound_files: DataFrame) -> DataFrame:

@@ -74,7 +74,9 @@ def test_landed_feeds_come_back_unchanged(spark, folder):
         feed_file(3, "../odd: feed+[1]*", "x"),
     ]
     landing = folder / "with space"
-    assert land_feeds(tables(spark, feed_files=[*files, feed_file(4, "slack", None)])["feed_files"], landing) == 3
+    stored = tables(spark, feed_files=[*files, feed_file(4, "slack", None)])["feed_files"]
+    assert land_feeds(stored.where("file_id = 1"), landing) == 1
+    assert land_feeds(stored, landing) == 3
     assert {path.read_bytes() for path in Path(landing.path).iterdir()} == {file[-1].encode() for file in files}
     assert_rows(read_landed_feeds(landing), files)
 

@@ -81,11 +81,12 @@ def test_a_bundle_is_published_only_when_whole(spark, folder):
     assert store.published() == bundle
 
 
-def test_only_a_run_for_the_same_date_is_resumed(folder):
+def test_only_a_run_with_the_same_date_and_settings_is_resumed(folder):
     store = BundleStore(folder)
     stopped = store.begin(JANUARY)
     assert store.begin(JANUARY) == stopped
     assert store.begin(JANUARY, resume=False) != stopped
+    assert store.begin(JANUARY, hold_back_days=75) != store.begin(JANUARY, hold_back_days=45)
     assert store.begin(FEBRUARY).as_of == FEBRUARY
     with pytest.raises(RuntimeError, match="no longer"):
         store.publish(stopped, [])
