@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.plans.feed_intake import landed_feed_cells
 from monthwise.sources import database
 from monthwise.sources.archives import archive_observations, archive_records, archive_sizes
 from monthwise.sources.feeds import feed_series
@@ -81,6 +82,13 @@ def test_landed_feeds_come_back_unchanged(spark, folder):
     assert_rows(read_landed_feeds(landing), files)
 
 
+def test_stray_and_garbled_landed_files_do_not_stop_the_read(spark, folder):
+    # These files are misnamed and damaged on purpose for the test.
+    Path(folder.path, "stray.csv").write_bytes(b"m;s\n2020M01;1")
+    Path(folder.path, "1_1_soon_slack.csv").write_bytes(b"M\xe1n;s\n\x00\xff\n2020M02;2")
+    assert_rows(landed_feed_cells(spark, folder.path), [(1, "slack", FEBRUARY, None, "slack", 2.0)])
+
+
 def test_a_locale_csv_file_is_bound_to_an_input_by_position(folder):
     Path(folder.path, "a.csv").write_text('Dagar;"Stuðull; nýr"\r\n75; 1.001,5 \r\n"76";..\r\n', encoding="utf-8")
     assert_rows(read_locale_csv(folder, "lag_factors"), [(75, 1001.5), (76, None)])
