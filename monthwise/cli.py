@@ -19,8 +19,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
-    # A scheduled run that forgot its date must fail, not quietly publish the default one.
-    required = parameter.name == "as_of"
+    # A scheduled run that forgot a date must fail, not quietly publish for the default one.
+    required = kind is date and parameter.default is not None
     parser.add_argument(
         flag,
         type=date.fromisoformat if kind is date else kind,

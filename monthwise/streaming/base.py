@@ -38,12 +38,11 @@ class Stream(ABC):
         """The job on streams from any source, ready for the caller to choose a trigger and start it."""
         return self.sink(*streams).option("checkpointLocation", (self.folder / "_progress").path)
 
-    def catch_up(self, data_dir: str) -> None:
+    def catch_up(self, data_dir: str, max_batch_bytes: int = 2**40) -> None:
         """Process the files that have landed in the inputs' folders since the last time, then stop."""
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
         streams = [
-            self.folder.spark.readStream.schema(SCHEMAS[name]).parquet(
-                table_path(data_dir, name), recursiveFileLookup=True
-            )
+            self.folder.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, name))
             for name in self.inputs
         ]
         self.writer(*streams).trigger(availableNow=True).start().awaitTermination()

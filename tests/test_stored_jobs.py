@@ -60,6 +60,13 @@ def test_a_member_load_that_stopped_halfway_can_be_run_again(spark, folder, monk
     assert_rows(store.counts.read(), [(JANUARY, 1, 0, 1), (FEBRUARY, 2, 1, 2)])
 
 
+def test_one_month_of_the_member_table_is_replaced_alone(spark, folder):
+    for member, month_to_redo in [(1, None), (2, FEBRUARY)]:
+        source = tables(spark, member_months=[record(member, "202001"), record(member, "202002")], members=[])
+        table = member_intake.member_month_table(spark, source, month=month_to_redo, output_dir=folder.path)
+    assert_rows(table.select("member_id", "date"), [(1, JANUARY), (2, FEBRUARY)])
+
+
 def test_redoing_one_run_date_leaves_the_others(spark, folder):
     first, second = date(2021, 1, 15), date(2021, 2, 15)
     for country, run_dates in [("Ísland", [first, second]), ("Noregur", [second])]:
