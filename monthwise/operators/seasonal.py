@@ -73,9 +73,9 @@ def _fit(packed: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) ->
     )
 
 
-def _repeats(period: Column | int) -> Column:
-    """Whether a series has enough values to tell a cycle of this length from its trend."""
-    return F.col("n_known") > 2 * period
+def _repeats(n_phases: Column | int) -> Column:
+    """Whether a series has enough values to tell a cycle with this many phases from its trend."""
+    return F.col("n_known") > 2 * n_phases
 
 
 def decompose(
@@ -105,7 +105,8 @@ def decompose_adaptively(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `decompose`, but every series with a value is fitted, by settings of its own that are returned too.
 
     * `step_months` is the widest spacing that all its months keep: 3 for a quarterly series.
-    * `period`, in steps, is a year if the series has over two, else a quarter if it has over two, else 1: no season.
+    * `period`, in steps, is a year if the series has over two values per calendar month it covers, else a quarter
+      if it has over two quarters' worth, else 1: no season.
     * `trend_window`, in steps, is half the series, but at least one and a half periods and at most five years.
     """
 
@@ -113,12 +114,14 @@ def decompose_adaptively(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.forall("offsets", lambda offset: offset % step == 0)
 
     year = (MONTHS_PER_YEAR / F.col("step_months")).cast("int")
+    n_calendar_months = F.size(F.array_distinct(F.transform("offsets", lambda offset: offset % MONTHS_PER_YEAR)))
+    length = F.array_max("offsets") / F.col("step_months") + 1
     period = (
-        F.when(_repeats(year), year)
+        F.when(_repeats(n_calendar_months), year)
         .when((F.col("step_months") == 1) & _repeats(_MONTHS_PER_QUARTER), _MONTHS_PER_QUARTER)
         .when(F.col("n_known") > 0, 1)
     )
-    width = F.least(F.greatest(F.col("n_known") / 2, F.col("period") * 1.5, F.lit(5)), year * TREND_YEARS)
+    width = F.least(F.greatest(length / 2, F.col("period") * 1.5, F.lit(5)), year * TREND_YEARS)
     packed = (
         _pack(series, keys)
         .withColumn("step_months", F.coalesce(*[F.when(keeps(step), step) for step in _STEPS]))

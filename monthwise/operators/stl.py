@@ -51,18 +51,23 @@ def _phase_sums(values: np.ndarray, period: int) -> np.ndarray:
     return np.hstack([values, padding]).reshape(len(values), -1, period).sum(axis=1)
 
 
-def _season(detrended: np.ndarray, weights: np.ndarray, period: int) -> np.ndarray:
-    """Each phase's weighted mean, less what passes a low-pass filter. A phase with no weight keeps its values."""
-    length = detrended.shape[1]
+def _season(detrended: np.ndarray, weights: np.ndarray, is_unseen: np.ndarray) -> np.ndarray:
+    """Each phase's weighted mean, less what passes a low-pass filter.
+
+    A phase whose values have all lost their weight keeps those values. One that never had any is an average phase.
+    """
+    length, period = detrended.shape[1], is_unseen.shape[1]
     total = _phase_sums(weights, period)
     mean = _phase_sums(weights * detrended, period) / np.where(total > 0, total, 1)
+    mean = np.where(is_unseen, mean.mean(axis=1, keepdims=True, where=total > 0), mean)
+    has_mean = (total > 0) | is_unseen
     # The filter's three moving averages use up one cycle at each end.
     extended = np.r_[0:period, 0:length, length - period : length]
-    cycle = np.where(total[:, extended % period] > 0, mean[:, extended % period], detrended[:, extended])
+    cycle = np.where(has_mean[:, extended % period], mean[:, extended % period], detrended[:, extended])
     averages = np.convolve(np.convolve(np.ones(period), np.ones(period)), np.ones(3)) / (3 * period**2)
     drift = sliding_window_view(cycle, len(averages), axis=1) @ averages
     # Of a cycle that repeats exactly they leave a constant, which the filter's loess step would not change.
-    if (uneven := (total == 0).any(axis=1)).any():
+    if (uneven := ~has_mean.all(axis=1)).any():
         drift[uneven] = _LocalLines(length, period | 1).fit(drift[uneven], np.ones_like(drift[uneven]))
     return cycle[:, period:-period] - drift
 
@@ -85,11 +90,11 @@ def fit(series: np.ndarray, period: int, trend_window: int) -> tuple[np.ndarray,
     values = values - origin
     noise = _NOISE * np.abs(values).max(axis=1, keepdims=True)
 
-    trend_lines = _LocalLines(len(grid), trend_window)
+    trend_lines, is_unseen = _LocalLines(len(grid), trend_window), _phase_sums(known, period) == 0
     season, trend, weights = np.zeros_like(values), np.zeros_like(values), known.astype(float)
     for _ in range(1 + ROBUST_PASSES):
         if period > 1:
-            season = _season(values - trend, weights, period)
+            season = _season(values - trend, weights, is_unseen)
         trend = trend_lines.fit(values - season, weights)
         weights = _robustness(np.abs(values - season - trend), known, noise)
 
