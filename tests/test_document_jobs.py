@@ -1,151 +1,269 @@
-"""Jobs on pages, workbooks and archives, against SQL over the same documents read one at a time."""
+"""Jobs on pages, workbooks and archives, against the same documents read one at a time in plain Python."""
+
+import re
+from collections import defaultdict
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import pairwise
+from statistics import fmean, linear_regression
 
 import pytest
 
 from monthwise.plain_sql import statements
-from monthwise.registry import all_jobs
+from monthwise.plans import document_intake, feed_intake, labour, publish, quality, rates
+from monthwise.streaming.documents import stream_latest_policy_rate, stream_register_counts
+from monthwise.window import shift_months
 from tests.support import slow_documents
-from tests.support.build import arrow_table
-from tests.support.compare import assert_matches_sql
-
-HELPER_VIEWS = {
-    "series": statements()["feed_series_table"],
-    "candidates": """
-        SELECT area_id, pos, if(href LIKE 'http%', '', array_to_string(string_split(url, '/')[:3], '/')) || href AS url
-        FROM links JOIN link_pages USING (area_id) WHERE href LIKE '%.xlsx'""",
-    "chosen": """
-        SELECT area_id, count(*) AS n_links, min(pos) AS pos, arg_min(url, pos) AS url FROM candidates GROUP BY ALL""",
-    "dated_cells": """
-        SELECT *, (DATE '2000-01-01'
-                   + to_months(row_number() OVER (PARTITION BY url ORDER BY row_no, col_no)::INT))::DATE AS date
-        FROM cells""",
-    "registered": "SELECT area_id, date, value AS n_registered, url FROM chosen JOIN dated_cells USING (url)",
-    "both_rates": """
-        SELECT area_id, date, u.value / nullif(p.value, 0) AS surveyed, n_registered / nullif(p.value, 0) AS counted
-        FROM series AS p JOIN series AS u USING (area_id, date) LEFT JOIN registered USING (area_id, date)
-        WHERE p.measure = 'population' AND u.measure = 'unemployed' AND date >= '2020-01-01'""",
-    "rates": r"""
-        SELECT regexp_replace(ref_area, '^[A-Z]{2}:\s*', '') AS country, time_period, obs_value FROM observations
-        WHERE ref_area IS NOT NULL AND obs_value IS NOT NULL
-          AND url IN (SELECT url FROM dataset_catalog WHERE dataset_id = 'WS_CBPOL_csv_flat')""",
-    "monthly": "SELECT *, try_strptime(time_period, '%Y-%m')::DATE AS date FROM rates WHERE date IS NOT NULL",
-    "daily": """
-        SELECT country, try_strptime(time_period, '%Y-%m-%d')::DATE AS day, max(obs_value) AS rate
-        FROM rates GROUP BY ALL HAVING day IS NOT NULL""",
-}
-
-EXPECTED = {
-    "clean_names": "FROM header_names",
-    "extract_links": "FROM links",
-    "workbook_link_choice": "FROM chosen",
-    "workbook_link_candidates": "SELECT *, url IN (SELECT url FROM workbooks) AS landed FROM candidates",
-    "scan_xlsx_range": "FROM cells",
-    "scan_flat_archive": "FROM observations",
-    "stream_register_counts": "FROM registered WHERE date >= '2020-01-01'",
-    "assign_month_sequence": """
-        SELECT url, date, value, count(*) OVER (PARTITION BY url) AS n_cells,
-               try_strptime(header[:4] || '-' || header[6:7], '%Y-%m')::DATE AS header_date,
-               datediff('month', header_date, date)::INT AS drift_months
-        FROM dated_cells""",
-    "document_intake_audit": """
-        WITH wanted AS (
-            SELECT 'workbook' AS kind, area_id, chosen.url FROM link_pages LEFT JOIN chosen USING (area_id)
-            UNION SELECT 'archive', NULL, url FROM dataset_catalog WHERE url IS NOT NULL
-        )
-        SELECT kind, area_id, url,
-               CASE WHEN url IS NULL THEN 'no_link' WHEN is_zip IS NULL THEN 'not_landed'
-                    WHEN NOT is_zip THEN 'unreadable' WHEN n = 0 THEN 'no_data' ELSE 'ok' END AS status,
-               coalesce(n, 0) AS n_values
-        FROM wanted LEFT JOIN landed USING (kind, url)""",
-    "unemployment": """
-        SELECT area_id, date, unnest(['Hagstofa', 'Vinnumálastofnun']) AS name, unnest([surveyed, counted]) AS value
-        FROM both_rates""",
-    "unemployment_source_gap": """
-        SELECT area_id, year(date)::INT AS year, count(*) AS n_months, avg(surveyed) AS survey_rate,
-               avg(counted) AS register_rate, avg(abs(surveyed - counted)) AS mean_gap,
-               max(abs(surveyed - counted)) AS max_gap
-        FROM both_rates WHERE surveyed IS NOT NULL AND counted IS NOT NULL GROUP BY ALL""",
-    "unemployment_nowcast": """
-        WITH fits AS (
-            SELECT area_id, count(n_registered) AS n_pairs, max(date) AS last_surveyed,
-                   regr_slope(value, n_registered) AS slope, regr_intercept(value, n_registered) AS intercept
-            FROM series LEFT JOIN registered USING (area_id, date)
-            WHERE measure = 'unemployed' AND value IS NOT NULL
-            GROUP BY area_id HAVING n_pairs >= 24 AND count(DISTINCT n_registered) > 1
-        )
-        SELECT area_id, date, n_pairs, n_registered, intercept + slope * n_registered AS predicted
-        FROM registered JOIN fits USING (area_id) WHERE date > last_surveyed AND date <= '2025-08-01'""",
-    "policy_rates": """
-        SELECT date, country, obs_value / 100 AS policy_rate, local_name FROM monthly JOIN country_names USING (country)
-        WHERE date >= '2020-01-01'
-          AND local_name IN ('Ísland', 'Noregur', 'Danmörk', 'Svíþjóð', 'Finnland', 'Bandaríkin')""",
-    "policy_rate_changes": """
-        SELECT a.country, a.day AS date, b.day AS previous_date, b.rate / 100 AS old_rate, a.rate / 100 AS new_rate
-        FROM daily AS a ASOF JOIN daily AS b ON a.country = b.country AND a.day > b.day WHERE a.rate <> b.rate""",
-    "policy_rate_month_end": """
-        SELECT daily.country, date_trunc('month', day)::DATE AS date, max(day) AS last_day,
-               arg_max(rate, day) / 100 AS month_end_rate, max(obs_value) / 100 AS published_rate,
-               arg_max(rate, day) = max(obs_value) AS agrees
-        FROM daily LEFT JOIN monthly ON monthly.country = daily.country AND monthly.date = date_trunc('month', day)
-        GROUP BY 1, 2""",
-    "conflicting_policy_rates": """
-        SELECT country, date, count(*) AS n_observations, min(obs_value) / 100 AS lowest_rate,
-               max(obs_value) / 100 AS highest_rate
-        FROM monthly GROUP BY ALL HAVING count(DISTINCT obs_value) > 1""",
-    "untranslated_countries": """
-        SELECT country, if(country IN (SELECT country FROM country_names), 'null_name', 'not_listed') AS reason,
-               count(*) AS n_observations, min(date) AS first_date, max(date) AS last_date
-        FROM monthly LEFT JOIN country_names USING (country)
-        WHERE date >= '2020-01-01' AND local_name IS NULL GROUP BY country""",
-    "stream_latest_policy_rate": """
-        SELECT DISTINCT ON (country) country, date, obs_value / 100 AS policy_rate, local_name
-        FROM monthly LEFT JOIN country_names USING (country) ORDER BY date DESC, obs_value DESC""",
-}
+from tests.support.build import month
+from tests.support.compare import assert_rows
+
+START = month("2020-01")
+
+
+def parsed(text: str | None, pattern: str) -> date | None:
+    with suppress(ValueError):
+        return datetime.strptime(text or "", pattern).date()
+
+
+def grouped(pairs) -> dict:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
+@pytest.fixture(scope="module")
+def check(spark, data):
+    def job_gives(job, expected) -> None:
+        assert expected, "the sample data has no such case"
+        assert_rows(job(spark, data), expected)
+
+    return job_gives
+
+
+@pytest.fixture(scope="module")
+def table(duck):
+    return lambda name: duck.table(name).fetchall()
+
+
+@pytest.fixture(scope="module")
+def candidates(table) -> dict:
+    """Each area's workbook links as `(pos, url)`."""
+    return {
+        area: [
+            (pos, href if href.startswith("http") else "/".join(url.split("/")[:3]) + href)
+            for pos, href in enumerate(slow_documents.links(html), 1)
+            if href.endswith(".xlsx")
+        ]
+        for area, url, html in table("link_pages")
+    }
+
+
+@pytest.fixture(scope="module")
+def chosen(candidates) -> dict:
+    return {area: links[0][1] if links else None for area, links in candidates.items()}
+
+
+@pytest.fixture(scope="module")
+def cells(table) -> dict:
+    """Each workbook's cells by the month that their position gives them."""
+    return {
+        url: {shift_months(month("2000-02"), n): cell for n, cell in enumerate(slow_documents.workbook_cells(content))}
+        for url, content in table("workbooks")
+    }
+
+
+@pytest.fixture(scope="module")
+def registered(chosen, cells) -> dict:
+    return {(area, day): cell[-1] for area, url in chosen.items() for day, cell in cells.get(url, {}).items()}
+
+
+@pytest.fixture(scope="module")
+def figures(duck) -> dict:
+    """Each feed measure's values by area and month."""
+    series = duck.sql(statements()["feed_series_table"]).fetchall()
+    by_measure = grouped((measure, ((area, day), value)) for area, measure, day, value, _ in series)
+    return {measure: dict(values) for measure, values in by_measure.items()}
+
+
+@pytest.fixture(scope="module")
+def both_rates(figures, registered) -> dict:
+    unemployed = figures["unemployed"]
+    return {
+        key: [n / people if people and n is not None else None for n in (unemployed[key], registered.get(key))]
+        for key, people in figures["population"].items()
+        if key[1] >= START
+    }
+
+
+@pytest.fixture(scope="module")
+def observations(table) -> dict:
+    return {url: slow_documents.archive_observations(content) for url, content in table("rate_archives")}
+
+
+@pytest.fixture(scope="module")
+def rates_by(table, observations):
+    """The policy rates of each country and period that is written in a given pattern."""
+    listed = {url for dataset, _, url in table("dataset_catalog") if dataset == "WS_CBPOL_csv_flat"}
+    return lambda pattern: grouped(
+        ((re.sub(r"^[A-Z]{2}:\s*", "", area), day), percent / 100)
+        for url in listed
+        for area, period, percent in observations.get(url, [])
+        if area is not None and percent is not None and (day := parsed(period, pattern))
+    )
+
+
+@pytest.fixture(scope="module")
+def monthly(rates_by) -> dict:
+    return rates_by("%Y-%m")
 
 
 @pytest.fixture(scope="module")
-def documents(duck):
-    """DuckDB with the contents of every document as tables."""
+def daily(rates_by) -> list[tuple]:
+    return sorted((*key, max(values)) for key, values in rates_by("%Y-%m-%d").items())
 
-    def fetch(sql: str) -> list[tuple]:
-        return duck.sql(sql).fetchall()
 
-    def unpacked(table: str, read) -> list[tuple]:
-        return [(url, *row) for url, content in fetch(f"FROM {table}") for row in read(content)]
+@pytest.fixture(scope="module")
+def local_names(table) -> dict:
+    return dict(table("country_names"))
 
-    def landed(kind: str, table: str, rows: list[tuple]) -> list[tuple]:
-        urls = [row[0] for row in rows]
-        return [(kind, url, slow_documents.is_zip(content), urls.count(url)) for url, content in fetch(f"FROM {table}")]
 
-    cells = unpacked("workbooks", slow_documents.workbook_cells)
-    observations = unpacked("rate_archives", slow_documents.archive_observations)
-    links = [
-        (area, *link) for area, _, html in fetch("FROM link_pages") for link in enumerate(slow_documents.links(html), 1)
+def test_clean_names(check, duck):
+    headers = duck.sql(statements()["file_lines"]).filter("is_header").select("file_id, fields").fetchall()
+    expected = [
+        (file_id, pos, *names)
+        for file_id, header in headers
+        for pos, names in enumerate(zip(header, slow_documents.clean_names(header), strict=True), 1)
     ]
-    names = [
-        (file_id, pos, *pair)
-        for file_id, header in fetch(f"SELECT file_id, fields FROM ({statements()['file_lines']}) WHERE is_header")
-        for pos, pair in enumerate(zip(header, slow_documents.clean_names(header), strict=True), 1)
+    check(feed_intake.clean_names, expected)
+
+
+def test_extract_links(check, table):
+    links = {area: slow_documents.links(html) for area, _, html in table("link_pages")}
+    check(document_intake.extract_links, [(area, *link) for area in links for link in enumerate(links[area], 1)])
+
+
+def test_workbook_link_choice(check, candidates):
+    expected = [(area, len(links), *links[0]) for area, links in candidates.items() if links]
+    check(document_intake.workbook_link_choice, expected)
+
+
+def test_workbook_link_candidates(check, candidates, cells):
+    expected = [(area, pos, url, url in cells) for area, links in candidates.items() for pos, url in links]
+    check(quality.workbook_link_candidates, expected)
+
+
+def test_scan_xlsx_range(check, cells):
+    check(document_intake.scan_xlsx_range, [(url, *cell) for url in cells for cell in cells[url].values()])
+
+
+def test_assign_month_sequence(check, cells):
+    expected = []
+    for url, dated in cells.items():
+        for day, (_, _, header, value) in dated.items():
+            named = header and parsed(f"{header[:4]}-{header[5:7]}", "%Y-%m")
+            drift = named and (day.year - named.year) * 12 + day.month - named.month
+            expected.append((url, day, value, len(dated), named, drift))
+    check(document_intake.assign_month_sequence, expected)
+
+
+def test_scan_flat_archive(check, observations):
+    check(document_intake.scan_flat_archive, [(url, *row) for url, rows in observations.items() for row in rows])
+
+
+def test_document_intake_audit(check, table, chosen, cells, observations):
+    def outcome(url: str | None, files: dict, values: dict) -> tuple:
+        if url not in files:
+            return url, "no_link" if url is None else "not_landed", 0
+        if not slow_documents.is_zip(files[url]):
+            return url, "unreadable", 0
+        return url, "ok" if values[url] else "no_data", len(values[url])
+
+    workbooks, archives = dict(table("workbooks")), dict(table("rate_archives"))
+    listed = {url for *_, url in table("dataset_catalog")} - {None}
+    check(
+        document_intake.document_intake_audit,
+        [("workbook", area, *outcome(url, workbooks, cells)) for area, url in chosen.items()]
+        + [("archive", None, *outcome(url, archives, observations)) for url in listed],
+    )
+
+
+def test_stream_register_counts(check, registered, chosen):
+    expected = [(area, day, n, chosen[area]) for (area, day), n in registered.items() if day >= START]
+    check(stream_register_counts, expected)
+
+
+def test_unemployment(check, both_rates):
+    names = ["Hagstofa", "Vinnumálastofnun"]
+    expected = [(*key, *rate) for key, pair in both_rates.items() for rate in zip(names, pair, strict=True)]
+    check(publish.unemployment, expected)
+
+
+def test_unemployment_source_gap(check, both_rates):
+    years = grouped(((area, day.year), pair) for (area, day), pair in both_rates.items() if None not in pair)
+    expected = []
+    for key, pairs in years.items():
+        gaps = [abs(surveyed - counted) for surveyed, counted in pairs]
+        expected.append((*key, len(pairs), *map(fmean, zip(*pairs, strict=True)), fmean(gaps), max(gaps)))
+    check(labour.unemployment_source_gap, expected)
+
+
+def test_unemployment_nowcast(check, figures, registered):
+    counts = grouped((area, (day, n)) for (area, day), n in registered.items())
+    surveyed = grouped((area, (day, n)) for (area, day), n in figures["unemployed"].items() if n is not None)
+    expected = []
+    for area, known in surveyed.items():
+        pairs = [(registered[area, day], n) for day, n in known if (area, day) in registered]
+        if len(pairs) >= 24 and len(dict(pairs)) > 1:
+            slope, intercept = linear_regression(*zip(*pairs, strict=True))
+            ahead = [(day, n) for day, n in counts[area] if max(known)[0] < day <= month("2025-08")]
+            expected += [(area, day, len(pairs), n, intercept + slope * n) for day, n in ahead]
+    check(labour.unemployment_nowcast, expected)
+
+
+def test_policy_rates(check, monthly, local_names):
+    shown = {"Ísland", "Noregur", "Danmörk", "Svíþjóð", "Finnland", "Bandaríkin"}
+    expected = [
+        (day, country, rate, local_names[country])
+        for (country, day), values in monthly.items()
+        for rate in values
+        if day >= START and local_names.get(country) in shown
+    ]
+    check(publish.policy_rates, expected)
+
+
+def test_policy_rate_changes(check, daily):
+    expected = [
+        (country, day, previous_day, old, new)
+        for (previous_country, previous_day, old), (country, day, new) in pairwise(daily)
+        if country == previous_country and old != new
     ]
-    for name, schema, rows in [
-        ("cells", "url string, row_no int, col_no int, header string, value double", cells),
-        ("observations", "url string, ref_area string, time_period string, obs_value double", observations),
-        ("links", "area_id bigint, pos int, href string", links),
-        ("header_names", "file_id bigint, pos int, raw_name string, clean_name string", names),
-        (
-            "landed",
-            "kind string, url string, is_zip boolean, n bigint",
-            landed("workbook", "workbooks", cells) + landed("archive", "rate_archives", observations),
-        ),
-    ]:
-        duck.register(name, arrow_table(schema, rows))
-    for name, sql in HELPER_VIEWS.items():
-        duck.sql(sql).create(name)
-    return duck
-
-
-@pytest.mark.parametrize("name", EXPECTED)
-def test_job_matches_the_slow_reading(spark, data, documents, name):
-    expected = documents.sql(EXPECTED[name])
-    assert len(expected) > 0
-    assert_matches_sql(all_jobs()[name](spark, data), expected)
+    check(rates.policy_rate_changes, expected)
+
+
+def test_policy_rate_month_end(check, daily, monthly):
+    expected = []
+    for key, (day, rate) in {(country, day.replace(day=1)): (day, rate) for country, day, rate in daily}.items():
+        published = max(monthly.get(key, []), default=None)
+        expected.append((*key, day, rate, published, None if published is None else rate == published))
+    check(rates.policy_rate_month_end, expected)
+
+
+def test_conflicting_policy_rates(check, monthly):
+    expected = [(*key, len(found), min(found), max(found)) for key, found in monthly.items() if len(set(found)) > 1]
+    check(quality.conflicting_policy_rates, expected)
+
+
+def test_untranslated_countries(check, monthly, local_names):
+    in_window = grouped(key for key, values in monthly.items() for _ in values if key[1] >= START)
+    expected = [
+        (country, "null_name" if country in local_names else "not_listed", len(days), min(days), max(days))
+        for country, days in in_window.items()
+        if local_names.get(country) is None
+    ]
+    check(rates.untranslated_countries, expected)
+
+
+def test_stream_latest_policy_rate(check, monthly, local_names):
+    latest = {country: (day, max(values)) for (country, day), values in sorted(monthly.items())}
+    check(stream_latest_policy_rate, [(country, *rate, local_names.get(country)) for country, rate in latest.items()])

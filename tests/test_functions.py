@@ -132,6 +132,24 @@ def test_only_real_anchors_are_links(spark):
     assert evaluate(spark, links.anchor_targets, expected) == list(expected.values())
 
 
+attributes = st.builds(
+    "".join,
+    st.tuples(
+        st.sampled_from([" ", "\n", " \t"]),
+        st.sampled_from(["href", "HREF", "data-href", "hreflang", "title"]),
+        st.sampled_from(["", "=x", "=/y?a=b/", ' = "a > b"', "='\"'", '="<a href=z>"', '="&amp;"', '=""', '="-->"']),
+    ),
+)
+tags = st.builds("<{}{}>".format, st.sampled_from(["a", "A", "abbr"]), st.lists(attributes, max_size=3).map("".join))
+markup = tags | st.sampled_from(["</a>", "it's 1 < 2", "<!--<a href=c>-->", "<script>'<a href=s>'</script>"])
+
+
+@few_batches
+@given(st.lists(st.lists(markup, max_size=5).map("".join), min_size=20, max_size=20))
+def test_links_agree_with_an_html_parser(spark, pages):
+    assert evaluate(spark, links.anchor_targets, pages) == [slow_documents.links(page) for page in pages]
+
+
 def test_a_very_long_page_is_read_whole(spark):
     page = f"<script>{'x<' * 300_000}</script><div {'a=b ' * 50_000}>" + '<a href="x">' * 20_000
     assert evaluate(spark, links.anchor_targets, [page]) == [["x"] * 20_000]
