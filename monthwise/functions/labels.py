@@ -23,9 +23,14 @@ def either(condition: Column, if_true: str, if_false: str) -> Column:
     return F.when(condition, if_true).when(~condition, if_false)
 
 
+def age_band_number(age: Column, bands: Sequence[tuple[int, str]] = AGE_BANDS) -> Column:
+    """From 0, the first band whose limit the age is below. An unknown age is below none, so it counts as oldest."""
+    return F.coalesce(*[F.when(age < limit, number) for number, (limit, _) in enumerate(bands)], F.lit(len(bands)))
+
+
 def age_band(age: Column, bands: Sequence[tuple[int, str]] = AGE_BANDS, oldest: str = OLDEST_BAND) -> Column:
-    """The first band whose limit the age is below. An unknown age is below none, so it counts as oldest."""
-    return F.coalesce(*[F.when(age < limit, label) for limit, label in bands], F.lit(oldest))
+    """The label of the age's band."""
+    return F.get(F.lit([*(label for _, label in bands), oldest]), age_band_number(age, bands))
 
 
 def sex_group(sex: Column) -> Column:

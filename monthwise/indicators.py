@@ -18,6 +18,7 @@ from monthwise.operators.presence import merge_months, unpack_months
 from monthwise.operators.reporting_lag import with_lag_factor
 from monthwise.operators.seasonal import decompose
 from monthwise.operators.series import rebase, rows_earlier, standing_values
+from monthwise.operators.skew import fits_in_broadcast
 from monthwise.sources.rates import as_fraction, monthly_rates
 from monthwise.window import MonthSpan, ReportingWindow
 
@@ -174,9 +175,10 @@ def policy_rates(
     countries: Collection[str] = RATE_COUNTRIES,
 ) -> DataFrame:
     """The monthly `policy_rate` of the chosen countries, one row per observation."""
+    chosen = country_names.where(F.col("local_name").isin(*countries))
     return (
         monthly_rates(observations)
         .where(F.col("date") >= window.start)
-        .join(country_names.where(F.col("local_name").isin(*countries)), "country")
+        .join(F.broadcast(chosen) if fits_in_broadcast(chosen) else chosen, "country")
         .select("date", "country", as_fraction("obs_value").alias("policy_rate"), "local_name")
     )

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from monthwise.storage.scratch import materialize
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a narrow row of a broadcast table takes in memory besides its text.
+_BYTES_PER_ROW = 64
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
@@ -21,6 +25,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def fits_in_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a narrow table is small enough to copy to every executor, measured after its filters."""
+    texts = [name for name, kind in lookup.dtypes if kind == "string"]
+    (size,) = lookup.agg(F.sum(F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_ROW)).first()
+    return (size or 0) <= max_bytes
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Left-join a lookup that has one row per key and is too large to broadcast, however many rows share a key.
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.operators.skew import MAX_BROADCAST_BYTES, fits_in_broadcast
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.members import active_records, delay_days
@@ -16,8 +17,6 @@ from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 _SKETCH_BITS = 14
 # An estimated quantile is off by at most one part in this many of its group's rows.
 _QUANTILE_ACCURACY = 1000
-# What a row of a broadcast table takes in memory besides its text.
-_BYTES_PER_ROW = 64
 
 
 def _mature_records(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
@@ -37,7 +36,7 @@ def _quantiles(records: DataFrame, keys: Sequence[str], value: Column, levels: M
 
 @job
 def approx_members_by_country(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, max_broadcast_bytes: int = 64 * 2**20
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Records and estimated distinct members per month and country of citizenship.
 
@@ -46,8 +45,7 @@ def approx_members_by_country(
     """
     records = _mature_records(spark, source, as_of)
     countries = load(spark, source, "members").select("member_id", "country").dropna()
-    (register_bytes,) = countries.agg(F.sum(F.octet_length("country") + _BYTES_PER_ROW)).first()
-    if (register_bytes or 0) <= max_broadcast_bytes:
+    if fits_in_broadcast(countries, max_broadcast_bytes):
         joined = records.join(F.broadcast(countries), "member_id", "left")
         n_records, n_members = F.count("*"), F.hll_sketch_estimate(_member_sketch())
     else:

@@ -43,7 +43,7 @@ def largest_task_share(rows: DataFrame) -> float:
 def test_indicators_have_no_step_that_cannot_grow(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
-    assert ("BroadcastExchange" in plan) == (name == "market_share")
+    assert ("BroadcastExchange" in plan) == (name in ("market_share", "policy_rates"))
     assert plan.count("Arrow") == (name in ("wage_index", "unemployment", "policy_rates"))
 
 
