@@ -29,6 +29,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

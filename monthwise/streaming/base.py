@@ -7,13 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from monthwise.sources.inputs import SCHEMAS, Source, load, table_path
+from monthwise.sources.inputs import SCHEMAS, Source, conform, load, table_path
 from monthwise.storage.folders import Folder
 from monthwise.storage.scratch import output_folder
 
 REPLAY_BATCHES = 3
 
 
+def follow(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """An input table as a stream of the files that land in its folder, with its declared schema."""
+    path = table_path(data_dir, name)
+    # By default Spark skips a file that lands with a modification time over a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
+    # Spark streams a lone file only if it is told not to look for partition folders.
+    return conform(reader.parquet(path, recursiveFileLookup=Folder(spark, path).is_file()), name)
+
+
 class Stream(ABC):
     """A streaming job whose tables and progress live together in one folder.
 
@@ -40,11 +49,7 @@ class Stream(ABC):
 
     def catch_up(self, data_dir: str, max_batch_bytes: int = 2**40) -> None:
         """Process the files that have landed in the inputs' folders since the last time, then stop."""
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
-        streams = [
-            self.folder.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, name))
-            for name in self.inputs
-        ]
+        streams = [follow(self.folder.spark, data_dir, name, max_batch_bytes) for name in self.inputs]
         self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
 
     def replay(self, source: Source, n_batches: int = REPLAY_BATCHES) -> None:
@@ -54,10 +59,10 @@ class Stream(ABC):
         for name in self.inputs:
             rows = load(spark, source, name)
             # An empty file makes sure of a first batch, and so of a result, even if the table has no rows.
-            rows.limit(0).write.parquet(landing[name].path)
-            dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches)
+            rows.limit(0).write.parquet((landing[name] / "delivery=0").path)
+            dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % n_batches + 1)
             dealt.write.partitionBy("delivery").parquet((waiting / name).path)
-        for delivery in (f"delivery={number}" for number in range(n_batches)):
+        for delivery in (f"delivery={number}" for number in range(1, n_batches + 1)):
             for name in self.inputs:
                 if delivery in (waiting / name).names():
                     (waiting / name / delivery).move_to(landing[name] / delivery)

@@ -1,5 +1,7 @@
 """Streams fed one delivery at a time, in awkward orders, with a crash after each batch's output is saved."""
 
+import os
+import time
 import uuid
 from pathlib import Path
 
@@ -105,3 +107,20 @@ def test_older_rates_that_come_late_replace_nothing(deliver):
     later = [("b", rate_archive("A,2019-12,9", "B,2020-01,2")), ("c", b""), ("unlisted", rate_archive("A,2030-01,1"))]
     result = deliver(documents.stream_latest_policy_rate, rate_archives=later)
     assert_rows(result, [("A", JANUARY, 0.01, "Á"), ("B", JANUARY, 0.02, None)])
+
+
+def test_files_count_in_partition_folders_and_however_old_they_are(spark, tmp_path):
+    for area, modified in [(1, time.time()), (2, time.time() - 365 * 86400)]:
+        path = tmp_path / "feed_files.parquet" / "feed=prices" / f"{area}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        file = feed_file(area, "prices", feed_text("2020-01", [1], [1]), area)
+        pq.write_table(arrow_table(SCHEMAS["feed_files"], [file]).drop_columns("feed"), path)
+        os.utime(path, (modified, modified))
+        result = documents.stream_inflation(spark, str(tmp_path), output_dir=str(tmp_path))
+    assert {row.area_id for row in result.collect()} == {1, 2}
+
+
+def test_a_table_that_is_a_single_file_is_streamed_once(spark, small_data, folder):
+    first, second = (members.stream_late_reports(spark, small_data, output_dir=folder.path) for _ in range(2))
+    assert first.count() > 0
+    assert_rows(second, first)
