@@ -58,7 +58,7 @@ def parse_day(text: Column) -> Column:
 
 def month_number(name: Column) -> Column:
     """1 to 12 for an exactly spelt month name."""
-    position = F.array_position(F.split(F.lit(" ".join(MONTH_NAMES)), " "), name)
+    position = F.array_position(F.lit(list(MONTH_NAMES)), name)
     return F.when(position > 0, position.cast("int"))
 
 

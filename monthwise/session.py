@@ -1,13 +1,16 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings the jobs are tuned for. Results do not depend on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+START_UP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording the call site of every column expression multiplies the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+TUNING = {
     # Shuffles carry compressed files and packed months, which are many times more work than their size suggests.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a skewed join even where that costs the next step a shuffle.
@@ -17,11 +20,14 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the call site of every column expression multiplies the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "monthwise", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session. Whatever `settings` or `spark-submit` choose goes before the tuning here."""
+    chosen = {**START_UP, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for name, value in TUNING.items():
+        if name not in chosen and not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

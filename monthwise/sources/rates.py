@@ -7,6 +7,7 @@ from monthwise.functions.dates import parse_day, parse_year_month
 from monthwise.functions.labels import strip_code_prefix
 from monthwise.sources.archives import archive_observations, dataset_archives
 
+# The catalogue's id of the policy-rate dataset.
 POLICY_RATE_DATASET = "WS_CBPOL_csv_flat"
 
 

@@ -12,7 +12,7 @@ from monthwise.sources.inputs import SCHEMAS, SchemaError, load
 from monthwise.storage.bundles import BundleStore
 from monthwise.storage.folders import Folder
 from monthwise.window import shift_months
-from tests.support.build import month
+from tests.support.build import feed_file, feed_text, month, record, tables
 from tests.support.compare import assert_matches_sql, assert_rows
 
 AS_OF, YEAR_BEFORE = date(2025, 8, 15), date(2024, 8, 15)
@@ -84,6 +84,24 @@ def test_key_figures_are_the_newest_points(spark, bundle_dir, points):
     assert_rows(dashboard.saved_key_figures(spark, bundle_dir), expected)
 
 
+def test_revisions_are_the_published_figures_that_changed(spark):
+    records = [record(1, period) for period in ("202501", "202502", "202506")]
+    records.append(record(2, "202502", received="2025-07-15"))
+    files = [
+        feed_file(1, "slack", feed_text("2025-01", [1, 2, 3, ".."]), fetched="2025-07-14"),
+        feed_file(2, "slack", feed_text("2025-02", [2, 4, 5]), fetched="2025-08-01"),
+    ]
+    source = tables(spark, **{name: [] for name in SCHEMAS} | {"member_months": records, "feed_files": files})
+    assert_rows(
+        dashboard.bundle_revisions(spark, source),
+        [
+            ("age_structure", None, "25-34 ára", month("2025-02"), 1.0, 2.0, "revised"),
+            ("labour_slack", 1, None, month("2025-01"), 1.0, None, "withdrawn"),
+            ("labour_slack", 1, None, month("2025-03"), 3.0, 4.0, "revised"),
+        ],
+    )
+
+
 def test_member_indicators_come_in_date_order(spark, small_data):
     dates = [row.date for row in publish.market_share(spark, small_data, as_of=YEAR_BEFORE).collect()]
     assert dates == sorted(dates)

@@ -92,13 +92,14 @@ def test_only_a_run_with_the_same_date_and_settings_is_resumed(folder):
         store.publish(stopped, [])
 
 
-def test_only_superseded_runs_are_offered_for_clearing(spark, folder):
+def test_only_runs_before_the_previous_one_are_offered_for_clearing(spark, folder):
     store, runs = BundleStore(folder), []
-    for is_published in (True, True, False):
+    for is_published in (True, True, True, False):
         runs.append(store.begin(JANUARY))
         runs[-1].save("a", spark.range(1))
         if is_published:
             store.publish(runs[-1], ["a"])
+    assert (store.previous(), store.published()) == (runs[1], runs[2])
     assert store.unused_folders() == [runs[0].folder.path]
 
 
