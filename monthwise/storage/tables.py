@@ -94,7 +94,10 @@ class SavedTable:
         return (self._journal.latest() or {}).get("folders", [])
 
     def _commit(self, rows: DataFrame, previous: dict | None, kept: list[str], properties: dict) -> None:
+        if previous and previous["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.folder.path} is partitioned by {previous['partition_by']}")
         note = {
+            "partition_by": self.partition_by,
             "folders": kept + self._write(rows),
             "schema": rows.schema.jsonValue(),
             "properties": {**(previous["properties"] if previous else {}), **properties},

@@ -5,6 +5,7 @@ import random
 import zipfile
 from itertools import product
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,9 +99,10 @@ def test_a_locale_csv_file_is_bound_to_an_input_by_position(folder):
 
 
 def test_a_folder_of_archives_is_read_like_the_table(folder):
-    Path(folder.path, "a.zip").write_bytes(rate_archive("IS: Iceland,2020-01,1"))
+    url = "https://bulk.example/a+b ð.zip"
+    Path(folder.path, quote(url, safe="")).write_bytes(rate_archive("IS: Iceland,2020-01,1"))
     Path(folder.path, "notes.txt").write_text("not an archive")
-    assert_rows(archive_observations(read_landed_files(folder, "*.zip")).drop("url"), [("IS: Iceland", "2020-01", 1.0)])
+    assert_rows(archive_observations(read_landed_files(folder, "*.zip")), [(url, "IS: Iceland", "2020-01", 1.0)])
 
 
 @pytest.mark.parametrize("split_by", [None, '"member_id"'])

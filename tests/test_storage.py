@@ -52,6 +52,8 @@ def test_rows_of_another_shape_cannot_join_a_table(spark, folder):
     SavedTable(folder).replace(dated(spark, (JANUARY, 1)))
     with pytest.raises(ValueError, match="holds struct<date:date,n:int>"):
         SavedTable(folder).append(spark.range(1))
+    with pytest.raises(ValueError, match="is partitioned by None"):
+        SavedTable(folder, partition_by="date").replace(dated(spark, (JANUARY, 1)))
 
 
 def test_reading_what_was_never_saved_says_so(folder):
