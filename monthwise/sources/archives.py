@@ -11,31 +11,19 @@ import zipfile
 from collections.abc import Iterator, Sequence
 from typing import TextIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from monthwise.functions import delimited
 from monthwise.functions.numbers import parse_plain_number
 from monthwise.operators.columns import with_computed_once
 from monthwise.operators.skew import spread
-from monthwise.sources.containers import containers_in
+from monthwise.sources.containers import map_containers
 
 OBSERVATION_COLUMNS = ("ref_area", "time_period", "obs_value")
 BLOCK_CHARACTERS = 2**20
 
 _WHOLE_RECORDS = re.compile(rf"(?:(?:{delimited.CSV_RECORD})?\r?\n)*+")
-_BLOCK = pa.schema(
-    {
-        "url": pa.string(),
-        "readable": pa.bool_(),
-        "block_no": pa.int32(),
-        "n_fields": pa.int32(),
-        "positions": pa.list_(pa.int32()),
-        "text": pa.string(),
-    }
-)
 
 
 def _cut_between_records(text: TextIO, size: int) -> Iterator[str]:
@@ -62,16 +50,12 @@ def _blocks(archive: zipfile.ZipFile, columns: Sequence[str], size: int) -> Iter
 
 
 def _unpack(archives: DataFrame, columns: Sequence[str], block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """A row per record with its raw `fields` and whether it `fits` its header, plus one without for every archive."""
+    """A row per record with its raw `fields` and whether it `fits` its header. Every archive has at least one row."""
 
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for url, archive in containers_in(batches):
-            about = {"url": url, "readable": archive is not None}
-            yield pa.RecordBatch.from_pylist([about], _BLOCK)
-            for block_no, block in enumerate(_blocks(archive, columns, block_characters) if archive else ()):
-                yield pa.RecordBatch.from_pylist([{**about, "block_no": block_no, **block}], _BLOCK)
+    def numbered_blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
+        return ({"block_no": n, **block} for n, block in enumerate(_blocks(archive, columns, block_characters)))
 
-    blocks = archives.select("url", "file_bytes").mapInArrow(inflate, from_arrow_schema(_BLOCK))
+    blocks = map_containers(archives, numbered_blocks, "block_no int, n_fields int, positions array<int>, text string")
     record = F.explode_outer(delimited.csv_records(F.col("text")))
     records = spread(blocks, "url", "block_no").withColumn("record", record)
     split = with_computed_once(records, fields=delimited.csv_raw_fields(F.col("record")))

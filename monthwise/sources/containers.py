@@ -5,15 +5,21 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # What the standard library raises for files that are cut short, garbled, encrypted or oddly compressed.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+# A row can hold a megabyte of text.
+_ROWS_PER_BATCH = 16
 
 
-def open_container(file_bytes: bytes | None) -> zipfile.ZipFile | None:
+def _open(file_bytes: bytes | None) -> zipfile.ZipFile | None:
     """The container if all its checksums hold, otherwise None, so that a damaged file yields no rows at all."""
     if file_bytes is None:
         return None
@@ -24,8 +30,24 @@ def open_container(file_bytes: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def containers_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, zipfile.ZipFile | None]]:
-    """The address and container of each `(url, file_bytes)` row, opened one at a time."""
-    for batch in batches:
+def map_containers(files: DataFrame, read: Callable[[zipfile.ZipFile], Iterable[dict]], columns: str) -> DataFrame:
+    """`url`, `readable` and the `columns` of the rows that `read` finds in each `(url, file_bytes)` container.
+
+    A file that is damaged, or in which nothing is found, keeps one row with those columns null.
+    """
+    schema = StructType.fromDDL(f"url string, readable boolean, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def rows_in(batch: pa.RecordBatch) -> Iterator[dict]:
         for url, file_bytes in zip(batch["url"], batch["file_bytes"], strict=True):
-            yield url.as_py(), open_container(file_bytes.as_py())
+            container = _open(file_bytes.as_py())
+            found = iter(read(container) if container else ())
+            for row in chain([next(found, {})], found):
+                yield {"url": url.as_py(), "readable": container is not None, **row}
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(rows_in, batches))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return files.select("url", "file_bytes").mapInArrow(read_batches, schema)

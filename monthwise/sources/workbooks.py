@@ -9,16 +9,13 @@ from dataclasses import dataclass
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from monthwise.operators.skew import spread
-from monthwise.sources.containers import containers_in
+from monthwise.sources.containers import map_containers
 
-_CELL = pa.struct([("row_no", pa.int32()), ("col_no", pa.int32()), ("header", pa.string()), ("value", pa.float64())])
-_WORKBOOK = pa.schema([("url", pa.string()), ("readable", pa.bool_()), ("cells", pa.list_(_CELL))])
+_CELLS = "cells array<struct<row_no int, col_no int, header string, value double>>"
 
 
 def _column_number(address: str) -> int:
@@ -108,17 +105,13 @@ def read_ranges(workbooks: DataFrame, area: SheetRange, with_headers: bool = Tru
     damaged or lacks the sheet has no cells. The size of the range bounds the size of a row.
     """
 
-    def cells_of(workbook: zipfile.ZipFile | None) -> list[tuple]:
+    def read(workbook: zipfile.ZipFile) -> list[dict]:
         try:
-            return _numeric_cells(workbook, area, with_headers) if workbook else []
+            return [{"cells": _numeric_cells(workbook, area, with_headers)}]
         except (LookupError, ValueError, ElementTree.ParseError):
-            return []
+            return [{"cells": []}]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for url, workbook in containers_in(batches):
-            yield pa.record_batch([[url], [workbook is not None], [cells_of(workbook)]], schema=_WORKBOOK)
-
-    return spread(workbooks.select("url", "file_bytes"), "url").mapInArrow(read, from_arrow_schema(_WORKBOOK))
+    return map_containers(spread(workbooks, "url"), read, _CELLS)
 
 
 def range_cells(workbooks: DataFrame, area: SheetRange) -> DataFrame:
