@@ -78,5 +78,5 @@ def test_shuffles_are_not_repeated(plan_of, name, n_shuffles):
 def test_a_key_that_holds_every_row_is_still_shared_out(cluster_like):
     rows = cluster_like.range(4000).withColumn("key", (F.col("id") / 4000).cast("int"))
     lookup = cluster_like.range(3).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("found"))
-    assert largest_task_share(salted_lookup(rows, lookup, "key", "id")) < 0.55
-    assert largest_task_share(with_previous(rows, ["key"], ["id"])) < 0.55
+    assert largest_task_share(salted_lookup(rows, lookup, "key", "id")) < 0.4
+    assert largest_task_share(with_previous(rows, ["key"], ["id"])) < 0.4
