@@ -72,9 +72,14 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     problems = _problems(rows.schema, declared)
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared]
-    doubles = [field.name for field in declared if field.dataType == T.DoubleType()]
-    return rows.selectExpr(*casts).withColumns({name: finite(F.col(name)) for name in doubles})
+    # Even a cast to the same type can keep a filter from reaching a database, so only differing types are cast.
+    changed = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in declared
+        if field.dataType != rows.schema[field.name].dataType
+    }
+    doubles = {field.name: finite(F.col(field.name)) for field in declared if field.dataType == T.DoubleType()}
+    return rows.selectExpr(*declared.names).withColumns(changed).withColumns(doubles)
 
 
 def load(spark: SparkSession, source: Source, name: str) -> DataFrame:

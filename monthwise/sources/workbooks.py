@@ -52,19 +52,19 @@ def _sheet_part(workbook: zipfile.ZipFile, sheet: int) -> str:
     return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
 
 
-def _cells_within(workbook: zipfile.ZipFile, area: SheetRange) -> Iterator[tuple[int, int, Element]]:
+def _cells_within(workbook: zipfile.ZipFile, bounds: SheetRange) -> Iterator[tuple[int, int, Element]]:
     """Row, column and element of each cell in the range. One without an address follows the one before it."""
     row_no = 0
-    with workbook.open(_sheet_part(workbook, area.sheet)) as part:
+    with workbook.open(_sheet_part(workbook, bounds.sheet)) as part:
         for _, row in ElementTree.iterparse(part):
             if row.tag.rpartition("}")[2] != "row":
                 continue
             row_no, col_no = int(row.get("r", row_no + 1)), 0
-            if row_no >= area.rows.stop:
+            if row_no >= bounds.rows.stop:
                 return
-            for cell in row if row_no in area.rows else ():
+            for cell in row if row_no in bounds.rows else ():
                 col_no = _column_number(cell.get("r", "")) or col_no + 1
-                if col_no in area.columns:
+                if col_no in bounds.columns:
                     yield row_no, col_no, cell
             row.clear()
 
@@ -85,20 +85,20 @@ def _header(cell: Element, shared_strings: Element) -> str | None:
     return "".join(text.text or "" for run in runs for text in run.iter(cell.tag.removesuffix("c") + "t")) or None
 
 
-def _numeric_cells(workbook: zipfile.ZipFile, area: SheetRange, with_headers: bool) -> list[tuple]:
+def _numeric_cells(workbook: zipfile.ZipFile, bounds: SheetRange, with_headers: bool) -> list[tuple]:
     shared_strings = Element("sst")
     if with_headers and "xl/sharedStrings.xml" in workbook.namelist():
         shared_strings = ElementTree.fromstring(workbook.read("xl/sharedStrings.xml"))
     headers, numbers = {}, {}
-    for row_no, col_no, cell in _cells_within(workbook, area):
-        if row_no == area.rows.start:
+    for row_no, col_no, cell in _cells_within(workbook, bounds):
+        if row_no == bounds.rows.start:
             headers[col_no] = _header(cell, shared_strings) if with_headers else None
         elif cell.get("t", "n") == "n" and (stored := _stored(cell)):
             numbers[row_no, col_no] = float(stored)
     return [(*at, headers.get(at[1]), value) for at, value in sorted(numbers.items()) if math.isfinite(value)]
 
 
-def read_ranges(workbooks: DataFrame, area: SheetRange, with_headers: bool = True) -> DataFrame:
+def read_ranges(workbooks: DataFrame, bounds: SheetRange, with_headers: bool = True) -> DataFrame:
     """`(url, readable, cells)` per workbook, where `cells` lists the range's numbers row by row.
 
     A formula counts by its stored result; blank, text, boolean and error cells are left out. A workbook that is
@@ -107,13 +107,13 @@ def read_ranges(workbooks: DataFrame, area: SheetRange, with_headers: bool = Tru
 
     def read(workbook: zipfile.ZipFile) -> list[dict]:
         try:
-            return [{"cells": _numeric_cells(workbook, area, with_headers)}]
+            return [{"cells": _numeric_cells(workbook, bounds, with_headers)}]
         except (LookupError, ValueError, ElementTree.ParseError):
             return [{"cells": []}]
 
     return map_containers(spread(workbooks, "url"), read, _CELLS)
 
 
-def range_cells(workbooks: DataFrame, area: SheetRange) -> DataFrame:
+def range_cells(workbooks: DataFrame, bounds: SheetRange) -> DataFrame:
     """`(url, row_no, col_no, header, value)` for every numeric cell below the range's header row."""
-    return read_ranges(workbooks, area).select("url", F.inline("cells"))
+    return read_ranges(workbooks, bounds).select("url", F.inline("cells"))
