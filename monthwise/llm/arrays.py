@@ -27,6 +27,13 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def predecessors(flat: np.ndarray, bounds: np.ndarray, opening: int) -> np.ndarray:
+    """For each element, the one before it in its item, or `opening` for an item's first."""
+    previous = np.roll(flat, 1).astype(np.int64)
+    previous[bounds[:-1][np.diff(bounds) > 0]] = opening
+    return previous
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """`start, start + 1, ...` for each start and length, end to end."""
     bounds = bounds_of(lengths)

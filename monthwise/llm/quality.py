@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.arrays import coded_parts, flat_bytes, item_sums, map_texts, owners
+from monthwise.llm.arrays import coded_parts, flat_bytes, item_sums, map_texts, owners, predecessors
 from monthwise.llm.boosting import Boosting, Forest, fit_forest
 from monthwise.llm.corpus import ids_and_texts, with_labels
 from monthwise.llm.shuffles import staged
@@ -62,8 +62,7 @@ def _character_features(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _word_features(texts: pa.Array) -> dict[str, np.ndarray]:
     words, codes, bounds = coded_parts(pc.ascii_split_whitespace(texts))
-    previous = np.roll(codes, 1)
-    previous[bounds[:-1][np.diff(bounds) > 0]] = len(words)
+    previous = predecessors(codes, bounds, len(words))
     distinct, top = _variety(codes, bounds)
     return {
         "n_words": np.diff(bounds),

@@ -23,6 +23,7 @@ from monthwise.llm.arrays import (
     item_sums,
     map_texts,
     owners,
+    predecessors,
 )
 from monthwise.llm.boosting import sigmoid
 from monthwise.llm.corpus import ids_and_texts, with_labels
@@ -48,9 +49,7 @@ def _bigrams(texts: pa.Array, stems: list[str]) -> tuple[np.ndarray, np.ndarray]
     word_stems, codes, bounds = _words(texts)
     vocabulary, other = pa.array(stems, pa.string()), len(stems)
     tokens = np.min([pc.index_in(some, vocabulary).fill_null(other).to_numpy() for some in word_stems], axis=0)[codes]
-    previous = np.roll(tokens, 1).astype(np.int64)
-    previous[bounds[:-1][np.diff(bounds) > 0]] = other + 1
-    return previous * (other + 2) + tokens, bounds
+    return predecessors(tokens, bounds, other + 1) * (other + 2) + tokens, bounds
 
 
 @dataclass(frozen=True)
@@ -74,28 +73,40 @@ class ToxicityModel:
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stem's uses per class, and under the empty stem those of all words.
+
+    As in Kneser-Ney, a document uses a word once for each different word before it, so repetition proves nothing.
+    """
     for chunk in chunks(batches, "text"):
         word_stems, codes, bounds = _words(chunk["text"])
-        coded = pa.concat_arrays(word_stems).dictionary_encode()
-        n_stems = max(len(coded.dictionary), 1)
-        uses = np.sort(owners(bounds) * n_stems + coded.indices.to_numpy().reshape(len(word_stems), -1)[:, codes], None)
-        document, stem = np.divmod(uses[np.diff(uses, prepend=-1) > 0], n_stems)
-        toxic = np.bincount(stem, chunk["label"].to_numpy()[document]).astype(np.int64)
-        yield pa.record_batch({"stem": coded.dictionary, "ordinary": np.bincount(stem) - toxic, "toxic": toxic})
-
-
-def _telling_stems(examples: DataFrame, sizes: dict, max_stems: int, min_evidence: float, min_lift: float) -> list:
+        n_words = len(word_stems[0])
+        uses = np.sort((owners(bounds) * n_words + predecessors(codes, bounds, 0)) * n_words + codes)
+        uses = uses[np.diff(uses, prepend=-1) > 0]
+        labels = chunk["label"].to_numpy()[uses // n_words**2]
+        per_word = [np.bincount(uses[labels == label] % n_words, minlength=n_words) for label in (0, 1)]
+        parts = [
+            pa.table([stems, *per_word], ["stem", "ordinary", "toxic"]).filter(pc.equal(pc.utf8_length(stems), length))
+            for length, stems in [(0, pa.repeat("", n_words)), *zip(STEM_LENGTHS, word_stems, strict=True)]
+        ]
+        by_stem = pa.concat_tables(parts).group_by("stem", use_threads=False)
+        sums = by_stem.aggregate([("ordinary", "sum"), ("toxic", "sum")])
+        yield from sums.rename_columns(parts[0].column_names).to_batches()
+
+
+def _telling_stems(examples: DataFrame, max_stems: int, min_evidence: float, min_lift: float) -> list[str]:
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
 
-    ordinary, toxic = F.sum("ordinary"), F.sum("toxic")
-    apart = log_likelihood(ordinary, sizes[0]) + log_likelihood(toxic, sizes[1])
-    evidence = 2 * (apart - log_likelihood(ordinary + toxic, sizes[0] + sizes[1]))
-    leans_toxic = toxic / sizes[1] >= min_lift * ordinary / sizes[0]
     per_chunk = examples.mapInArrow(_count_stems, "stem string, ordinary long, toxic long")
-    tested = per_chunk.groupBy("stem").agg(F.when(leans_toxic, evidence).alias("evidence"))
-    best = tested.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "stem").limit(max_stems)
-    return [row.stem for row in best.collect()]
+    counts = staged(per_chunk.groupBy("stem").sum().toDF(*per_chunk.columns).where("toxic > 0"))
+    _, n_ordinary, n_toxic = counts.where("stem = ''").first() or ("", 0, 0)
+    if not (n_ordinary and n_toxic):
+        return []
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
+    apart = log_likelihood(ordinary, n_ordinary) + log_likelihood(toxic, n_toxic)
+    tested = counts.withColumn("evidence", 2 * (apart - log_likelihood(ordinary + toxic, n_ordinary + n_toxic)))
+    telling = tested.where((toxic / n_toxic >= min_lift * ordinary / n_ordinary) & (F.col("evidence") >= min_evidence))
+    return [row.stem for row in telling.orderBy(F.desc("evidence"), "stem").limit(max_stems).collect()]
 
 
 def _class_models(examples: DataFrame, stems: list[str]) -> tuple[BigramModel, BigramModel] | None:
@@ -137,20 +148,18 @@ def _valid_texts(documents: DataFrame) -> DataFrame:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, *, max_stems: int = 2000, min_evidence: float = 15.0, min_lift: float = 8.0
+    documents: DataFrame, labels: DataFrame, *, max_stems: int = 2000, min_evidence: float = 20.0, min_lift: float = 8.0
 ) -> ToxicityModel:
     """Learn from every distinct text that has a `label` in `labels`, 1 for toxic. All counting runs on Spark.
 
-    A stem gets a token if `min_lift` times as large a share of the toxic documents has it, with a G statistic of
+    A stem gets a token if toxic documents use it `min_lift` times as often as ordinary ones, with a G statistic of
     `min_evidence` or more. The best `max_stems` are taken, which bounds the model by their square. Without words
     in both classes, the model gives every text the smoothed share of toxic labels.
     """
     examples = staged(with_labels(_valid_texts(documents), labels).select("label", "text").distinct())
     sizes = {0: 0, 1: 0, **dict(examples.groupBy("label").count().collect())}
     prior_odds = float(np.log((sizes[1] + 1) / (sizes[0] + 1)))
-    if not all(sizes.values()):
-        return ToxicityModel([], None, intercept=prior_odds)
-    stems = _telling_stems(examples, sizes, max_stems, min_evidence, min_lift)
+    stems = _telling_stems(examples, max_stems, min_evidence, min_lift)
     model = ToxicityModel(stems, _class_models(examples, stems), intercept=prior_odds)
     return _calibrated(model, examples) if model.classes else model
 
