@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.operators.skew import MAX_BROADCAST_BYTES, fits_in_broadcast
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.members import active_records, delay_days
@@ -35,23 +34,18 @@ def _quantiles(records: DataFrame, keys: Sequence[str], value: Column, levels: M
 
 
 @job
-def approx_members_by_country(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Records and estimated distinct members per month and country of citizenship.
+def approx_members_by_country(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Records and distinct members per month and country of citizenship.
 
-    If the register is small enough to broadcast, only sketches are ever shuffled. A larger one has to be joined
-    by member, and once the records are reduced to member-months for that, the exact count comes for free.
+    The records are reduced to member-months before they meet the register, after which the count is exact at no
+    more cost than a sketch.
     """
-    records = _mature_records(spark, source, as_of)
-    countries = load(spark, source, "members").select("member_id", "country").dropna()
-    if fits_in_broadcast(countries, max_broadcast_bytes):
-        joined = records.join(F.broadcast(countries), "member_id", "left")
-        n_records, n_members = F.count("*"), F.hll_sketch_estimate(_member_sketch())
-    else:
-        joined = records.groupBy("member_id", "date").count().join(countries, "member_id", "left")
-        n_records, n_members = F.sum("count"), F.count("*")
-    return joined.groupBy("date", "country").agg(n_records.alias("n_records"), n_members.alias("n_members"))
+    member_months = _mature_records(spark, source, as_of).groupBy("member_id", "date").count()
+    return (
+        member_months.join(load(spark, source, "members"), "member_id", "left")
+        .groupBy("date", "country")
+        .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_members"))
+    )
 
 
 def roll_up_sketches(sketches: DataFrame, first_month: date) -> DataFrame:
