@@ -1,5 +1,7 @@
 """Link targets in web pages. Real pages are not well-formed XML, so tags are found by pattern, not by XPath."""
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,36 @@ _OTHER_TAG = rf"<[a-z][^\s/>]*+{_ATTRIBUTES}"
 _MARKUP = "(?is)" + "|".join([_COMMENT, _SCRIPT_OR_STYLE, _ANCHOR, _OTHER_TAG])
 _HREF_GROUP = 2
 
+# What may follow an ampersand. A name runs as far as letters and digits do, and means nothing before an equals sign.
+_REFERENCE = r"\A&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++[;=]?)"
+# Every HTML5 name and its characters, as one text to search: ` &amp; & &eth; ð ...`.
+_NAMED = "".join(f" &{name} {characters}" for name, characters in html5.items()) + " "
+# Numbers 128 to 159 stand for the characters that Windows-1252 has there.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
+
+
+def _numbered_character(reference: Column) -> Column:
+    # Eight digits are already beyond Unicode, so any further ones are left unread.
+    digits = F.regexp_extract(reference, r"#[xX]?0*([0-9a-fA-F]{1,8})", 1)
+    code = F.when(F.lower(reference).startswith("&#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+    valid = F.when(code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF), code).otherwise(0xFFFD)
+    character = F.decode(F.unhex(F.format_string("0000FEFF%08X", valid)), "UTF-32")
+    return F.translate(character, _CONTROLS, _WINDOWS_1252)
+
+
+def _decode_leading_reference(part: Column) -> Column:
+    reference = F.regexp_extract(part, _REFERENCE, 0)
+    after_name = F.split_part(F.lit(_NAMED), F.format_string(" %s ", reference), F.lit(2))
+    named = F.regexp_substr(after_name, F.lit(r"\A[^ ]+"))
+    decoded = F.when(reference.startswith("&#"), _numbered_character(reference)).otherwise(named)
+    return F.concat(F.coalesce(decoded, reference), F.regexp_replace(part, _REFERENCE, ""))
+
 
 def decode_entities(text: Column) -> Column:
-    """Decode `&amp;`, `&eth;`, `&#240;` and the like, with the text library that ships with Spark."""
-    html4 = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), html4)
-    return F.coalesce(F.when(text.contains("&"), decoded), text)
+    """Decode `&amp;`, `&eth;`, `&#240;` and the like as HTML5 does in an attribute: each on its own, and only once."""
+    one_by_one = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_reference), "")
+    return F.when(text.rlike("&(?!amp;)"), one_by_one).otherwise(F.replace(text, F.lit("&amp;"), F.lit("&")))
 
 
 def _attribute_value(attribute: Column) -> Column:

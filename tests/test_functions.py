@@ -1,3 +1,4 @@
+import html
 import csv
 import math
 from datetime import date
@@ -150,6 +151,16 @@ def test_links_agree_with_an_html_parser(spark, pages):
     assert evaluate(spark, links.anchor_targets, pages) == [slow_documents.links(page) for page in pages]
 
 
+def test_every_character_reference_is_decoded_on_its_own(spark):
+    texts = [
+        *["a&sol;b&period;xlsx", "&AMP;&#38 &#x26;&amp", "x&amp;y&#1114112;", "&&;&#;&#x;&nosuch;&", "&#38;amp;"],
+        *["&#0;&#xD800;&#128;&#129;&#xFEFF;&#x1F600;", "&#00000000000065;&#99999999999999999999;&#XfffffffffF;"],
+        *[f"x&{name}/" for name in html.entities.html5],
+    ]
+    assert evaluate(spark, links.decode_entities, texts) == list(map(html.unescape, texts))
+    assert evaluate(spark, links.decode_entities, ["?a&copy=1&region", None]) == ["?a&copy=1&region", None]
+
+
 def test_a_very_long_page_is_read_whole(spark):
     page = f"<script>{'x<' * 300_000}</script><div {'a=b ' * 50_000}>" + '<a href="x">' * 20_000
     assert evaluate(spark, links.anchor_targets, [page]) == [["x"] * 20_000]
