@@ -9,6 +9,8 @@ dialects, and in both a field in double quotes may hold separators and doubled q
 Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ _QUOTED = f'"{_INSIDE_QUOTES}"?'
 
 # A quote opens a quoted field only at the start of a field. Anywhere else it is just a character.
 CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_CSV_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def unquoted(raw_field: Column) -> Column:
@@ -71,5 +74,12 @@ def csv_records(text: Column) -> Column:
 
 def csv_raw_fields(record: Column) -> Column:
     """A record's fields as written, quotes included."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",((?:{_QUOTED})?+[^,]*+)"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CSV_FIELD), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def csv_header_names(record: str) -> list[str]:
+    """What the fields of one record say, by the same patterns, for a task that has the text in hand."""
+    enclosed = re.compile(rf'\A"({_INSIDE_QUOTES})"?')
+    raw = re.findall(_CSV_FIELD, "," + record)
+    return [enclosed.sub(lambda quoted: quoted[1].replace('""', '"'), field) for field in raw]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.storage.scratch import materialize
@@ -17,7 +17,7 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Share out rows that take far more work than their size suggests, such as compressed files.
 
     The explicit width stops adaptive execution from merging partitions that only look small.
@@ -25,6 +25,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def spread_wanted(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Share out the files whose key is wanted. The join uses that same shuffle, so their bytes travel once."""
+    # Spark would move a semi-join below the sharing out, and shuffle for each.
+    return spread(files, key).join(wanted.select(key).distinct(), key)
+
+
 def fits_in_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether a narrow table is small enough to copy to every executor, measured after its filters."""
     texts = [name for name, kind in lookup.dtypes if kind == "string"]
@@ -32,6 +38,18 @@ def fits_in_broadcast(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return (size or 0) <= max_bytes
 
 
+def narrowed_to(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows that share their keys with a load, null equalling null. `load` is read twice.
+
+    A small load filters the scan by a broadcast of its keys' hashes, so that a later join shuffles no more stored
+    rows than the load can match. For a larger one, all are left in.
+    """
+    hashes = load.select(F.xxhash64(*keys).alias("wanted"))
+    if not fits_in_broadcast(hashes):
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted"), "left_semi")
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Left-join a lookup that has one row per key and is too large to broadcast, however many rows share a key.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.dates import months_from, parse_period_code
 from monthwise.operators.series import date_by_position
+from monthwise.operators.skew import spread, spread_wanted
 from monthwise.registry import job
 from monthwise.sources.archives import archive_observations, archive_sizes
 from monthwise.sources.inputs import Source, load
@@ -17,6 +18,10 @@ from monthwise.sources.unemployed import CELLS, FIRST_MONTH, SHEET, linked_workb
 from monthwise.sources.workbooks import SheetRange, range_cells, read_ranges
 
 
+def _files(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    return spread(load(spark, source, name), "url")
+
+
 @job
 def extract_links(spark: SparkSession, source: Source) -> DataFrame:
     """The target of every anchor on every page, in document order."""
@@ -32,7 +37,7 @@ def workbook_link_choice(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def scan_xlsx_range(spark: SparkSession, source: Source, *, sheet: int = SHEET, cells: str = CELLS) -> DataFrame:
     """The numeric cells in one range of one sheet of every workbook, under the headers in the range's first row."""
-    return range_cells(load(spark, source, "workbooks"), SheetRange.of(sheet, cells))
+    return range_cells(_files(spark, source, "workbooks"), SheetRange.of(sheet, cells))
 
 
 @job
@@ -44,7 +49,7 @@ def assign_month_sequence(
     Positions are counted after blank and text cells are dropped, so each such cell moves all later values a month
     earlier. A non-zero `drift_months` is how to notice that.
     """
-    ranges = read_ranges(load(spark, source, "workbooks"), SheetRange.of(sheet, cells))
+    ranges = read_ranges(_files(spark, source, "workbooks"), SheetRange.of(sheet, cells))
     dated = date_by_position(ranges.withColumn("n_cells", F.size("cells").cast("bigint")), "cells", first_month)
     return dated.select(
         "url", "date", "item.value", "n_cells", parse_period_code(F.col("item.header")).alias("header_date")
@@ -54,7 +59,7 @@ def assign_month_sequence(
 @job
 def scan_flat_archive(spark: SparkSession, source: Source) -> DataFrame:
     """The observations in all zipped CSV archives as one table."""
-    return archive_observations(load(spark, source, "rate_archives"))
+    return archive_observations(_files(spark, source, "rate_archives"))
 
 
 @job
@@ -76,7 +81,7 @@ def document_intake_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.lit("workbook").alias("kind"), "area_id", "url", "readable", F.array_size("counts").alias("n_values")
     )
     listed = load(spark, source, "dataset_catalog").select("url").dropna().distinct()
-    sizes = archive_sizes(load(spark, source, "rate_archives").join(listed, "url", "left_semi"))
+    sizes = archive_sizes(spread_wanted(load(spark, source, "rate_archives"), listed, "url"))
     archives = listed.join(sizes, "url", "left").withColumn("kind", F.lit("archive"))
     status = (
         F.when(F.col("url").isNull(), "no_link")

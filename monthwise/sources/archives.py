@@ -1,15 +1,16 @@
 """Bulk datasets: a catalogue of addresses, and zipped flat CSV files with one observation per record.
 
 One archive can hold most of a dataset, and ZIP entries cannot be split. So the task that has an archive only
-inflates it and cuts the text into blocks of whole records. Spark shares out the blocks and parses them.
+inflates it and cuts the text into blocks of whole records. Spark shares out the blocks of large archives, and parses
+those of small ones where they are.
 """
 
-import csv
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
-from typing import TextIO
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
+from typing import IO, TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from monthwise.functions import delimited
 from monthwise.functions.numbers import parse_plain_number
 from monthwise.operators.columns import with_computed_once
-from monthwise.operators.skew import spread
-from monthwise.sources.containers import map_containers
+from monthwise.operators.skew import spread, spread_wanted
+from monthwise.sources.containers import map_containers, read_to_end
 
 OBSERVATION_COLUMNS = ("ref_area", "time_period", "obs_value")
 BLOCK_CHARACTERS = 2**20
 
+_BLOCKS_IN_MEMORY = 32
+_RECORD = re.compile(delimited.CSV_RECORD)
 _WHOLE_RECORDS = re.compile(rf"(?:(?:{delimited.CSV_RECORD})?\r?\n)*+")
 
 
@@ -35,29 +38,43 @@ def _cut_between_records(text: TextIO, size: int) -> Iterator[str]:
     yield pending
 
 
-def _blocks(archive: zipfile.ZipFile, columns: Sequence[str], size: int) -> Iterator[dict]:
-    """The text below the header of every CSV entry that has all the columns, and where in a record they are."""
-    for entry in archive.infolist():
-        if not entry.filename.endswith(".csv"):
-            continue
-        with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", errors="replace", newline="") as text:
-            try:
-                header = [name.lower() for name in next(filter(None, csv.reader(text)), [])]
-                layout = {"n_fields": len(header), "positions": [header.index(name) for name in columns]}
-            except (csv.Error, ValueError):
-                continue
-            yield from ({**layout, "text": block} for block in _cut_between_records(text, size))
+def _entry_blocks(entry: IO[bytes], columns: Sequence[str], size: int) -> Iterator[dict]:
+    """The text below an entry's header and where in a record the columns are, or nothing if it lacks one."""
+    with io.TextIOWrapper(entry, encoding="utf-8-sig", errors="replace", newline="") as text:
+        blocks = _cut_between_records(text, size)
+        header = next(filter(None, map(_RECORD.search, blocks)), None)
+        names = delimited.csv_header_names(header[0].lower()) if header else []
+        if set(columns) <= set(names):
+            layout = {"n_fields": len(names), "positions": [names.index(name) for name in columns]}
+            yield from ({**layout, "text": block} for block in chain([header.string[header.end() :]], blocks))
+        read_to_end(entry)
+
+
+def _blocks(archive: zipfile.ZipFile, columns: Sequence[str], size: int) -> Iterable[dict]:
+    """The numbered blocks of all CSV entries, provided that all their checksums hold."""
+    entries = [entry for entry in archive.infolist() if entry.filename.endswith(".csv")]
+    found = chain.from_iterable(_entry_blocks(archive.open(entry), columns, size) for entry in entries)
+    blocks = ({"block_no": number, **block} for number, block in enumerate(found))
+    if sum(entry.file_size for entry in entries) <= _BLOCKS_IN_MEMORY * size:
+        return list(blocks)
+    # There is too much text to hold back until the last checksum, so those are compared in a pass of their own.
+    for entry in entries:
+        with archive.open(entry) as content:
+            read_to_end(content)
+    return blocks
 
 
 def _unpack(archives: DataFrame, columns: Sequence[str], block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """A row per record with its raw `fields` and whether it `fits` its header. Every archive has at least one row."""
 
-    def numbered_blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
-        return ({"block_no": n, **block} for n, block in enumerate(_blocks(archive, columns, block_characters)))
+    def blocks_of(some: DataFrame) -> DataFrame:
+        layout = "block_no int, n_fields int, positions array<int>, text string"
+        return map_containers(some, lambda archive: _blocks(archive, columns, block_characters), layout)
 
-    blocks = map_containers(archives, numbered_blocks, "block_no int, n_fields int, positions array<int>, text string")
-    record = F.explode_outer(delimited.csv_records(F.col("text")))
-    records = spread(blocks, "url", "block_no").withColumn("record", record)
+    sized = with_computed_once(archives, is_large=F.coalesce(F.length("file_bytes"), F.lit(0)) > block_characters // 8)
+    in_place, shared_out = blocks_of(sized.where("NOT is_large")), blocks_of(sized.where("is_large"))
+    blocks = in_place.union(spread(shared_out, "url", "block_no"))
+    records = blocks.withColumn("record", F.explode_outer(delimited.csv_records(F.col("text"))))
     split = with_computed_once(records, fields=delimited.csv_raw_fields(F.col("record")))
     return split.withColumn("fits", F.size("fields") == F.col("n_fields"))
 
@@ -86,5 +103,4 @@ def archive_sizes(archives: DataFrame) -> DataFrame:
 
 def dataset_archives(archives: DataFrame, catalog: DataFrame, dataset_id: str) -> DataFrame:
     """The downloaded archives of one dataset, each once however often the catalogue lists it."""
-    urls = catalog.where(F.col("dataset_id") == dataset_id).select("url").distinct()
-    return archives.join(urls, "url", "left_semi")
+    return spread_wanted(archives, catalog.where(F.col("dataset_id") == dataset_id), "url")

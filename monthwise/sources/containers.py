@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,36 +15,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # What the standard library raises for files that are cut short, garbled, encrypted or oddly compressed.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 # A row can hold a megabyte of text.
 _ROWS_PER_BATCH = 16
 
 
-def _open(file_bytes: bytes | None) -> zipfile.ZipFile | None:
-    """The container if all its checksums hold, otherwise None, so that a damaged file yields no rows at all."""
-    if file_bytes is None:
-        return None
-    try:
-        container = zipfile.ZipFile(io.BytesIO(file_bytes))
-        return container if container.testzip() is None else None
-    except _DAMAGE:
-        return None
+def read_to_end(entry: IO[bytes]) -> None:
+    """Skip the rest of an open entry. Its checksum is compared only there."""
+    while entry.read(2**20):
+        pass
 
 
 def map_containers(files: DataFrame, read: Callable[[zipfile.ZipFile], Iterable[dict]], columns: str) -> DataFrame:
     """`url`, `readable` and the `columns` of the rows that `read` finds in each `(url, file_bytes)` container.
 
-    A file that is damaged, or in which nothing is found, keeps one row with those columns null.
+    `read` must meet any damage in the entries it uses before it returns. Other entries do not matter. A file that
+    is damaged, or in which nothing is found, keeps one row with those columns null.
     """
     schema = StructType.fromDDL(f"url string, readable boolean, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def rows_in(batch: pa.RecordBatch) -> Iterator[dict]:
         for url, file_bytes in zip(batch["url"], batch["file_bytes"], strict=True):
-            container = _open(file_bytes.as_py())
-            found = iter(read(container) if container else ())
+            try:
+                found, readable = iter(read(zipfile.ZipFile(io.BytesIO(file_bytes.as_py() or b"")))), True
+            except DAMAGE:
+                found, readable = iter(()), False
             for row in chain([next(found, {})], found):
-                yield {"url": url.as_py(), "readable": container is not None, **row}
+                yield {"url": url.as_py(), "readable": readable, **row}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(rows_in, batches))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.series import date_by_position
-from monthwise.operators.skew import salted_lookup
+from monthwise.operators.skew import salted_lookup, spread_wanted
 from monthwise.sources.pages import first_links
 from monthwise.sources.workbooks import SheetRange, read_ranges
 from monthwise.storage.scratch import materialize
@@ -15,11 +15,12 @@ from monthwise.storage.scratch import materialize
 SHEET = 5
 CELLS = "D6:XO8"
 FIRST_MONTH = date(2000, 2, 1)
+COUNTS_RANGE = SheetRange.of(SHEET, CELLS)
 
 
-def workbook_counts(workbooks: DataFrame) -> DataFrame:
+def workbook_counts(workbooks: DataFrame, bounds: SheetRange = COUNTS_RANGE) -> DataFrame:
     """`(url, readable, counts)` with each workbook's figures as an array in month order."""
-    ranges = read_ranges(workbooks, SheetRange.of(SHEET, CELLS), with_headers=False)
+    ranges = read_ranges(workbooks, bounds, with_headers=False)
     return ranges.select("url", "readable", F.col("cells.value").alias("counts"))
 
 
@@ -30,14 +31,14 @@ def dated_counts(paired: DataFrame) -> DataFrame:
     )
 
 
-def linked_workbooks(pages: DataFrame, workbooks: DataFrame) -> DataFrame:
+def linked_workbooks(pages: DataFrame, workbooks: DataFrame, bounds: SheetRange = COUNTS_RANGE) -> DataFrame:
     """`(area_id, url, readable, counts)` of the first workbook each page links to, null as far as there is none.
 
     Only linked workbooks are opened, and each just once, even if most pages point to the same one.
     """
     links = materialize(first_links(pages).select("area_id", "url"))
-    linked = workbooks.join(links.select("url").distinct(), "url", "left_semi")
-    return salted_lookup(links, workbook_counts(linked), "url", salt_by="area_id")
+    counts = workbook_counts(spread_wanted(workbooks, links, "url"), bounds)
+    return salted_lookup(links, counts, "url", salt_by="area_id")
 
 
 def registered_unemployed(pages: DataFrame, workbooks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -12,10 +12,10 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.operators.skew import spread
-from monthwise.sources.containers import map_containers
+from monthwise.sources.containers import DAMAGE, map_containers, read_to_end
 
 _CELLS = "cells array<struct<row_no int, col_no int, header string, value double>>"
+_MALFORMED = (LookupError, ValueError, ElementTree.ParseError)
 
 
 def _column_number(address: str) -> int:
@@ -43,13 +43,27 @@ class SheetRange:
         return cls(sheet, range(int(top), int(bottom) + 1), range(_column_number(left), _column_number(right) + 1))
 
 
+def _linked_part(workbook: zipfile.ZipFile, is_wanted: Callable[[Element], bool], default: str = "") -> str:
+    """The file that one of the workbook's relationships points to. Parts may have any name."""
+    links = ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
+    target = next((link.get("Target", "") for link in links if is_wanted(link)), default)
+    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+
+
 def _sheet_part(workbook: zipfile.ZipFile, sheet: int) -> str:
     """The file that holds a tab. Moving tabs about does not rename their files."""
     tab = ElementTree.fromstring(workbook.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[sheet - 1]
     link_id = {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
-    links = ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels"))
-    target = {link.get("Id"): link.get("Target", "") for link in links}[link_id]
-    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+    return _linked_part(workbook, lambda link: link.get("Id") == link_id)
+
+
+def _shared_strings(workbook: zipfile.ZipFile) -> dict[str, Element]:
+    """The shared strings by number. Only headers need them, so a missing or damaged part costs no figures."""
+    part = _linked_part(workbook, lambda link: link.get("Type", "").endswith("/sharedStrings"), "sharedStrings.xml")
+    try:
+        return {str(number): string for number, string in enumerate(ElementTree.fromstring(workbook.read(part)))}
+    except (*_MALFORMED, *DAMAGE):
+        return {}
 
 
 def _cells_within(workbook: zipfile.ZipFile, bounds: SheetRange) -> Iterator[tuple[int, int, Element]]:
@@ -61,21 +75,22 @@ def _cells_within(workbook: zipfile.ZipFile, bounds: SheetRange) -> Iterator[tup
                 continue
             row_no, col_no = int(row.get("r", row_no + 1)), 0
             if row_no >= bounds.rows.stop:
-                return
+                break
             for cell in row if row_no in bounds.rows else ():
                 col_no = _column_number(cell.get("r", "")) or col_no + 1
                 if col_no in bounds.columns:
                     yield row_no, col_no, cell
             row.clear()
+        read_to_end(part)
 
 
 def _stored(cell: Element) -> str | None:
     return cell.findtext(cell.tag.removesuffix("c") + "v") or None
 
 
-def _header(cell: Element, shared_strings: Element) -> str | None:
+def _header(cell: Element, shared_strings: dict[str, Element]) -> str | None:
     if cell.get("t") == "s" and _stored(cell):
-        string = shared_strings[int(_stored(cell))]
+        string = shared_strings.get(_stored(cell).strip(), ())
     elif cell.get("t") == "inlineStr" and len(cell):
         string = cell[-1]
     else:
@@ -86,9 +101,7 @@ def _header(cell: Element, shared_strings: Element) -> str | None:
 
 
 def _numeric_cells(workbook: zipfile.ZipFile, bounds: SheetRange, with_headers: bool) -> list[tuple]:
-    shared_strings = Element("sst")
-    if with_headers and "xl/sharedStrings.xml" in workbook.namelist():
-        shared_strings = ElementTree.fromstring(workbook.read("xl/sharedStrings.xml"))
+    shared_strings = _shared_strings(workbook) if with_headers else {}
     headers, numbers = {}, {}
     for row_no, col_no, cell in _cells_within(workbook, bounds):
         if row_no == bounds.rows.start:
@@ -102,16 +115,17 @@ def read_ranges(workbooks: DataFrame, bounds: SheetRange, with_headers: bool = T
     """`(url, readable, cells)` per workbook, where `cells` lists the range's numbers row by row.
 
     A formula counts by its stored result; blank, text, boolean and error cells are left out. A workbook that is
-    damaged or lacks the sheet has no cells. The size of the range bounds the size of a row.
+    damaged or lacks the sheet has no cells, but a header that cannot be read is only null. The size of the range
+    bounds the size of a row. Workbooks are opened in the tasks that hold them, so `spread` them first.
     """
 
     def read(workbook: zipfile.ZipFile) -> list[dict]:
         try:
             return [{"cells": _numeric_cells(workbook, bounds, with_headers)}]
-        except (LookupError, ValueError, ElementTree.ParseError):
+        except _MALFORMED:
             return [{"cells": []}]
 
-    return map_containers(spread(workbooks, "url"), read, _CELLS)
+    return map_containers(workbooks, read, _CELLS)
 
 
 def range_cells(workbooks: DataFrame, bounds: SheetRange) -> DataFrame:
