@@ -10,13 +10,22 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.plans import document_intake
 from monthwise.plans.feed_intake import landed_feed_cells
 from monthwise.plans.member_intake import database_active_records
 from monthwise.sources import database
 from monthwise.sources.archives import archive_observations, archive_records, archive_sizes
 from monthwise.sources.feeds import feed_series
 from monthwise.sources.inputs import SchemaError, conform
-from monthwise.sources.landing import land_feeds, read_landed_feeds, read_landed_files, read_locale_csv
+from monthwise.sources.landing import (
+    land_documents,
+    land_feeds,
+    land_pages,
+    read_landed_feeds,
+    read_landed_files,
+    read_landed_pages,
+    read_locale_csv,
+)
 from monthwise.sources.pages import first_links
 from monthwise.sources.unemployed import registered_unemployed
 from monthwise.sources.workbooks import SheetRange, range_cells
@@ -80,10 +89,22 @@ def test_landed_feeds_come_back_unchanged(spark, folder):
     stored = tables(spark, feed_files=[*files, feed_file(4, "slack", None)])["feed_files"]
     assert land_feeds(stored.where("file_id = 1"), landing) == 1
     assert land_feeds(stored, landing) == 3
-    assert {path.read_bytes() for path in Path(landing.path).iterdir()} == {file[-1].encode() for file in files}
+    assert {path.read_bytes() for path in Path(landing.path).glob("*/*")} == {file[-1].encode() for file in files}
     assert_rows(read_landed_feeds(landing), files)
 
 
+def test_documents_and_pages_come_back_under_any_address(spark, folder):
+    urls = ["", "_hidden", ".", "!bang", ",comma/,too", "a*b c+d%41", "http://a.example/" + "_ð." * 150 + ".gz"]
+    books = [(url, url.encode() + b"\xff") for url in urls]
+    pages = [(-area, url, f"<p>{url}") for area, url in enumerate(urls)]
+    source = tables(spark, workbooks=[*books, ("null", None)], link_pages=pages)
+    land_documents(source["workbooks"], folder / "books")
+    land_pages(source["link_pages"], folder / "pages")
+    assert len((folder / "books").names()) > 1
+    assert_rows(read_landed_files(folder / "books"), books)
+    assert_rows(read_landed_pages(folder / "pages"), pages)
+
+
 def test_stray_and_garbled_landed_files_do_not_stop_the_read(spark, folder):
     # These files are misnamed and damaged on purpose for the test.
     Path(folder.path, "stray.csv").write_bytes(b"m;s\n2020M01;1")
@@ -204,6 +225,48 @@ def test_archives_yield_their_complete_records(spark):
     assert_rows(archive_sizes(archives), [("u", True, 3), ("bare", True, 0), *[(url, False, 0) for url, _ in damaged]])
 
 
+def test_faults_beside_the_figures_cost_none_and_the_audit_agrees_with_the_scans(spark):
+    # These files are rearranged and damaged on purpose for the test.
+    sheet = '<row r="6"><c r="D6" t="s"><v>0</v></c></row><row r="7"><c r="D7"><v>5</v></c></row><row r="9"/><!--end-->'
+    with zipfile.ZipFile(io.BytesIO(workbook(sheet, "<si><t>2000M02</t></si>"))) as sound:
+        parts = {name: sound.read(name).decode() for name in sound.namelist()} | {"readme.txt": "notes"}
+    link = '<Relationships><Relationship Id="s" Type="urn:types/sharedStrings" Target="/texts.xml"/>'
+    moved = {
+        name.replace("xl/sharedStrings", "texts"): text.replace("<Relationships>", link) for name, text in parts.items()
+    }
+    stored = zipped(parts, zipfile.ZIP_STORED)
+    books = {
+        "moved": (zipped(moved), "2000M02"),
+        "bad_readme": (stored.replace(b"notes", b"nodes"), "2000M02"),
+        "bad_strings": (stored.replace(b"2000M02", b"2000M03"), None),
+        "bad_index": (workbook(sheet), None),
+    }
+    rates = f'"{"h" * 200_000}\n""",ref_area,"TIME_period",obs_value\n,A,2020-01,1'
+    archive = zipped({"readme.txt": "notes", "a.csv": rates}, zipfile.ZIP_STORED).replace(b"notes", b"nodes")
+    files = {name: content for name, (content, _) in books.items()} | {"bad_sheet": stored.replace(b"-end", b"-and")}
+    source = tables(
+        spark,
+        workbooks=[(f"http:{name}.xlsx", content) for name, content in files.items()],
+        link_pages=[(area, "u", f"<a href=http:{name}.xlsx>") for area, name in enumerate(files)],
+        rate_archives=[("rates", archive)],
+        dataset_catalog=[("any", None, "rates")],
+    )
+    cells = [(f"http:{name}.xlsx", 7, 4, header, 5.0) for name, (_, header) in books.items()]
+    assert_rows(document_intake.scan_xlsx_range(spark, source), cells)
+    assert_rows(document_intake.scan_flat_archive(spark, source), [("rates", "A", "2020-01", 1.0)])
+    assert_rows(
+        document_intake.document_intake_audit(spark, source).select("url", "status", "n_values"),
+        [*[(cell[0], "ok", 1) for cell in cells], ("http:bad_sheet.xlsx", "unreadable", 0), ("rates", "ok", 1)],
+    )
+
+
+def test_a_damaged_archive_gives_nothing_even_if_it_is_too_large_to_hold(spark):
+    whole = zipped({"a.csv": "a\n" + "1\n" * 50_000 + "last"}, zipfile.ZIP_STORED)
+    # This file is damaged on purpose for the test.
+    archives = tables(spark, rate_archives=[("u", whole.replace(b"last", b"lost"))])["rate_archives"]
+    assert archive_records(archives, ["a"], block_characters=100).collect() == []
+
+
 @pytest.mark.parametrize("block_characters", [1, 7, 2**20])
 def test_archives_agree_with_the_csv_module_wherever_blocks_are_cut(spark, block_characters):
     chance = random.Random(block_characters)
