@@ -1,14 +1,20 @@
-"""Merging a load into a saved table. Only partitions that the load touches are read, and repeating it is harmless."""
+"""Merging a load into a saved table. Repeating a load is harmless.
+
+Only the partitions that a load touches are scanned, only the stored rows that it can match are shuffled, and only
+its own new rows are written.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.operators.skew import shuffle_width
+from monthwise.operators.skew import narrowed_to, shuffle_width
 from monthwise.storage.folders import Folder
 from monthwise.storage.scratch import cached
-from monthwise.storage.tables import SavedTable, in_partitions, partitions_of
+from monthwise.storage.tables import SavedTable, partitions_of
+
+_MAX_BUCKETS = 64
 
 
 def _beside_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,16 +31,20 @@ def insert_new(table: SavedTable, rows: DataFrame, **stamps) -> set[str]:
     if not table.exists():
         table.replace(rows.distinct().withColumns(stamped))
         return table.partitions()
-    touched = partitions_of(rows, table.partition_by)
-    distinct = _beside_stored(rows, table.read(touched)).groupBy(*rows.columns).agg(F.every("is_new").alias("is_new"))
-    table.append(distinct.where("is_new").drop("is_new").withColumns(stamped))
+    with cached(rows.distinct()) as load:
+        touched = partitions_of(load, table.partition_by)
+        together = _beside_stored(load, narrowed_to(table.read(touched), load, load.columns))
+        marked = together.groupBy(*load.columns).agg(F.every("is_new").alias("is_new"))
+        table.append(marked.where("is_new").drop("is_new").withColumns(stamped))
+    table.compact()
     return touched
 
 
 class LatestVersions:
     """A saved table that keeps, for each key, the rows of the greatest version it has been given.
 
-    Rows are stored in hash buckets of the first key, and a load rewrites only buckets in which it wins something.
+    A load appends the rows with which it wins. Reading leaves out those they superseded, and compaction removes them
+    in time. Hash buckets of the first key spare a narrow load most of the scan; a bucket may span many tasks.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], version: Sequence[str]):
@@ -42,22 +52,23 @@ class LatestVersions:
         self.table = SavedTable(folder, partition_by="bucket")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self._greatest(self.table.read()).drop("bucket")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge a load that has one version per key, in one row or several."""
+        """Merge a load that has one version per key, in one row or several. Of equal versions the stored one stays."""
         # The first load fixes the number of buckets, so that a key stays in its bucket under any later settings.
-        n_buckets = self.table.properties().get("n_buckets") or shuffle_width(rows)
+        n_buckets = self.table.properties().get("n_buckets") or min(shuffle_width(rows), _MAX_BUCKETS)
         rows = rows.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)))
         if not self.table.exists():
             self.table.replace(rows, n_buckets=n_buckets)
             return
-        with cached(rows), cached(self._merged(rows)) as merged:
-            if changed := partitions_of(merged.where("is_new"), "bucket"):
-                self.table.replace_partitions(merged.where(in_partitions("bucket", changed)).drop("is_new"), changed)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        """The buckets that the load touches, as they are after it. Between equal versions the stored one stays."""
-        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version), "is_new"))
-        candidates = _beside_stored(rows, self.table.read(partitions_of(rows, "bucket")))
-        return candidates.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+        with cached(rows):
+            stored = self.table.read(partitions_of(rows, "bucket")).select(*self.keys, *self.version)
+            rivals = narrowed_to(stored, rows, self.keys).withColumn("is_new", F.lit(False))
+            together = rows.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+            self.table.append(self._greatest(together, "is_new").where("is_new").drop("is_new"))
+        self.table.compact(self._greatest)
+
+    def _greatest(self, rows: DataFrame, *tie_breaks: str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version), *tie_breaks))
+        return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")

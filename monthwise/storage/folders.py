@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.isFile(path)
@@ -45,12 +50,6 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those that match a pattern such as `*.json`, without fetching the rest."""
-        file_system, path = (self / pattern)._resolve()
-        in_order = file_system.globStatus(path)
-        return in_order[-1].getPath().getName() if in_order else None
-
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that does not exist yet."""
         file_system, path = self._resolve()
@@ -87,10 +86,21 @@ class Journal:
     folder: Folder
 
     def latest(self) -> dict | None:
-        name = self.folder.last_name("*.json")
-        return self.folder.read_json(name) if name else None
+        """Numbers have no gaps, so the newest is found by bisection, without listing a history that only grows."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        return self.folder.read_json(self._name(number)) if number else None
 
     def add(self, note: dict, after: dict | None) -> None:
         """Add the note that follows `after`. Fails if another writer has added it in the meantime."""
         number = after["number"] + 1 if after else 1
-        self.folder.create_json(f"{number:010d}.json", {**note, "number": number})
+        self.folder.create_json(self._name(number), {**note, "number": number})
+
+    def _lacks(self, number: int) -> bool:
+        return not (self.folder / self._name(number)).exists()
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

@@ -33,10 +33,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, so that several steps can read them and lost tasks can too."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

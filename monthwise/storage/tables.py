@@ -3,10 +3,14 @@
 Overwriting a folder in place deletes the old rows before the new ones exist. Instead, every write goes to a new
 `write=...` folder, and a note in `_current` then lists the folders that make up the table. A write that stops
 halfway is in no note, so the table stays as it was and the write can simply be run again.
+
+The writes lie in `_writes`, a name that Parquet readers skip. A reader that is pointed at the table's folder
+therefore finds no data, rather than the rows of several runs together.
 """
 
 import uuid
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,7 @@ from monthwise.storage.folders import Folder, Journal
 from monthwise.storage.scratch import output_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITES_PER_MERGE = 8
 
 
 def _partition_name(column: str) -> Column:
@@ -36,13 +41,19 @@ def _partition_of(folder_name: str) -> str:
     return folder_name.rpartition("=")[2]
 
 
+def _tier_of(folder_name: str) -> tuple[int, str]:
+    """How many merges a folder's rows have been through, and its partition's folder if there is one."""
+    write, _, partition = folder_name.partition("/")
+    return int(write.removeprefix("write=w").partition("-")[0]), partition
+
+
 class SavedTable:
     """A table in a folder, optionally partitioned by one date or integer column."""
 
     def __init__(self, folder: Folder, partition_by: str | None = None):
         self.folder = folder
         self.partition_by = partition_by
-        self._journal = Journal(folder / "_current")
+        self._journal, self._writes = Journal(folder / "_current"), folder / "_writes"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -61,12 +72,12 @@ class SavedTable:
         note = self._journal.latest()
         if note is None:
             raise FileNotFoundError(f"no table has been saved in {self.folder.path}")
-        spark, schema = self.folder.spark, StructType.fromJson(note["schema"])
         names = [name for name in note["folders"] if partitions is None or _partition_of(name) in partitions]
-        if not names:
-            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[(self.folder / name).path for name in names]).select(*schema.names)
+        return self._read_folders(note, names)
+
+    def paths(self) -> list[str]:
+        """The Parquet folders that make up the table now, to hand to other tools."""
+        return [(self._writes / name).path for name in self._folder_names()]
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make these rows the whole table."""
@@ -84,29 +95,61 @@ class SavedTable:
         """Add rows to those the table has."""
         self.replace_partitions(rows, (), **properties)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a write has noted this batch of a stream, or a later one, as its `batch_id`."""
+        return self.properties().get("batch_id", -1) >= batch_id
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a stream's batch, once however often it is handed over, and compact."""
+        if not self.has_batch(batch_id):
+            self.append(rows, batch_id=batch_id)
+        self.compact()
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge a partition's writes, through `reduce`, wherever `WRITES_PER_MERGE` have been merged equally often.
+
+        Both the number of folders and the times that a row is rewritten then grow with the logarithm of the appends.
+        """
+        while note := self._journal.latest():
+            sizes = Counter(map(_tier_of, note["folders"]))
+            full = {tier for tier, size in sizes.items() if size >= WRITES_PER_MERGE}
+            if not full:
+                return
+            level = min(full)[0]
+            due = {name for name in note["folders"] if _tier_of(name) in full and _tier_of(name)[0] == level}
+            kept = [name for name in note["folders"] if name not in due]
+            merged = reduce(self._read_folders(note, due))
+            self._commit(merged if self.partition_by else merged.hint("rebalance"), note, kept, {}, level + 1)
+
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for a retention policy to clear once nobody reads or writes them."""
         in_use = {name.partition("/")[0] for name in self._folder_names()}
-        writes = [name for name in self.folder.names() if name.startswith("write=")]
-        return [(self.folder / name).path for name in writes if name not in in_use]
+        return [(self._writes / name).path for name in self._writes.names() if name not in in_use]
 
     def _folder_names(self) -> list[str]:
         return (self._journal.latest() or {}).get("folders", [])
 
-    def _commit(self, rows: DataFrame, previous: dict | None, kept: list[str], properties: dict) -> None:
+    def _read_folders(self, note: dict, names: Collection[str]) -> DataFrame:
+        spark, schema = self.folder.spark, StructType.fromJson(note["schema"])
+        if not names:
+            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        reader = spark.read.schema(schema).option("basePath", self._writes.path)
+        return reader.parquet(*[(self._writes / name).path for name in names]).select(*schema.names)
+
+    def _commit(self, rows: DataFrame, previous: dict | None, kept: list[str], properties: dict, level: int = 0):
         if previous and previous["partition_by"] != self.partition_by:
             raise ValueError(f"{self.folder.path} is partitioned by {previous['partition_by']}")
         note = {
             "partition_by": self.partition_by,
-            "folders": kept + self._write(rows),
+            "folders": kept + self._write(rows, level),
             "schema": rows.schema.jsonValue(),
             "properties": {**(previous["properties"] if previous else {}), **properties},
         }
         self._journal.add(note, after=previous)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex[:12]}"
-        target = self.folder / name
+    def _write(self, rows: DataFrame, level: int) -> list[str]:
+        name = f"write=w{level}-{uuid.uuid4().hex[:12]}"
+        target = self._writes / name
         if self.partition_by is None:
             rows.write.parquet(target.path)
             return [name]
