@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from monthwise import indicators
 from monthwise.operators.merge import LatestVersions
+from monthwise.operators.skew import narrowed_to, salted_lookup, spread
 from monthwise.registry import job
 from monthwise.sources.feeds import DOWNLOAD_ORDER, current_files, file_observations
 from monthwise.sources.inputs import Source, load
@@ -16,12 +17,11 @@ from monthwise.sources.pages import first_links
 from monthwise.sources.rates import as_fraction, monthly_rates, rate_observations
 from monthwise.sources.unemployed import dated_counts, workbook_counts
 from monthwise.storage.folders import Folder
+from monthwise.storage.scratch import cached
+from monthwise.storage.tables import SavedTable
 from monthwise.streaming.base import Stream, run_stream
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
-# Salts are part of a running stream's state, so their number must not follow the session's settings.
-_N_SALTS = 8
-
 
 class Inflation(Stream):
     """Replaces an area's whole inflation series whenever a sound price file newer than its last one lands."""
@@ -49,8 +49,8 @@ class Inflation(Stream):
 class RegisterCounts(Stream):
     """Pairs each page with the workbook it links to, whichever lands first and however long before the other.
 
-    Both are parsed before the join, so its state holds addresses and figures, not documents. Pages are salted and
-    each workbook waits under every salt, which spreads the pages of one popular workbook over several tasks.
+    Both are parsed on arrival, and each link and each workbook's figures are stored once. A batch pairs its links
+    with all workbooks and its workbooks with the earlier links, spreading a popular workbook over the whole shuffle.
     """
 
     inputs = ("link_pages", "workbooks")
@@ -58,20 +58,35 @@ class RegisterCounts(Stream):
     def __init__(self, folder: Folder, window: ReportingWindow):
         super().__init__(folder)
         self.window = window
-        self.published = folder / "published"
+        self.links, self.figures, self.pairs = (SavedTable(folder / name) for name in ("links", "figures", "pairs"))
 
     def sink(self, pages: DataFrame, workbooks: DataFrame) -> DataStreamWriter:
-        salt = F.pmod(F.hash("area_id"), F.lit(_N_SALTS))
-        links = first_links(pages).select("area_id", "url", salt.alias("salt")).dropna()
-        figures = workbook_counts(workbooks).where(F.size("counts") > 0)
-        salted = figures.select("url", "counts", F.explode(F.lit(list(range(_N_SALTS)))).alias("salt"))
-        counts = dated_counts(links.join(salted, ["url", "salt"])).where(F.col("date") >= self.window.start)
-        return counts.writeStream.format("parquet").option("path", self.published.path)
+        links = first_links(pages).select("area_id", "url").dropna()
+        figures = workbook_counts(spread(workbooks, "url")).where(F.size("counts") > 0).select("url", "counts")
+        return links.unionByName(figures, allowMissingColumns=True).writeStream.foreachBatch(self.save_batch)
+
+    def save_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        with cached(arrivals):
+            links, figures = arrivals.select("area_id", "url").dropna(), arrivals.select("url", "counts").dropna()
+            # Pairs are saved first, so the other two tables never hold a batch whose pairs are still to be found.
+            self.pairs.append_batch(self._new_pairs(links, figures), batch_id)
+            self.links.append_batch(links, batch_id)
+            self.figures.append_batch(figures, batch_id)
 
     def result(self) -> DataFrame:
-        schema = "area_id bigint, date date, n_registered double, url string"
-        saved = self.folder.spark.read.schema(schema).parquet(self.published.path)
-        return saved.where(F.col("date") >= self.window.start)
+        return dated_counts(self.pairs.read()).where(F.col("date") >= self.window.start)
+
+    def _new_pairs(self, links: DataFrame, figures: DataFrame) -> DataFrame:
+        def with_earlier(new: DataFrame, table: SavedTable, partners: DataFrame, flag: str) -> DataFrame:
+            flagged = new.withColumn(flag, F.lit(True))
+            if not table.exists():
+                return flagged
+            return flagged.unionByName(narrowed_to(table.read(), partners, ["url"]).withColumn(flag, F.lit(False)))
+
+        all_links = with_earlier(links, self.links, figures, "is_new_link")
+        all_figures = with_earlier(figures, self.figures, links, "is_new_workbook")
+        paired = salted_lookup(all_links, all_figures, "url", salt_by="area_id")
+        return paired.where("is_new_link OR is_new_workbook").select("area_id", "url", "counts").dropna()
 
 
 class LatestPolicyRate(Stream):

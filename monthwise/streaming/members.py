@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from monthwise import indicators
+from monthwise.functions.labels import citizenship
+from monthwise.indicators import citizenship_shares
 from monthwise.operators.merge import insert_new
+from monthwise.operators.skew import narrowed_to
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, load
-from monthwise.sources.members import active_records, dated_records, delay_days, member_presence, rejected_records
+from monthwise.sources.members import active_records, dated_records, delay_days, rejected_records
 from monthwise.storage.folders import Folder
 from monthwise.storage.scratch import cached
 from monthwise.storage.tables import SavedTable
@@ -25,7 +27,8 @@ class RecordIngest(Stream):
 
     Copies can come any time apart, so remembering records as streaming state would mean holding the whole table
     there. But copies share their arrival time, so the table is partitioned by it and a batch is checked against
-    its own partitions only. At high volumes, choose `day` as the `partition_grain` before the first batch.
+    its own partitions only. A record without an arrival time is filed under a day of the month it reports on, picked
+    by its member. At high volumes, choose `day` as the `partition_grain` before the first batch.
     """
 
     inputs = ("member_months",)
@@ -41,42 +44,58 @@ class RecordIngest(Stream):
         return records.writeStream.foreachBatch(self.save_batch)
 
     def save_batch(self, records: DataFrame, batch_id: int) -> None:
-        usable = dated_records(records.where(F.col("member_id").isNotNull())).drop("month_index")
-        received_in = F.to_date(F.date_trunc(self.partition_grain, F.to_date("received_at")))
-        insert_new(self.accepted, usable.withColumn(self.partition, received_in))
-        if self.quarantine.properties().get("batch_id") != batch_id:
-            self.quarantine.append(rejected_records(records), batch_id=batch_id)
+        filed_on = F.coalesce(F.to_date("received_at"), F.date_add("date", F.pmod(F.hash("member_id"), F.lit(28))))
+        partition = F.to_date(F.date_trunc(self.partition_grain, filed_on))
+        with cached(records):
+            usable = dated_records(records.where(F.col("member_id").isNotNull())).drop("month_index")
+            insert_new(self.accepted, usable.withColumn(self.partition, partition))
+            self.quarantine.append_batch(rejected_records(records), batch_id)
 
     def result(self) -> DataFrame:
         return self.accepted.read().drop(self.partition)
 
 
-class MemberIndicator(Stream):
-    """Keeps an indicator of distinct members current.
+class MemberCounts(Stream):
+    """Keeps `n_members`, the distinct members per month and segment, current at a cost that follows the batch.
 
-    The state is each member's packed months: a row or two per member, combined within tasks before the shuffle,
-    and valid for any run date. After every batch the batch job's own definition is applied to it.
+    The state has a row per member, month and any columns in `by`. A batch touches only the rows it has records for,
+    and those that it is the first to touch are labelled by `segments` and added to the stored counts. All months are
+    counted, so the table is valid for any run date.
     """
 
     inputs = ("member_months",)
 
-    def __init__(self, folder: Folder, indicator: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, by: Sequence[str] = (), segments: Callable[[DataFrame], DataFrame] | None = None
+    ):
         super().__init__(folder)
-        self.indicator, self.by = indicator, by
-        self.table = SavedTable(folder / "published")
+        self.by, self.segments = by, segments
+        self.table = SavedTable(folder / "counts")
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
-        return member_presence(records, by=self.by).writeStream.outputMode("complete").foreachBatch(self.save_batch)
-
-    def save_batch(self, presence: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state only as it is read, and a plan may skip an input that cannot matter to it.
-        with cached(presence):
-            presence.count()
-            self.table.replace(self.indicator(presence))
+        # In a stream the current time is a stamp of the batch, kept on a retry. Unlike `dropDuplicates`, aggregating
+        # it shrinks the collective account's records inside each task before they are shuffled.
+        stamped = active_records(records).withColumn("batch", F.current_timestamp())
+        touched = stamped.groupBy("member_id", "date", *self.by).agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        return touched.where("is_new").drop("is_new").writeStream.outputMode("update").foreachBatch(self.save_batch)
+
+    def save_batch(self, member_months: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state only as it is read, so it is read in full even if it was counted before.
+        with cached(member_months):
+            member_months.count()
+            if not self.table.has_batch(batch_id):
+                self.table.replace(self._counts_with(member_months), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _counts_with(self, member_months: DataFrame) -> DataFrame:
+        groups = (self.segments(member_months) if self.segments else member_months).drop("member_id")
+        counts = groups.withColumn("n_members", F.lit(1))
+        if self.table.exists():
+            counts = counts.unionByName(self.table.read())
+        return counts.groupBy(*groups.columns).agg(F.sum("n_members").alias("n_members"))
+
 
 class LateReports(Stream):
     """Counts, per day of arrival, the records that came too late for their month's first publication."""
@@ -118,27 +137,29 @@ def stream_age_structure(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Keep members by month and age band current as reports arrive, including months that are not yet mature."""
-    window = ReportingWindow(as_of)
-
-    def counts(presence: DataFrame) -> DataFrame:
-        is_mature = F.col("date") <= window.mature.last
-        return indicators.age_structure(presence, window.to_date).withColumn("is_mature", is_mature)
-
-    build = partial(MemberIndicator, indicator=counts, by=["age_band"])
-    return run_stream(spark, source, output_dir, "stream_age_structure", build)
+    window, month = ReportingWindow(as_of), F.col("date")
+    counts = run_stream(spark, source, output_dir, "stream_age_structure", partial(MemberCounts, by=["age_band"]))
+    to_date = counts.where(month.between(window.start, window.current_month))
+    return to_date.withColumn("is_mature", month <= window.mature.last)
 
 
 @job
 def stream_foreign_share(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the monthly foreign share current as member records arrive, by the register as it stands at each batch."""
+    """Keep the monthly foreign share current as member records arrive.
+
+    A member's month counts by the register as it stands when that month is first reported.
+    """
 
-    def shares(presence: DataFrame) -> DataFrame:
-        members = load(presence.sparkSession, source, "members")
-        return indicators.foreign_share(presence, members, ReportingWindow(as_of).mature).drop("period")
+    def with_citizenship(member_months: DataFrame) -> DataFrame:
+        members = narrowed_to(load(member_months.sparkSession, source, "members"), member_months, ["member_id"])
+        labels = members.select("member_id", citizenship(F.col("country")).alias("citizenship"))
+        return member_months.join(labels, "member_id")
 
-    return run_stream(spark, source, output_dir, "stream_foreign_share", partial(MemberIndicator, indicator=shares))
+    span, build = ReportingWindow(as_of).mature, partial(MemberCounts, segments=with_citizenship)
+    counts = run_stream(spark, source, output_dir, "stream_foreign_share", build)
+    return citizenship_shares(counts.where(F.col("date").between(span.first, span.last)), ["date"])
 
 
 @job

@@ -11,6 +11,7 @@ import pytest
 from monthwise.sources.inputs import SCHEMAS, table_path
 from monthwise.storage.tables import SavedTable
 from monthwise.streaming import documents, members
+from monthwise.streaming.base import follow
 from tests.support.build import arrow_table, counts_workbook, feed_file, feed_text, month, rate_archive, record, tables
 from tests.support.compare import assert_rows
 
@@ -54,11 +55,25 @@ def test_member_counts_follow_each_batch(deliver):
     assert_rows(second, [(JANUARY, "25-34 ára", 2, True), (month("2025-08"), "25-34 ára", 1, False)])
 
 
-def test_members_count_once_they_are_registered(deliver):
-    assert deliver(members.stream_foreign_share, member_months=[record(1, "202001")], members=[]) == []
-    register = [(1, None, "Ísland"), (2, None, "Pólland")]
-    result = deliver(members.stream_foreign_share, member_months=[record(2, "202001")], members=register)
-    assert_rows(result, [(JANUARY, 1, 1, 0.5)])
+def test_shares_count_each_member_month_once_across_batches_and_crashes(deliver):
+    job, register = members.stream_foreign_share, [(1, None, "Ísland"), (2, None, "Pólland"), (3, None, None)]
+    first = deliver(job, crash=True, member_months=[record(member, "202001") for member in (1, 3, 4)], members=register)
+    assert_rows(first, [(JANUARY, None, 1, None)])
+    assert_rows(deliver(job, member_months=[record(member, "202001") for member in (1, 2, 2)]), [(JANUARY, 1, 1, 0.5)])
+
+
+def test_a_one_record_batch_touches_one_row_of_state(spark, deliver, folder, tmp_path):
+    deliver(members.stream_age_structure, member_months=[record(member, "202001") for member in range(2000)])
+    inbox = str(tmp_path / "in")
+    late = arrow_table(SCHEMAS["member_months"], [record(7, "202002")])
+    pq.write_table(late, f"{table_path(inbox, 'member_months')}/late.parquet")
+
+    stream = members.MemberCounts(folder / "stream_age_structure", by=["age_band"])
+    query = stream.writer(follow(spark, inbox, "member_months", 2**30)).trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 2001)
+    assert_rows(stream.result(), [(JANUARY, "25-34 ára", 2000), (month("2020-02"), "25-34 ára", 1)])
 
 
 def test_a_repeated_batch_does_not_count_late_reports_twice(deliver):
@@ -83,7 +98,7 @@ def test_only_a_newer_sound_price_file_replaces_an_area(deliver):
     assert_rows([(row.area_id, row.value, row.file_id) for row in result], [(1, 1.0, 11), (2, 0.5, 2), (3, 0.5, 3)] * 2)
 
 
-def test_pages_and_workbooks_pair_in_either_order(deliver):
+def test_pages_and_workbooks_pair_in_either_order(deliver, folder):
     def page(area: int, name: str) -> tuple:
         return area, "http://a.example", f'<a href="/{name}.xlsx">'
 
@@ -94,6 +109,7 @@ def test_pages_and_workbooks_pair_in_either_order(deliver):
     deliver(job, crash=True, link_pages=[page(1, "late"), page(2, "early")], workbooks=[book("early", 5)])
     result = deliver(job, link_pages=[page(3, "early"), page(4, "never")], workbooks=[book("late", 7), ("x", None)])
     assert_rows([row[:3] for row in result], [(1, JANUARY, 7.0), (2, JANUARY, 5.0), (3, JANUARY, 5.0)])
+    assert [SavedTable(folder / job.__name__ / name).read().count() for name in ("links", "figures")] == [4, 2]
 
 
 def test_older_rates_that_come_late_replace_nothing(deliver):
