@@ -3,6 +3,7 @@
 Each job lists the distinct cases with their weight, so that a source can be corrected before a figure misleads.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from monthwise.functions import delimited
 from monthwise.functions.dates import days_since
 from monthwise.functions.labels import citizenship, sex_group
 from monthwise.functions.links import absolute_url
+from monthwise.indicators import RATE_COUNTRIES
 from monthwise.operators.presence import unpack_months
 from monthwise.operators.skew import salted_lookup
 from monthwise.registry import job
-from monthwise.sources.feeds import DOWNLOAD_ORDER, current_files, feed_cells, feed_lines, is_sound, layout_of_feed
+from monthwise.sources.feeds import DOWNLOAD_ORDER, current_files, file_observations, is_sound, layout_of_feed
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.members import active_records, member_presence, with_register
 from monthwise.sources.pages import WORKBOOK_SUFFIX, page_links
@@ -38,10 +40,9 @@ def feed_header_wordings(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def non_numeric_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """The texts in current files that are read as a missing figure, to tell placeholders from a new number format."""
-    lines = feed_lines(current_files(load(spark, source, "feed_files"))).where(F.col("date").isNotNull())
+    """The texts behind the missing figures of the feed series, to tell placeholders from a new number format."""
     return (
-        feed_cells(lines)
+        file_observations(current_files(load(spark, source, "feed_files")), figures=("value", "cell"))
         .where(F.col("value").isNull())
         .groupBy("measure", "cell")
         .agg(F.count("*").alias("n_cells"), F.count_distinct("area_id").alias("n_areas"))
@@ -80,15 +81,21 @@ def workbook_link_candidates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 @job
-def conflicting_policy_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """The months for which the archives give one country several different rates, all of which get published."""
+def conflicting_policy_rates(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, countries: Sequence[str] = RATE_COUNTRIES
+) -> DataFrame:
+    """The months for which the archives give one country several different rates, and whether a run publishes them."""
     observations = rate_observations(load(spark, source, "rate_archives"), load(spark, source, "dataset_catalog"))
     rate = as_fraction("obs_value")
+    is_published = F.col("local_name").isin(*countries) & (F.col("date") >= ReportingWindow(as_of).start)
     return (
         monthly_rates(observations)
         .groupBy("country", "date")
         .agg(F.count("*").alias("n_observations"), F.min(rate).alias("lowest_rate"), F.max(rate).alias("highest_rate"))
         .where(F.col("lowest_rate") < F.col("highest_rate"))
+        .join(load(spark, source, "country_names"), "country", "left")
+        .withColumn("is_published", F.coalesce(is_published, F.lit(False)))
+        .drop("local_name")
     )
 
 

@@ -128,14 +128,15 @@ def feed_cells(lines: DataFrame) -> DataFrame:
     return with_computed_once(cells, value=parse_plain_number(F.col("plain"))).drop("slot", "plain")
 
 
-def file_observations(sound_files: DataFrame) -> DataFrame:
-    """What each file says: `measure`, `date` and `value` beside its other columns, for both sexes together.
+def file_observations(sound_files: DataFrame, figures: Collection[str] = ("value",)) -> DataFrame:
+    """What each file says: `measure`, `date` and the cell's `figures` beside its other columns, for both sexes.
 
     Partition the files by one of their columns first, and the lines are never shuffled.
     """
     carried = [name for name in sound_files.columns if name != "csv_text"]
     lines = feed_lines(sound_files).where(F.col("date").isNotNull() & (F.coalesce("sex", F.lit(TOTAL)) == TOTAL))
-    return feed_cells(lines).groupBy(*carried, "measure", "date").agg(F.max_by("value", "line_no").alias("value"))
+    from_last_line = [F.max_by(name, "line_no").alias(name) for name in figures]
+    return feed_cells(lines).groupBy(*carried, "measure", "date").agg(*from_last_line)
 
 
 def feed_series(files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
