@@ -1,13 +1,13 @@
 """Published labels: the segments that members are counted in, and the text shown beside a figure."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Age bands as (first age above the band, label), and the label of everyone else.
-AGE_BANDS = ((25, "Undir 25 ára"), (35, "25-34 ára"), (45, "35-44 ára"), (55, "45-54 ára"))
-OLDEST_BAND = "55 ára og eldri"
+# The ages at which a new band begins.
+AGE_BOUNDS = (25, 35, 45, 55)
 
 # The register's word for a man, and the labour statistics' words for men, women and everyone.
 MAN = "Karl"
@@ -23,14 +23,15 @@ def either(condition: Column, if_true: str, if_false: str) -> Column:
     return F.when(condition, if_true).when(~condition, if_false)
 
 
-def age_band_number(age: Column, bands: Sequence[tuple[int, str]] = AGE_BANDS) -> Column:
-    """From 0, the first band whose limit the age is below. An unknown age is below none, so it counts as oldest."""
-    return F.coalesce(*[F.when(age < limit, number) for number, (limit, _) in enumerate(bands)], F.lit(len(bands)))
+def age_band_number(age: Column, bounds: Sequence[int] = AGE_BOUNDS) -> Column:
+    """From 0, the first band whose bound the age is below. An unknown age is below none, so it counts as oldest."""
+    return F.coalesce(*[F.when(age < bound, number) for number, bound in enumerate(bounds)], F.lit(len(bounds)))
 
 
-def age_band(age: Column, bands: Sequence[tuple[int, str]] = AGE_BANDS, oldest: str = OLDEST_BAND) -> Column:
-    """The label of the age's band."""
-    return F.get(F.lit([*(label for _, label in bands), oldest]), age_band_number(age, bands))
+def age_band(age: Column, bounds: Sequence[int] = AGE_BOUNDS) -> Column:
+    """The label of the age's band: `Undir 25 ára`, `25-34 ára` and so on, up to `55 ára og eldri`."""
+    middle = (f"{first}-{bound - 1} ára" for first, bound in pairwise(bounds))
+    return F.get(F.lit([f"Undir {bounds[0]} ára", *middle, f"{bounds[-1]} ára og eldri"]), age_band_number(age, bounds))
 
 
 def sex_group(sex: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import parse_period_code
+from monthwise.functions.dates import months_from, parse_period_code
 from monthwise.functions.labels import DOMESTIC, FOREIGN, HOME_COUNTRY, citizenship, sex_group
 from monthwise.functions.numbers import relative_change, share_of_pair
 from monthwise.operators.columns import to_wide, with_published_names
@@ -71,11 +71,10 @@ def inflation(series: DataFrame, window: ReportingWindow, carried: Sequence[str]
 
 def wage_index(series: DataFrame, median_wages: DataFrame, window: ReportingWindow) -> DataFrame:
     """Both sectors' wage indices and the members' seasonally adjusted median wage, each starting at 100."""
-    adjusted = decompose(standing_values(median_wages, ["area_id"], "median_wage"), ["area_id"]).select(
-        "area_id", F.lit("median_wage").alias("measure"), "date", F.col("seasadj").alias("value")
-    )
-    sectors, members = (_as_index(_published(part, WAGE_NAMES, window)) for part in (series, adjusted))
-    return sectors.unionByName(members).where(F.col("value").isNotNull())
+    adjusted = decompose(standing_values(median_wages, ["area_id"], "median_wage"), ["area_id"], base_from=window.start)
+    members = adjusted.withColumns({"measure": F.lit("median_wage"), "value": F.try_divide("seasadj", "base") * 100})
+    sectors = _as_index(_published(series, WAGE_NAMES, window))
+    return sectors.unionByName(_published(members, WAGE_NAMES, window)).where(F.col("value").isNotNull())
 
 
 def purchasing_power(purchasing_trends: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -151,13 +150,16 @@ def overnight_stays(series: DataFrame, window: ReportingWindow) -> DataFrame:
 
 
 def unemployment_rates(series: DataFrame, registered: DataFrame, window: ReportingWindow) -> DataFrame:
-    """`(area_id, date, survey_rate, register_rate)` for the months surveyed, both over the surveyed population."""
+    """`(area_id, date, survey_rate, register_rate)` for the months surveyed, both over the surveyed population.
+
+    `registered` has a row per area, with its monthly `counts` from `first_month` on.
+    """
     surveyed = to_wide(series.where(F.col("date") >= window.start), ["area_id", "date"], ["population", "unemployed"])
-    return surveyed.join(registered, ["area_id", "date"], "left").select(
+    return surveyed.join(registered, "area_id", "left").select(
         "area_id",
         "date",
         F.try_divide("unemployed", "population").alias("survey_rate"),
-        F.try_divide("n_registered", "population").alias("register_rate"),
+        F.try_divide(F.get("counts", months_from("first_month", "date")), "population").alias("register_rate"),
     )
 
 

@@ -5,6 +5,7 @@ Tasks then fit whole Arrow batches of series together, so the work scales with t
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import months_from
 from monthwise.functions.numbers import finite
 from monthwise.operators import stl
+from monthwise.operators.columns import with_computed_once
 from monthwise.operators.series import MONTHS_PER_YEAR
 from monthwise.operators.skew import spread
 
@@ -54,11 +56,17 @@ def _pack(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.withColumn("offsets", F.transform("points", lambda point: months_from("first_date", point["date"])))
 
 
-def _fit(packed: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+def _fit(
+    packed: DataFrame, keys: Sequence[str], carried: Sequence[str] = (), base_from: date | None = None
+) -> DataFrame:
     """Fit packed series by their `step_months`, `period` and `trend_window`. One with a null period is skipped."""
     fit = F.pandas_udf(_fit_batch, "season array<double>, trend array<double>")
     slots = F.transform("offsets", lambda offset: (offset / F.col("step_months")).cast("int"))
     fitted = packed.withColumn("fit", fit(slots, "points.value", "period", "trend_window"))
+    if base_from is not None:
+        first = F.size(F.filter("points", lambda point: point["date"] < base_from))
+        base = F.get("points.value", first) - finite(F.get("fit.season", first))
+        fitted, carried = with_computed_once(fitted, base=base), (*carried, "base")
     points = fitted.select(*keys, *carried, "fit", F.posexplode("points").alias("place", "point"))
     season, trend = (finite(F.get(F.col("fit")[part], "place")) for part in ("season", "trend"))
     value = F.col("point.value")
@@ -84,11 +92,15 @@ def decompose(
     period: int = MONTHS_PER_YEAR,
     trend_window: int = TREND_WINDOW,
     allow_holes: bool = False,
+    base_from: date | None = None,
 ) -> DataFrame:
     """Add to `(keys, date, value)` rows their `season`, `trend`, `remainder` and `seasadj`, the value less its season.
 
     A series with at most two full periods keeps its rows with those four null. So does one with a missing month
     or a null value, unless `allow_holes` is set, in which case the fit goes by the values there are.
+
+    With `base_from`, each row also gets its series' `base`: the first `seasadj` from that date on. Taking it while
+    the series is packed spares an index the shuffle of `rebase`.
     """
     if period < 1 or trend_window < 3 or trend_window % 2 == 0:
         raise ValueError(f"expected a positive period and an odd trend window from 3, got {period} and {trend_window}")
@@ -98,7 +110,7 @@ def decompose(
         "period": F.when(_repeats(period) & (is_whole | F.lit(allow_holes)), period),
         "trend_window": F.lit(trend_window),
     }
-    return _fit(_pack(series, keys).withColumns(settings), keys)
+    return _fit(_pack(series, keys).withColumns(settings), keys, base_from=base_from)
 
 
 def decompose_adaptively(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from monthwise.indicators import unemployment_rates
 from monthwise.plans.publish import Inputs
 from monthwise.registry import job
 from monthwise.sources.inputs import Source
+from monthwise.sources.unemployed import registered_unemployed
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
 
@@ -18,7 +19,7 @@ def unemployment_source_gap(spark: SparkSession, source: Source, *, as_of: date
     inputs = Inputs(spark, source, ReportingWindow(as_of))
     gap = F.abs(F.col("survey_rate") - F.col("register_rate"))
     return (
-        unemployment_rates(inputs.feed("survey"), inputs.registered_unemployed(), inputs.window)
+        unemployment_rates(inputs.feed("survey"), inputs.register_counts(), inputs.window)
         .where(gap.isNotNull())
         .groupBy("area_id", F.year("date").alias("year"))
         .agg(
@@ -41,6 +42,7 @@ def unemployment_nowcast(
     """
     inputs = Inputs(spark, source, ReportingWindow(as_of))
     surveyed = inputs.feed("survey").where(F.col("measure") == "unemployed").select("area_id", "date", "value")
+    registered = registered_unemployed(inputs.table("link_pages"), inputs.table("workbooks"))
     is_surveyed = F.col("value").isNotNull()
     paired_count = F.when(is_surveyed, F.col("n_registered"))
     per_area = {
@@ -52,7 +54,7 @@ def unemployment_nowcast(
         "last_surveyed": F.max(F.when(is_surveyed, F.col("date"))),
     }
     return (
-        surveyed.join(inputs.registered_unemployed(), ["area_id", "date"], "full")
+        surveyed.join(registered, ["area_id", "date"], "full")
         .withColumns({name: figure.over(Window.partitionBy("area_id")) for name, figure in per_area.items()})
         .where((F.col("n_pairs") >= min_pairs) & (F.col("least_count") < F.col("greatest_count")))
         .where((F.col("date") > F.col("last_surveyed")) & (F.col("date") <= as_of) & F.col("n_registered").isNotNull())

@@ -5,14 +5,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise import indicators
+from monthwise.operators.presence import pack_months
 from monthwise.registry import job
+from monthwise.settings import Settings
 from monthwise.sources.feeds import feed_series
 from monthwise.sources.inputs import Source, load
-from monthwise.sources.members import member_presence
+from monthwise.sources.members import active_records
 from monthwise.sources.rates import rate_observations
-from monthwise.sources.unemployed import registered_unemployed
+from monthwise.sources.unemployed import linked_workbooks
+from monthwise.sources.workbooks import SheetRange
 from monthwise.storage.tables import save_table
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
@@ -20,8 +24,8 @@ from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 class Inputs:
     """What indicators are computed from. Each call reads only the feed or the columns asked for."""
 
-    def __init__(self, spark: SparkSession, source: Source, window: ReportingWindow):
-        self.spark, self.source, self.window = spark, source, window
+    def __init__(self, spark: SparkSession, source: Source, window: ReportingWindow, settings: Settings = Settings()):
+        self.spark, self.source, self.window, self.settings = spark, source, window, settings
 
     def table(self, name: str) -> DataFrame:
         return load(self.spark, self.source, name)
@@ -30,13 +34,18 @@ class Inputs:
         return feed_series(self.table("feed_files"), [name])
 
     def presence(self, by: Sequence[str] = ()) -> DataFrame:
-        return member_presence(self.table("member_months"), self.window.mature, by)
+        records, settings = self.table("member_months"), self.settings
+        active = active_records(records, self.window.mature, settings.statuses, settings.age_bounds)
+        return pack_months(active, ["member_id", *by])
 
-    def registered_unemployed(self) -> DataFrame:
-        return registered_unemployed(self.table("link_pages"), self.table("workbooks"))
+    def register_counts(self) -> DataFrame:
+        """Each area's registered unemployed as an array, `counts`, that begins in `first_month`."""
+        bounds = SheetRange.of(self.settings.sheet, self.settings.cells)
+        linked = linked_workbooks(self.table("link_pages"), self.table("workbooks"), bounds)
+        return linked.select("area_id", "counts", F.lit(self.settings.first_month).alias("first_month"))
 
     def rate_observations(self) -> DataFrame:
-        return rate_observations(self.table("rate_archives"), self.table("dataset_catalog"))
+        return rate_observations(self.table("rate_archives"), self.table("dataset_catalog"), self.settings.dataset_id)
 
 
 @dataclass(frozen=True)
@@ -57,6 +66,11 @@ def _market_share(inputs: Inputs) -> DataFrame:
     return indicators.market_share(inputs.presence(), *tables, inputs.window)
 
 
+def _foreign_share(inputs: Inputs) -> DataFrame:
+    members, home_country = inputs.table("members"), inputs.settings.home_country
+    return indicators.foreign_share(inputs.presence(), members, inputs.window.mature, home_country)
+
+
 INDICATORS = {
     "inflation": Indicator(lambda inputs: indicators.inflation(inputs.feed("prices"), inputs.window)),
     "wage_index": Indicator(
@@ -70,11 +84,7 @@ INDICATORS = {
         lambda inputs: indicators.working_hours(inputs.feed("hours"), inputs.window), figure="hours"
     ),
     "market_share": Indicator(_market_share, figure="ratio", sorted_by_date=True),
-    "foreign_share": Indicator(
-        lambda inputs: indicators.foreign_share(inputs.presence(), inputs.table("members"), inputs.window.mature),
-        figure="ratio",
-        sorted_by_date=True,
-    ),
+    "foreign_share": Indicator(_foreign_share, figure="ratio", sorted_by_date=True),
     "age_structure": Indicator(
         lambda inputs: indicators.age_structure(inputs.presence(by=["age_band"]), inputs.window.mature),
         figure="n_members",
@@ -83,11 +93,11 @@ INDICATORS = {
     "traveller_counts": Indicator(lambda inputs: indicators.traveller_counts(inputs.feed("travellers"), inputs.window)),
     "overnight_stays": Indicator(lambda inputs: indicators.overnight_stays(inputs.feed("stays"), inputs.window)),
     "unemployment": Indicator(
-        lambda inputs: indicators.unemployment(inputs.feed("survey"), inputs.registered_unemployed(), inputs.window)
+        lambda inputs: indicators.unemployment(inputs.feed("survey"), inputs.register_counts(), inputs.window)
     ),
     "policy_rates": Indicator(
         lambda inputs: indicators.policy_rates(
-            inputs.rate_observations(), inputs.table("country_names"), inputs.window
+            inputs.rate_observations(), inputs.table("country_names"), inputs.window, inputs.settings.countries
         ),
         figure="policy_rate",
     ),

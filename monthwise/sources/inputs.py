@@ -86,3 +86,10 @@ def load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One input table, checked against its declared schema."""
     rows = source[name] if isinstance(source, Mapping) else spark.read.parquet(table_path(source, name))
     return conform(rows, name)
+
+
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of all input files in a folder. Their content is not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(data_dir, name) for name in SCHEMAS])
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import is_yyyymm, month_at_index, yyyymm_index
-from monthwise.functions.labels import age_band
+from monthwise.functions.labels import AGE_BOUNDS, age_band
 from monthwise.operators.presence import pack_months
 from monthwise.window import MonthSpan
 
@@ -19,8 +19,8 @@ from monthwise.window import MonthSpan
 ACTIVE_STATUSES = ("A", ".")
 
 
-def has_active_status() -> Column:
-    return F.col("status_code").isNotNull() & F.col("status_code").isin(*ACTIVE_STATUSES)
+def has_active_status(statuses: Sequence[str] = ACTIVE_STATUSES) -> Column:
+    return F.col("status_code").isNotNull() & F.col("status_code").isin(*statuses)
 
 
 def rejection_reason() -> Column:
@@ -43,10 +43,15 @@ def dated_records(records: DataFrame, span: MonthSpan | None = None) -> DataFram
     return indexed.withColumn("date", month_at_index(F.col("month_index")))
 
 
-def active_records(records: DataFrame, span: MonthSpan | None = None) -> DataFrame:
+def active_records(
+    records: DataFrame,
+    span: MonthSpan | None = None,
+    statuses: Sequence[str] = ACTIVE_STATUSES,
+    age_bounds: Sequence[int] = AGE_BOUNDS,
+) -> DataFrame:
     """Dated records that name a member and have an active status, with the `age_band` of their own age."""
-    active = records.where(has_active_status() & F.col("member_id").isNotNull())
-    return dated_records(active, span).withColumn("age_band", age_band(F.col("age")))
+    active = records.where(has_active_status(statuses) & F.col("member_id").isNotNull())
+    return dated_records(active, span).withColumn("age_band", age_band(F.col("age"), age_bounds))
 
 
 def distinct_active_records(records: DataFrame, span: MonthSpan | None = None) -> DataFrame:
