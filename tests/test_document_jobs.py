@@ -10,7 +10,7 @@ from statistics import fmean, linear_regression
 import pytest
 
 from monthwise.plain_sql import statements
-from monthwise.plans import document_intake, feed_intake, labour, publish, quality, rates
+from monthwise.plans import document_intake, feed_intake, labour, national, publish, quality, rates
 from monthwise.streaming.documents import stream_latest_policy_rate, stream_register_counts
 from monthwise.window import shift_months
 from tests.support import slow_documents
@@ -249,11 +249,36 @@ def test_policy_rate_month_end(check, daily, monthly):
     check(rates.policy_rate_month_end, expected)
 
 
-def test_conflicting_policy_rates(check, monthly):
-    expected = [(*key, len(found), min(found), max(found)) for key, found in monthly.items() if len(set(found)) > 1]
+def test_conflicts_are_marked_as_published_exactly_if_they_are(spark, data, check, monthly):
+    published = {(row.country, row.date) for row in publish.policy_rates(spark, data).collect()}
+    conflicts = {key: found for key, found in monthly.items() if len(set(found)) > 1}
+    expected = [(*key, len(found), min(found), max(found), key in published) for key, found in conflicts.items()]
+    assert {row[-1] for row in expected} == {True, False}
     check(quality.conflicting_policy_rates, expected)
 
 
+def test_all_area_indicators(check, duck, figures, both_rates):
+    weights = {key: people for key, people in figures["population"].items() if people and people > 0}
+    population = {day: sum(found) for day, found in grouped((key[1], n) for key, n in weights.items()).items()}
+    stated = ("inflation", "labour_slack", "working_hours", *national.SUMMED)
+    rows = {name: duck.sql(statements()[name]).fetchall() for name in stated}
+    rows["working_hours"] = [(area, day, "Vinnustundir", hours) for area, day, hours in rows["working_hours"]]
+    offices = ("Hagstofa", "Vinnumálastofnun")
+    rows["unemployment"] = [(*key, *pair) for key, two in both_rates.items() for pair in zip(offices, two, strict=True)]
+    contributions = grouped(
+        ((name, series, day), (value, weights.get((area, day), 0.0)))
+        for name in rows
+        for area, day, series, value in rows[name]
+        if value is not None and (name in national.SUMMED or (area, day) in weights)
+    )
+    expected = []
+    for (name, series, day), found in contributions.items():
+        values, people = zip(*found, strict=True)
+        value = sum(values) if name in national.SUMMED else fmean(values, people)
+        expected.append((name, series, day, len(found), value, population.get(day) and sum(people) / population[day]))
+    check(national.all_area_indicators, expected)
+
+
 def test_untranslated_countries(check, monthly, local_names):
     in_window = grouped(key for key, values in monthly.items() for _ in values if key[1] >= START)
     expected = [
