@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.storage.scratch import materialize
@@ -10,6 +10,18 @@ from monthwise.storage.scratch import materialize
 _BITS_PER_PASS = 16
 
 
+def _flip_negatives(bits: Column) -> Column:
+    return F.when(bits < 0, bits.bitwiseXOR(2**63 - 1)).otherwise(bits)
+
+
+def _as_sortable_bits(value: Column) -> Column:
+    return _flip_negatives(F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("bigint"))
+
+
+def _from_sortable_bits(bits: Column) -> Column:
+    return F.reflect(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), _flip_negatives(bits)).cast("double")
+
+
 def _buckets(counts: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
     """Row counts by the value's leading bits."""
     return counts.groupBy(*keys, F.shiftright("value", shift).alias("bucket")).agg(F.sum("n").alias("n"))
@@ -25,25 +37,49 @@ def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """`(keys, n_values, median)` of an integer column, ignoring nulls. Keys must not be null.
+class Distribution:
+    """How often each value of an integer or double column occurs per group, ignoring nulls, written down once.
 
-    The two middle values are found 16 bits at a time, most significant first. Each pass counts rows by bucket
-    and follows the bucket in which the middle rank falls, so no window ever holds more than 65,536 rows.
+    Keys must not be null, and there must be few groups, such as a window's months by sex: two rows for each are
+    broadcast.
     """
-    values = rows.select(*keys, F.col(column).cast("bigint").alias("value")).dropna(subset="value")
-    counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
-    widest = counts.agg(F.max(F.greatest("value", F.bitwise_not("value")))).first()[0] or 0
-    top_shift, *lower_shifts = reversed(range(0, widest.bit_length() + 1, _BITS_PER_PASS))
-
-    middle_ranks = F.array(*[F.shiftright(F.col("n_values") + step, 1) for step in (1, 2)])
-    wanted = _narrow(
-        _buckets(counts, keys, top_shift)
-        .withColumn("n_values", F.sum("n").over(Window.partitionBy(*keys)))
-        .select("*", F.posexplode(middle_ranks).alias("side", "rank")),
-        keys,
-    )
-    for shift in lower_shifts:
-        buckets = _buckets(counts, keys, shift).withColumn("prefix", F.shiftright("bucket", _BITS_PER_PASS))
-        wanted = _narrow(buckets.join(wanted, [*keys, "prefix"]), keys)
-    return wanted.groupBy(*keys, "n_values").agg(F.avg("prefix").alias("median"))
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str):
+        self.keys, self._is_double = keys, dict(rows.dtypes)[column] == "double"
+        value = _as_sortable_bits(F.col(column)) if self._is_double else F.col(column).cast("bigint")
+        values = rows.where(F.col(column).isNotNull()).select(*keys, value.alias("value"))
+        self._counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+
+    def n_positive(self) -> DataFrame:
+        """`(keys, n_positive)`."""
+        positive = F.when(F.col("value") > 0, F.col("n")).otherwise(0)
+        return self._counts.groupBy(*self.keys).agg(F.sum(positive).alias("n_positive"))
+
+    def median(self) -> DataFrame:
+        """`(keys, n_values, median)`.
+
+        The two middle values are found 16 bits at a time, most significant first. Each pass counts rows by bucket
+        and follows the bucket in which the middle rank falls, so no window ever holds more than 65,536 rows.
+        """
+        counts, keys = self._counts, self.keys
+        widest = counts.agg(F.max(F.greatest("value", F.bitwise_not("value")))).first()[0] or 0
+        top_shift, *lower_shifts = reversed(range(0, widest.bit_length() + 1, _BITS_PER_PASS))
+
+        middle_ranks = F.array(*[F.shiftright(F.col("n_values") + step, 1) for step in (1, 2)])
+        wanted = _narrow(
+            _buckets(counts, keys, top_shift)
+            .withColumn("n_values", F.sum("n").over(Window.partitionBy(*keys)))
+            .select("*", F.posexplode(middle_ranks).alias("side", "rank")),
+            keys,
+        )
+        for shift in lower_shifts:
+            prefixed = counts.withColumn("prefix", F.shiftright("value", shift + _BITS_PER_PASS))
+            inside = prefixed.join(F.broadcast(wanted), [*keys, "prefix"])
+            wanted = _narrow(_buckets(inside, [*keys, "n_values", "side", "rank"], shift), keys)
+        middles = wanted.withColumn("prefix", _from_sortable_bits(F.col("prefix"))) if self._is_double else wanted
+        return middles.groupBy(*keys, "n_values").agg(F.avg("prefix").alias("median"))
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """`(keys, n_values, median)` of a column's `Distribution`."""
+    return Distribution(rows, keys, column).median()

@@ -10,7 +10,7 @@ from monthwise.functions.dates import months_from
 from monthwise.functions.labels import TOTAL, citizenship, sex_group
 from monthwise.indicators import citizenship_shares
 from monthwise.operators.presence import merge_months, unpack_months
-from monthwise.operators.series import MONTHS_PER_YEAR, month_rows, rows_earlier
+from monthwise.operators.series import MONTHS_PER_YEAR, in_date_order, month_rows, rows_earlier
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.members import active_records, member_presence
@@ -111,6 +111,36 @@ def rolling_year_members(spark: SparkSession, source: Source, *, as_of: date = D
     return _totals_by_month(contributions, span)
 
 
+@job
+def member_retention(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each month's new members by citizenship, followed through all later months: who is active, and who never left.
+
+    A member's cohort is their first active month ever, so those who joined before the window belong to none.
+    """
+    span, in_order = ReportingWindow(as_of).mature, in_date_order(["member_id"])
+    label = F.coalesce(citizenship(F.col("country")), F.lit(UNKNOWN)).alias("citizenship")
+    presence = member_presence(load(spark, source, "member_months")).repartition("member_id")
+    labelled = presence.join(load(spark, source, "members"), "member_id", "left").select(*presence.columns, label)
+    counts = (
+        unpack_months(labelled)
+        .withColumns({"cohort_date": F.min("date").over(in_order), "n_earlier": F.row_number().over(in_order) - 1})
+        .where((F.col("cohort_date") >= span.first) & (F.col("date") <= span.last))
+        .withColumn("months_since", months_from("cohort_date", "date"))
+        .groupBy("cohort_date", "citizenship", "months_since")
+        .agg(F.expr("struct(count(*) AS n_active, count_if(n_earlier = months_since) AS n_unbroken) AS counts"))
+    )
+    since, by_month = F.col("months_since"), F.col("by_month")
+    return (
+        counts.groupBy("cohort_date", "citizenship")
+        .agg(F.map_from_entries(F.collect_list(F.struct(since, "counts"))).alias("by_month"))
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), months_from("cohort_date", F.lit(span.last)))))
+        .withColumn("n_cohort", by_month[0]["n_active"])
+        .withColumns({name: F.coalesce(by_month[since][name], F.lit(0)) for name in ("n_active", "n_unbroken")})
+        .withColumn("retention", F.col("n_active") / F.col("n_cohort"))
+        .drop("by_month")
+    )
+
+
 @job
 def foreign_share_backfill(
     spark: SparkSession, source: Source, *, run_dates: Sequence[date] = _LAST_TWELVE_RUNS, output_dir: str | None = None

@@ -91,6 +91,15 @@ def test_packed_months_are_the_distinct_months(spark):
     assert_rows(unpack_months(merge_months(packed, KEY)), {(key, day) for key, _, day in rows})
 
 
+def test_exact_median_of_doubles(spark):
+    chance = random.Random(0)
+    groups = {size: [chance.gauss(0, 10.0 ** (size - 9)) for _ in range(size)] for size in range(1, 30)}
+    groups[0] = [-1e308, -0.0, 0.0, 5e-324, 1e308]
+    rows = frame(spark, "key int, x double", [(key, x) for key, values in groups.items() for x in [*values, None]])
+    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
+    assert_rows(exact_median(rows, KEY, "x"), expected, tolerance=0)
+
+
 @pytest.mark.parametrize("largest", [5, 2**16, 2**40, 2**63 - 1])
 def test_exact_median_agrees_with_sorting(spark, largest):
     chance = random.Random(largest)

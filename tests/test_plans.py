@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.skew import salted_lookup, with_previous
+from monthwise.plans.bundle import SharedInputs
 from monthwise.plans.publish import INDICATORS, Inputs
+from monthwise.plans.wages import member_pay
 from monthwise.registry import all_jobs
+from monthwise.sources.inputs import load
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
 
@@ -44,7 +47,7 @@ def test_indicators_have_no_step_that_cannot_grow(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
     assert ("BroadcastExchange" in plan) == (name in ("market_share", "policy_rates"))
-    assert plan.count("Arrow") == (name in ("wage_index", "unemployment", "policy_rates"))
+    assert plan.count("Arrow") == {"wage_index": 1, "unemployment": 1, "policy_rates": 2}.get(name, 0)
 
 
 def test_member_scans_are_filtered_and_pruned(plan_of):
@@ -69,12 +72,33 @@ def test_a_feed_indicator_reads_only_its_feed(plan_of):
         ("approx_wage_quantiles", 1),
         ("age_structure", 2),
         ("seasonal_adjust", 2),
+        ("wage_index", 3),
+        ("unemployment", 9),
     ],
 )
 def test_shuffles_are_not_repeated(plan_of, name, n_shuffles):
     assert plan_of(name).count("Exchange") == n_shuffles
 
 
+def test_member_pay_shuffles_the_records_twice_and_the_register_once(cluster_like, small_data, capsys):
+    records, members = (load(cluster_like, small_data, name) for name in ("member_months", "members"))
+    member_pay(records, members, ReportingWindow(DEFAULT_AS_OF).mature).explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
+def test_archives_are_scanned_and_shared_out_once(cluster_like, small_data, capsys):
+    observations = Inputs(cluster_like, small_data, ReportingWindow(DEFAULT_AS_OF)).rate_observations()
+    observations.collect()
+    observations.explain()
+    as_run = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall("FileScan.*rate_archives", as_run)) == 1
+
+
+def test_a_bundled_indicator_reads_only_its_measures(cluster_like, small_data, capsys):
+    INDICATORS["labour_slack"].compute(SharedInputs(cluster_like, small_data, ReportingWindow(DEFAULT_AS_OF))).explain()
+    assert re.search(r"PartitionFilters: \[[^]]*= slack", capsys.readouterr().out)
+
+
 def test_a_key_that_holds_every_row_is_still_shared_out(cluster_like):
     rows = cluster_like.range(4000).withColumn("key", (F.col("id") / 4000).cast("int"))
     lookup = cluster_like.range(3).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("found"))
