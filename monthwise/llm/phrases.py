@@ -9,7 +9,7 @@ Passages are rows of `(owner, content)`. The owner is `(order, key, start)`: a d
 byte where the passage starts. A stretch of a document's windows is the one number `start * STRETCH + count`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ _SLAB = 2**14
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _widened(values: np.ndarray, covered: int, wanted: int, combine) -> np.ndarray:
+def _widened(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
+    """Turn values that each stand for `covered` consecutive places into ones that stand for `wanted`."""
     while covered < wanted:
         step = min(covered, wanted - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
@@ -49,7 +50,7 @@ def window_anchors(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarr
     for first in range(0, len(anchors), _SLAB):
         words = _mix(packed_bytes(data[first : first + _SLAB + window - 1], raw))
         hashes = _widened(words, raw, anchor_bytes, lambda left, right: _mix(left) + right)
-        anchors[first : first + _SLAB] = _widened(hashes, anchor_bytes, window, np.minimum)
+        anchors[first : first + _SLAB] = _widened(hashes, 1, window - anchor_bytes + 1, np.minimum)
     return anchors
 
 
