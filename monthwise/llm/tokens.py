@@ -2,24 +2,26 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monthwise.llm.arrays import binary_column, bounds_of, broadcast_model, chunks, flat_bytes, ranges
+from monthwise.llm.arrays import binary_column, broadcast_model, chunks, flat_bytes, ranges
 from monthwise.llm.corpus import ids_and_texts
 
 # Whether a byte is sure to begin a character that is not white space. Unicode's other spaces begin with the four.
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
-_PROBE = "It's 1 234.50 of the  best,\n\nÉtude \n\tx  y ... 'll é <|endoftext|>\nend.\nThe  "
-_WORDS_PER_CALL = 200
-_MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_BYTES = 40
+_PROBE = ("It's", " 1", " 234.50", " of", " the ", " best,\n", "\nÉtude \n\tx", " ...", " 'll", "\nend.", "\nThe  ")
+# A rare word that is one token. It is put after every word when many are encoded in one call.
+_SEPARATOR = " ~"
+_WORDS_PER_CALL = 100
+_CHUNK_BYTES = 2**23
+_MAX_REMEMBERED_BYTES = 40 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,68 +44,68 @@ class TextEncoder:
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
         self._cuts_words = True
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and their bounds."""
         if self._tokenizer is None:
             self._load()
         data, text_bounds = flat_bytes(texts)
-        cuts = self._cuts(data, text_bounds)
+        is_cut = self._may_cut(data, text_bounds)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
-        id_bytes, id_bounds = flat_bytes(pa.array(self._ids_of(words.dictionary.to_pylist()), pa.binary()))
-        codes, id_bounds = words.indices.to_numpy(), id_bounds // 4
-        lengths = np.diff(id_bounds)[codes]
-        ids = id_bytes.view("<u4")[ranges(id_bounds[codes], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        id_bytes, bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return id_bytes.view("<u4"), bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cuts_words = self.encode(pa.array([_PROBE]))[0].tolist() == whole
-        self._remembered.clear()
+        self._cuts_words = np.array_equal(np.concatenate([*map(self._ask, _PROBE)]), self._ask("".join(_PROBE)))
 
-    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
+    def _may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether it is a space or line end that a word of the same text follows."""
+        allowed = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
             blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[blanks] = _BEGINS_WORD[data[blanks + 1]]
-            is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        return np.flatnonzero(is_cut)
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._remembered.get, words))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        for group in self._joinable(words, unknown):
-            for index, found in zip(group, self._ask([words[index].decode() for index in group]), strict=True):
-                ids[index] = found
-        room = _MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[i], ids[i]) for i in unknown[:room] if len(words[i]) <= _MAX_REMEMBERED_BYTES)
-        return ids
-
-    def _joinable(self, words: list[bytes], indices: list[int]) -> Iterator[list[int]]:
-        """Groups of words that can be encoded as one text, because that text could be cut before each of them."""
-        begins_word, group = _BEGINS_WORD.tolist(), []
-        for index in indices:
-            word = words[index]
-            if self._cuts_words and len(word) > 1 and word[0] in b" \n" and begins_word[word[1]]:
-                group.append(index)
+            allowed[blanks] = _BEGINS_WORD[data[blanks + 1]]
+            allowed[bounds - 1] = False
+        return allowed
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, each word's as one binary value."""
+        place, known = np.full(len(words), -1), pc.index_in(self._known_words, words)
+        place[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
+        data, bounds = flat_bytes(words)
+        joinable = self._may_cut(data, bounds)[bounds[:-1]]
+        together, alone = np.flatnonzero((place < 0) & joinable), np.flatnonzero((place < 0) & ~joinable)
+        new = np.concatenate([together, alone])
+        place[new] = len(self._known_words) + np.arange(len(new))
+        asked = [*self._ask_together(words.take(together)), self._ask_each(words.take(alone))]
+        ids = pa.concat_arrays([self._known_ids, *asked])
+        if ids.nbytes + self._known_words.nbytes + words.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+        return ids.take(place)
+
+    def _ask(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _ask_each(self, words: pa.Array) -> pa.Array:
+        return pa.array([self._ask(word.decode()).tobytes() for word in words.to_pylist()], pa.binary())
+
+    def _ask_together(self, words: pa.Array) -> Iterator[pa.Array]:
+        data, bounds = flat_bytes(pc.binary_join_element_wise(words, b"", _SEPARATOR.encode()))
+        separator = self._ask(_SEPARATOR)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL]
+            ids = self._ask(data[bounds[first] : bounds[first + len(group)]].tobytes().decode())
+            is_end = ids == separator if len(separator) == 1 else np.zeros(len(ids), bool)
+            if np.count_nonzero(is_end) == len(group):
+                yield binary_column(ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(group))))
             else:
-                yield [index]
-        yield from (group[first : first + _WORDS_PER_CALL] for first in range(0, len(group), _WORDS_PER_CALL))
-
-    def _ask(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        id_bytes = np.array(encoding.ids, "<u4").tobytes()
-        if len(words) == 1:
-            return [id_bytes]
-        token_ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[1::2]
-        ends = (4 * np.searchsorted(token_ends, np.cumsum(list(map(len, words))), side="right")).tolist()
-        return [id_bytes[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+                yield self._ask_each(group)
 
 
 def tokenize(
@@ -118,7 +120,7 @@ def tokenize(
     encoder = broadcast_model(documents.sparkSession, TextEncoder(Path(tokenizer_path).read_text("utf-8")))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
             ids, bounds = encoder.value.encode(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id).astype(id_type), bounds + np.arange(len(bounds))
             n_pieces = -(-np.diff(bounds) // piece_length)
