@@ -5,25 +5,32 @@ is a stretch of consecutive windows with the same anchor. Equal windows have equ
 is unique repeats nothing, and of identical phrases only the first needs sorting, as in prefix-free parsing (Boucher
 et al., 2019). Hashes only ever rule repeats out: a collision makes more work, never another result.
 
-Passages are rows of `(owner, content)`. The owner is `(order, key, start)`: a document's place, its hash, and the
-byte where the passage starts. A stretch of a document's windows is the one number `start * STRETCH + count`.
+Passages are rows of `(order, key, start, content)`: a document's place and hash, the byte where the passage starts,
+and its bytes. A stretch of a document's windows is the one number `start * STRETCH + count`.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import binary_column, bounds_of, chunks, coverage, flat_bytes, packed_bytes, ranges, runs
-from monthwise.llm.shuffles import salted_join, staged
+from monthwise.llm.shuffles import packed_shuffle, staged
 from monthwise.operators.skew import shuffle_width
 
 STRETCH = 2**31
 
-_PASSAGE_COLUMNS = "owner struct<order: long, key: long, start: long>, content binary"
-_ANCHOR_FIELDS = {"anchors": np.uint32, "keys": np.int64, "starts": np.int32, "counts": np.uint16}
+_OWNER = ("order", "key", "start")
+_PASSAGE_COLUMNS = "order long, key long, start int, content binary"
+_ANCHOR = pa.schema({"anchor": pa.uint32(), "key": pa.int64(), "start": pa.int32(), "count": pa.int16()})
+_PHRASE = pa.schema(
+    {"order": pa.int64(), "key": pa.int64(), "start": pa.int32(), "content": pa.binary()}
+    | {"anchor": pa.uint64(), "contested": pa.bool_()}
+)
 _TEXT_BYTES_PER_BUCKET = 2**24
 # Hashing this many windows at a time keeps the arrays in the processor's cache.
 _SLAB = 2**14
@@ -81,47 +88,45 @@ def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, chosen
 
 
-def _shared_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    anchors, keys, starts, counts = (
-        np.concatenate([flat_bytes(batch[name])[0] for batch in batches]).view(kind)
-        for name, kind in _ANCHOR_FIELDS.items()
-    )
-    shared = np.flatnonzero(_repeats(anchors)[0])
-    shared = shared[np.lexsort((starts[shared], keys[shared]))]
-    keys, stretches = keys[shared], starts[shared].astype(np.int64) * STRETCH + counts[shared]
+def _bucket_hash(anchors: np.ndarray) -> np.ndarray:
+    return (_mix(anchors) >> np.uint64(32)).astype(np.int64)
+
+
+def bucket_count(texts: DataFrame) -> int:
+    """Enough buckets that one bucket's share of the anchors or phrases of these texts fits a task's memory."""
+    (n_bytes,) = texts.agg(F.sum(F.length("content"))).first()
+    return max(shuffle_width(texts), (n_bytes or 0) // _TEXT_BYTES_PER_BUCKET)
+
+
+def _shared_in_bucket(anchors: pa.RecordBatch) -> pa.RecordBatch:
+    shared = anchors.filter(_repeats(anchors["anchor"].to_numpy())[0])
+    keys, starts, counts = (shared[name].to_numpy().astype(np.int64) for name in ("key", "start", "count"))
+    in_order = np.lexsort((starts, keys))
+    keys, stretches = keys[in_order], (starts * STRETCH + counts)[in_order]
     is_new = (np.diff(keys, prepend=keys[:1]) != 0) | (np.diff(stretches, prepend=-1) != 0)
     documents, sizes = np.unique(keys[is_new], return_counts=True)
-    yield pa.record_batch({"key": documents, "shared": pa.ListArray.from_arrays(bounds_of(sizes), stretches[is_new])})
+    return pa.record_batch({"key": documents, "shared": pa.ListArray.from_arrays(bounds_of(sizes), stretches[is_new])})
 
 
-def shared_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def shared_stretches(texts: DataFrame, window: int, anchor_bytes: int, n_buckets: int) -> DataFrame:
     """`(key, shared)`: for `(key, content)` texts, the stretches of windows whose anchor occurs more than once.
 
-    Anchors are shuffled in packed arrays to buckets, whose number follows the size of the corpus. A chunk of text
-    sends each anchor to its bucket once. Its own repeats go elsewhere together, so a common anchor swamps no bucket.
+    A chunk of text sends each anchor to that anchor's bucket once. Its own repeats go elsewhere together, so a
+    common anchor swamps no bucket.
     """
-    (n_bytes,) = texts.agg(F.sum(F.length("content"))).first()
-    n_buckets = max(shuffle_width(texts), (n_bytes or 0) // _TEXT_BYTES_PER_BUCKET)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for chunk in chunks(batches, "content"):
             (data, bounds), keys = flat_bytes(chunk["content"]), chunk["key"].to_numpy()
             text, first, count, anchor = _phrases(data, bounds, window, anchor_bytes)
-            repeated, chosen = map(np.flatnonzero, _repeats(anchor))
-            home = (_mix(anchor[chosen]) >> np.uint64(32)).astype(np.int64) % n_buckets
-            bucket = np.concatenate([home, np.full(len(repeated), keys[0] % n_buckets)]).astype(np.int32)
-            sent = np.concatenate([chosen, repeated])[np.argsort(bucket, kind="stable")]
-            buckets, sizes = np.unique(bucket, return_counts=True)
-            fields = zip((anchor, keys[text], first - bounds[text], count), _ANCHOR_FIELDS.values(), strict=True)
-            packed = [binary_column(values[sent].astype(kind), bounds_of(sizes)) for values, kind in fields]
-            yield pa.record_batch([buckets, *packed], ["bucket", *_ANCHOR_FIELDS])
+            items = pa.record_batch([anchor.astype(np.uint32), keys[text], first - bounds[text], count], schema=_ANCHOR)
+            repeated, chosen = _repeats(anchor)
+            yield items.filter(chosen), _bucket_hash(anchor[chosen])
+            yield items.filter(repeated), np.full(np.count_nonzero(repeated), keys[0])
 
     # In a fixed order, a task that is run again makes the same chunks and deals them out the same way.
     in_order = texts.select("key", "content").sortWithinPartitions("key")
-    dealt = in_order.mapInArrow(deal, "bucket int, " + ", ".join(f"{name} binary" for name in _ANCHOR_FIELDS))
-    found = dealt.repartitionById(n_buckets, "bucket").mapInArrow(_shared_in_bucket, "key long, shared array<long>")
+    found = packed_shuffle(in_order, deal, _ANCHOR, n_buckets, _shared_in_bucket, "key long, shared array<long>")
     return staged(found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_set("shared"))).alias("shared")))
 
 
@@ -133,9 +138,12 @@ def stretch_mask(stretches: pa.Array, bounds: np.ndarray, window: int) -> np.nda
     return coverage(first, np.minimum(first + count, bounds[text + 1] - window + 1), bounds[-1])
 
 
-def _passages(data: np.ndarray, first: np.ndarray, size: np.ndarray, *owner: np.ndarray) -> dict[str, pa.Array]:
+def _passages(chunk: pa.RecordBatch, text: np.ndarray, first: np.ndarray, size: np.ndarray) -> dict:
+    """The columns of the passages that lie at these places in the content of a chunk of passages."""
+    data, bounds = flat_bytes(chunk["content"])
+    order, key, start = (chunk[name].to_numpy()[text] for name in _OWNER)
     content = binary_column(data[ranges(first, size)], bounds_of(size))
-    return {"owner": pa.StructArray.from_arrays(owner, ["order", "key", "start"]), "content": content}
+    return {"order": order, "key": key, "start": (start + first - bounds[text]).astype(np.int32), "content": content}
 
 
 def shared_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -143,33 +151,53 @@ def shared_passages(texts: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "content"):
-            data, bounds = flat_bytes(chunk["content"])
+            _, bounds = flat_bytes(chunk["content"])
             first, stop = runs(stretch_mask(chunk["shared"], bounds, window))
             text = np.searchsorted(bounds, first, side="right") - 1
-            order, key = (chunk[name].to_numpy()[text] for name in ("order", "key"))
-            yield pa.record_batch(_passages(data, first, stop - first + window - 1, order, key, first - bounds[text]))
+            yield pa.record_batch(_passages(chunk, text, first, stop - first + window - 1))
 
-    return staged(texts.mapInArrow(cut, _PASSAGE_COLUMNS).groupBy("content").agg(F.min("owner").alias("owner")))
+    passages = texts.withColumn("start", F.lit(0)).mapInArrow(cut, _PASSAGE_COLUMNS)
+    return staged(passages.groupBy("content").agg(F.min(F.struct(*_OWNER)).alias("first")).select("first.*", "content"))
 
 
-def phrase_dictionary(passages: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _first_occurrences(phrases: pa.RecordBatch) -> pa.RecordBatch:
+    codes = phrases["content"].dictionary_encode().indices.to_numpy()
+    in_order = np.lexsort([*(phrases[name].to_numpy() for name in reversed(_OWNER)), codes])
+    return phrases.take(in_order[np.diff(codes[in_order], prepend=-1) != 0])
+
+
+def _contested(phrases: pa.RecordBatch) -> np.ndarray:
+    """Whether each phrase's anchor has phrases of several documents among these."""
+    anchors, keys = phrases["anchor"].dictionary_encode().indices.to_numpy(), phrases["key"].to_numpy()
+    some_key = np.empty_like(keys)
+    some_key[anchors] = keys
+    return np.bincount(anchors, keys != some_key[anchors])[anchors] > 0
+
+
+def phrase_dictionary(passages: DataFrame, window: int, anchor_bytes: int, n_buckets: int) -> DataFrame:
     """The first occurrence of each phrase of the passages, with its `n_windows`.
 
     `content` is null where all phrases with that anchor first occur in one document, whose windows then have no
-    equal in an earlier one.
+    equal in an earlier one. Other phrases are contested, and a few of their later occurrences may be listed too:
+    once a chunk knows an anchor to be contested, it tells the anchor's bucket with one phrase and deals out the
+    rest by their bytes, so that a common anchor swamps no bucket.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "content", 2**18):
-            data, bounds = flat_bytes(chunk["content"])
-            text, first, count, anchor = _phrases(data, bounds, window, anchor_bytes)
-            order, key, start = (field.to_numpy()[text] for field in chunk["owner"].flatten())
-            found = _passages(data, first, count + window - 1, order, key, start + first - bounds[text])
-            yield pa.record_batch({"anchor": anchor.view(np.int64), **found})
-
-    phrases = passages.select("owner", "content").mapInArrow(cut, f"anchor long, {_PASSAGE_COLUMNS}")
-    distinct = staged(phrases.groupBy("anchor", "content").agg(F.min("owner").alias("owner")))
-    anchors = distinct.groupBy("anchor").agg((F.min("owner.key") != F.max("owner.key")).alias("contested"))
-    known = salted_join(distinct, anchors.where("contested"), "anchor", "owner")
-    n_windows = (F.length("content") - window + 1).alias("n_windows")
-    return staged(known.select("owner", n_windows, F.when(F.col("contested"), F.col("content")).alias("content")))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for chunk in chunks(batches, "content", 2**19):
+            text, first, count, anchor = _phrases(*flat_bytes(chunk["content"]), window, anchor_bytes)
+            columns = _passages(chunk, text, first, count + window - 1) | {"anchor": anchor}
+            phrases = _first_occurrences(pa.record_batch(columns))
+            anchor, contested = phrases["anchor"].to_numpy(), _contested(phrases)
+            hashes, elsewhere = _bucket_hash(anchor), contested & ~_repeats(anchor)[1]
+            hashes[elsewhere] = list(map(zlib.crc32, phrases["content"].filter(elsewhere).to_numpy(False)))
+            yield phrases.append_column("contested", pa.array(contested)), hashes
+
+    def gather(bucket: pa.RecordBatch) -> pa.RecordBatch:
+        phrases = _first_occurrences(bucket)
+        was_told = pc.is_in(phrases["anchor"], bucket["anchor"].filter(bucket["contested"]))
+        content = pc.if_else(pc.or_(was_told, _contested(phrases)), phrases["content"], None)
+        n_windows = pc.binary_length(phrases["content"]).to_numpy() - window + 1
+        return phrases.select(_OWNER).append_column("content", content).append_column("n_windows", pa.array(n_windows))
+
+    return staged(packed_shuffle(passages, deal, _PHRASE, n_buckets, gather, f"{_PASSAGE_COLUMNS}, n_windows int"))

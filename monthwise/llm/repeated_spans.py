@@ -25,26 +25,26 @@ _RESULT_COLUMNS = "doc_id long, n_bytes long, spans array<struct<start: long, st
 
 
 def _stretches(passages: DataFrame, name: str, skip: Column, count: Column) -> DataFrame:
-    stretch = (F.col("owner.start") + skip) * phrases.STRETCH + count
-    return passages.select("owner.order", "owner.key", stretch.alias(name))
+    stretch = (F.col("start").cast("long") + skip) * phrases.STRETCH + count
+    return passages.select("order", "key", stretch.alias(name))
 
 
 def _later_occurrences(passages: DataFrame, window: int) -> DataFrame:
     """The windows of the passages that follow an equal one in the suffix array."""
     # Positions follow the order of the documents, so the window that leads its rank is the first occurrence.
-    stride, order = 2 * window, ("owner.order", "owner.key", "owner.start")
+    stride, order = 2 * window, ("order", "key", "start")
     in_order = numbered(passages.repartitionByRange(shuffle_width(passages), *order).sortWithinPartitions(*order))
     ranks = rank_windows(in_order.withColumn("position", F.col("row") * stride), window)
     later = ranks.where("NOT leads").selectExpr(f"position DIV {stride} AS row", f"position % {stride} AS skip")
-    return _stretches(later.join(in_order.select("row", "owner"), "row"), "later", F.col("skip"), F.lit(1))
+    return _stretches(later.join(in_order.select("row", *order), "row"), "later", F.col("skip"), F.lit(1))
 
 
-def _occurrences(passages: DataFrame, window: int) -> DataFrame:
+def _occurrences(passages: DataFrame, window: int, n_buckets: int) -> DataFrame:
     """Per document, the `distinct` stretches that stand for their copies, and the windows in them that are `later`."""
     marks = []
     # Long phrases collapse most copies cheaply. Short ones then trim what is left around the edits.
     for anchor_bytes, is_last in (((window + 1) // 2, False), (window - window // 7, True)):
-        dictionary = phrases.phrase_dictionary(passages, window, anchor_bytes)
+        dictionary = phrases.phrase_dictionary(passages, window, anchor_bytes, n_buckets)
         passages = dictionary.where("content IS NOT NULL")
         final = dictionary if is_last else dictionary.where("content IS NULL")
         marks.append(_stretches(final, "distinct", F.lit(0), F.col("n_windows")))
@@ -58,13 +58,15 @@ def _own_repeats(text: np.ndarray, is_repeat: np.ndarray, is_first: np.ndarray,
     """The repeated windows of one text whose first occurrence is in the same text."""
     hashes = phrases.window_anchors(text, window, window)
     repeats, firsts = np.flatnonzero(is_repeat), np.flatnonzero(is_first)
-    known = np.sort(hashes[firsts])
-    repeats = repeats[known[np.searchsorted(known[:-1], hashes[repeats])] == hashes[repeats]]
-    if not len(repeats):
+    firsts = firsts[np.argsort(hashes[firsts])]
+    twins = firsts[np.searchsorted(hashes[firsts[:-1]], hashes[repeats])]
+    alike = hashes[twins] == hashes[repeats]
+    repeats, twins = repeats[alike], twins[alike]
+    if not alike.any() or all(np.array_equal(text[at:][repeats], text[at:][twins]) for at in range(window)):
         return repeats
-    windows = np.ndarray(len(hashes), f"V{window}", text, strides=1)
-    originals = set(windows[firsts].tolist())
-    return repeats[np.fromiter(map(originals.__contains__, windows[repeats].tolist()), bool)]
+    # Two different windows share a hash, so only a search can tell.
+    content = text.tobytes()
+    return repeats[is_first[[content.find(content[at : at + window]) for at in repeats]]]
 
 
 def _remove(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -108,8 +110,9 @@ def remove_repeated_spans(documents: DataFrame, *, min_bytes: int = 50) -> DataF
         F.xxhash64("doc_id", "text").alias("key"),
         F.col("text").cast("binary").alias("content"),
     )
-    shared = phrases.shared_stretches(texts, min_bytes, (min_bytes + 1) // 2)
-    occurrences = _occurrences(phrases.shared_passages(texts.join(shared, "key"), min_bytes), min_bytes)
+    n_buckets = phrases.bucket_count(texts)
+    shared = phrases.shared_stretches(texts, min_bytes, (min_bytes + 1) // 2, n_buckets)
+    occurrences = _occurrences(phrases.shared_passages(texts.join(shared, "key"), min_bytes), min_bytes, n_buckets)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_remove(chunk, min_bytes) for chunk in chunks(batches, "content"))

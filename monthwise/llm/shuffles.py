@@ -1,10 +1,13 @@
 """Joins, totals and running sums that hold up when one key has most of the rows, and tables between steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.llm.arrays import bounds_of
 from monthwise.operators.skew import shuffle_width
 from monthwise.storage.scratch import scratch_folder
 
@@ -77,3 +80,34 @@ def with_running_total(rows: DataFrame, key: str, weight: Column) -> DataFrame:
     starts = totals.select("slice", earlier(F.col("total"), "slice.key", "slice.number").alias("before"))
     joined = sliced.join(starts, "slice")
     return joined.withColumn("before", F.col("before") + earlier(weight, "slice", "draw")).drop("slice")
+
+
+def packed_shuffle(
+    rows: DataFrame,
+    deal: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray]]],
+    layout: pa.Schema,
+    n_buckets: int,
+    gather: Callable[[pa.RecordBatch], pa.RecordBatch],
+    columns: str,
+) -> DataFrame:
+    """Regroup items that are too small and too many to be worth a row each.
+
+    `deal` makes batches of items in the given layout, with a hash per item that picks its bucket. Spark shuffles
+    each batch's share of a bucket as one value, and `gather` turns a whole bucket into rows with `columns`. The
+    caller keeps the buckets even, and small enough for a task's memory.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items, hashes in deal(batches):
+            bucket = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
+            in_order, sizes = items.take(np.argsort(bucket, kind="stable")), np.bincount(bucket)
+            used, bounds = np.flatnonzero(sizes).astype(np.int32), bounds_of(sizes)
+            shares = [in_order[bounds[number] : bounds[number + 1]].serialize().to_pybytes() for number in used]
+            yield pa.record_batch({"bucket": used, "items": pa.array(shares, pa.binary())})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shares := [share for batch in batches for share in batch["items"].to_pylist()]:
+            yield gather(pa.concat_batches([pa.ipc.read_record_batch(share, layout) for share in shares]))
+
+    dealt = rows.mapInArrow(pack, "bucket int, items binary")
+    return dealt.repartitionById(n_buckets, "bucket").mapInArrow(unpack, columns)

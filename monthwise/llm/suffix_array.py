@@ -10,21 +10,23 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.arrays import chunks, coverage, flat_bytes, owners, packed_bytes
+from monthwise.llm.arrays import binary_column, chunks, coverage, flat_bytes, owners
 from monthwise.llm.shuffles import staged
 
-# So many bytes fit a signed 64-bit number, and are their own rank.
-_RAW_BYTES = 7
+# Up to so many bytes serve as their own rank, since sorting them is cheaper than another round.
+_RAW_BYTES = 16
 _RANKS_PER_SLICE = 2**36
 _RANKED = ["left", "right", "rank", "position", "leads"]
 
 
 def prefix_lengths(window: int) -> list[int]:
-    """The lengths that ranks stand for, round by round: 7, 13, 25 and 50 for a window of 50."""
+    """The lengths that ranks stand for, round by round: 13, 25 and 50 for a window of 50."""
     lengths = [(window + 1) // 2, window]
     while lengths[0] > _RAW_BYTES:
         lengths.insert(0, (lengths[0] + 1) // 2)
@@ -41,38 +43,50 @@ def _byte_pairs(passages: DataFrame, lengths: list[int]) -> DataFrame:
             data, bounds = flat_bytes(chunk["content"])
             stops = np.maximum(bounds[1:] - lengths[-1] + 1, bounds[:-1])
             needed = np.flatnonzero(coverage((bounds[:-1] + shifts).ravel(), (stops + shifts).ravel(), len(data)))
-            ranks = packed_bytes(data, lengths[0]).view(np.int64)
+            prefixes = sliding_window_view(np.pad(data, (0, lengths[0])), lengths[0])
+            left, right = (
+                binary_column(prefixes[needed + offset], lengths[0] * np.arange(len(needed) + 1))
+                for offset in (0, first_offset)
+            )
             positions = (chunk["position"].to_numpy() - bounds[:-1])[owners(bounds)[needed]] + needed
-            yield pa.record_batch({"left": ranks[needed], "right": ranks[needed + first_offset], "position": positions})
+            yield pa.record_batch({"left": left, "right": right, "position": positions})
 
-    return passages.select("position", "content").mapInArrow(pairs, "left long, right long, position long")
+    return passages.select("position", "content").mapInArrow(pairs, "left binary, right binary, position long")
 
 
 def _rank_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank one sorted slice: a pair's rank is the place of the first that equals it. Unique pairs are left out.
 
-    Equal pairs may go on in the neighbouring slices, so the first and last are also reported, without a position.
+    Equal pairs may go on in the neighbouring slices, so the first and last pair always stay, and are reported a
+    second time without a position.
     """
-    place, ends = TaskContext.get().partitionId() * _RANKS_PER_SLICE, []
+    first_rank = place = rank_before = TaskContext.get().partitionId() * _RANKS_PER_SLICE
+    first = last = None
     for batch in filter(len, batches):
-        left, right, position = (batch[name].to_numpy() for name in ("left", "right", "position"))
-        last_left, last_right, last_rank = ends[-1] if ends else (-1, -1, -1)
-        leads = (np.diff(left, prepend=last_left) != 0) | (np.diff(right, prepend=last_right) != 0)
-        rank = np.maximum.accumulate(np.where(leads, place + np.arange(len(leads)), last_rank))
-        shared = ~(leads & np.append(leads[1:], False))
-        blank = pa.nulls(shared.sum(), pa.int64())
-        yield pa.record_batch([blank, blank, rank[shared], position[shared], leads[shared]], _RANKED)
-        ends = [ends[0] if ends else (left[0], right[0], rank[0]), (left[-1], right[-1], rank[-1])]
-        place += len(leads)
-    if ends:
-        yield pa.record_batch([*np.array(ends).T, pa.nulls(2, pa.int64()), pa.nulls(2, pa.bool_())], _RANKED)
+        pairs = batch.select(["left", "right"])
+        before = pa.concat_batches([pairs[:1] if last is None else last, pairs[:-1]])
+        differs = pc.or_(*map(pc.not_equal, pairs.columns, before.columns)).to_numpy(zero_copy_only=False)
+        places = place + np.arange(len(pairs))
+        leads = differs | (places == first_rank)
+        rank = np.maximum.accumulate(np.where(leads, places, rank_before))
+        blank = pa.nulls(len(pairs), pairs["left"].type)
+        is_unique = differs & np.append(differs[1:], False)
+        yield pa.record_batch([blank, blank, rank, batch["position"], leads], _RANKED).filter(~is_unique)
+        first, last = pairs[:1] if first is None else first, pairs[-1:]
+        place, rank_before = place + len(pairs), rank[-1]
+    if last is not None:
+        ends = pa.concat_batches([first, last]).columns
+        nothing = [pa.nulls(2, pa.int64()), pa.nulls(2, pa.bool_())]
+        yield pa.record_batch([*ends, np.array([first_rank, rank_before]), *nothing], _RANKED)
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
     # With the position in the sort key, even one pair that fills most of the table is cut into even slices.
     order = ("left", "right", "position")
     slices = pairs.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = staged(slices.mapInArrow(_rank_slice, "left long, right long, rank long, position long, leads boolean"))
+    kind = dict(pairs.dtypes)["left"]
+    columns = f"left {kind}, right {kind}, rank long, position long, leads boolean"
+    ranked = staged(slices.mapInArrow(_rank_slice, columns))
     ends = ranked.where(F.col("left").isNotNull()).select("left", "right", "rank").coalesce(1).distinct()
     seams = ends.select("rank", F.min("rank").over(Window.partitionBy("left", "right")).alias("earlier"))
     joined = ranked.where("position IS NOT NULL").join(F.broadcast(seams.where("earlier < rank")), "rank", "left")
