@@ -16,7 +16,7 @@ from monthwise.llm.corpus import ids_and_texts
 
 # Whether a byte is sure to begin a character that is not white space. Unicode's other spaces begin with the four.
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
-_PROBE = ("It's", " 1", " 234.50", " of", " the ", " best,\n", "\nÉtude \n\tx", " ...", " 'll", "\nend.", "\nThe  ")
+_PROBE = ("It's", " 1", " 234.50", " of", " the ", " best", ",\n", "\nÉ \n\tx", "-ray", " 'll", "\nend", ".  ")
 # A rare word that is one token. It is put after every word when many are encoded in one call.
 _SEPARATOR = " ~"
 _WORDS_PER_CALL = 100
@@ -36,8 +36,9 @@ def vocabulary_size(tokenizer_path: str) -> int:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it about each frequent word only once.
 
-    Common tokenizers never merge across the space or line end before a word, so texts are cut there. One that
-    gives other ids for a cut test text is handed whole texts. Names of special tokens count as ordinary text.
+    Common tokenizers never merge across the space or line end before a word, nor from a letter to a punctuation mark,
+    so texts are cut there. One that gives other ids for a cut test text, or has added tokens that a cut could break,
+    is handed whole texts. Names of special tokens count as ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -51,9 +52,7 @@ class TextEncoder:
         if self._tokenizer is None:
             self._load()
         data, text_bounds = flat_bytes(texts)
-        is_cut = self._may_cut(data, text_bounds)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         words = binary_column(data, cuts).dictionary_encode()
         id_bytes, bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return id_bytes.view("<u4"), bounds[np.searchsorted(cuts, text_bounds)] // 4
@@ -63,9 +62,20 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._cuts_words = np.array_equal(np.concatenate([*map(self._ask, _PROBE)]), self._ask("".join(_PROBE)))
+        agrees = np.array_equal(np.concatenate([*map(self._ask, _PROBE)]), self._ask("".join(_PROBE)))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._cuts_words = agrees and all(token.special for token in added)
 
-    def _may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_cut = self._opens_word(data, bounds)
+        if self._cuts_words:
+            is_letter = (data | 0x20) - ord("a") < 26
+            is_mark = (data - ord("!") <= ord("/") - ord("!")) & (data != ord("'"))
+            is_cut[1:-1] |= is_letter[:-1] & is_mark[1:]
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _opens_word(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether it is a space or line end that a word of the same text follows."""
         allowed = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
@@ -79,7 +89,7 @@ class TextEncoder:
         place, known = np.full(len(words), -1), pc.index_in(self._known_words, words)
         place[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         data, bounds = flat_bytes(words)
-        joinable = self._may_cut(data, bounds)[bounds[:-1]]
+        joinable = self._opens_word(data, bounds)[bounds[:-1]]
         together, alone = np.flatnonzero((place < 0) & joinable), np.flatnonzero((place < 0) & ~joinable)
         new = np.concatenate([together, alone])
         place[new] = len(self._known_words) + np.arange(len(new))

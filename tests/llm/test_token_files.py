@@ -34,7 +34,7 @@ def encoded(definition: str, texts: list[str]) -> list[list[int]]:
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     spaces = [*"   \n\t\xa0\x85\x1c\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{BYTE ORDER MARK}\N{ZERO WIDTH SPACE}", "\r\n"]
-    others = [*"a'~.éİΣ漢😀\N{COMBINING ACUTE ACCENT}", "The", "'s", "ll", "12", "<|endoftext|>"]
+    others = [*"aZ'~.,!/@éİΣ漢😀\N{COMBINING ACUTE ACCENT}", "The", "'s", "ll", "12", "<|endoftext|>"]
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice(spaces + others, chance.integers(14))) for _ in range(5000)] + ODD_TEXTS[1:]
     found = encoded(Path(tokenizer_file(name)).read_text("utf-8"), texts)
