@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import binary_column, bounds_of, chunks, coverage, flat_bytes, packed_bytes, ranges, runs
-from monthwise.llm.shuffles import packed_shuffle, staged
+from monthwise.llm.buckets import Buckets
+from monthwise.llm.shuffles import staged
 from monthwise.operators.skew import shuffle_width
 
 STRETCH = 2**31
 
 _OWNER = ("order", "key", "start")
 _PASSAGE_COLUMNS = "order long, key long, start int, content binary"
-_ANCHOR = pa.schema({"anchor": pa.uint32(), "key": pa.int64(), "start": pa.int32(), "count": pa.int16()})
-_PHRASE = pa.schema(
-    {"order": pa.int64(), "key": pa.int64(), "start": pa.int32(), "content": pa.binary()}
-    | {"anchor": pa.uint64(), "contested": pa.bool_()}
+_ANCHOR_ITEM = pa.schema({"anchor": "uint32", "key": "int64", "start": "int32", "count": "int16"})
+_STRETCH_ITEM = pa.schema({"key": "int64", "stretch": "int64"})
+_PHRASE_ITEM = pa.schema(
+    {"order": "int64", "key": "int64", "start": "int32", "content": "binary", "anchor": "uint64", "contested": "bool"}
 )
 _TEXT_BYTES_PER_BUCKET = 2**24
 # Hashing this many windows at a time keeps the arrays in the processor's cache.
@@ -98,14 +99,26 @@ def bucket_count(texts: DataFrame) -> int:
     return max(shuffle_width(texts), (n_bytes or 0) // _TEXT_BYTES_PER_BUCKET)
 
 
-def _shared_in_bucket(anchors: pa.RecordBatch) -> pa.RecordBatch:
-    shared = anchors.filter(_repeats(anchors["anchor"].to_numpy())[0])
-    keys, starts, counts = (shared[name].to_numpy().astype(np.int64) for name in ("key", "start", "count"))
-    in_order = np.lexsort((starts, keys))
-    keys, stretches = keys[in_order], (starts * STRETCH + counts)[in_order]
+def _distinct_stretches(keys: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    in_order = np.lexsort((stretches, keys))
+    keys, stretches = keys[in_order], stretches[in_order]
     is_new = (np.diff(keys, prepend=keys[:1]) != 0) | (np.diff(stretches, prepend=-1) != 0)
-    documents, sizes = np.unique(keys[is_new], return_counts=True)
-    return pa.record_batch({"key": documents, "shared": pa.ListArray.from_arrays(bounds_of(sizes), stretches[is_new])})
+    return keys[is_new], stretches[is_new]
+
+
+def _deal_shared(buckets: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Send the stretches whose anchor is repeated back to their documents."""
+    for anchors in buckets:
+        shared = anchors.filter(_repeats(anchors["anchor"].to_numpy())[0])
+        keys, starts, counts = (shared[name].to_numpy().astype(np.int64) for name in ("key", "start", "count"))
+        keys, stretches = _distinct_stretches(keys, starts * STRETCH + counts)
+        yield pa.record_batch([keys, stretches], schema=_STRETCH_ITEM), keys
+
+
+def _by_document(bucket: pa.RecordBatch) -> pa.RecordBatch:
+    keys, stretches = _distinct_stretches(bucket["key"].to_numpy(), bucket["stretch"].to_numpy())
+    documents, sizes = np.unique(keys, return_counts=True)
+    return pa.record_batch({"key": documents, "shared": pa.ListArray.from_arrays(bounds_of(sizes), stretches)})
 
 
 def shared_stretches(texts: DataFrame, window: int, anchor_bytes: int, n_buckets: int) -> DataFrame:
@@ -119,15 +132,16 @@ def shared_stretches(texts: DataFrame, window: int, anchor_bytes: int, n_buckets
         for chunk in chunks(batches, "content"):
             (data, bounds), keys = flat_bytes(chunk["content"]), chunk["key"].to_numpy()
             text, first, count, anchor = _phrases(data, bounds, window, anchor_bytes)
-            items = pa.record_batch([anchor.astype(np.uint32), keys[text], first - bounds[text], count], schema=_ANCHOR)
+            columns = [anchor.astype(np.uint32), keys[text], first - bounds[text], count]
+            items = pa.record_batch(columns, schema=_ANCHOR_ITEM)
             repeated, chosen = _repeats(anchor)
             yield items.filter(chosen), _bucket_hash(anchor[chosen])
             yield items.filter(repeated), np.full(np.count_nonzero(repeated), keys[0])
 
     # In a fixed order, a task that is run again makes the same chunks and deals them out the same way.
     in_order = texts.select("key", "content").sortWithinPartitions("key")
-    found = packed_shuffle(in_order, deal, _ANCHOR, n_buckets, _shared_in_bucket, "key long, shared array<long>")
-    return staged(found.groupBy("key").agg(F.sort_array(F.flatten(F.collect_set("shared"))).alias("shared")))
+    found = Buckets(in_order, deal, _ANCHOR_ITEM, n_buckets).deal_again(_deal_shared, _STRETCH_ITEM)
+    return staged(found.gather(_by_document, "key long, shared array<long>"))
 
 
 def stretch_mask(stretches: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
@@ -200,4 +214,5 @@ def phrase_dictionary(passages: DataFrame, window: int, anchor_bytes: int, n_buc
         n_windows = pc.binary_length(phrases["content"]).to_numpy() - window + 1
         return phrases.select(_OWNER).append_column("content", content).append_column("n_windows", pa.array(n_windows))
 
-    return staged(packed_shuffle(passages, deal, _PHRASE, n_buckets, gather, f"{_PASSAGE_COLUMNS}, n_windows int"))
+    buckets = Buckets(passages, deal, _PHRASE_ITEM, n_buckets)
+    return staged(buckets.gather(gather, f"{_PASSAGE_COLUMNS}, n_windows int"))

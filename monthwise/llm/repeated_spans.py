@@ -117,7 +117,7 @@ def remove_repeated_spans(documents: DataFrame, *, min_bytes: int = 50) -> DataF
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_remove(chunk, min_bytes) for chunk in chunks(batches, "content"))
 
-    # Joining on the key alone lets both joins share one shuffle of the texts.
+    # Written as a range, `order` is no join key, so both joins share one shuffle of the texts.
     found = occurrences.toDF("found_order", "found_key", "distinct", "later")
     same_document = F.expr("key = found_key AND `order` BETWEEN found_order AND found_order")
     return texts.join(shared, "key", "left").join(found, same_document, "left").mapInArrow(remove, _RESULT_COLUMNS)
