@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import binary_column, chunks, coverage, flat_bytes, owners
@@ -87,8 +87,8 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     kind = dict(pairs.dtypes)["left"]
     columns = f"left {kind}, right {kind}, rank long, position long, leads boolean"
     ranked = staged(slices.mapInArrow(_rank_slice, columns))
-    ends = ranked.where(F.col("left").isNotNull()).select("left", "right", "rank").coalesce(1).distinct()
-    seams = ends.select("rank", F.min("rank").over(Window.partitionBy("left", "right")).alias("earlier"))
+    ends = ranked.where(F.col("left").isNotNull()).groupBy("left", "right").agg(F.collect_set("rank").alias("ranks"))
+    seams = ends.select(F.explode("ranks").alias("rank"), F.array_min("ranks").alias("earlier"))
     joined = ranked.where("position IS NOT NULL").join(F.broadcast(seams.where("earlier < rank")), "rank", "left")
     return joined.selectExpr("position", "coalesce(earlier, rank) AS rank", "leads AND earlier IS NULL AS leads")
 
