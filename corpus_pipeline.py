@@ -1,8 +1,9 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the place of each in a set of packed training sequences.
 
 Every stage is a function of `(spark, docs, sf_dir)`. Its result is written as Parquet and read again as the next
 stage's `docs`, so all but the last return the columns they were given. A stage learns and counts from its own input
-alone, and treats nulls, repeated rows and empty tables as its operator's docstring says.
+alone, reads texts of any length whole, passes extra columns on whatever their names, and gives no rows for no rows.
+A null id or source is carried like any other value.
 """
 
 from pyspark.sql import DataFrame, SparkSession

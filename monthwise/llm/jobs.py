@@ -115,3 +115,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies once the corpus is packed into sequences."""
     return training_layout(read_documents(spark, data_dir), tokenizer_dir)
+
+
+REPORTS = (
+    document_languages,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    repeated_span_removal,
+    line_rule_verdicts,
+    toxicity_scores,
+    quality_scores,
+    source_mix,
+    packed_sequences,
+    token_stream,
+)

@@ -105,7 +105,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per input row: `doc_id`, `lang_pred`, its probability `score` among the model's languages, and `bits_per_byte`.
 
     Only the text decides, and all of it, however long. A text that is null or has no letter gets `und` and 0, as
-    does every text if the model knows no language. Ties go to the language that sorts first.
+    does every text if the model knows no language. Ties go to the language that sorts first. Repeated rows and null
+    ids are identified like any other, an empty table gives no rows, and only `doc_id` and `text` are read.
     """
     return _identify(documents, model).select("doc_id", "lang_pred", "score", "bits_per_byte")
 

@@ -115,7 +115,7 @@ def score_quality(documents: DataFrame, model: Forest) -> DataFrame:
     """Per input row: `doc_id` and the probability `score` that it is good.
 
     Only the text decides, and all of it, however long. A null text is scored as the empty one. Repeated rows and
-    null ids are scored like any other, and an empty table gives no rows.
+    null ids are scored like any other, an empty table gives no rows, and only `doc_id` and `text` are read.
     """
     texts = ids_and_texts(documents)
     return map_texts(texts, lambda some: [model.probabilities(document_features(some))], "score double")

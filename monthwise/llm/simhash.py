@@ -52,6 +52,7 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     meet there halfway, that hub is within the distance of both. Copies are collapsed first, so a variant is
     shared by at most a ball of fingerprints: 65 for a distance of 1 or 2, and 2,081 for 3 or 4.
     """
+    # On the aggregate's own key, Spark would skip this shuffle and emit all the variants from a few merged tasks.
     distinct = spread(fingerprints.select("fingerprint").distinct(), F.bitwise_not("fingerprint"))
     flipped = distinct.select("fingerprint", F.explode(_ball((max_distance + 1) // 2)).alias("mask"))
     variants = flipped.select(F.expr("fingerprint ^ mask").alias("variant"), "mask")

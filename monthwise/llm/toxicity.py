@@ -173,6 +173,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per input row: `doc_id`, the probability `score` that it is toxic, and the `log_ratio` per word behind that.
 
     Only the text decides, and all of it, however long. A null text, or one without words, has the ratio 0. Repeated
-    rows and null ids are scored like any other, and an empty table gives no rows.
+    rows and null ids are scored like any other, an empty table gives no rows, and only `doc_id` and `text` are read.
     """
     return _score(_valid_texts(documents), model)
