@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from monthwise.operators.skew import shuffle_width
 from monthwise.storage.scratch import scratch_folder
 
-_FREE_SHUFFLES_EARLY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is staged, unless the session has a value of its own.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's batches are sized for short rows, and take hundreds of megabytes when the rows are documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -18,12 +24,14 @@ def staged(rows: DataFrame) -> DataFrame:
     the shuffles behind the table at once, so that a long job needs disk for one step at a time.
     """
     spark = rows.sparkSession
-    path, setting = scratch_folder(spark).path, spark.conf.get(_FREE_SHUFFLES_EARLY)
-    spark.conf.set(_FREE_SHUFFLES_EARLY, "true")
+    path, unset = scratch_folder(spark).path, [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES_EARLY, setting)
+        for name in unset:
+            spark.conf.unset(name)
     return spark.read.schema(rows.schema).parquet(path)
 
 
