@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.corpus import as_record, from_records, ids_and_texts, words_of
-from monthwise.llm.shuffles import salted_join, staged, with_running_total
+from monthwise.llm.shuffles import salted_join, staged, with_rank, with_running_total
 from monthwise.operators.skew import fits_in_broadcast
 
 
@@ -18,8 +18,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cycled_weights(weights: Sequence[float]) -> Column:
     """Weights dealt out in turn to the sources, in code point order with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_rank") % len(weights)]
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -46,7 +45,9 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
 class Mix:
     """How often each document is taken, so that every source gives its target number of words.
 
-    `weight` is evaluated on one row per source, with `source` and `source_size`; null or less than 0 counts as 0.
+    `weight` is evaluated on one row per source, with `source`, `source_size` and `source_rank`, its place from 0 in
+    code point order with null last. A weight that is null or less than 0 counts as 0.
+
     Every document is taken once per whole epoch of its source. For the fraction that remains, the documents are
     put in an order drawn from `seed`, and taken until the source is as near its target as that order allows:
     within half a document. Reruns agree under any partitioning.
@@ -61,7 +62,8 @@ class Mix:
         self._sizes = staged(self._drawn().select("doc_id", "origin", "draw", size))
 
         sources = self._sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).select("*", "origin.source")
-        weighted = staged(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+        ranked = with_rank(sources, "source_rank", F.asc_nulls_last("source"))
+        weighted = staged(ranked.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = water_fill(weighted, budget, max_epochs).withColumn("epochs", epochs)
         self._few_sources = fits_in_broadcast(weighted)

@@ -67,6 +67,19 @@ def with_group_total(
     return salted.join(totals, [key, "salt"]).drop("salt")
 
 
+def with_rank(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Number rows from 0 by an `order` without ties.
+
+    The table is cut into a sorted slice per shuffle partition, and only the slices' sizes meet in one task. The cuts
+    come from a sample, so the slices are staged before anything depends on them.
+    """
+    sliced = staged(rows.repartitionByRange(shuffle_width(rows), order).withColumn("slice", F.spark_partition_id()))
+    earlier_slices = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
+    starts = sliced.groupBy("slice").count().select("slice", earlier_slices.alias(name))
+    within_slice = F.row_number().over(Window.partitionBy("slice").orderBy(order)) - 1
+    return sliced.join(F.broadcast(starts), "slice").withColumn(name, F.col(name) + within_slice).drop("slice")
+
+
 def with_running_total(rows: DataFrame, key: str, weight: Column) -> DataFrame:
     """Add `before`: the weight of the rows with the same key, null included, that come earlier by `draw`.
 

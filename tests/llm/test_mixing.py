@@ -4,7 +4,7 @@ from itertools import cycle
 import pytest
 
 from monthwise.llm import jobs
-from monthwise.llm.mixing import Mix, named_weights, water_fill
+from monthwise.llm.mixing import Mix, cycled_weights, named_weights, water_fill
 from tests.llm import slow
 from tests.llm.build import UNKEYED_DOCUMENTS, corpus, document, prose, with_extras
 from tests.support.build import frame
@@ -36,6 +36,13 @@ def test_excess_is_shared_again_until_every_source_can_give_its_target(spark, bu
     assert_rows(filled, [(*source, target) for source, target in zip(sources, targets, strict=True)])
 
 
+def test_weights_are_dealt_out_in_code_point_order_over_sources_in_many_partitions(spark):
+    names = [*sorted(["", "Z", "é", "\uff5e", "😀", *(f"host{n}" for n in range(594))]), None]
+    documents = corpus(spark, [document(n, "two words", source=name) for n, name in enumerate(names)]).repartition(5)
+    report = Mix(documents, cycled_weights((5, 2, 1)), budget=1, max_epochs=2).report()
+    assert_rows(report.select("source", "target"), list(zip(names, cycle((3.75, 1.5, 0.75)), strict=False)))
+
+
 def test_the_seed_decides_the_sample_and_the_plan_does_not(spark, monkeypatch):
     documents = corpus(spark, [document(n, prose(n, 5)) for n in range(100)])
 
