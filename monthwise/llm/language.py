@@ -34,12 +34,16 @@ class LanguageModel:
         return np.array([item_sums(tree.code_lengths(distinct)[codes], bounds) for tree in self.trees.values()])
 
     def best(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Each text's language, that language's posterior probability, and the text's bits under it."""
+        """Each text's language, that language's posterior probability, and the text's bits under it.
+
+        A text whose shortest code is longer than its plain bytes is in none of the languages: its probability is 0.
+        """
         if not self.trees:
             return pa.nulls(len(texts), pa.string()), np.zeros(len(texts)), np.zeros(len(texts))
         bits = self.code_lengths(texts)
-        fewest = bits.min(axis=0)
-        return pa.array(list(self.trees)).take(bits.argmin(axis=0)), 1 / np.exp2(fewest - bits).sum(axis=0), fewest
+        fewest, plain_bits = bits.min(axis=0), 8.0 * pc.binary_length(texts).to_numpy()
+        probability = (fewest <= plain_bits) / np.exp2(fewest - bits).sum(axis=0)
+        return pa.array(list(self.trees)).take(bits.argmin(axis=0)), probability, fewest
 
 
 def _training_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
@@ -102,11 +106,12 @@ def _identify(documents: DataFrame, model: LanguageModel, *more: Column) -> Data
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per input row: `doc_id`, `lang_pred`, its probability `score` among the model's languages, and `bits_per_byte`.
+    """Per input row: `doc_id`, the nearest known language `lang_pred`, its probability `score`, and `bits_per_byte`.
 
-    Only the text decides, and all of it, however long. A text that is null or has no letter gets `und` and 0, as
-    does every text if the model knows no language. Ties go to the language that sorts first. Repeated rows and null
-    ids are identified like any other, an empty table gives no rows, and only `doc_id` and `text` are read.
+    Only the text decides, and all of it, however long. A text that no known language compresses, such as one in
+    another script, scores 0. A text that is null or has no letter gets `und` and 0, as does every text if the
+    model knows no language. Ties go to the language that sorts first. Repeated rows and null ids are identified
+    like any other, an empty table gives no rows, and only `doc_id` and `text` are read.
     """
     return _identify(documents, model).select("doc_id", "lang_pred", "score", "bits_per_byte")
 
