@@ -20,9 +20,9 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col(column).alias("label"))
 
 
-def whole_text() -> Column:
-    """The `text` column, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column of texts, with null read as empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def ids_and_texts(documents: DataFrame, *more: Column) -> DataFrame:
@@ -53,6 +53,11 @@ def as_record(documents: DataFrame) -> Column:
     return F.struct("*").cast(StructType(by_position)).alias("record")
 
 
+def record_text(documents: DataFrame) -> Column:
+    """The whole text inside a `record` of these documents, which spares storing it a second time."""
+    return whole_text(f"record.c{[name.lower() for name in documents.columns].index('text')}")
+
+
 def from_records(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The `record` of each row, laid out as the documents were."""
     return rows.select("record.*").toDF(*documents.columns)

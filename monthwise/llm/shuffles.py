@@ -1,8 +1,10 @@
 """Joins, totals and running sums that hold up when one key has most of the rows, and tables between steps."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.operators.skew import shuffle_width
@@ -15,6 +17,20 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
+# A block has up to 4,096 rows: enough documents for a file of their own, and few enough to list in one array.
+_BLOCK_BITS = 12
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -24,14 +40,9 @@ def staged(rows: DataFrame) -> DataFrame:
     the shuffles behind the table at once, so that a long job needs disk for one step at a time.
     """
     spark = rows.sparkSession
-    path, unset = scratch_folder(spark).path, [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STEP_SETTINGS[name])
-    try:
+    path = scratch_folder(spark).path
+    with _step_settings(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -40,6 +51,35 @@ def numbered(rows: DataFrame) -> DataFrame:
     return staged(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _block() -> Column:
+    return F.shiftright("row", _BLOCK_BITS).alias("block")
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """Stage wide rows like `numbered`, but bucketed by `block`, so that `with_mark` can join them where they lie.
+
+    A block is a run of consecutive rows of one task, so writing takes no shuffle and at most one file per block.
+    Spark knows of buckets only through its catalog. The entry there is dropped once it is read; the files stay.
+    """
+    spark, table = rows.sparkSession, f"monthwise_{uuid.uuid4().hex}"
+    n_buckets = min(shuffle_width(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    blocks = rows.withColumn("row", F.monotonically_increasing_id()).select("*", _block())
+    writer = blocks.write.bucketBy(n_buckets, "block").options(path=scratch_folder(spark).path, compression="zstd")
+    with _step_settings(spark):
+        writer.saveAsTable(table, format="parquet")
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def with_mark(rows: DataFrame, name: str, marked: DataFrame) -> DataFrame:
+    """Add to `pinned` rows whether their number is a `row` of `marked`. At any size, only the numbers are shuffled."""
+    per_block = marked.groupBy(_block()).agg(F.collect_set("row").alias(name))
+    joined = rows.join(per_block.hint("shuffle_hash"), "block", "left")
+    return joined.withColumn(name, F.coalesce(F.array_contains(name, F.col("row")), F.lit(False)))
+
+
 def _salted(rows: DataFrame, salt_by: str | Column) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * shuffle_width(rows))))
 
