@@ -7,7 +7,7 @@ the sorted digests of the corpus. A text with very many copies shrinks to one en
 no task ever sees them all.
 
 Entries merge only if their texts are identical. A text goes along for that comparison only if a quick hash of it
-occurs twice in the corpus, since any other is certain to be unique.
+occurs twice in the corpus, since any other is certain to be unique. The documents themselves are never shuffled.
 """
 
 from collections.abc import Callable
@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.corpus import as_record, from_records, ids_and_texts
-from monthwise.llm.shuffles import numbered, salted_join, staged, with_group_total
+from monthwise.llm.corpus import as_record, from_records, ids_and_texts, record_text
+from monthwise.llm.shuffles import pinned, salted_join, staged, with_group_total, with_mark
 from monthwise.operators.skew import shuffle_width
 
 Digest = Callable[[Column], Column]
@@ -44,19 +44,21 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     return runs.drop("holder")
 
 
-def _judge(documents: DataFrame, keep_largest: bool, fan_in: int, digest: Digest, *more: Column) -> DataFrame:
-    hashed = ids_and_texts(documents, *more).withColumn("quick", F.xxhash64("text"))
-    screened = with_group_total(hashed, "quick", "n_alike", F.sum, F.lit(1), "doc_id")
-    witness = F.when(F.col("n_alike") > 1, F.col("text")).alias("text")
-    key = F.struct(digest(F.col("text")).alias("digest"), "quick", witness)
-    keyed = screened.withColumns({"key": key, "run": F.spark_partition_id()})
-    rows = numbered(keyed.drop("text", "quick", "n_alike"))
+def _digested(documents: DataFrame, digest: Digest) -> DataFrame:
+    hashes = {"digest": digest(F.col("text")), "quick": F.xxhash64("text")}
+    return pinned(ids_and_texts(documents, as_record(documents)).withColumns(hashes).drop("text"))
+
+
+def _entries(rows: DataFrame, text: Column, keep_largest: bool) -> DataFrame:
+    """What each digested row hands to the merge: its `run`, its `key`, and itself as the `best` so far."""
+    counted = with_group_total(rows.select("row", "quick"), "quick", "n_alike", F.sum, F.lit(1), "row")
+    screened = with_mark(rows, "may_have_copy", counted.where("n_alike > 1"))
+    key = F.struct("digest", "quick", F.when(F.col("may_have_copy"), text).alias("text"))
 
     # Inverting the bits reverses the order of the ids, so the merge always keeps the smallest identifier.
     order = F.bitwise_not("doc_id") if keep_largest else F.col("doc_id")
     identifier = F.struct(F.isnull("doc_id").alias("is_null"), order.alias("order"), "row", "doc_id")
-    groups = staged(merge_runs(rows.withColumn("best", identifier), fan_in))
-    return salted_join(rows, groups, "key", "row").withColumn("kept", F.col("row") == F.col("best.row"))
+    return screened.select(F.col("block").alias("run"), key.alias("key"), identifier.alias("best"))
 
 
 def exact_duplicates(
@@ -68,10 +70,16 @@ def exact_duplicates(
     A null id stays only if its group has no other, and of repeated rows exactly one is kept. An empty table gives
     no rows. Only `doc_id` and `text` are read. Different texts stay apart even if `digest` is the same for them.
     """
-    judged = _judge(documents, keep_largest, fan_in, digest)
-    return judged.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "kept", "key.digest")
+    texts = ids_and_texts(documents)
+    entries = staged(_entries(_digested(texts, digest), record_text(texts), keep_largest))
+    groups = staged(merge_runs(entries, fan_in))
+    return salted_join(entries.selectExpr("key", "best AS own"), groups, "key", "own.row").selectExpr(
+        "own.doc_id", "best.doc_id AS keep_id", "group_size", "own.row = best.row AS kept", "key.digest"
+    )
 
 
 def drop_exact_duplicates(documents: DataFrame, *, keep_largest: bool = False, fan_in: int = 8) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns unchanged."""
-    return from_records(_judge(documents, keep_largest, fan_in, sha256, as_record(documents)).where("kept"), documents)
+    rows = _digested(documents, sha256)
+    groups = merge_runs(_entries(rows, record_text(documents), keep_largest), fan_in)
+    return from_records(with_mark(rows, "kept", staged(groups.select("best.row"))).where("kept"), documents)
