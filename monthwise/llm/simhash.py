@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from monthwise.llm.arrays import map_texts
 from monthwise.llm.components import connected_components
 from monthwise.llm.corpus import as_record, from_records, ids_and_texts
-from monthwise.llm.shuffles import numbered, salted_join, staged, with_group_total
+from monthwise.llm.shuffles import numbered, pinned, salted_join, staged, with_group_total, with_mark
 from monthwise.operators.skew import spread
 
 SEED = 42
@@ -62,20 +62,21 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return pairs.where(F.bit_count(F.expr("fingerprint ^ hub")).between(1, max_distance)).distinct()
 
 
-def _judge(documents: DataFrame, shingle_words: int, max_distance: int, *more: Column) -> DataFrame:
+def _fingerprinted(documents: DataFrame, shingle_words: int, *more: Column) -> DataFrame:
     def fingerprints(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([fingerprint(text, shingle_words) for text in texts.cast("binary").to_pylist()], pa.int64())]
 
     texts = ids_and_texts(documents, *more).withColumn("tie", F.xxhash64("text"))
-    rows = numbered(map_texts(texts, fingerprints, "fingerprint long"))
+    return map_texts(texts, fingerprints, "fingerprint long")
+
+
+def _linked_classes(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct `fingerprint`: the `first` row that has it, and the fingerprint at the `root` of its component."""
     identifier = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "tie", "row")
     classes = staged(rows.groupBy("fingerprint").agg(F.min(identifier).alias("first")))
 
     roots = connected_components(near_links(classes, max_distance)).toDF("fingerprint", "root")
-    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = with_group_total(rooted, "root", "leader", F.min, F.col("first"), "fingerprint")
-    judged = salted_join(rows, leaders.select("fingerprint", "leader"), "fingerprint", "row")
-    return judged.withColumn("kept", F.col("row") == F.col("leader.row"))
+    return classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -86,10 +87,15 @@ def near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distanc
     id names a component only if it has no other; among equal ids the text's hash decides. An empty table gives no
     rows. Only `doc_id` and `text` are read.
     """
-    judged = _judge(documents, shingle_words, max_distance)
-    return judged.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "kept")
+    rows = numbered(_fingerprinted(documents, shingle_words))
+    classes = _linked_classes(rows, max_distance)
+    leaders = with_group_total(classes, "root", "leader", F.min, F.col("first"), "fingerprint")
+    judged = salted_join(rows, leaders.select("fingerprint", "leader"), "fingerprint", "row")
+    return judged.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id", "row = leader.row AS kept")
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all their columns unchanged."""
-    return from_records(_judge(documents, shingle_words, max_distance, as_record(documents)).where("kept"), documents)
+    """The rows that `near_duplicates` keeps, with all their columns unchanged. No text is shuffled."""
+    rows = pinned(_fingerprinted(documents, shingle_words, as_record(documents)))
+    leaders = _linked_classes(rows, max_distance).groupBy("root").agg(F.min("first").alias("leader"))
+    return from_records(with_mark(rows, "kept", leaders.select("leader.row")).where("kept"), documents)
