@@ -7,7 +7,7 @@ the sorted digests of the corpus. A text with very many copies shrinks to one en
 no task ever sees them all.
 
 Entries merge only if their texts are identical. A text goes along for that comparison only if a quick hash of it
-occurs twice in the corpus, since any other is certain to be unique. The documents themselves are never shuffled.
+occurs twice in the corpus, since any other is certain to be unique. No other text or column is shuffled.
 """
 
 from collections.abc import Callable
