@@ -16,15 +16,18 @@ SYMBOL = "[#*$%&|<>]"
 class Limits:
     """A document needs `min_words`, with at most `max_repeat_percent` of them in repeated `window_words` windows.
 
-    A line goes if its host has it in over `max_line_documents` documents that are also over `max_line_share` of all
-    the host's. A document is depleted if that leaves fewer than `min_words`, or under `min_share_left` of its words.
+    A line goes if its host has it in over `max_line_documents` documents, however large the host is. A document is
+    depleted if that leaves fewer than `min_words`, or under `min_share_left` of its words.
+
+    If `max_line_share` is given, lines in at most that share of a host's documents are spared. The larger the host,
+    the more boilerplate then stays.
     """
 
     min_words: int = 20
     window_words: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 3
-    max_line_share: float = 0.005
+    max_line_share: float | None = None
     min_share_left: float = 0.5
 
 
@@ -91,8 +94,10 @@ def _frequent_lines(rows: DataFrame, limits: Limits) -> DataFrame:
     """Both counts shuffle on the document too, so a huge host or a line on every page is spread over all tasks."""
     lines = rows.select("host", "text_hash", F.explode("lines.line_hash").alias("line_hash"))
     per_line = lines.groupBy("host", "line_hash").agg(F.count_distinct("text_hash").alias("n_with_line"))
-    per_host = rows.groupBy("host").agg(F.count_distinct("text_hash").alias("n_in_host"))
     repeated = staged(per_line.where(F.col("n_with_line") > limits.max_line_documents))
+    if limits.max_line_share is None:
+        return repeated.select("line_hash")
+    per_host = rows.groupBy("host").agg(F.count_distinct("text_hash").alias("n_in_host"))
     compared = salted_join(repeated, per_host, "host", "line_hash")
     return compared.where(F.col("n_with_line") > F.col("n_in_host") * limits.max_line_share).select("line_hash")
 
