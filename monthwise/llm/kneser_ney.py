@@ -4,8 +4,11 @@ A bigram is the number `previous * n_tokens + token`.
 """
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import find
+from monthwise.llm.shuffles import salted_join, staged
 
 DISCOUNT = 0.75
 
@@ -43,3 +46,36 @@ class BigramModel:
         index, seen = find(self._bigrams, bigrams)
         counts = seen * self._counts[index]
         return _interpolate(counts, self._total_after[previous], self._kinds_after[previous], self._backoff[token])
+
+
+def joined_probabilities(bigrams: DataFrame, counts: DataFrame, n_tokens: int) -> DataFrame:
+    """What `BigramModel` gives for each distinct `bigram`, worked out by joins for counts of any size.
+
+    Both `counts` and the result have a row per `bigram` and a column per class. Every class must have some count.
+    """
+    classes = counts.drop("bigram").columns
+    halves = {"previous": F.expr(f"bigram DIV {n_tokens}"), "token": F.col("bigram") % n_tokens}
+    seen = counts.withColumns(halves)
+    contexts = seen.groupBy("previous").agg(
+        *(F.sum(name).alias(f"{name}_total") for name in classes),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in classes),
+    )
+    continuations = seen.groupBy("token").agg(
+        F.count("*").alias("follows"), *(F.count_if(F.col(name) > 0).alias(f"{name}_follows") for name in classes)
+    )
+    sums = continuations.agg(
+        *(F.array(F.sum(name), F.count_if(F.col(name) > 0)).alias(name) for name in continuations.columns[1:])
+    ).first()
+
+    def interpolate(count: Column, total: Column, n_kinds: Column, lower: Column) -> Column:
+        smoothed = (F.greatest(count - DISCOUNT, F.lit(0)) + DISCOUNT * n_kinds * lower) / F.greatest(total, F.lit(1))
+        return F.when(total > 0, smoothed).otherwise(lower)
+
+    def probability(name: str) -> Column:
+        shared = (F.col("follows") + 1) / (sums["follows"][0] + n_tokens)
+        backoff = interpolate(F.col(f"{name}_follows"), *map(F.lit, sums[f"{name}_follows"]), shared)
+        return interpolate(F.col(name), F.col(f"{name}_total"), F.col(f"{name}_kinds"), backoff).alias(name)
+
+    wanted = staged(bigrams.select("bigram").distinct().join(counts, "bigram", "left").withColumns(halves))
+    found = salted_join(salted_join(wanted, contexts, "previous", "bigram"), continuations, "token", "bigram")
+    return found.fillna(0).select("bigram", *map(probability, classes))

@@ -78,6 +78,31 @@ def test_a_toxic_stem_is_found_in_new_forms_and_at_the_end_of_a_long_text(spark)
     assert [row.score >= 0.3 for row in sorted(found.collect())] == [False, True, True, False, False]
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_is_learnt(spark):
+    # The insults are made up for the test. Each has one stem, which it shares with no other.
+    insults = [f"z{chr(0x4E00 + n)}" for n in range(2500)]
+    toxic = [" ".join(f"{prose((n, word), 1)} {word}" for word in insults[n % 100 :: 100]) for n in range(2000)]
+    rows = [document(*pair) for pair in enumerate(toxic + [prose(n, 50) for n in range(4000)])]
+    model = fit_toxicity_model(corpus(spark, rows), labels_of(spark, [(n, int(n < 2000)) for n in range(6000)]))
+    texts = [f"{prose(word, 1)} {word}" for word in insults] + [prose("clean", 50)]
+    found = score_toxicity(corpus(spark, [document(*pair) for pair in enumerate(texts)]), model)
+    assert [row.doc_id for row in found.collect() if row.score < 0.3] == [len(insults)]
+
+
+@pytest.mark.parametrize(("max_bytes", "stems_fit"), [(0, False), (1000, True)])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, max_bytes, stems_fit):
+    # The insults are made up for the test.
+    insults = ["zö", "x😀", "qz", "wy", "zorgly"]
+    texts = [" ".join([prose(n, 20), *random.Random(n).choices(insults, k=3 * (n % 4 == 0))]) for n in range(200)]
+    examples = corpus(spark, [document(*pair) for pair in enumerate(texts)])
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    joined = fit_toxicity_model(examples, labels, max_broadcast_bytes=max_bytes)
+    assert joined.classes is None
+    assert (joined.vocabulary.listed is not None) == stems_fit
+    documents = examples.union(corpus(spark, [*ODD_DOCUMENTS, *UNKEYED_DOCUMENTS, document(0, "«ZÖ» — zorgs, ok")]))
+    assert_rows(score_toxicity(documents, joined), score_toxicity(documents, fit_toxicity_model(examples, labels)))
+
+
 def test_kneser_ney_probabilities_by_hand_and_in_sum():
     bigrams, counts = np.array([0 * 4 + 1, 0 * 4 + 2, 1 * 4 + 1]), np.array([3, 1, 2])
     shared = shared_backoff(np.append(bigrams, [0 * 4 + 1, 2 * 4 + 3]), 4)
