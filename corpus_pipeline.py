@@ -1,4 +1,4 @@
-"""From raw documents to the place of each in a set of packed training sequences.
+"""From raw documents to their token ids, each with its place in a set of packed training sequences.
 
 Every stage is a function of `(spark, docs, sf_dir)`. Its result is written as Parquet and read again as the next
 stage's `docs`, so all but the last return the columns they were given. A stage learns and counts from its own input
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence."""
-    return jobs.training_layout(docs)
+    """Give every piece of every row, repeats included, its token ids and its place in a sequence."""
+    return jobs.training_pieces(docs)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from monthwise.llm.mixing import Mix, cycled_weights
 from monthwise.llm.packing import pack_pieces
 from monthwise.llm.quality import fit_quality_model, score_quality
 from monthwise.llm.repeated_spans import remove_repeated_spans
+from monthwise.llm.shuffles import pinned, with_results
 from monthwise.llm.simhash import near_duplicates
 from monthwise.llm.token_files import read_token_files, write_token_files
 from monthwise.llm.tokens import tokenize, tokenizer_file
@@ -34,10 +35,21 @@ def training_mix(documents: DataFrame) -> Mix:
     return Mix(documents, cycled_weights((5, 2, 1)), budget=1.5, max_epochs=2)
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    pieces = tokenize(documents, tokenizer_file("word_bpe_49k.json", tokenizer_dir), 0, piece_length=SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def training_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place in the packed sequences, with a checksum in place of its ids."""
-    pieces = tokenize(documents, tokenizer_file("word_bpe_49k.json", tokenizer_dir), 0, piece_length=SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pack_pieces(_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_LENGTH)
+
+
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`training_layout` with each piece's `ids`, as `assemble_sequences` needs. The ids are not shuffled."""
+    pieces = pinned(_pieces(documents, tokenizer_dir))
+    places = pack_pieces(pieces.select("row", "doc_id", "piece", "length"), SEQUENCE_LENGTH)
+    return with_results(pieces, places.select("row", "sequence_id", "offset")).drop("row", "block")
 
 
 def token_stream(

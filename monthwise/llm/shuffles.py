@@ -80,6 +80,15 @@ def with_mark(rows: DataFrame, name: str, marked: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce(F.array_contains(name, F.col("row")), F.lit(False)))
 
 
+def with_results(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Add to `pinned` rows the columns of `results`, which has each `row` exactly once. Only those are shuffled."""
+    names = results.drop("row").columns
+    per_block = results.groupBy(_block()).agg(F.sort_array(F.collect_list(F.struct("row", *names))).alias("results"))
+    own = F.col("results")[(F.col("row") % 2**_BLOCK_BITS).cast("int")]
+    joined = rows.join(per_block.hint("shuffle_hash"), "block", "left")
+    return joined.withColumns({name: own[name] for name in names}).drop("results")
+
+
 def _salted(rows: DataFrame, salt_by: str | Column) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * shuffle_width(rows))))
 
