@@ -12,7 +12,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in REPORTS:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.add_argument("source", help="folder with documents.parquet, and labels.parquet for the classifiers")
+        command.add_argument("source", help="folder with documents.parquet, or whichever tables the job reads")
         command.add_argument("target", help="folder to create for the result")
         command.set_defaults(job=job)
     arguments = parser.parse_args(argv)

@@ -20,6 +20,16 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col(column).alias("label"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation items that training data should not give away: `item_id` and `text`."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat logs with a row per turn: `conv_id`, `turn`, `role` and `text`."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def whole_text(column: str = "text") -> Column:
     """A column of texts, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -1,16 +1,20 @@
-"""Each operator with its production settings, as a report on a folder's `documents` or as a step of a pipeline."""
+"""Each operator with its production settings, as a report on a folder's tables or as a step of a pipeline."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm.corpus import in_fold, read_documents, read_labels
+from monthwise.llm.conversations import repair_conversations
+from monthwise.llm.corpus import in_fold, read_benchmark, read_conversations, read_documents, read_labels
 from monthwise.llm.exact_dedup import exact_duplicates
 from monthwise.llm.language import LanguageModel, fit_language_model, identify_languages
+from monthwise.llm.line_dedup import deduplicate_lines
 from monthwise.llm.line_rules import apply_line_rules
 from monthwise.llm.mixing import Mix, cycled_weights
 from monthwise.llm.packing import pack_pieces
+from monthwise.llm.postings import build_index
 from monthwise.llm.quality import fit_quality_model, score_quality
 from monthwise.llm.repeated_spans import remove_repeated_spans
+from monthwise.llm.search import search
 from monthwise.llm.shuffles import pinned, with_results
 from monthwise.llm.simhash import near_duplicates
 from monthwise.llm.token_files import read_token_files, write_token_files
@@ -129,15 +133,39 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     return training_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, among which any that give it away will be."""
+    queries = read_benchmark(spark, data_dir).select(F.col("item_id").alias("query_id"), "text")
+    return search(build_index(read_documents(spark, data_dir)), queries, k=20).withColumnRenamed("query_id", "item_id")
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its lines each document loses because five or more have them, and a digest of the rest."""
+    return deduplicate_lines(read_documents(spark, data_dir), min_length=40, min_documents=5).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's faults, the cheapest edits that put its roles in order, and its turns after those."""
+    return repair_conversations(read_conversations(spark, data_dir))
+
+
 REPORTS = (
     document_languages,
     exact_duplicate_groups,
     near_duplicate_groups,
     repeated_span_removal,
+    shared_line_removal,
     line_rule_verdicts,
     toxicity_scores,
     quality_scores,
     source_mix,
     packed_sequences,
     token_stream,
+    benchmark_matches,
+    repaired_conversations,
 )

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.llm.arrays import CHUNK_BYTES
 from tests.support.build import frame
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -68,3 +69,9 @@ UNKEYED_DOCUMENTS = [
     document(None, NAMELESS),
     (None,) * 5,
 ]
+
+
+def huge_text(seed: object) -> str:
+    """Distinct lines that together are longer than the chunks in which tasks work."""
+    words = prose(seed, 300).split()
+    return "\n".join(f"{' '.join(words[n % 280 :][:14])} {n:x}." for n in range(CHUNK_BYTES // 64))

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,16 +12,28 @@ from tests.support.build import arrow_table
 
 @pytest.fixture(scope="session")
 def corpus_dir(small_data, tmp_path_factory) -> str:
-    """A folder with the smallest sample corpus and the odd documents, in several files."""
+    """A folder with the smallest sample corpus and the odd documents, in several files, and items to search for."""
     folder = tmp_path_factory.mktemp("corpus")
     table = pa.concat_tables([pq.read_table(table_path(small_data, "documents")), arrow_table(SCHEMA, ODD_DOCUMENTS)])
     Path(table_path(folder, "documents")).mkdir()
     for part in range(3):
         rows = table.take(list(range(part, len(table), 3)))
         pq.write_table(rows, f"{table_path(folder, 'documents')}/{part}.parquet")
+    odd_items = arrow_table("item_id long, text string", [row[:2] for row in ODD_DOCUMENTS])
+    items = pa.concat_tables([pq.read_table(table_path(small_data, "benchmark")), odd_items])
+    pq.write_table(items, table_path(folder, "benchmark"))
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def corpus_duck(corpus_dir) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of each table in `corpus_dir`."""
+    connection = duckdb.connect()
+    connection.read_parquet(f"{table_path(corpus_dir, 'documents')}/*.parquet").create_view("documents")
+    connection.read_parquet(table_path(corpus_dir, "benchmark")).create_view("benchmark")
+    return connection
+
+
 @pytest.fixture(scope="session")
 def sample(corpus_dir) -> list[dict]:
     """The documents of `corpus_dir` by ascending id."""

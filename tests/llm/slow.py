@@ -1,9 +1,11 @@
 """The operators' results computed the plainest way, one document at a time."""
 
 import math
+import operator
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 import xxhash
 from tokenizers import Tokenizer
@@ -115,3 +117,97 @@ def ppm_bits(training: list[bytes], text: bytes, order: int) -> float:
         return escaped / (256 - len(excluded))
 
     return -sum(math.log2(probability(*event)) for event in events(text))
+
+
+def search(documents: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """`(query_id, rank, doc_id, score)` from the score of every `(id, text)` document for every such query."""
+
+    def terms(text: str | None) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in documents if terms(text)]
+    n, total = len(counted), sum(counts.total() for _, counts in counted)
+    holding = Counter(term for _, counts in counted for term in counts)
+
+    def score(asked: Counter, counts: Counter) -> int:
+        m = 75 + 25 * counts.total() * n // total
+        weights = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * holding[term] + 1))) for term in asked & counts}
+        return sum(asked[t] * w * (10**9 * counts[t] // (1000 * counts[t] + 12 * m)) for t, w in weights.items())
+
+    results = []
+    for query_id, asked in ((query_id, Counter(terms(text))) for query_id, text in queries):
+        scored = [(doc_id, score(asked, counts)) for doc_id, counts in counted]
+        best = sorted(scored, key=lambda pair: (-pair[1], pair[0] is None, pair[0] or 0))[:k]
+        results += [(query_id, rank, *pair) for rank, pair in enumerate(best, start=1) if pair[1] > 0]
+    return results
+
+
+def without_shared_lines(documents: list[tuple], min_length: int, min_documents: int) -> list[tuple]:
+    """`(doc_id, n_lines, dropped_lines, text)` for `(id, text)` documents."""
+
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    split, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in documents], defaultdict(list)
+    for doc_id, lines in split:
+        for one in set(map(key, lines)):
+            holders[one].append(doc_id)
+    keepers = {
+        one: max(ids, key=lambda doc_id: -math.inf if doc_id is None else doc_id)
+        for one, ids in holders.items()
+        if len(one) >= min_length and len(ids) >= min_documents
+    }
+    results = []
+    for doc_id, lines in split:
+        dropped = {number for number, line in enumerate(lines) if keepers.get(key(line), doc_id) != doc_id}
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in dropped)
+        results.append((doc_id, len(lines), sorted(dropped), kept))
+    return results
+
+
+def faults(turns: list[tuple]) -> list[str | None]:
+    """The first fault of each `(turn, role, text)`."""
+    seen, found = set(), []
+    for _, role, text in turns:
+        last = "".join(words(text))[-1:]
+        tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        found.append(next((fault for fault, holds in tests.items() if holds), None))
+        seen.add((role, text))
+    return found
+
+
+def cheapest_repair(turns: list[tuple], *, try_all: bool = False) -> tuple[int, str, list[tuple]]:
+    """`(cost, audit, repaired turns)`. Unless all scripts are tried, only the best for each last role is extended."""
+
+    def initials(script: tuple) -> str:
+        return "".join(role[:1] or "?" for _, role, _ in script[2])
+
+    def extended(scripts: list[tuple], edits: list[tuple]) -> list[tuple]:
+        longer = sorted((tuple(map(operator.add, *pair)) for pair in product(scripts, edits)), key=lambda s: s[:2])
+        viable = [script for script in longer if re.fullmatch("s?(ua)*u?", initials(script))]
+        return viable if try_all else list({initials(script)[-1:]: script for script in reversed(viable)}.values())
+
+    insertions = [(0, "", []), (2, "I", [(None, "user", "")]), (2, "I", [(None, "assistant", "")])]
+    scripts = reduce(extended, [insertions] * 3, [(0, "", [])])
+    for (turn, role, text), fault in zip(turns, faults(turns), strict=True):
+        edits, extra = [(3, "D", [])], int(fault == "truncated")
+        if fault not in ("blank", "duplicate"):
+            edits += [(extra, "K", [(turn, role, text)])]
+            edits += [(2 + extra, "R", [(turn, other, text)]) for other in ("user", "assistant")]
+        scripts = reduce(extended, [edits, *[insertions] * 2], scripts)
+    return min((s for s in scripts if re.fullmatch("(s?(ua)+)?", initials(s))), key=lambda script: script[:2])
+
+
+def conversation_repairs(rows: list[tuple]) -> dict:
+    """Per `conv_id` of some `(conv_id, turn, role, text)`: gaps, the three faults, illegal pairs and the repair."""
+    conversations, results = defaultdict(list), {}
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        turns.sort(key=lambda one: (one[0] is not None, one[0] or 0, *one[1:]))
+        numbers, found = {turn for turn, _, _ in turns} - {None}, faults(turns)
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        illegal = sum(one[1][:1] + other[1][:1] not in ("su", "ua", "au") for one, other in pairwise(turns))
+        counts = map(found.count, ("blank", "duplicate", "truncated"))
+        results[conv_id] = (gaps, *counts, illegal, *cheapest_repair(turns))
+    return results
