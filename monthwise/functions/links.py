@@ -1,6 +1,8 @@
 """Link targets in web pages. Real pages are not well-formed XML, so tags are found by pattern, not by XPath."""
 
+import zlib
 from html.entities import html5
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +24,36 @@ _HREF_GROUP = 2
 
 # What may follow an ampersand. A name runs as far as letters and digits do, and means nothing before an equals sign.
 _REFERENCE = r"\A&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++[;=]?)"
-# Every HTML5 name and its characters, as one text to search: ` &amp; & &eth; ð ...`.
-_NAMED = "".join(f" &{name} {characters}" for name, characters in html5.items()) + " "
+# A few old and short names need no semicolon. No other bare ampersand, as in `?a=1&b=2&flag`, starts a reference.
+_OLD_NAMES = "|".join(
+    f"(?={initial})(?:{'|'.join(names)})"
+    for initial, names in groupby(sorted(filter(str.isalnum, html5)), lambda name: name[0])
+)
+_OLD_NAME = rf"(?=[a-zA-Z0-9]{{2,6}}+(?![a-zA-Z0-9=]))(?:{_OLD_NAMES})(?![a-zA-Z0-9])"
+_UNCOMMON_REFERENCE = rf"&(?!amp;)(?:#[0-9xX]|[a-zA-Z0-9]++;|{_OLD_NAME})"
+_N_NAME_TABLES = 512
 # Numbers 128 to 159 stand for the characters that Windows-1252 has there.
 _CONTROLS = "".join(map(chr, range(128, 160)))
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
+def _name_tables() -> list[str]:
+    """Every HTML5 name and its characters, dealt by checksum into texts of a few each: ` &amp; & &eth; ð`."""
+    tables = [""] * _N_NAME_TABLES
+    for name, characters in html5.items():
+        tables[zlib.crc32(f"&{name}".encode()) % _N_NAME_TABLES] += f" &{name} {characters}"
+    return tables
+
+
+_NAME_TABLES = "\0".join(_name_tables())
+
+
+def _named_characters(reference: Column) -> Column:
+    # Spark splits the constant once, while planning.
+    table = F.get(F.split(F.lit(_NAME_TABLES), "\0"), (F.crc32(reference) % _N_NAME_TABLES).cast("int"))
+    return F.regexp_substr(F.split_part(table, F.concat(F.lit(" "), reference, F.lit(" ")), F.lit(2)), F.lit("^[^ ]+"))
+
+
 def _numbered_character(reference: Column) -> Column:
     # Eight digits are already beyond Unicode, so any further ones are left unread.
     digits = F.regexp_extract(reference, r"#[xX]?0*([0-9a-fA-F]{1,8})", 1)
@@ -40,16 +65,14 @@ def _numbered_character(reference: Column) -> Column:
 
 def _decode_leading_reference(part: Column) -> Column:
     reference = F.regexp_extract(part, _REFERENCE, 0)
-    after_name = F.split_part(F.lit(_NAMED), F.format_string(" %s ", reference), F.lit(2))
-    named = F.regexp_substr(after_name, F.lit(r"\A[^ ]+"))
-    decoded = F.when(reference.startswith("&#"), _numbered_character(reference)).otherwise(named)
+    decoded = F.when(reference.startswith("&#"), _numbered_character(reference)).otherwise(_named_characters(reference))
     return F.concat(F.coalesce(decoded, reference), F.regexp_replace(part, _REFERENCE, ""))
 
 
 def decode_entities(text: Column) -> Column:
     """Decode `&amp;`, `&eth;`, `&#240;` and the like as HTML5 does in an attribute: each on its own, and only once."""
     one_by_one = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_reference), "")
-    return F.when(text.rlike("&(?!amp;)"), one_by_one).otherwise(F.replace(text, F.lit("&amp;"), F.lit("&")))
+    return F.when(text.rlike(_UNCOMMON_REFERENCE), one_by_one).otherwise(F.replace(text, F.lit("&amp;"), F.lit("&")))
 
 
 def _attribute_value(attribute: Column) -> Column:

@@ -161,6 +161,22 @@ def test_every_character_reference_is_decoded_on_its_own(spark):
     assert evaluate(spark, links.decode_entities, ["?a&copy=1&region", None]) == ["?a&copy=1&region", None]
 
 
+pieces = st.sampled_from([*"&&&;=#x/ ", "amp", "AMP", "copy", "frac12", "notin", "NewLine", "lt", "page", "65", "é"])
+
+
+@few_batches
+@given(st.lists(st.lists(pieces, max_size=6).map("".join), min_size=200, max_size=200))
+def test_a_link_is_decoded_alike_whether_or_not_it_needs_a_lookup(spark, texts):
+    with_lookup = evaluate(spark, links.decode_entities, [f"&eth;{text}" for text in texts])
+    assert [f"ð{text}" for text in evaluate(spark, links.decode_entities, texts)] == with_lookup
+
+
+def test_the_ampersands_of_a_query_string_need_no_lookup(spark, monkeypatch):
+    monkeypatch.setattr(links, "_named_characters", lambda reference: F.raise_error(reference).cast("string"))
+    plain = ["?a=1&b=2&copy=3", "?flag&on&copyright&&", "/R&D/a & b.xlsx#top"]
+    assert evaluate(spark, links.decode_entities, [f"{text}&amp;lt;" for text in plain]) == [f"{t}&lt;" for t in plain]
+
+
 def test_a_very_long_page_is_read_whole(spark):
     page = f"<script>{'x<' * 300_000}</script><div {'a=b ' * 50_000}>" + '<a href="x">' * 20_000
     assert evaluate(spark, links.anchor_targets, [page]) == [["x"] * 20_000]
