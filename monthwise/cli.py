@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from monthwise.registry import all_jobs
 from monthwise.session import build_session
 from monthwise.storage.tables import save_table
 
+_TIME_FORMATS = {date: "YYYY-MM-DD", datetime: "YYYY-MM-DDTHH:MM"}
+
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
@@ -20,12 +22,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
     # A scheduled run that forgot a date must fail, not quietly publish for the default one.
-    required = kind is date and parameter.default is not None
+    required = kind in _TIME_FORMATS and parameter.default is not None
     parser.add_argument(
         flag,
-        type=date.fromisoformat if kind is date else kind,
+        type=kind.fromisoformat if kind in _TIME_FORMATS else kind,
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
-        metavar="YYYY-MM-DD" if kind is date else None,
+        metavar=_TIME_FORMATS.get(kind),
         default=parameter.default,
         required=required,
     )

@@ -25,6 +25,11 @@ class Folder:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The path as Spark's readers report it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def uri(self) -> str:
         """The path with its scheme, so that it means the same outside Spark."""
         file_system, path = self._resolve()
