@@ -94,17 +94,13 @@ def working_hours(series: DataFrame, window: ReportingWindow) -> DataFrame:
     return tenths.select("area_id", "date", (F.col("value") / 10).alias("hours"))
 
 
-def market_share(
-    presence: DataFrame, members: DataFrame, lag_factors: DataFrame, employment: DataFrame, window: ReportingWindow
+def employment_shares(
+    by_sex: DataFrame, lag_factors: DataFrame, employment: DataFrame, window: ReportingWindow
 ) -> DataFrame:
-    """Members, grossed up for late reports, as a `ratio` of private-sector employment by month and sex.
-
-    Members are counted by the register's own wording of sex and only then relabelled, so a month has one row per
-    wording and several of them can carry the same label.
-    """
-    counts = with_lag_factor(
-        _count_by_register(presence, members, window.mature, "sex", F.col("sex")), lag_factors, window
-    ).select("date", sex_group(F.col("sex")).alias("sex"), (F.col("n_members") * F.col("factor")).alias("n_members"))
+    """`market_share` from `n_members` by `date` and the register's wording of `sex`."""
+    counts = with_lag_factor(by_sex, lag_factors, window).select(
+        "date", sex_group(F.col("sex")).alias("sex"), (F.col("n_members") * F.col("factor")).alias("n_members")
+    )
     employed = employment.select(
         parse_period_code(F.col("period_code")).alias("employed_in"),
         F.col("sex").alias("employed_sex"),
@@ -116,6 +112,18 @@ def market_share(
     )
 
 
+def market_share(
+    presence: DataFrame, members: DataFrame, lag_factors: DataFrame, employment: DataFrame, window: ReportingWindow
+) -> DataFrame:
+    """Members, grossed up for late reports, as a `ratio` of private-sector employment by month and sex.
+
+    Members are counted by the register's own wording of sex and only then relabelled, so a month has one row per
+    wording and several of them can carry the same label.
+    """
+    by_sex = _count_by_register(presence, members, window.mature, "sex", F.col("sex"))
+    return employment_shares(by_sex, lag_factors, employment, window)
+
+
 def citizenship_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(keys, n_foreign, n_domestic, ratio)` from `n_members` by `citizenship`. An absent group is null, not zero."""
     foreign, domestic = (F.sum(F.when(F.col("citizenship") == of, F.col("n_members"))) for of in (FOREIGN, DOMESTIC))
@@ -126,12 +134,17 @@ def citizenship_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def monthly_citizenship_shares(counts: DataFrame) -> DataFrame:
+    """`foreign_share` from `n_members` by `date` and `citizenship`."""
+    return citizenship_shares(counts, ["date"]).select(F.date_format("date", "yyyyMM").alias("period"), "*")
+
+
 def foreign_share(
     presence: DataFrame, members: DataFrame, span: MonthSpan, home_country: str = HOME_COUNTRY
 ) -> DataFrame:
     """The `ratio` of foreign citizens among members of known citizenship, by month."""
     counts = _count_by_register(presence, members, span, "citizenship", citizenship(F.col("country"), home_country))
-    return citizenship_shares(counts, ["date"]).select(F.date_format("date", "yyyyMM").alias("period"), "*")
+    return monthly_citizenship_shares(counts)
 
 
 def age_structure(presence: DataFrame, span: MonthSpan) -> DataFrame:

@@ -32,6 +32,12 @@ SCHEMAS = {
     "country_names": "country string, local_name string",
 }
 
+# Changes to member data that have already been loaded.
+CHANGE_SCHEMAS = {
+    "record_deletions": "member_id bigint, employer_id bigint, period_code string",
+    "register_edits": SCHEMAS["members"],
+}
+
 # Types that databases and other writers use for a declared type, and that are cast to it.
 _ALSO_ACCEPTED = {
     T.IntegerType: (T.IntegralType, T.DecimalType),
@@ -47,7 +53,7 @@ class SchemaError(ValueError):
 
 
 def declared_schema(name: str) -> T.StructType:
-    return T.StructType.fromDDL(SCHEMAS[name])
+    return T.StructType.fromDDL((SCHEMAS | CHANGE_SCHEMAS)[name])
 
 
 def table_path(data_dir: str, name: str) -> str:
