@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import months_from
 from monthwise.functions.numbers import relative_change
 from monthwise.operators.columns import to_wide
+from monthwise.operators.correlation import lagged_correlations
 from monthwise.operators.seasonal import decompose
 from monthwise.operators.series import coverage, months_earlier, rebase, rows_earlier, standing_values
 from monthwise.registry import job
@@ -18,6 +19,8 @@ from monthwise.window import DEFAULT_AS_OF, ReportingWindow
 
 # The series that come from database tables instead of feeds: each measure and its table.
 STORED_SERIES = {"median_wage": "median_wages", "trend_value": "purchasing_trends"}
+# Changes that vary by less than this differ only in their rounding, as those of a steadily growing series do.
+_ROUNDING_NOISE = 1e-12
 
 
 def stored_series(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,6 +58,27 @@ def yoy_change(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_
     )
 
 
+@job
+def series_lead_lag(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, max_lag: int = 12, min_pairs: int = 24
+) -> DataFrame:
+    """Which feed series move ahead of which: the mean correlation of their twelve-month changes at each lag.
+
+    An area counts if it has `min_pairs` months with both changes and neither is constant. All areas weigh the same.
+    """
+    changes = yoy_change(spark, source, as_of=as_of).withColumn("value", F.col("calendar_change"))
+    per_area = lagged_correlations(changes, ["area_id"], MEASURES, max_lag, _ROUNDING_NOISE)
+    return (
+        per_area.where((F.col("n_pairs") >= min_pairs) & F.col("correlation").isNotNull())
+        .groupBy("leader", "follower", "lag_months")
+        .agg(
+            F.count("*").alias("n_areas"),
+            F.sum("n_pairs").alias("n_pairs"),
+            F.avg("correlation").alias("mean_correlation"),
+        )
+    )
+
+
 @job
 def rebase_index(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every feed series on a common scale, with its first month in the reporting window at 100."""

@@ -71,6 +71,7 @@ def test_a_feed_indicator_reads_only_its_feed(plan_of):
         ("tourism_forecast", 1),
         ("approx_wage_quantiles", 1),
         ("age_structure", 2),
+        ("series_lead_lag", 2),
         ("seasonal_adjust", 2),
         ("wage_index", 3),
         ("unemployment", 9),
@@ -80,10 +81,13 @@ def test_shuffles_are_not_repeated(plan_of, name, n_shuffles):
     assert plan_of(name).count("Exchange") == n_shuffles
 
 
-def test_member_pay_shuffles_the_records_twice_and_the_register_once(cluster_like, small_data, capsys):
+def test_member_pay_is_one_sum_per_member_and_month_before_the_register_joins(cluster_like, small_data, capsys):
     records, members = (load(cluster_like, small_data, name) for name in ("member_months", "members"))
     member_pay(records, members, ReportingWindow(DEFAULT_AS_OF).mature).explain()
-    assert capsys.readouterr().out.count("Exchange") == 3
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 4
+    assert plan.count("partial_sum(") == 1
+    assert re.search(r"Join.*keys=\[member_id#\w+, date#\w+\], functions=\[partial_sum\(wage", plan, re.DOTALL)
 
 
 def test_archives_are_scanned_and_shared_out_once(cluster_like, small_data, capsys):
