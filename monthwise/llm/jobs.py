@@ -109,16 +109,16 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
 
 
-def _decisions(scores: DataFrame, holdout: tuple[int, int]) -> DataFrame:
+def _decisions(scores: DataFrame, holdout: tuple[int, int], *more: str) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", in_fold(*holdout).alias("held_out"), "score", predicted)
+    return scores.select("doc_id", in_fold(*holdout).alias("held_out"), "score", predicted, *more)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether the model was kept from learning its label."""
     documents = read_documents(spark, data_dir)
     model = fit_toxicity_model(documents, read_labels(spark, data_dir, "toxic").where(~in_fold(*TOXICITY_HOLDOUT)))
-    return _decisions(score_toxicity(documents, model), TOXICITY_HOLDOUT)
+    return _decisions(score_toxicity(documents, model), TOXICITY_HOLDOUT, "log_ratio")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,81 +1,127 @@
-"""Interpolated Kneser-Ney bigram models (Chen and Goodman, 1998) of several classes, with a shared backoff.
+"""Interpolated Kneser-Ney models (Chen and Goodman, 1998) of two classes of text, and how they compare.
 
-A bigram is the number `previous * n_tokens + token`.
+Each class has counts of its own at three orders, over its whole vocabulary: the texts that have a bigram, the different
+words that a word follows, and the different words that have a stem. What the discounts free at one order is spread by
+the next, and at last by counts that both classes share. A rare expression is thus about as likely in either class.
+
+Even so, two finite samples differ by chance in nearly every expression, which would drown the few real differences.
+An order's log-ratio therefore counts only as far as its two counts are evidence of a difference. For the rest the next
+order's stands in, and at last that of the shared counts, which is 0.
+
+Every table here has a row per bigram, word or stem, and stays on the cluster.
 """
 
-import numpy as np
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.arrays import find
 from monthwise.llm.shuffles import salted_join, staged
 
 DISCOUNT = 0.75
+STEM_LENGTH = 4
+CLASSES = (0, 1)
 
 
-def _interpolate(count: np.ndarray, total: np.ndarray, n_kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The discounted share of a count, plus what the discounts freed, spread as the lower order says."""
-    smoothed = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * n_kinds * lower) / np.maximum(total, 1)
-    return np.where(total > 0, smoothed, lower)
+@dataclass(frozen=True)
+class Evidence:
+    """How far an expression's two counts are trusted, once both are scaled to the size of the smaller class.
+
+    Their excess is what the larger has beyond `lift` times the other and an allowance. An excess of `half` earns half
+    the trust. A word or stem is allowed the discount, so one use counts a little. A bigram needs a second text.
+    """
+
+    lift: float = 4.0
+    half: float = 20.0
+
+    def trust(self, count: str, sizes: Sequence[int], allowance: float, left_out: int = 0) -> Column:
+        """The trust in a `count` of each class, after `left_out` uses are taken off the larger."""
+
+        def scaled(label: int, less: int = 0) -> Column:
+            return (F.col(f"{count}_{label}") - less) * (min(sizes) / sizes[label])
+
+        excess = F.greatest(*(scaled(label, left_out) - self.lift * scaled(1 - label) for label in CLASSES)) - allowance
+        return F.when(excess > 0, excess / (excess + self.half)).otherwise(0.0)
 
 
-def shared_backoff(bigrams: np.ndarray, n_tokens: int) -> np.ndarray:
-    """Token probabilities by how many different tokens each follows in any class. One is added, so none is 0."""
-    continuations = np.bincount(np.unique(bigrams) % n_tokens, minlength=n_tokens) + 1
-    return continuations / continuations.sum()
+def _sums(count: str, name: str) -> list[Column]:
+    return [F.sum(f"{count}_{label}").alias(f"{name}_{label}") for label in CLASSES]
 
 
-class BigramModel:
-    """One class's model. It backs off from its bigrams to its own continuation counts, and then to the shared ones.
+def _kinds(count: str, name: str) -> list[Column]:
+    return [F.count_if(F.col(f"{count}_{label}") > 0).alias(f"{name}_{label}") for label in CLASSES]
 
-    A token that the class has seen rarely or never thus gets a probability in line with the other classes.
+
+def _margins(bigrams: DataFrame, is_wanted: Column) -> DataFrame:
+    """Per class, the total `n` and the `kinds` of bigrams by `previous`, by `word`, and by both where wanted."""
+    counted = bigrams.groupBy("previous", "word").agg(*_sums("n", "n"))
+    margin = F.explode(F.when(is_wanted, F.lit([0, 1, 2])).otherwise(F.lit([0, 1])))
+    keys = (F.when(F.col("margin") != place, F.col(key)).alias(key) for place, key in enumerate(("previous", "word")))
+    return staged(counted.withColumn("margin", margin).groupBy(*keys).agg(*_sums("n", "n"), *_kinds("n", "kinds")))
+
+
+def _interpolate(count: Column, total: Column, n_kinds: Column, lower: Column) -> Column:
+    """The discounted share of a count, plus what the discounts freed, spread as the lower order says."""
+    smoothed = (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * n_kinds * lower) / total
+    return F.when(total > 0, smoothed).otherwise(lower)
+
+
+def _probabilities(label: int, totals: dict[str, Sequence[int]]) -> tuple[Column, Column, Column]:
+    """One class's probability of the stem, of the word, and of the word after the previous one.
+
+    The shared counts each keep one share for a stem, or a stem's word, that neither class has.
     """
 
-    def __init__(self, bigrams: np.ndarray, counts: np.ndarray, shared: np.ndarray):
-        in_order = np.argsort(bigrams)
-        self._bigrams, self._counts, self._n_tokens = bigrams[in_order], counts[in_order], len(shared)
-        previous, token = np.divmod(self._bigrams, self._n_tokens)
-        self._total_after = np.bincount(previous, self._counts, self._n_tokens)
-        self._kinds_after = np.bincount(previous, minlength=self._n_tokens)
-        continuations = np.bincount(token, minlength=self._n_tokens)
-        self._backoff = _interpolate(continuations, continuations.sum(), np.count_nonzero(continuations), shared)
+    def own(count: str) -> Column:
+        return F.col(f"{count}_{label}")
+
+    def shared(count: str) -> Column:
+        return F.col(f"{count}_0") + F.col(f"{count}_1")
+
+    n_bigrams, n_words, n_stems = (F.lit(totals[name][label]) for name in ("bigrams", "words", "stems"))
+    stem = _interpolate(own("forms"), n_words, n_stems, shared("forms") / (sum(totals["words"]) + 1))
+    word = _interpolate(own("follows"), n_bigrams, n_words, stem * shared("follows") / (shared("stem_follows") + 1))
+    return stem, word, _interpolate(own("n"), own("after"), own("kinds_after"), word)
 
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second token after its first."""
-        previous, token = np.divmod(bigrams, self._n_tokens)
-        index, seen = find(self._bigrams, bigrams)
-        counts = seen * self._counts[index]
-        return _interpolate(counts, self._total_after[previous], self._kinds_after[previous], self._backoff[token])
 
+def log_ratio_terms(parts: Iterable[DataFrame], sizes: Sequence[int], evidence: Evidence = Evidence()) -> DataFrame:
+    """`(stem, word, previous, term)`: what each stem, word and bigram adds to the log-ratio of class 1 to class 0.
 
-def joined_probabilities(bigrams: DataFrame, counts: DataFrame, n_tokens: int) -> DataFrame:
-    """What `BigramModel` gives for each distinct `bigram`, worked out by joins for counts of any size.
+    A word's log-ratio in its context is the sum of its stem's, its own and its bigram's term. Terms of 0 are left out,
+    and a row's columns of a higher order are null. A text that was counted is favoured by its own rare expressions;
+    `term_left_out` judges it fairly, by trusting each expression as if it had one use less.
 
-    Both `counts` and the result have a row per `bigram` and a column per class. Every class must have some count.
+    `parts` have `(previous, word, n_0, n_1)` rows that add up to each bigram's counts, and no `word` is in two parts.
+    They are shuffled one after the other. `sizes` are the classes' numbers of words, neither of them 0.
     """
-    classes = counts.drop("bigram").columns
-    halves = {"previous": F.expr(f"bigram DIV {n_tokens}"), "token": F.col("bigram") % n_tokens}
-    seen = counts.withColumns(halves)
-    contexts = seen.groupBy("previous").agg(
-        *(F.sum(name).alias(f"{name}_total") for name in classes),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in classes),
-    )
-    continuations = seen.groupBy("token").agg(
-        F.count("*").alias("follows"), *(F.count_if(F.col(name) > 0).alias(f"{name}_follows") for name in classes)
-    )
-    sums = continuations.agg(
-        *(F.array(F.sum(name), F.count_if(F.col(name) > 0)).alias(name) for name in continuations.columns[1:])
-    ).first()
-
-    def interpolate(count: Column, total: Column, n_kinds: Column, lower: Column) -> Column:
-        smoothed = (F.greatest(count - DISCOUNT, F.lit(0)) + DISCOUNT * n_kinds * lower) / F.greatest(total, F.lit(1))
-        return F.when(total > 0, smoothed).otherwise(lower)
-
-    def probability(name: str) -> Column:
-        shared = (F.col("follows") + 1) / (sums["follows"][0] + n_tokens)
-        backoff = interpolate(F.col(f"{name}_follows"), *map(F.lit, sums[f"{name}_follows"]), shared)
-        return interpolate(F.col(name), F.col(f"{name}_total"), F.col(f"{name}_kinds"), backoff).alias(name)
-
-    wanted = staged(bigrams.select("bigram").distinct().join(counts, "bigram", "left").withColumns(halves))
-    found = salted_join(salted_join(wanted, contexts, "previous", "bigram"), continuations, "token", "bigram")
-    return found.fillna(0).select("bigram", *map(probability, classes))
+    bigram_trust = partial(evidence.trust, "n", sizes, 1)
+    margins = reduce(DataFrame.union, [_margins(part, bigram_trust() > 0) for part in parts])
+    by_word, by_previous = (margins.where(F.isnull(absent)) for absent in ("previous", "word"))
+    contexts = by_previous.groupBy("previous").agg(*_sums("n", "after"), *_sums("kinds", "kinds_after"))
+    follows = (F.col(f"kinds_{label}").alias(f"follows_{label}") for label in CLASSES)
+    words = by_word.select("word", F.substring("word", 1, STEM_LENGTH).alias("stem"), *follows)
+    stems = staged(words.groupBy("stem").agg(*_sums("follows", "stem_follows"), *_kinds("follows", "forms")))
+    sums = stems.agg(*_sums("stem_follows", "bigrams"), *_sums("forms", "words"), *_kinds("forms", "stems")).first()
+    totals = {name: [sums[f"{name}_{label}"] for label in CLASSES] for name in ("bigrams", "words", "stems")}
+    word_trust = partial(evidence.trust, "follows", totals["bigrams"], DISCOUNT)
+    stem_trust = partial(evidence.trust, "forms", totals["words"], DISCOUNT)
+
+    in_context = staged(salted_join(margins.dropna(), contexts, "previous", "word"))
+    bigrams = salted_join(in_context, words, "word", "previous")
+    with_words = staged(bigrams.unionByName(words.where(word_trust() > 0), allowMissingColumns=True))
+    with_stems = salted_join(with_words, stems, "stem", F.xxhash64("previous", "word"))
+    expressions = with_stems.unionByName(stems.where(stem_trust() > 0), allowMissingColumns=True)
+
+    by_order = zip(*(_probabilities(label, totals) for label in CLASSES), strict=True)
+    compared = expressions.withColumn("ratios", F.array(*(F.log(second / first) for first, second in by_order)))
+
+    def own_term(left_out: int) -> Column:
+        terms = []
+        for order, trust in enumerate((stem_trust, word_trust, bigram_trust)):
+            terms.append(trust(left_out) * (F.col("ratios")[order] - sum(terms)))
+        return F.when(F.isnull("word"), terms[0]).when(F.isnull("previous"), terms[1]).otherwise(terms[2])
+
+    both_terms = own_term(0).alias("term"), own_term(1).alias("term_left_out")
+    return staged(compared.select("stem", "word", "previous", *both_terms))

@@ -1,262 +1,93 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
-A few words make a document toxic, and chance differences between two full vocabularies would drown them. The models
-therefore have a token for each word stem that is clearly more common in toxic documents, and one for all other
-words. The difference of their log-likelihoods per word is turned into a probability by Platt scaling.
-
-Stems and bigram counts are tables that grow with the labelled texts. Each is copied to the workers if it is measured
-to be small, and joined otherwise. The scores are the same either way.
+The models cover every word and bigram of the labelled texts. The difference of their log-likelihoods per word, as
+`kneser_ney` weighs it, is turned into a probability by Platt scaling.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.arrays import (
-    binary_column,
-    broadcast_model,
-    chunks,
-    coded_parts,
-    flat_bytes,
-    item_sums,
-    map_texts,
-    owners,
-    predecessors,
-)
+from monthwise.llm.arrays import map_texts
 from monthwise.llm.boosting import sigmoid
 from monthwise.llm.corpus import ids_and_texts, with_labels
-from monthwise.llm.kneser_ney import BigramModel, joined_probabilities, shared_backoff
-from monthwise.llm.shuffles import numbered, salted_join, staged, with_rank
-from monthwise.operators.skew import MAX_BROADCAST_BYTES, fits_in_broadcast
-
-# A stem is this many first characters of a word followed by a space, so a short word is also a stem of its own.
-STEM_LENGTHS = range(3, 9)
-_PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
-
-
-def _words(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
-    """The distinct words' stems of each length, every word as an index into those, and the texts' bounds."""
-    data, bounds = flat_bytes(texts)
-    spaced = binary_column(_PUNCTUATION_TO_SPACE[data], bounds).view(pa.string())
-    distinct, codes, word_bounds = coded_parts(pc.utf8_split_whitespace(spaced))
-    ended = pc.binary_join_element_wise(pc.utf8_trim(pc.utf8_lower(distinct), "¡¿«»‘’‚“”„…–—"), "", " ")
-    return [pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS], codes, word_bounds
-
-
-def _bigrams(texts: pa.Array, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A bigram per word. Its token is its most telling stem, or else `len(stems)`; the next number opens a text."""
-    word_stems, codes, bounds = _words(texts)
-    other = len(stems)
-    found = pc.index_in(pa.concat_arrays(word_stems), stems).fill_null(other).to_numpy()
-    tokens = np.min(np.split(found, len(word_stems)), axis=0)[codes]
-    return predecessors(tokens, bounds, other + 1) * (other + 2) + tokens, bounds
-
-
-def _tally(columns: dict[str, np.ndarray | pa.Array]) -> list[pa.RecordBatch]:
-    """The distinct rows of some columns, and how often each occurs as `n`."""
-    counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns([*columns, "n"]).to_batches()
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """A table of `size` stems with their tokens, from 0 for the most telling. If few, they are also `listed`."""
-
-    stems: DataFrame
-    size: int
-    listed: pa.Array | None
-
-    def count_bigrams(self, texts: DataFrame, key: str) -> DataFrame:
-        """How often, as `n`, each `bigram` occurs in the texts of each value of the whole number `key`."""
-        listed = self.listed
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, "text"):
-                bigrams, bounds = _bigrams(chunk["text"], listed)
-                yield from _tally({key: chunk[key].take(owners(bounds)), "bigram": bigrams})
-
-        keyed = texts.select(F.col(key).cast("long"), "text")
-        if listed is None:
-            parts = self._joined_bigrams(keyed, key)
-        else:
-            parts = keyed.mapInArrow(count, f"{key} long, bigram long, n long")
-        return parts.groupBy(key, "bigram").agg(F.sum("n").alias("n"))
-
-    def _joined_bigrams(self, texts: DataFrame, key: str) -> DataFrame:
-        """A word travels as its longest stem. That is never empty, so the empty one opens a text."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, "text"):
-                word_stems, codes, bounds = _words(chunk["text"])
-                words = pa.concat_arrays([word_stems[-1], pa.array([""])])
-                previous = words.take(predecessors(codes, bounds, len(words) - 1))
-                owner = chunk[key].take(owners(bounds))
-                yield from _tally({"owner": owner, "before": previous, "word": words.take(codes)})
-
-        pairs = numbered(texts.mapInArrow(count, "owner long, before string, word string, n long"))
-        prefixes = F.array(*(F.substring("word", 1, length) for length in STEM_LENGTHS))
-        candidates = pairs.select("word").distinct().withColumn("stem", F.explode(F.array_distinct(prefixes)))
-        matches = salted_join(candidates, self.stems, "stem", "word", how="inner")
-        tokens = staged(matches.groupBy("word").agg(F.min("token").alias("token")))
-        halfway = staged(salted_join(pairs, tokens, "word", "row").drop("word"))
-        coded = salted_join(halfway, tokens.toDF("before", "previous"), "before", "row")
-        previous = F.coalesce("previous", F.when(F.col("before") == "", self.size + 1).otherwise(self.size))
-        bigram = previous * (self.size + 2) + F.coalesce("token", F.lit(self.size))
-        return coded.select(F.col("owner").alias(key), bigram.alias("bigram"), "n")
+from monthwise.llm.expressions import TermLookup, bigram_counts, coded_words
+from monthwise.llm.kneser_ney import CLASSES, Evidence, log_ratio_terms
+from monthwise.llm.shuffles import staged
+from monthwise.operators.skew import MAX_BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The stems, each bigram's count per class, and the line from the log-likelihood ratio to log-odds.
+    """The `log_ratio_terms` of toxic to ordinary texts, and the line from a text's log-ratio to its log-odds."""
 
-    `classes` holds the ordinary and the toxic model in memory if both tables are small enough for that.
-    """
-
-    vocabulary: _Vocabulary | None = None
-    counts: DataFrame | None = None
-    classes: tuple[BigramModel, BigramModel] | None = None
+    terms: DataFrame | None = None
+    lookup: TermLookup | None = None
     slope: float = 0.0
     intercept: float = 0.0
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each stem's uses per class, and under the empty stem those of all words.
-
-    As in Kneser-Ney, a document uses a word once for each different word before it, so repetition proves nothing.
-    """
-    for chunk in chunks(batches, "text"):
-        word_stems, codes, bounds = _words(chunk["text"])
-        n_words = len(word_stems[0])
-        uses = np.sort((owners(bounds) * n_words + predecessors(codes, bounds, 0)) * n_words + codes)
-        uses = uses[np.diff(uses, prepend=-1) > 0]
-        labels = chunk["label"].to_numpy()[uses // n_words**2]
-        per_word = [np.bincount(uses[labels == label] % n_words, minlength=n_words) for label in (0, 1)]
-        parts = [
-            pa.table([stems, *per_word], ["stem", "ordinary", "toxic"]).filter(pc.equal(pc.utf8_length(stems), length))
-            for length, stems in [(0, pa.repeat("", n_words)), *zip(STEM_LENGTHS, word_stems, strict=True)]
-        ]
-        by_stem = pa.concat_tables(parts).group_by("stem", use_threads=False)
-        sums = by_stem.aggregate([("ordinary", "sum"), ("toxic", "sum")])
-        yield from sums.rename_columns(parts[0].column_names).to_batches()
-
-
-def _telling_stems(examples: DataFrame, min_evidence: float, min_lift: float) -> DataFrame | None:
-    """Every `stem` that passes the test, with its `token`. There is no test unless both classes have words."""
-
-    def log_likelihood(hits: Column, trials: int) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0.0) for count in (hits, trials - hits))
-
-    per_chunk = examples.mapInArrow(_count_stems, "stem string, ordinary long, toxic long")
-    counts = staged(per_chunk.groupBy("stem").sum().toDF(*per_chunk.columns).where("toxic > 0"))
-    _, n_ordinary, n_toxic = counts.where("stem = ''").first() or ("", 0, 0)
-    if not (n_ordinary and n_toxic):
-        return None
-    ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    apart = log_likelihood(ordinary, n_ordinary) + log_likelihood(toxic, n_toxic)
-    tested = counts.withColumn("evidence", 2 * (apart - log_likelihood(ordinary + toxic, n_ordinary + n_toxic)))
-    telling = tested.where((toxic / n_toxic >= min_lift * ordinary / n_ordinary) & (F.col("evidence") >= min_evidence))
-    return staged(with_rank(telling, "token", F.struct(-F.col("evidence"), "stem")).select("stem", "token"))
-
-
-def _class_counts(examples: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    per_class = vocabulary.count_bigrams(examples, "label").groupBy("bigram").pivot("label", [0, 1]).sum("n")
-    return staged(per_class.toDF("bigram", "ordinary", "toxic").fillna(0))
+def _valid_texts(documents: DataFrame) -> DataFrame:
+    return ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
 
 
-def _class_models(counts: DataFrame, n_tokens: int) -> tuple[BigramModel, BigramModel]:
-    bigrams, *per_class = (column.to_numpy() for column in counts.toArrow().columns)
-    shared = shared_backoff(bigrams, n_tokens)
-    return tuple(BigramModel(bigrams[some > 0], some[some > 0], shared) for some in per_class)
+def _score(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    if model.lookup is None:
+        ratios = texts.withColumn("log_ratio", F.lit(0.0))
+    else:
+        ratios = model.lookup.mean_per_word(texts, "log_ratio")
+    score = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
+    return ratios.select(*texts.drop("text").columns, score.alias("score"), "log_ratio")
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit Platt's sigmoid by damped Newton steps on a histogram of the ratios, which their narrow range bounds."""
-    histogram = _score(examples, model).groupBy(F.round("log_ratio", 3).alias("ratio"), "label").count().toArrow()
-    in_order = histogram.sort_by([("ratio", "ascending"), ("label", "ascending")])
+    """Fit Platt's sigmoid by damped Newton steps on a histogram of the ratios, which their narrow range bounds.
+
+    However little the labels tell, the slope stays at 1 or more, so that a higher ratio is always a higher score.
+    """
+    histogram = _score(examples, model).groupBy(F.round("log_ratio", 4).alias("ratio"), "label").count()
+    in_order = staged(histogram).toArrow().sort_by([("ratio", "ascending"), ("label", "ascending")])
     ratios, labels, counts = (column.to_numpy() for column in in_order.columns)
     design, ridge = np.column_stack([ratios, np.ones(len(ratios))]), np.array([1e-4, 1e-2])
 
     def loss(line: np.ndarray) -> float:
         return counts @ np.logaddexp(0, (1 - 2 * labels) * (design @ line)) + ridge @ line**2 / 2
 
-    line = np.array([0.0, model.intercept])
+    line = np.array([1.0, model.intercept])
     for _ in range(100):
         fitted = sigmoid(design @ line)
         curvature = design.T * (counts * fitted * (1 - fitted)) @ design + np.diag(ridge)
         step = np.linalg.solve(curvature, design.T @ (counts * (fitted - labels)) + ridge * line)
-        line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
+        line = min((np.maximum(line - step / 2**halvings, [1, -np.inf]) for halvings in range(8)), key=loss)
     return replace(model, slope=float(line[0]), intercept=float(line[1]))
 
 
-def _valid_texts(documents: DataFrame) -> DataFrame:
-    return ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
-
-
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    min_evidence: float = 20.0,
-    min_lift: float = 8.0,
+    evidence: Evidence = Evidence(),
+    n_passes: int = 4,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> ToxicityModel:
-    """Learn from every distinct text that has a `label` in `labels`, 1 for toxic. All counting runs on Spark.
+    """Learn from every distinct whole text that has a `label` in `labels`, 1 for toxic. All counting runs on Spark.
 
-    A stem gets a token if toxic documents use it `min_lift` times as often as ordinary ones, with a G statistic of
-    `min_evidence` or more, however many such stems there are. A table over `max_broadcast_bytes` stays on the
-    cluster. Without words in both classes, the model gives every text the smoothed share of toxic labels.
+    The bigrams take several times the room of their texts, so they are counted in `n_passes`, each of which shuffles
+    its share. Terms over `max_broadcast_bytes` stay on the cluster. Neither setting has any effect on the scores.
+    Without words in both classes, the model gives every text the smoothed share of toxic labels.
     """
     examples = staged(with_labels(_valid_texts(documents), labels).select("label", "text").distinct())
-    sizes = {0: 0, 1: 0, **dict(examples.groupBy("label").count().collect())}
-    prior_odds = float(np.log((sizes[1] + 1) / (sizes[0] + 1)))
-    stems = _telling_stems(examples, min_evidence, min_lift)
-    if stems is None:
+    lengths = map_texts(examples, lambda texts: [np.diff(coded_words(texts)[-1])], "n_words long")
+    found = {row.label: row[1:] for row in lengths.groupBy("label").agg(F.count("*"), F.sum("n_words")).collect()}
+    n_texts, n_words = zip(*(found.get(label, (0, 0)) for label in CLASSES), strict=True)
+    prior_odds = float(np.log((n_texts[1] + 1) / (n_texts[0] + 1)))
+    if not all(n_words):
         return ToxicityModel(intercept=prior_odds)
-    few_stems = fits_in_broadcast(stems, max_broadcast_bytes)
-    listed = stems.toArrow().sort_by("token")["stem"].combine_chunks().cast(pa.string()) if few_stems else None
-    vocabulary = _Vocabulary(stems, stems.count(), listed)
-    counts = _class_counts(examples, vocabulary)
-    is_small = few_stems and fits_in_broadcast(counts, max_broadcast_bytes)
-    classes = _class_models(counts, vocabulary.size + 2) if is_small else None
-    return _calibrated(ToxicityModel(vocabulary, counts, classes, intercept=prior_odds), examples)
-
-
-def _broadcast_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = broadcast_model(texts.sparkSession, (model.vocabulary.listed, model.classes))
-
-    def measure(some: pa.Array) -> list[np.ndarray]:
-        stems, classes = shared.value
-        bigrams, bounds = _bigrams(some, stems)
-        coded = pa.array(bigrams).dictionary_encode()
-        ordinary, toxic = (np.log(one.probabilities(coded.dictionary.to_numpy())) for one in classes)
-        return [item_sums((toxic - ordinary)[coded.indices.to_numpy()], bounds) / np.maximum(np.diff(bounds), 1)]
-
-    return map_texts(texts, measure, "log_ratio double")
-
-
-def _joined_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    rows = numbered(texts)
-    bigrams = staged(model.vocabulary.count_bigrams(rows, "row"))
-    probabilities = staged(joined_probabilities(bigrams, model.counts, model.vocabulary.size + 2))
-    # Decimals add up to the same in any order, so equal texts get equal scores.
-    total = F.sum((F.col("n") * (F.log("toxic") - F.log("ordinary"))).cast("decimal(38, 20)")).cast("double")
-    per_row = salted_join(bigrams, probabilities, "bigram", "row").groupBy("row")
-    ratios = per_row.agg((total / F.sum("n")).alias("log_ratio"))
-    return rows.join(ratios, "row", "left").fillna({"log_ratio": 0.0}).drop("row", "text")
-
-
-def _score(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    if model.counts is None:
-        ratios = texts.withColumn("log_ratio", F.lit(0.0))
-    else:
-        ratios = _broadcast_ratios(texts, model) if model.classes else _joined_ratios(texts, model)
-    score = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
-    return ratios.select(*texts.drop("text").columns, score.alias("score"), "log_ratio")
+    terms = log_ratio_terms((bigram_counts(examples, part, n_passes) for part in range(n_passes)), n_words, evidence)
+    for_examples, for_any = (TermLookup(terms, column, max_broadcast_bytes) for column in ("term_left_out", "term"))
+    return replace(_calibrated(ToxicityModel(terms, for_examples, intercept=prior_odds), examples), lookup=for_any)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

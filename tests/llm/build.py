@@ -25,6 +25,10 @@ def corpus(spark: SparkSession, rows) -> DataFrame:
     return frame(spark, SCHEMA, rows).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def labels_of(spark: SparkSession, pairs) -> DataFrame:
+    return frame(spark, "doc_id long, label int", pairs)
+
+
 def with_extras(rows) -> list[tuple]:
     """Documents as the rows of `corpus`."""
     return [(*row, *["extra"] * len(CLASHING)) for row in rows]

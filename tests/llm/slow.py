@@ -211,3 +211,54 @@ def conversation_repairs(rows: list[tuple]) -> dict:
         counts = map(found.count, ("blank", "duplicate", "truncated"))
         results[conv_id] = (gaps, *counts, illegal, *cheapest_repair(turns))
     return results
+
+
+class KneserNeyPair:
+    """The models of some ordinary and some toxic texts, in dictionaries."""
+
+    def __init__(self, classes: list[list[str]]):
+        texts = [list(map(self.bigrams, set(some))) for some in classes]
+        self.sizes = [sum(map(len, some)) for some in texts]
+        self.counts = [Counter(bigram for text in some for bigram in set(text)) for some in texts]
+        self.after = [Counter(previous for previous, _ in counts.elements()) for counts in self.counts]
+        self.kinds_after = [Counter(previous for previous, _ in counts) for counts in self.counts]
+        self.follows = [Counter(word for _, word in counts) for counts in self.counts]
+        self.forms = [Counter(word[:4] for word in follows) for follows in self.follows]
+        self.stem_follows = Counter(word[:4] for counts in self.counts for _, word in counts)
+
+    @staticmethod
+    def bigrams(text: str | None) -> list[tuple[str, str]]:
+        spellings = re.sub(r"[^0-9A-Za-z\x80-\U0010FFFF]", " ", text or "").split()
+        return list(pairwise(["", *filter(None, (word.lower().strip("¡¿«»‘’‚“”„…–—") for word in spellings))]))
+
+    def probabilities(self, label: int, previous: str, word: str | None, stem: str) -> tuple[float, float, float]:
+        def smoothed(count: int, total: int, n_kinds: int, lower: float) -> float:
+            return (max(count - 0.75, 0) + 0.75 * n_kinds * lower) / total if total else lower
+
+        counts, follows, forms = self.counts[label], self.follows[label], self.forms[label]
+        shared_stem = max(sum(some[stem] for some in self.forms), 1) / (sum(map(len, self.follows)) + 1)
+        shared_word = max(sum(some[word] for some in self.follows), 1) / (self.stem_follows[stem] + 1)
+        of_stem = smoothed(forms[stem], len(follows), len(forms), shared_stem)
+        of_word = smoothed(follows[word], len(counts), len(follows), of_stem * shared_word)
+        context = self.after[label][previous], self.kinds_after[label][previous]
+        return of_stem, of_word, smoothed(counts[previous, word], *context, of_word)
+
+    def log_ratio(self, text: str | None) -> float:
+        def trust(counts: list[Counter], key, sizes: list[int], allowance: float) -> float:
+            fewer, more = sorted(some[key] * min(sizes) / size for some, size in zip(counts, sizes, strict=True))
+            excess = max(more - 4 * fewer - allowance, 0)
+            return excess / (excess + 20)
+
+        def of_word(previous: str, word: str) -> float:
+            trusts = (
+                trust(self.forms, word[:4], list(map(len, self.follows)), 0.75),
+                trust(self.follows, word, list(map(len, self.counts)), 0.75),
+                trust(self.counts, (previous, word), self.sizes, 1),
+            )
+            ratio, by_class = 0.0, (self.probabilities(label, previous, word, word[:4]) for label in (0, 1))
+            for share, ordinary, toxic in zip(trusts, *by_class, strict=True):
+                ratio = share * math.log(toxic / ordinary) + (1 - share) * ratio
+            return ratio
+
+        uses = Counter(self.bigrams(text))
+        return sum(count * of_word(*bigram) for bigram, count in uses.items()) / max(uses.total(), 1)

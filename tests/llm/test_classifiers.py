@@ -9,22 +9,16 @@ from pyspark.sql import functions as F
 from monthwise.llm import jobs
 from monthwise.llm.boosting import Boosting, fit_forest, sigmoid
 from monthwise.llm.corpus import in_fold, read_documents
-from monthwise.llm.kneser_ney import BigramModel, shared_backoff
 from monthwise.llm.quality import FEATURES, document_features, fit_quality_model, score_quality
 from monthwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from monthwise.sources.inputs import table_path
-from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, document, prose
-from tests.support.build import frame
+from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, labels_of
 from tests.support.compare import assert_rows
 
 JOBS = [(jobs.toxicity_scores, "toxic", jobs.TOXICITY_HOLDOUT), (jobs.quality_scores, "quality", jobs.QUALITY_HOLDOUT)]
 CLASSIFIERS = [(fit_toxicity_model, score_toxicity), (fit_quality_model, score_quality)]
 
 
-def labels_of(spark, pairs):
-    return frame(spark, "doc_id long, label int", pairs)
-
-
 @pytest.mark.parametrize(("job", "label", "holdout"), JOBS)
 def test_held_out_labels_are_predicted(spark, labelled_dir, job, label, holdout):
     scores = job(spark, labelled_dir).toPandas()
@@ -68,53 +62,6 @@ def test_without_both_classes_all_texts_score_alike(spark, fit, score):
     assert only < 0.3
 
 
-def test_a_toxic_stem_is_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
-    # The insult is made up for the test.
-    rows = [document(n, f"{prose(n, 40)} zorg{prose(-n, 1)}!" if n % 4 == 0 else prose(n, 40)) for n in range(200)]
-    model = fit_toxicity_model(corpus(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)]))
-    short, long = prose("x", 40), prose("y", 20_000)
-    texts = [short, short + " «ZORGLY»", long + " and zorgs" * 600, long, None]
-    found = score_toxicity(corpus(spark, [document(*pair) for pair in enumerate(texts)]), model)
-    assert [row.score >= 0.3 for row in sorted(found.collect())] == [False, True, True, False, False]
-
-
-def test_every_word_of_a_wide_toxic_vocabulary_is_learnt(spark):
-    # The insults are made up for the test. Each has one stem, which it shares with no other.
-    insults = [f"z{chr(0x4E00 + n)}" for n in range(2500)]
-    toxic = [" ".join(f"{prose((n, word), 1)} {word}" for word in insults[n % 100 :: 100]) for n in range(2000)]
-    rows = [document(*pair) for pair in enumerate(toxic + [prose(n, 50) for n in range(4000)])]
-    model = fit_toxicity_model(corpus(spark, rows), labels_of(spark, [(n, int(n < 2000)) for n in range(6000)]))
-    texts = [f"{prose(word, 1)} {word}" for word in insults] + [prose("clean", 50)]
-    found = score_toxicity(corpus(spark, [document(*pair) for pair in enumerate(texts)]), model)
-    assert [row.doc_id for row in found.collect() if row.score < 0.3] == [len(insults)]
-
-
-@pytest.mark.parametrize(("max_bytes", "stems_fit"), [(0, False), (1000, True)])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, max_bytes, stems_fit):
-    # The insults are made up for the test.
-    insults = ["zö", "x😀", "qz", "wy", "zorgly"]
-    texts = [" ".join([prose(n, 20), *random.Random(n).choices(insults, k=3 * (n % 4 == 0))]) for n in range(200)]
-    examples = corpus(spark, [document(*pair) for pair in enumerate(texts)])
-    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)])
-    joined = fit_toxicity_model(examples, labels, max_broadcast_bytes=max_bytes)
-    assert joined.classes is None
-    assert (joined.vocabulary.listed is not None) == stems_fit
-    documents = examples.union(corpus(spark, [*ODD_DOCUMENTS, *UNKEYED_DOCUMENTS, document(0, "«ZÖ» — zorgs, ok")]))
-    assert_rows(score_toxicity(documents, joined), score_toxicity(documents, fit_toxicity_model(examples, labels)))
-
-
-def test_kneser_ney_probabilities_by_hand_and_in_sum():
-    bigrams, counts = np.array([0 * 4 + 1, 0 * 4 + 2, 1 * 4 + 1]), np.array([3, 1, 2])
-    shared = shared_backoff(np.append(bigrams, [0 * 4 + 1, 2 * 4 + 3]), 4)
-    assert shared.tolist() == [1 / 8, 3 / 8, 2 / 8, 2 / 8]
-    table = BigramModel(bigrams, counts, shared).probabilities(np.arange(16)).reshape(4, 4)
-    continuation = (2 - 0.75 + 0.75 * 2 * 3 / 8) / 3
-    assert table[0, 1] == pytest.approx((3 - 0.75 + 0.75 * 2 * continuation) / 4)
-    assert table[3, 1] == pytest.approx(continuation)
-    assert table.sum(axis=1) == pytest.approx(np.ones(4))
-    assert table.min() > 0
-
-
 def test_flattened_trees_learn_an_interaction_and_agree_with_a_plain_descent():
     features = np.random.default_rng(0).random((6000, 4))
     labels = ((features[:, 0] > 0.3) ^ (features[:, 2] > 0.6)).astype(int)
