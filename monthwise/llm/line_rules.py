@@ -78,8 +78,15 @@ def text_statistics(text: Column, window_words: int) -> Column:
 
 
 def normalised_line(line: Column) -> Column:
-    """A line in lower case, with every number as 0 and all else but letters as single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """A line of prose in lower case, with every number as 0 and all else but letters as single spaces.
+
+    In a line without letters, or with more digits than letters, such as a table's row, the numbers and symbols are
+    the content. Only its white space is evened out.
+    """
+    n_letters, n_digits = F.length(F.regexp_replace(line, r"\P{L}+", "")), F.regexp_count(line, F.lit("[0-9]"))
+    is_prose = F.when(line.rlike("[0-9]"), n_letters >= n_digits).otherwise(line.rlike(r"\p{L}"))
+    folded = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.when(is_prose, folded).otherwise(F.array_join(words_of(line), " "))
 
 
 def _line_hashes(text: Column, host: Column) -> Column:

@@ -4,8 +4,10 @@ import math
 import operator
 import re
 from collections import Counter, defaultdict
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 from itertools import combinations, pairwise, product
+from unicodedata import category
 
 import xxhash
 from tokenizers import Tokenizer
@@ -97,7 +99,34 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     return len(all_words), sum(map(len, all_words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def ppm_bits(training: list[bytes], text: bytes, order: int) -> float:
+def line_verdicts(documents: list[dict]) -> list[tuple]:
+    """`(doc_id, removed_lines, kept)` under the usual limits."""
+
+    def normalised(line: str) -> str:
+        if sum(map(str.isalpha, line)) < max(len(re.findall("[0-9]", line)), 1):
+            return " ".join(words(line))
+        characters = (one if category(one)[0] in "LMN" else " " for one in re.sub("[0-9]+", "0", line.lower()))
+        return " ".join(words("".join(characters)))
+
+    def lines(row: dict) -> list[tuple]:
+        numbered = enumerate((row["text"] or "").split("\n"))
+        return [(number, (row["source"], normalised(line)), len(words(line))) for number, line in numbered]
+
+    holders, results = defaultdict(set), []
+    for row in documents:
+        for _, key, _ in lines(row):
+            holders[key].add(row["text"])
+    for row in documents:
+        removed = {number: size for number, key, size in lines(row) if size and len(holders[key]) > 3}
+        n_words, *_, n_repeats = text_statistics(row["text"])
+        is_enough_left = n_words - sum(removed.values()) >= max(20, n_words / 2)
+        results.append((row["doc_id"], list(removed), is_enough_left and 100 * n_repeats <= 30 * n_words))
+    return results
+
+
+def ppm_coder(training: list[bytes], order: int) -> Callable[[bytes], float]:
+    """The function that gives a text's bits."""
+
     def events(data: bytes) -> list[tuple[bytes, int]]:
         padded = b"\xff" * order + data
         return [(padded[place : place + order], byte) for place, byte in enumerate(data)]
@@ -107,6 +136,7 @@ def ppm_bits(training: list[bytes], text: bytes, order: int) -> float:
         for dropped in range(order + 1):
             following[context[dropped:]][byte] += 1
 
+    @cache
     def probability(context: bytes, byte: int) -> float:
         escaped, excluded = 1.0, set()
         for counts in filter(None, (following.get(context[dropped:]) for dropped in range(order + 1))):
@@ -116,7 +146,7 @@ def ppm_bits(training: list[bytes], text: bytes, order: int) -> float:
             escaped, excluded = escaped * len(counts) / total, excluded | set(counts)
         return escaped / (256 - len(excluded))
 
-    return -sum(math.log2(probability(*event)) for event in events(text))
+    return lambda text: -sum(math.log2(probability(*event)) for event in events(text))
 
 
 def search(documents: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
@@ -262,3 +292,37 @@ class KneserNeyPair:
 
         uses = Counter(self.bigrams(text))
         return sum(count * of_word(*bigram) for bigram, count in uses.items()) / max(uses.total(), 1)
+
+
+def document_features(text: str | None) -> list[float]:
+    """The statistics that the quality classifier sees, in their order."""
+
+    def share(count: int, among) -> float:
+        return count / max(len(among), 1)
+
+    data, all_words = (text or "").encode(), words(text)
+    pairs, lines = list(pairwise([None, *all_words])), list(filter(None, (text or "").split("\n")))
+    kinds = ("a-z", "A-Z", "0-9", r"\s", ".", ",;:", "!?", r"#*$%&|<>=+^~\\_@{}\[\]", r"\x80-\xff")
+    return [
+        *(share(len(re.findall(f"[{kind}]".encode(), data)), data) for kind in kinds),
+        len(data),
+        len(all_words),
+        share(sum(map(len, all_words)), all_words),
+        share(len(set(all_words)), all_words),
+        share(max(Counter(all_words).values(), default=0), all_words),
+        share(sum(one == other for one, other in pairs), all_words),
+        share(len(set(pairs)), all_words),
+        len(lines),
+        share(len(data), lines),
+        share(len(set(lines)), lines),
+        share(sum(bool(re.search(r"(?a)[.!?]\W?\s*$", line)) for line in lines), lines),
+    ]
+
+
+def forest_log_odds(forest, row) -> float:
+    def descend(tree: int, node: int = 1) -> float:
+        if node >= len(forest.leaf[tree]):
+            return forest.leaf[tree, node - len(forest.leaf[tree])]
+        return descend(tree, 2 * node + int(row[forest.feature[tree, node]] > forest.threshold[tree, node]))
+
+    return forest.base + sum(map(descend, range(len(forest.leaf))))
