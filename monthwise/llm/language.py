@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.arrays import broadcast_model, chunks, item_sums, map_texts
+from monthwise.llm.arrays import CHUNK_BYTES, broadcast_model, chunks, item_sums, map_texts
 from monthwise.llm.corpus import as_record, from_records, ids_and_texts
-from monthwise.llm.ppm import MAX_ORDER, ContextTree, grams_of
+from monthwise.llm.ppm import MAX_ORDER, ContextTree, gram_slices
 from monthwise.llm.shuffles import salted_join, staged
 from monthwise.operators.skew import fits_in_broadcast
 
@@ -26,12 +26,14 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The exact bits of every whole text, with a row per language. Each distinct gram is looked up once."""
-        grams, bounds = grams_of(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        return np.array([item_sums(tree.code_lengths(distinct)[codes], bounds) for tree in self.trees.values()])
+    def code_lengths(self, texts: pa.Array, slice_bytes: int = CHUNK_BYTES) -> np.ndarray:
+        """The exact bits of every whole text, with a row per language. A slice looks up each distinct gram once."""
+        bits = np.zeros((len(self.trees), len(texts)))
+        for grams, bounds in gram_slices(texts, self.order, slice_bytes):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            bits += [item_sums(tree.code_lengths(distinct)[codes], bounds) for tree in self.trees.values()]
+        return bits
 
     def best(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Each text's language, that language's posterior probability, and the text's bits under it.
@@ -75,9 +77,9 @@ def fit_language_model(documents: DataFrame, *, order: int = 3, max_training_byt
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             for lang in chunk["lang"].unique():
-                grams, _ = grams_of(chunk["text"].filter(pc.equal(chunk["lang"], lang)), order)
-                grams, counts = np.unique(grams, return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+                for some, _ in gram_slices(chunk["text"].filter(pc.equal(chunk["lang"], lang)), order):
+                    grams, counts = np.unique(some, return_counts=True)
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
     examples = ids_and_texts(documents, F.col("lang").cast("string")).where("lang IS NOT NULL AND text != ''")
     sample = _training_sample(examples, max_training_bytes).select("lang", "text")

@@ -3,26 +3,37 @@
 A gram is a byte and the `order` bytes before it, packed into a number with that byte lowest.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from monthwise.llm.arrays import find, flat_bytes, packed_bytes
+from monthwise.llm.arrays import CHUNK_BYTES, find, flat_bytes, packed_bytes
 
 MAX_ORDER = 6
 # Stands for the bytes before a text's first. It never occurs in UTF-8.
 START = 0xFF
 
 
-def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """One gram for every byte of the texts, and the texts' bounds."""
-    data, bounds = flat_bytes(texts)
+def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     grams = packed_bytes(np.concatenate([np.zeros(order, np.uint8), data]), order + 1).view(np.int64)
     for n_known in range(order):
         near_start = bounds[:-1][np.diff(bounds) > n_known] + n_known
         grams[near_start] |= int.from_bytes([START] * (order - n_known) + [0] * (n_known + 1))
-    return grams, bounds
+    return grams
+
+
+def gram_slices(texts: pa.Array, order: int, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One gram for every byte of the texts, `size` at a time, with the bounds of every text's part in that slice.
+
+    A slice begins its contexts with the last bytes of the one before, so no gram depends on where the cuts fall.
+    """
+    data, bounds = flat_bytes(texts)
+    for first in range(0, len(data), size):
+        start, stop = max(first - order, 0), first + size
+        grams = _grams(data[start:stop], bounds.clip(start, stop) - start, order)
+        yield grams[first - start :], bounds.clip(first, stop) - first
 
 
 class _Level(NamedTuple):
