@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.corpus import as_record
-from monthwise.llm.shuffles import numbered, with_running_total
+from monthwise.llm.shuffles import numbered, staged, with_running_total
 
 
 class Placement(NamedTuple):
@@ -90,25 +90,33 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Pl
             placed += each * len(filled)
 
 
+def _draws(rows: DataFrame) -> DataFrame:
+    """`(row, length, draw)`, with a draw of its own for each copy of a piece, however many it has."""
+    copies = with_running_total(rows.withColumn("draw", F.xxhash64("row")), "identity", F.lit(1))
+    return staged(copies.select("row", "length", F.xxhash64("identity", "before").alias("draw")))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset`, both gapless from 0, to pieces such as `tokenize` gives.
 
     `doc_id`, `piece` and `length` are read, and all columns are passed on, except any with those two names.
-    Equally long pieces are dealt out by a hash of `doc_id` and `piece`, so reruns agree. Repeated rows and null ids
-    each get a place of their own. No pieces give no rows.
+    Equally long pieces are dealt out by a hash of `doc_id`, `piece` and the number of their copy. So reruns agree, and
+    a document's repeats share a sequence no more often than any other pieces of their length. Repeated rows and null
+    ids each get a place of their own. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    identity = F.xxhash64("doc_id", "piece").alias("draw")
+    identity = F.xxhash64("doc_id", "piece", "length").alias("identity")
     rows = numbered(pieces.select(as_record(pieces), F.col("length").cast("long"), identity))
     plan = list(best_fit_decreasing(dict(rows.groupBy("length").count().collect()), capacity))
     columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
     placements = pieces.sparkSession.createDataFrame(pa.table(list(columns), list(Placement._fields)))
 
-    ranked = with_running_total(rows, "length", F.lit(1))
+    ranked = with_running_total(_draws(rows), "length", F.lit(1))
     placed = ranked.join(F.broadcast(placements), "length").where("first <= before AND before < stop")
     sequence_id = F.expr("first_sequence + (before - first) DIV per_sequence")
     offset = F.expr("offset + (before - first) % per_sequence * length")
-    return placed.select("record.*", sequence_id, offset).toDF(*pieces.columns, "sequence_id", "offset")
+    packed = rows.select("row", "record").join(placed, "row").select("record.*", sequence_id, offset)
+    return packed.toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

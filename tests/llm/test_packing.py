@@ -76,6 +76,15 @@ def test_sequences_hold_the_ids_of_every_row(spark, rows):
     assert_rows(found, [(row[0], ids[at : at + 32]) for row, ids in whole for at in range(0, len(ids), 32)])
 
 
+def test_a_documents_repeats_meet_no_more_often_than_strangers_and_reruns_agree(spark):
+    pieces = spark.range(8000).selectExpr("id % 4000 AS doc_id", "0 AS piece", "10 + id % 4 AS length")
+    packed = pack_pieces(pieces, 100).toPandas()
+    assert_rows(pack_pieces(pieces.repartition(3), 100), packed.values.tolist())
+    assert gapless_fills(packed[["sequence_id", "offset", "length"]].values.tolist())
+    # Each piece shares its sequence with about 8 of the 1,999 others of its length, which makes 16 twins in all.
+    assert packed.duplicated(["doc_id", "sequence_id"]).sum() < 32
+
+
 def test_other_columns_of_pieces_are_passed_on(spark):
     schema = "doc_id long, piece int, length int, first string, draw string, offset string"
     packed = pack_pieces(frame(spark, schema, [(1, 0, 3, "a", "b", "old"), (2, 0, 5, None, "c", "old")]), 8)
