@@ -2,10 +2,14 @@
 
 A task deals a batch of items out to buckets, and Spark shuffles each bucket's share as one Arrow value. So that
 shares stay large, no batch is cut into more than `FAN_OUT` of them: where there are more buckets, an item first goes
-to a partition near its bucket, and from there to the bucket itself.
+to a bucket near its own, and from there to that. A shuffle partition holds any number of buckets, sorted, and its task
+takes up one at a time.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from monthwise.llm.arrays import bounds_of
+from monthwise.operators.skew import shuffle_width
 
 FAN_OUT = 4096
 
@@ -22,9 +27,10 @@ Deal = Callable[[Batches], Iterator[tuple[pa.RecordBatch, np.ndarray]]]
 
 
 def _send(rows: DataFrame, deal: Deal, count: int, reach: int) -> DataFrame:
-    """Shuffle every item into the group of `reach` consecutive partitions that has its bucket."""
+    """Shuffle every item into the group of `reach` consecutive buckets that has its own."""
 
     def pack(batches: Batches) -> Batches:
+        chance = Random(TaskContext.get().partitionId())
         for items, hashes in deal(batches):
             bucket = (hashes % count).astype(np.int32)
             group = (bucket // reach).astype(np.min_scalar_type(count))
@@ -32,16 +38,18 @@ def _send(rows: DataFrame, deal: Deal, count: int, reach: int) -> DataFrame:
             used, sizes = np.unique(group, return_counts=True)
             shares = (in_order.slice(*part).serialize() for part in zip(bounds_of(sizes), sizes, strict=False))
             first = used.astype(np.int32) * reach
-            target = first + TaskContext.get().partitionId() % np.minimum(count - first, reach)
+            target = first + chance.getrandbits(31) % np.minimum(count - first, reach)
             yield pa.record_batch({"target": target, "items": pa.array(map(bytes, shares), pa.binary())})
 
-    return rows.mapInArrow(pack, "target int, items binary").repartitionById(count, "target")
+    n_partitions = min(count, shuffle_width(rows))
+    shares = rows.mapInArrow(pack, "target int, items binary").repartitionById(n_partitions, "target")
+    return shares if n_partitions == count else shares.sortWithinPartitions("target")
 
 
 def _received(batches: Batches, layout: pa.Schema) -> Batches:
     as_sent = layout.append(pa.field("bucket", pa.int32()))
-    if shares := [share for batch in batches for share in batch["items"].to_pylist()]:
-        yield pa.concat_batches([pa.ipc.read_record_batch(share, as_sent) for share in shares])
+    for _, shares in groupby((share for batch in batches for share in batch.to_pylist()), itemgetter("target")):
+        yield pa.concat_batches([pa.ipc.read_record_batch(share["items"], as_sent) for share in shares])
 
 
 class Buckets:
