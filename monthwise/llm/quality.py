@@ -101,12 +101,12 @@ def fit_quality_model(
     """
     labelled = with_labels(ids_and_texts(documents), labels)
     drawn = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
+    # Only twice the share that is needed is measured, so neither that nor the final sort grows with the labels.
+    share = min(2 * max_training_rows / max(labelled.count(), 1), 1.0)
+    likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share)
     columns = ", ".join(f"{name} double" for name in FEATURES)
-    examples = staged(map_texts(drawn, lambda texts: list(document_features(texts).T), columns))
-    # Twice the share that is needed is let through, so that the final sort does not gather rows from every task.
-    share = min(2 * max_training_rows / max(examples.count(), 1), 1.0)
-    likely = examples.where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    sample = likely.orderBy("draw").limit(max_training_rows).toArrow()
+    examples = staged(map_texts(likely, lambda texts: list(document_features(texts).T), columns))
+    sample = examples.orderBy("draw").limit(max_training_rows).toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return fit_forest(features, sample["label"].to_numpy(), settings)
 

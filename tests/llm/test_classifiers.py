@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,8 @@ from monthwise.llm.corpus import in_fold, read_documents
 from monthwise.llm.quality import FEATURES, document_features, fit_quality_model, score_quality
 from monthwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from monthwise.sources.inputs import table_path
-from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, labels_of
+from tests.llm import slow
+from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, huge_text, labels_of
 from tests.support.compare import assert_rows
 
 JOBS = [(jobs.toxicity_scores, "toxic", jobs.TOXICITY_HOLDOUT), (jobs.quality_scores, "quality", jobs.QUALITY_HOLDOUT)]
@@ -68,17 +70,25 @@ def test_flattened_trees_learn_an_interaction_and_agree_with_a_plain_descent():
     forest = fit_forest(features[:3000], labels[:3000], Boosting(n_trees=30, depth=3))
     probabilities = forest.probabilities(features[3000:])
     assert ((probabilities > 0.5) == labels[3000:]).mean() > 0.97
-
-    def descend(tree: int, row: np.ndarray, node: int = 1) -> float:
-        if node >= 8:
-            return forest.leaf[tree, node - 8]
-        return descend(tree, row, 2 * node + int(row[forest.feature[tree, node]] > forest.threshold[tree, node]))
-
     for index in random.Random(0).sample(range(3000), 20):
-        log_odds = forest.base + sum(descend(tree, features[3000 + index]) for tree in range(30))
+        log_odds = slow.forest_log_odds(forest, features[3000 + index])
         assert probabilities[index] == pytest.approx(sigmoid(log_odds))
 
 
+def test_quality_scores_are_those_of_plain_statistics_and_descents(spark, small_data, tmp_path):
+    documents, labels = (pd.read_parquet(table_path(small_data, name)) for name in ("documents", "labels"))
+    documents.loc[0, "text"] = huge_text(0)
+    for name, table in (("documents", documents), ("labels", labels)):
+        table.to_parquet(table_path(tmp_path, name))
+    # Equally good splits are told apart by rounding, so the trees must see the rows in the same order.
+    in_order = read_documents(spark, str(tmp_path)).orderBy(F.xxhash64("doc_id", "text")).toPandas()
+    described = in_order.assign(features=in_order.text.map(slow.document_features))
+    learnt = described[[zlib.crc32(b"%d" % doc_id) % 5 != 0 for doc_id in described.doc_id]].merge(labels)
+    forest = fit_forest(np.array(list(learnt.features)), learnt.quality.to_numpy())
+    expected = [(row.doc_id, sigmoid(slow.forest_log_odds(forest, row.features))) for row in described.itertuples()]
+    assert_rows(jobs.quality_scores(spark, str(tmp_path)).select("doc_id", "score"), expected)
+
+
 def test_document_statistics_by_hand():
     empty, found, _ = document_features(pa.array(["", "Go go go.\nGo go go.\n#é 1", "1 1"]))
     assert not empty.any()
