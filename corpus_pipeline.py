@@ -15,10 +15,14 @@ from monthwise.llm.language import keep_languages
 from monthwise.llm.shuffles import staged
 from monthwise.llm.simhash import drop_near_duplicates
 
+# The session setting that names the languages to keep, such as `en,de`. Unset, any language of the corpus will do.
+LANGUAGES_SETTING = "spark.monthwise.languages"
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those that are not clearly in one of the corpus's languages."""
-    return keep_languages(docs, jobs.training_language_model(docs))
+    """Drop texts that are null or have no letter, and those that are not clearly in one of the wanted languages."""
+    wanted = spark.conf.get(LANGUAGES_SETTING, "").replace(",", " ").split()
+    return keep_languages(docs, jobs.training_language_model(docs), wanted or None)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
