@@ -52,6 +52,7 @@ class Mix:
     put in an order drawn from `seed`, and taken until the source is as near its target as that order allows:
     within half a document. Reruns agree under any partitioning.
 
+    A text of any length is counted and taken whole, so a very long one can leave its source that far off target.
     A null text has no words, and null is a source like any other. A source without words gives nothing. Wholly
     repeated rows are taken alike. An empty table gives an empty mix. Only `doc_id`, `text` and `source` are read.
     """
