@@ -132,6 +132,8 @@ def tokenize(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             ids, bounds = encoder.value.encode(chunk["text"])
+            # Arrow would hold on to the room of every outgrown list of words, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
             ids, bounds = np.insert(ids, bounds[1:], end_id).astype(id_type), bounds + np.arange(len(bounds))
             n_pieces = -(-np.diff(bounds) // piece_length)
             document, piece = np.repeat(np.arange(chunk.num_rows), n_pieces), ranges(0, n_pieces)
