@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -13,6 +13,8 @@ def test_keyword_parameters_become_typed_options():
     assert parse(["foreign_share_backfill", "in", "--run-dates", "2024-01-15"]).run_dates == [date(2024, 1, 15)]
     assert parse(["scan_xlsx_range", "in", "--sheet", "2"]).sheet == 2
     assert parse(["bundle_refresh", "in", "--as-of", "2024-01-15", "--no-resume"]).resume is False
+    fetched = parse(["redownload_refresh", "in", "--as-of", "2024-01-15", "--fetched-at", "2024-01-15T06:30"])
+    assert fetched.fetched_at == datetime(2024, 1, 15, 6, 30)
 
 
 def test_the_run_date_must_be_given(capsys):
