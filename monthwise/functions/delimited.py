@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BEFORE_HEADER = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+"
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_QUOTED = f'"{_INSIDE_QUOTES}"?'
+INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{INSIDE_QUOTES}"?'
 
 # A quote opens a quoted field only at the start of a field. Anywhere else it is just a character.
 CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
@@ -27,7 +27,7 @@ _CSV_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 def unquoted(raw_field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes inside them made single."""
     quote = F.lit('"')
-    inside = F.regexp_extract(raw_field, rf'\A"({_INSIDE_QUOTES})', 1)
+    inside = F.regexp_extract(raw_field, rf'\A"({INSIDE_QUOTES})', 1)
     after = F.regexp_replace(raw_field, rf"\A{_QUOTED}", "")
     # Nearly all quoted fields have just their two quotes, and get by without a pattern.
     return (
@@ -80,6 +80,6 @@ def csv_raw_fields(record: Column) -> Column:
 
 def csv_header_names(record: str) -> list[str]:
     """What the fields of one record say, by the same patterns, for a task that has the text in hand."""
-    enclosed = re.compile(rf'\A"({_INSIDE_QUOTES})"?')
+    enclosed = re.compile(rf'\A"({INSIDE_QUOTES})"?')
     raw = re.findall(_CSV_FIELD, "," + record)
     return [enclosed.sub(lambda quoted: quoted[1].replace('""', '"'), field) for field in raw]

@@ -6,11 +6,10 @@ those of small ones where they are.
 """
 
 import io
-import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
-from typing import IO, TextIO
+from typing import IO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,33 +19,20 @@ from monthwise.functions.numbers import parse_plain_number
 from monthwise.operators.columns import with_computed_once
 from monthwise.operators.skew import spread, spread_wanted
 from monthwise.sources.containers import map_containers, read_to_end
+from monthwise.sources.records import RecordStream
 
 OBSERVATION_COLUMNS = ("ref_area", "time_period", "obs_value")
 BLOCK_CHARACTERS = 2**20
 
 _BLOCKS_IN_MEMORY = 32
-_RECORD = re.compile(delimited.CSV_RECORD)
-_WHOLE_RECORDS = re.compile(rf"(?:(?:{delimited.CSV_RECORD})?\r?\n)*+")
-
-
-def _cut_between_records(text: TextIO, size: int) -> Iterator[str]:
-    pending = ""
-    while piece := text.read(max(size, len(pending))):
-        if end := _WHOLE_RECORDS.match(pending).end():
-            yield pending[:end]
-        pending = pending[end:] + piece
-    yield pending
 
 
 def _entry_blocks(entry: IO[bytes], columns: Sequence[str], size: int) -> Iterator[dict]:
     """The text below an entry's header and where in a record the columns are, or nothing if it lacks one."""
     with io.TextIOWrapper(entry, encoding="utf-8-sig", errors="replace", newline="") as text:
-        blocks = _cut_between_records(text, size)
-        header = next(filter(None, map(_RECORD.search, blocks)), None)
-        names = delimited.csv_header_names(header[0].lower()) if header else []
-        if set(columns) <= set(names):
-            layout = {"n_fields": len(names), "positions": [names.index(name) for name in columns]}
-            yield from ({**layout, "text": block} for block in chain([header.string[header.end() :]], blocks))
+        records = RecordStream(text, size)
+        if layout := records.layout(columns):
+            yield from ({**layout._asdict(), "text": block} for block in records.blocks(layout))
         read_to_end(entry)
 
 
