@@ -1,14 +1,16 @@
-"""The monthly step for what is fetched anew from known addresses: land it, and republish what rests on it."""
+"""The monthly step for what is fetched anew from known addresses: land it, republish, and see what has changed."""
 
 from datetime import date, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from monthwise.plans.bundle import bundle_figures, publish_tables, side_by_side
 from monthwise.plans.publish import INDICATORS, Inputs
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, load
-from monthwise.sources.landing import land_documents, land_pages
+from monthwise.sources.landing import file_versions, land_documents, land_pages, page_versions
 from monthwise.sources.origins import DOWNLOADED_INPUTS, LOOKUP_INPUTS
 from monthwise.storage.bundles import BundleStore
 from monthwise.storage.folders import Folder
@@ -51,3 +53,34 @@ def redownload_refresh(
     inputs = Inputs(spark, standing | newest, ReportingWindow(as_of))
     tables = {name: INDICATORS[name].rows_to_save(inputs) for name in DOWNLOAD_INDICATORS}
     return bundle_figures(publish_tables(BundleStore(folder / "download_indicators"), as_of, tables), tables)
+
+
+def _with_changes(versions: DataFrame, subject: str) -> DataFrame:
+    """Compare each version with the last one that arrived. A subject has one per fetch, which bounds the window."""
+    in_order = Window.partitionBy(subject).orderBy("fetched_at", "path")
+    digest, earlier = F.col("sha256"), F.last("sha256", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    change = (
+        F.when(digest.isNull(), "failed")
+        .when(earlier.isNull(), "new")
+        .when(digest == earlier, "unchanged")
+        .otherwise("changed")
+    )
+    compared = versions.withColumns({"change": change, "is_current": F.lead("path").over(in_order).isNull()})
+    last_change = F.max(F.when(F.col("change").isin("new", "changed"), F.col("fetched_at"))).over(in_order)
+    return compared.withColumn("content_since", F.when(digest.isNotNull(), last_change))
+
+
+@job
+def download_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every fetch of every page, workbook and archive in a folder of downloads, and whether it brought anything new.
+
+    Runs publish from the rows with `is_current`. Among those, the `change` `failed` marks figures that have dropped
+    out, and an old `content_since` a source that still answers but is no longer updated. Other fetches are `new`, or
+    `changed` or `unchanged` against the last that did not fail. Files are hashed where they are read, not shuffled.
+    """
+    downloads = Folder(spark, source)
+    histories = {"link_pages": _with_changes(page_versions(downloads / "link_pages"), "area_id")}
+    for name in ("workbooks", "rate_archives"):
+        histories[name] = _with_changes(file_versions(downloads / name), "url")
+    named = (rows.select(F.lit(name).alias("input"), "*").drop("path") for name, rows in histories.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
