@@ -22,9 +22,9 @@ def _from_sortable_bits(bits: Column) -> Column:
     return F.reflect(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), _flip_negatives(bits)).cast("double")
 
 
-def _buckets(counts: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
+def _buckets(values: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
     """Row counts by the value's leading bits."""
-    return counts.groupBy(*keys, F.shiftright("value", shift).alias("bucket")).agg(F.sum("n").alias("n"))
+    return values.groupBy(*keys, F.shiftright("value", shift).alias("bucket")).agg(F.count("*").alias("n"))
 
 
 def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,22 +38,20 @@ def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Distribution:
-    """How often each value of an integer or double column occurs per group, ignoring nulls, written down once.
+    """The non-null values of an integer or double column per group, written down once where they lie.
 
-    Keys must not be null, and there must be few groups, such as a window's months by sex: two rows for each are
-    broadcast.
+    Only counts by bucket are ever shuffled. Keys must not be null, and there must be few groups, such as a window's
+    months by sex: two rows for each are broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], column: str):
         self.keys, self._is_double = keys, dict(rows.dtypes)[column] == "double"
         value = _as_sortable_bits(F.col(column)) if self._is_double else F.col(column).cast("bigint")
-        values = rows.where(F.col(column).isNotNull()).select(*keys, value.alias("value"))
-        self._counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+        self._values = materialize(rows.where(F.col(column).isNotNull()).select(*keys, value.alias("value")))
 
     def n_positive(self) -> DataFrame:
         """`(keys, n_positive)`."""
-        positive = F.when(F.col("value") > 0, F.col("n")).otherwise(0)
-        return self._counts.groupBy(*self.keys).agg(F.sum(positive).alias("n_positive"))
+        return self._values.groupBy(*self.keys).agg(F.count_if(F.col("value") > 0).alias("n_positive"))
 
     def median(self) -> DataFrame:
         """`(keys, n_values, median)`.
@@ -61,19 +59,19 @@ class Distribution:
         The two middle values are found 16 bits at a time, most significant first. Each pass counts rows by bucket
         and follows the bucket in which the middle rank falls, so no window ever holds more than 65,536 rows.
         """
-        counts, keys = self._counts, self.keys
-        widest = counts.agg(F.max(F.greatest("value", F.bitwise_not("value")))).first()[0] or 0
+        values, keys = self._values, self.keys
+        widest = values.agg(F.max(F.greatest("value", F.bitwise_not("value")))).first()[0] or 0
         top_shift, *lower_shifts = reversed(range(0, widest.bit_length() + 1, _BITS_PER_PASS))
 
         middle_ranks = F.array(*[F.shiftright(F.col("n_values") + step, 1) for step in (1, 2)])
         wanted = _narrow(
-            _buckets(counts, keys, top_shift)
+            _buckets(values, keys, top_shift)
             .withColumn("n_values", F.sum("n").over(Window.partitionBy(*keys)))
             .select("*", F.posexplode(middle_ranks).alias("side", "rank")),
             keys,
         )
         for shift in lower_shifts:
-            prefixed = counts.withColumn("prefix", F.shiftright("value", shift + _BITS_PER_PASS))
+            prefixed = values.withColumn("prefix", F.shiftright("value", shift + _BITS_PER_PASS))
             inside = prefixed.join(F.broadcast(wanted), [*keys, "prefix"])
             wanted = _narrow(_buckets(inside, [*keys, "n_values", "side", "rank"], shift), keys)
         middles = wanted.withColumn("prefix", _from_sortable_bits(F.col("prefix"))) if self._is_double else wanted
