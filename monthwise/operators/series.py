@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_index, months_from, months_of
+from monthwise.functions.dates import months_from, months_of
 from monthwise.window import MonthSpan
 
 MONTHS_PER_YEAR = 12
@@ -38,8 +38,13 @@ def rows_earlier(column: str, keys: Sequence[str], rows: int = MONTHS_PER_YEAR)
 
 
 def months_earlier(column: str, keys: Sequence[str], months: int = MONTHS_PER_YEAR) -> Column:
-    """The column's value exactly a number of calendar months earlier. Null if the series lacks that month."""
-    return F.first(column).over(Window.partitionBy(*keys).orderBy(month_index("date")).rangeBetween(-months, -months))
+    """The column's value exactly a number of calendar months earlier. Null if the series lacks that month.
+
+    Only SQL can give a frame in months. With that, this shares one sort with every other window `in_date_order`.
+    """
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    back = f"INTERVAL {months} MONTHS PRECEDING"
+    return F.expr(f"first({column}) OVER ({partition} ORDER BY date RANGE BETWEEN {back} AND {back})")
 
 
 def rebase(series: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:

@@ -52,6 +52,7 @@ DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
 # The label fields that are read. Any others only count towards a line's length.
 _LABELS = ("period_code", "year", "month_name", "sex")
+_MONTH_PARSERS = {("period_code",): parse_period_code, ("year", "month_name"): parse_named_month}
 
 
 def layout_of_feed() -> Column:
@@ -93,12 +94,18 @@ def current_files(files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) ->
     )
 
 
-def feed_lines(sound_files: DataFrame) -> DataFrame:
+def feed_lines(sound_files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
     """One row per non-empty data line, with the file's other columns and its feed's layout.
 
     Adds `line_no`, `line_text`, the raw `fields`, `fits` (their count is right), the text of each label field
-    (null in feeds without it) and `date` (null if the line names no valid month).
+    (null in feeds without it) and `date` (null if the line names no valid month). If the files are of some `feeds`
+    only, naming those keeps the parsing of all others' fields out of the plan.
     """
+    present = {label for feed in feeds for label in LAYOUTS[feed].labels}
+
+    def label_text(label: str) -> Column:
+        return delimited.field_text(F.get("fields", f"{label}_at")) if label in present else F.expr("string(NULL)")
+
     text = F.col("csv_text")
     lines = (
         sound_files.withColumn("layout", layout_of_feed())
@@ -108,12 +115,10 @@ def feed_lines(sound_files: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (csv_text, layout, header_no, offset)", "offset + 1 AS line_no")
     )
     labelled = with_computed_once(lines, fields=delimited.raw_fields(F.col("line_text"))).select(
-        "*",
-        F.expr("size(fields) = n_fields AS fits"),
-        *[delimited.field_text(F.get("fields", f"{label}_at")).alias(label) for label in _LABELS],
+        "*", F.expr("size(fields) = n_fields AS fits"), *[label_text(label).alias(label) for label in _LABELS]
     )
-    month = F.coalesce(parse_period_code(F.col("period_code")), parse_named_month(F.col("year"), F.col("month_name")))
-    return with_computed_once(labelled, date=month)
+    months = [parse(*map(F.col, labels)) for labels, parse in _MONTH_PARSERS.items() if present.issuperset(labels)]
+    return with_computed_once(labelled, date=F.coalesce(*months))
 
 
 def feed_cells(lines: DataFrame) -> DataFrame:
@@ -128,18 +133,20 @@ def feed_cells(lines: DataFrame) -> DataFrame:
     return with_computed_once(cells, value=parse_plain_number(F.col("plain"))).drop("slot", "plain")
 
 
-def file_observations(sound_files: DataFrame, figures: Collection[str] = ("value",)) -> DataFrame:
+def file_observations(
+    sound_files: DataFrame, figures: Collection[str] = ("value",), feeds: Collection[str] = tuple(LAYOUTS)
+) -> DataFrame:
     """What each file says: `measure`, `date` and the cell's `figures` beside its other columns, for both sexes.
 
     Partition the files by one of their columns first, and the lines are never shuffled.
     """
     carried = [name for name in sound_files.columns if name != "csv_text"]
-    lines = feed_lines(sound_files).where(F.col("date").isNotNull() & (F.coalesce("sex", F.lit(TOTAL)) == TOTAL))
+    lines = feed_lines(sound_files, feeds).where(F.col("date").isNotNull() & (F.coalesce("sex", F.lit(TOTAL)) == TOTAL))
     from_last_line = [F.max_by(name, "line_no").alias(name) for name in figures]
     return feed_cells(lines).groupBy(*carried, "measure", "date").agg(*from_last_line)
 
 
 def feed_series(files: DataFrame, feeds: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
     """The current files as one long table `(area_id, measure, date, value, file_id)`, over their whole history."""
-    observations = file_observations(current_files(files, feeds).drop("fetched_at"))
+    observations = file_observations(current_files(files, feeds).drop("fetched_at"), feeds=feeds)
     return observations.select(*SERIES_KEYS, "date", "value", "file_id")

@@ -38,7 +38,7 @@ class Inflation(Stream):
 
     def save_batch(self, files: DataFrame, batch_id: int) -> None:
         newest = current_files(files, ["prices"])
-        changes = indicators.inflation(file_observations(newest), self.window, carried=DOWNLOAD_ORDER)
+        changes = indicators.inflation(file_observations(newest, feeds=["prices"]), self.window, carried=DOWNLOAD_ORDER)
         # A row without a date stands for the file itself, so that one with no usable line replaces its area too.
         self.store.upsert(changes.unionByName(newest.select("area_id", *DOWNLOAD_ORDER), allowMissingColumns=True))
 

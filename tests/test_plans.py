@@ -61,6 +61,15 @@ def test_a_feed_indicator_reads_only_its_feed(plan_of):
     assert "EqualTo(feed,prices)" in plan_of("inflation")
 
 
+def test_a_feed_indicator_parses_only_the_fields_of_its_feed(plan_of):
+    assert "Janúar" in plan_of("overnight_stays")
+    assert "Janúar" not in plan_of("inflation")
+
+
+def test_changes_by_row_and_by_calendar_share_one_window(plan_of):
+    assert plan_of("yoy_change").count("Window [") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [
