@@ -36,6 +36,9 @@ _N_NAME_TABLES = 512
 _CONTROLS = "".join(map(chr, range(128, 160)))
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
+_SCHEME = "[a-zA-Z][a-zA-Z0-9+.-]*+:"
+_ORIGIN_PATH_QUERY = rf"\A((?:{_SCHEME})?+(?://[^/?#]*+)?+)([^?#]*+)([^#]*+)"
+
 
 def _name_tables() -> list[str]:
     """Every HTML5 name and its characters, dealt by checksum into texts of a few each: ` &amp; & &eth; ð`."""
@@ -88,3 +91,38 @@ def anchor_targets(html: Column) -> Column:
 def absolute_url(href: Column, page_url: Column) -> Column:
     """The link itself if it starts with `http`, otherwise the page's origin followed directly by the link."""
     return F.when(href.startswith("http"), href).otherwise(F.concat(F.substring_index(page_url, "/", 3), href))
+
+
+def _origin_path_query(url: Column) -> list[Column]:
+    return [F.regexp_extract(url, _ORIGIN_PATH_QUERY, group) for group in (1, 2, 3)]
+
+
+def _without_dot_segments(url: Column) -> Column:
+    def follow(walked: Column, segment: Column) -> Column:
+        up, down = F.regexp_replace(walked, r"/[^/]*+\z", ""), F.concat(walked, F.lit("/"), segment)
+        return F.when(segment == "..", up).when(segment == ".", walked).otherwise(down)
+
+    origin, path, query = _origin_path_query(url)
+    # A path that ends in a dot segment names a folder, and so gets a closing slash.
+    segments = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(?<![^/])\.\.?\z", "$0/"), "/")
+    has_dots = path.startswith("/") & path.contains("/.")
+    return F.concat(origin, F.when(has_dots, F.aggregate(segments, F.lit(""), follow)).otherwise(path), query)
+
+
+def resolved_url(href: Column, page_url: Column) -> Column:
+    """The address that a link stands for by RFC 3986, without its outer white space and its fragment.
+
+    Unlike `absolute_url`, this follows `file`, `./file`, `../file`, `//host/file` and `?query` from the page's address.
+    """
+    link = F.substring_index(F.btrim(href, F.lit(" \t\n\f\r")), "#", 1)
+    origin, path, query = _origin_path_query(page_url)
+    inherited = (
+        F.when(link.rlike(rf"\A{_SCHEME}"), "")
+        .when(link.startswith("//"), F.substring_index(origin, "//", 1))
+        .when(link.startswith("/"), origin)
+        .when(link.startswith("?"), F.concat(origin, path))
+        .when(link == "", F.concat(origin, path, query))
+        .otherwise(F.concat(origin, F.regexp_extract(path, r"(?s)\A(.*)/", 1), F.lit("/")))
+    )
+    # As an array's only element, the address is put together once instead of at each of its many uses.
+    return F.transform(F.array(F.concat(inherited, link)), _without_dot_segments)[0]

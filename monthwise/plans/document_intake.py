@@ -14,7 +14,7 @@ from monthwise.sources.archives import archive_observations, archive_sizes
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.pages import first_links, page_links
 from monthwise.sources.rates import POLICY_RATE_DATASET
-from monthwise.sources.unemployed import CELLS, FIRST_MONTH, SHEET, linked_workbooks
+from monthwise.sources.unemployed import CELLS, FIRST_MONTH, SHEET, dated_counts, linked_workbooks, usable_workbooks
 from monthwise.sources.workbooks import SheetRange, range_cells, read_ranges
 
 
@@ -56,6 +56,20 @@ def assign_month_sequence(
     ).withColumn("drift_months", months_from("header_date", "date"))
 
 
+@job
+def recovered_register_counts(
+    spark: SparkSession, source: Source, *, sheet: int = SHEET, cells: str = CELLS, first_month: date = FIRST_MONTH
+) -> DataFrame:
+    """Each area's registered unemployed by month, from the first workbook on its page that yields any figures.
+
+    The monthly run follows only the first link, and loses the area's series if that is dead, relative or leads to a
+    broken file. Rows with `is_fallback` are what `bundle_refresh --link-fallback` would publish in its place. They can
+    be of an older edition, which `url` shows. An area without any usable workbook has no rows.
+    """
+    pages, workbooks = load(spark, source, "link_pages"), load(spark, source, "workbooks")
+    return dated_counts(usable_workbooks(pages, workbooks, SheetRange.of(sheet, cells)), first_month, ["is_fallback"])
+
+
 @job
 def scan_flat_archive(spark: SparkSession, source: Source) -> DataFrame:
     """The observations in all zipped CSV archives as one table."""

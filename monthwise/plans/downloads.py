@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from monthwise.plans.bundle import bundle_figures, publish_tables, side_by_side
 from monthwise.plans.publish import INDICATORS, Inputs
 from monthwise.registry import job
+from monthwise.settings import Settings
 from monthwise.sources.inputs import Source, load
-from monthwise.sources.landing import file_versions, land_documents, land_pages, page_versions
+from monthwise.sources.landing import Fetches, file_versions, land_documents, land_pages, page_versions
 from monthwise.sources.origins import DOWNLOADED_INPUTS, LOOKUP_INPUTS
 from monthwise.storage.bundles import BundleStore
 from monthwise.storage.folders import Folder
@@ -36,6 +37,9 @@ def redownload_refresh(
     *,
     fetched_at: datetime,
     as_of: date = DEFAULT_AS_OF,
+    fetched_by: datetime | None = None,
+    skip_failed: bool = Fetches.skip_failed,
+    link_fallback: bool = Settings.link_fallback,
     downloads_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -44,13 +48,17 @@ def redownload_refresh(
     They join the earlier downloads in `downloads_dir`, by default the output's `downloads`, which `bundle_refresh` can
     read too. The last fetch of each counts even if it failed, in whatever order fetches land, so a stopped or old
     run can be repeated. Both tables are published together in `download_indicators`, and their figures returned.
+
+    To recover from a bad fetch, repeat the run with `skip_failed`, which uses the last download that did arrive, with
+    `link_fallback`, which tries a page's further workbooks, or with `fetched_by`, which ignores all fetched later.
     """
     folder = output_folder(spark, output_dir)
     downloads = Folder(spark, downloads_dir) if downloads_dir else folder / "downloads"
     standing = {name: load(spark, source, name) for name in ("feed_files", *LOOKUP_INPUTS)}
     land_fetch(source, downloads, fetched_at)
-    newest = {name: DOWNLOADED_INPUTS[name](downloads / name) for name in REFETCHED_INPUTS}
-    inputs = Inputs(spark, standing | newest, ReportingWindow(as_of))
+    fetches = Fetches(fetched_by, skip_failed)
+    newest = {name: DOWNLOADED_INPUTS[name](downloads / name, fetches=fetches) for name in REFETCHED_INPUTS}
+    inputs = Inputs(spark, standing | newest, ReportingWindow(as_of), Settings(link_fallback=link_fallback))
     tables = {name: INDICATORS[name].rows_to_save(inputs) for name in DOWNLOAD_INDICATORS}
     return bundle_figures(publish_tables(BundleStore(folder / "download_indicators"), as_of, tables), tables)
 

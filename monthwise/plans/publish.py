@@ -15,7 +15,7 @@ from monthwise.sources.feeds import feed_series
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.members import active_records
 from monthwise.sources.rates import rate_observations
-from monthwise.sources.unemployed import linked_workbooks
+from monthwise.sources.unemployed import linked_workbooks, usable_workbooks
 from monthwise.sources.workbooks import SheetRange
 from monthwise.storage.tables import save_table
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
@@ -41,7 +41,8 @@ class Inputs:
     def register_counts(self) -> DataFrame:
         """Each area's registered unemployed as an array, `counts`, that begins in `first_month`."""
         bounds = SheetRange.of(self.settings.sheet, self.settings.cells)
-        linked = linked_workbooks(self.table("link_pages"), self.table("workbooks"), bounds)
+        follow = usable_workbooks if self.settings.link_fallback else linked_workbooks
+        linked = follow(self.table("link_pages"), self.table("workbooks"), bounds)
         return linked.select("area_id", "counts", F.lit(self.settings.first_month).alias("first_month"))
 
     def rate_observations(self) -> DataFrame:

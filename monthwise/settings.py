@@ -17,7 +17,8 @@ class Settings:
     """Who counts as a member and in which segment, where the register's counts are, and whose rates are published.
 
     `age_bounds` are the ages at which a new band begins. `sheet` counts from 1 in tab order, the first row of `cells`
-    holds headers, and `first_month` dates the first figure below them. `countries` are local names.
+    holds headers, and `first_month` dates the first figure below them. `countries` are local names. With
+    `link_fallback`, an area whose first workbook link yields no figures takes the next one that does.
     """
 
     statuses: Sequence[str] = ACTIVE_STATUSES
@@ -28,6 +29,7 @@ class Settings:
     first_month: date = FIRST_MONTH
     dataset_id: str = POLICY_RATE_DATASET
     countries: Sequence[str] = RATE_COUNTRIES
+    link_fallback: bool = False
 
     def __post_init__(self):
         SheetRange.of(self.sheet, self.cells)

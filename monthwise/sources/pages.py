@@ -1,9 +1,9 @@
-"""Download pages: their links, and the workbook that each points to. Both are per-row, so neither shuffles."""
+"""Download pages: their links, and the workbooks that each points to. All is per-row, so nothing shuffles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.links import absolute_url, anchor_targets
+from monthwise.functions.links import absolute_url, anchor_targets, resolved_url
 from monthwise.operators.columns import with_computed_once
 
 WORKBOOK_SUFFIX = ".xlsx"
@@ -28,3 +28,15 @@ def first_links(pages: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
             absolute_url(first, F.col("url")).alias("url"),
         )
     )
+
+
+def link_choices(pages: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
+    """`(area_id, choice, url)`: the different addresses of a page's links with this ending, in order of preference.
+
+    Choice 0 is the address that `first_links` gives. All links follow in document order, each as its `resolved_url`.
+    """
+    matches = F.filter(anchor_targets(F.col("html")), lambda href: href.endswith(suffix))
+    resolved = F.transform("matches", lambda href: resolved_url(href, F.col("url")))
+    in_order = F.array_distinct(F.array_prepend(resolved, absolute_url(F.get("matches", 0), F.col("url"))))
+    choices = with_computed_once(pages, matches=matches).select("area_id", F.posexplode(in_order))
+    return choices.toDF("area_id", "choice", "url").dropna(subset="url")

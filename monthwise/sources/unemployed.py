@@ -1,5 +1,6 @@
 """The labour office's count of registered unemployed, found through each area's download page."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators.series import date_by_position
 from monthwise.operators.skew import salted_lookup, spread_wanted
-from monthwise.sources.pages import first_links
+from monthwise.sources.pages import first_links, link_choices
 from monthwise.sources.workbooks import SheetRange, read_ranges
 from monthwise.storage.scratch import materialize
 
@@ -24,10 +25,10 @@ def workbook_counts(workbooks: DataFrame, bounds: SheetRange = COUNTS_RANGE) ->
     return ranges.select("url", "readable", F.col("cells.value").alias("counts"))
 
 
-def dated_counts(paired: DataFrame) -> DataFrame:
-    """`(area_id, date, n_registered, url)` from pages paired with their `workbook_counts`."""
-    return date_by_position(paired, "counts", FIRST_MONTH).select(
-        "area_id", "date", F.col("item").alias("n_registered"), "url"
+def dated_counts(paired: DataFrame, first_month: date = FIRST_MONTH, carried: Sequence[str] = ()) -> DataFrame:
+    """`(area_id, date, n_registered, url)` and any `carried` columns, from pages with their `workbook_counts`."""
+    return date_by_position(paired, "counts", first_month).select(
+        "area_id", "date", F.col("item").alias("n_registered"), "url", *carried
     )
 
 
@@ -41,6 +42,25 @@ def linked_workbooks(pages: DataFrame, workbooks: DataFrame, bounds: SheetRange
     return salted_lookup(links, counts, "url", salt_by="area_id")
 
 
+def _first_with_figures(choices: DataFrame, workbooks: DataFrame, bounds: SheetRange) -> DataFrame:
+    counts = workbook_counts(spread_wanted(workbooks, choices, "url"), bounds)
+    found = salted_lookup(choices, counts, "url", salt_by="area_id").where(F.size("counts") > 0)
+    return found.groupBy("area_id").agg(F.min(F.struct("choice", "url", "counts")).alias("best"))
+
+
+def usable_workbooks(pages: DataFrame, workbooks: DataFrame, bounds: SheetRange = COUNTS_RANGE) -> DataFrame:
+    """`(area_id, url, counts, is_fallback)` of the first of each page's `link_choices` that yields any figures.
+
+    Wherever `linked_workbooks` has figures, these are the same. Only the other areas' further workbooks are opened,
+    so pages that list years of old editions cost nothing extra while their first link works.
+    """
+    choices = materialize(link_choices(pages))
+    usual = materialize(_first_with_figures(choices.where("choice = 0"), workbooks, bounds))
+    further = materialize(choices.where("choice > 0").join(usual, "area_id", "left_anti"))
+    found = usual.union(_first_with_figures(further, workbooks, bounds))
+    return found.selectExpr("area_id", "best.url", "best.counts", "best.choice > 0 AS is_fallback")
+
+
 def registered_unemployed(pages: DataFrame, workbooks: DataFrame) -> DataFrame:
     """`(area_id, date, n_registered, url)` for the areas whose page leads to a readable workbook."""
     return dated_counts(linked_workbooks(pages, workbooks))

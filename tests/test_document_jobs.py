@@ -6,6 +6,7 @@ from contextlib import suppress
 from datetime import date, datetime
 from itertools import pairwise
 from statistics import fmean, linear_regression
+from urllib.parse import urljoin
 
 import pytest
 
@@ -167,6 +168,16 @@ def test_assign_month_sequence(check, cells):
     check(document_intake.assign_month_sequence, expected)
 
 
+def test_recovered_register_counts(check, table, chosen, cells):
+    expected = []
+    for area, page, html in table("link_pages"):
+        further = [urljoin(page, href) for href in slow_documents.links(html) if href.endswith(".xlsx")]
+        url = next(filter(cells.get, [chosen[area], *further]), None)
+        expected += [(area, day, cell[-1], url, url != chosen[area]) for day, cell in cells.get(url, {}).items()]
+    assert {row[-1] for row in expected} == {False, True}
+    check(document_intake.recovered_register_counts, expected)
+
+
 def test_scan_flat_archive(check, observations):
     check(document_intake.scan_flat_archive, [(url, *row) for url, rows in observations.items() for row in rows])
 
