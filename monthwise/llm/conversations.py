@@ -19,7 +19,7 @@ from monthwise.llm.corpus import WORD, whole_text
 from monthwise.llm.shuffles import numbered, salted_join, staged
 from monthwise.operators.skew import fits_in_broadcast, shuffle_width
 
-BLOCK_TURNS = 256
+BLOCK_TURNS, BLOCK_BYTES = 256, 2**25
 FAULTS = ("blank", "duplicate", "truncated")
 LEGAL_PAIRS = ("su", "ua", "au")
 
@@ -120,11 +120,14 @@ def _ends(parts: DataFrame, fan_in: int) -> DataFrame:
 
 
 def _cut_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
-    """Rows are numbered before they are sorted, so that even identical ones can be spread over the slices."""
+    """Cut each conversation every `span` turns.
+
+    Rows are numbered before they are sorted, so that even identical ones can be spread over the slices.
+    """
     order = "key", _order(), "row"
-    keyed = numbered(rows.select(F.struct("conv_id").alias("key"), "turn", "role", "text"))
+    keyed = numbered(rows.select(F.struct("conv_id", "span").alias("key"), "turn", "role", "text"))
     in_order = numbered(keyed.repartitionByRange(shuffle_width(rows), *order).sortWithinPartitions(*order))
-    block = "key", F.expr(f"row DIV {block_turns}").alias("part")
+    block = "key", F.expr("row DIV key.span").alias("part")
 
     firsts = in_order.groupBy("key", "role", F.sha2("text", 256)).agg(F.min("row").alias("row"))
     turns = F.sort_array(F.collect_list(F.struct("row", "turn", "role", "text")))
@@ -142,18 +145,25 @@ def _cut_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
     return settled.select("key.conv_id", "turns", "entry", "exit", "previous", "part", F.lit(False).alias("is_whole"))
 
 
-def _blocks(rows: DataFrame, block_turns: int) -> DataFrame:
-    long = staged(rows.groupBy("conv_id").count().where(F.col("count") > block_turns))
+def _long_conversations(rows: DataFrame, block_turns: int, block_bytes: int) -> DataFrame:
+    """`(conv_id, span)` of those with more turns than the `span` that is sure to fit in a block."""
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.max(F.octet_length("text")).alias("longest"))
+    span = F.expr(f"greatest(least({block_bytes} DIV greatest(longest, 1), {block_turns}), 1)")
+    return staged(sizes.where(F.col("n_turns") > span).select("conv_id", span.alias("span")))
+
+
+def _blocks(rows: DataFrame, block_turns: int, block_bytes: int) -> DataFrame:
+    long = _long_conversations(rows, block_turns, block_bytes)
     if long.isEmpty():
         return _whole_blocks(rows)
     # Inside a struct, a null id joins like any other.
     key = F.struct("conv_id").alias("key")
-    keyed, lookup = rows.select("*", key), long.select(key, "count")
+    keyed, lookup = rows.select("*", key), long.select(key, "span")
     if fits_in_broadcast(long):
         marked = keyed.join(F.broadcast(lookup), "key", "left")
     else:
         marked = staged(salted_join(numbered(keyed), lookup, "key", "row"))
-    short_rows, long_rows = (marked.where(test("count")).select(*rows.columns) for test in (F.isnull, F.isnotnull))
+    short_rows, long_rows = marked.where("span IS NULL").select(*rows.columns), marked.where("span IS NOT NULL")
     return _whole_blocks(short_rows).unionByName(_cut_blocks(long_rows, block_turns))
 
 
@@ -163,7 +173,9 @@ def _over_neighbours(measure: Callable[[Column, Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + F.coalesce(value, F.lit(0)))
 
 
-def repair_conversations(turns: DataFrame, *, block_turns: int = BLOCK_TURNS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, *, block_turns: int = BLOCK_TURNS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Repair every conversation in a table of `(conv_id, turn, role, text)`. No other column is read.
 
     A turn's first fault counts: it is blank, or a duplicate of an earlier one's role and text, or truncated because it
@@ -176,6 +188,9 @@ def repair_conversations(turns: DataFrame, *, block_turns: int = BLOCK_TURNS) ->
     that may not follow the one before), the edits' `cost` and `audit`, and the repaired `turns` as
     `(turn, role, text)`, where an inserted one has no number.
 
+    A conversation is also cut if as many turns of its longest text would exceed `block_bytes`. No row therefore holds
+    more text than that, unless it is a single turn. Neither size has any effect on the repair.
+
     Turns go by number, nulls first, and equal numbers by role and then text (its first 64 characters, then its hash),
     so a repeated row is a duplicate. A null role or text is empty, texts of any length count whole, and the turns
     without a `conv_id` are one conversation. An empty table gives no rows.
@@ -198,7 +213,7 @@ def repair_conversations(turns: DataFrame, *, block_turns: int = BLOCK_TURNS) ->
         return F.struct(turn.turn.alias("turn"), role.alias("role"), text.alias("text"))
 
     texts = (whole_text(name).alias(name) for name in ("role", "text"))
-    blocks = _blocks(turns.select("conv_id", F.col("turn").cast("long"), *texts), block_turns)
+    blocks = _blocks(turns.select("conv_id", F.col("turn").cast("long"), *texts), block_turns, block_bytes)
     edits = _per_row(lambda: cache(role_edits.best_edits), _EDITS, _codes(), "entry", "exit")
     return blocks.withColumns({"heads": _heads(), "edits": edits}).select(
         "conv_id",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from monthwise.llm import jobs
 from monthwise.llm.conversations import repair_conversations
 from monthwise.llm.role_edits import START, as_one_step, best_edits, best_states, steps_of
+from monthwise.llm.shuffles import staged
 from monthwise.sources.inputs import table_path
 from tests.llm import slow
 from tests.llm.build import CLASHING, huge_text
@@ -104,5 +105,17 @@ def test_a_conversation_with_most_rows_and_one_row_repeated_is_never_gathered(sp
     assert joined(found) == slow.conversation_repairs(rows)
 
 
+def test_a_few_turns_of_long_texts_are_never_gathered(spark):
+    wordy = [(0, n, role, text and text * (1 + n % 2 * 100)) for n, (*_, role, text) in enumerate(random_turns(0, 40))]
+    oversized = [(2, 0, "user", "x" * 5000), (2, 1, "user", "y" * 5000), (3, 0, "user", "z" * 5000)]
+    rows = [*wordy, *random_turns(1, 40), *oversized]
+    found = staged(repair_conversations(chat_log(spark, rows), block_bytes=1000))
+    parts = found.collect()
+    assert {(part.conv_id, part.is_whole) for part in parts} == {(0, False), (1, True), (2, False), (3, True)}
+    for part in parts:
+        assert sum(len(turn.text) for turn in part.turns) <= 1000 or len(part.audit.replace("I", "")) == 1
+    assert joined(found) == slow.conversation_repairs(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repair_conversations(chat_log(spark, [])).collect() == []
