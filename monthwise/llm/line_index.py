@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import bounds_of, chunks, owners
 from monthwise.llm.corpus import ids_and_texts
 from monthwise.llm.perfect_hash import PerfectHash
 from monthwise.llm.shuffles import staged
+from monthwise.storage.folders import Folder
+from monthwise.storage.tables import SavedTable
 
 SHARD_LINES = 2**16
 MAX_SHARDS = 2**20
@@ -106,6 +108,17 @@ class LineIndex:
         """The measured size of all arrays."""
         return self.shards.agg(F.sum(sum(map(F.length, self.shards.drop("shard").columns)))).first()[0] or 0
 
+    def save(self, path: str) -> None:
+        """Keep the index, in place of any earlier one there, so that later documents can be cleaned against it."""
+        table = SavedTable(Folder(self.shards.sparkSession, path))
+        table.replace(self.shards, n_shards=self.n_shards, min_length=self.min_length, min_documents=self.min_documents)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LineIndex":
+        """The index that was last saved in a folder."""
+        table = SavedTable(Folder(spark, path))
+        return cls(table.read(), **table.properties())
+
 
 def shard_of(n_shards: int) -> Column:
     """The `shard` of the line whose hash begins with `high`."""

@@ -101,3 +101,13 @@ def build_index(documents: DataFrame, *, shard_bytes: int = SHARD_BYTES) -> Data
                 yield pa.record_batch({"shard": np.full(len(lists["term"]), shard), **lists})
 
     return staged(documents.select(F.col("doc_id").cast("long"), searchable_text()).mapInArrow(invert, _COLUMNS))
+
+
+def new_shards(index: DataFrame, documents: DataFrame, *, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The rows that add further documents to an index, to be appended to its table. Nothing indexed is rewritten.
+
+    Searches sum their statistics over all shards, so they then rank as if everything had been indexed at once. Two
+    results of `build_index` must not be put together instead, because they number their shards alike.
+    """
+    (first_free,) = index.agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()
+    return build_index(documents, shard_bytes=shard_bytes).withColumn("shard", F.col("shard") + first_free)

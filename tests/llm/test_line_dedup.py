@@ -5,7 +5,7 @@ import pytest
 
 from monthwise.llm import jobs
 from monthwise.llm.line_dedup import deduplicate_lines, remove_shared_lines
-from monthwise.llm.line_index import LineShard, build_line_index
+from monthwise.llm.line_index import LineIndex, LineShard, build_line_index
 from monthwise.llm.perfect_hash import PerfectHash
 from monthwise.llm.plain_sql import SHARED_LINE_REMOVAL
 from tests.llm import slow
@@ -72,6 +72,14 @@ def test_without_a_repeated_line_all_texts_stay(spark, rows, max_bytes):
     assert_rows(found, [(row[0], 1, [], row[1] or "") for row in rows])
 
 
+def test_later_documents_are_cleaned_against_a_saved_index(spark, folder):
+    known = [document(n, f"footer number {n % 6}\nonly on page {n}") for n in range(30)]
+    build_line_index(corpus(spark, known), min_length=10, shard_lines=2).save(folder.path)
+    later = corpus(spark, [document(100 + n, f"only on page {n}\nFOOTER number {n}\nnever seen") for n in range(7)])
+    found = remove_shared_lines(later, LineIndex.load(spark, folder.path)).select("doc_id", "dropped_lines")
+    assert_rows(found, [(100 + n, [1] if n < 6 else []) for n in range(7)])
+
+
 def test_an_index_cannot_be_asked_about_lines_that_it_left_out(spark):
     with pytest.raises(ValueError, match="2 documents or more"):
         remove_shared_lines(corpus(spark, []), build_line_index(corpus(spark, [])), min_documents=1)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from monthwise.llm import jobs
 from monthwise.llm.accumulators import QueryTerm, surviving_scores, top_scores
 from monthwise.llm.plain_sql import BENCHMARK_MATCHES
-from monthwise.llm.postings import build_index
+from monthwise.llm.postings import build_index, new_shards
 from monthwise.llm.search import search
 from tests.llm import slow
-from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, document, huge_text
+from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, document, huge_text, prose
 from tests.support.compare import assert_matches_sql, assert_rows
 
 CLASHES = ("doc_id", "rank", "term", "terms", "block", "shard")
@@ -71,6 +71,15 @@ def test_odd_repeated_and_huge_rows_are_found_and_asked_for(spark):
     assert_rows(found, slow_search(rows, queries, 4))
 
 
+def test_a_saved_index_that_grew_ranks_like_one_built_at_once(spark, folder):
+    rows = [document(n, prose(n, 5 + n % 20, letters="ab")) for n in range(90)]
+    path, queries = (folder / "index").path, rows[::10]
+    build_index(corpus(spark, [])).write.parquet(path)
+    for delivery in (rows[1::2], rows[::2]):
+        new_shards(spark.read.parquet(path), corpus(spark, delivery)).write.parquet(path, mode="append")
+    assert_rows(search(spark.read.parquet(path), as_queries(spark, queries), k=5), slow_search(rows, queries, 5))
+
+
 @pytest.mark.parametrize(("rows", "queries"), [([], UNKEYED_DOCUMENTS), (UNKEYED_DOCUMENTS, [])])
 def test_an_empty_side_finds_nothing(spark, rows, queries):
     assert search(build_index(corpus(spark, rows)), as_queries(spark, queries)).collect() == []
