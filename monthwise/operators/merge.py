@@ -6,10 +6,11 @@ its own new rows are written.
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.operators.skew import narrowed_to, shuffle_width
+from monthwise.operators.skew import narrowed_to, shuffle_width, shuffles_sized_for
 from monthwise.storage.folders import Folder
 from monthwise.storage.scratch import cached
 from monthwise.storage.tables import SavedTable, partitions_of
@@ -29,13 +30,16 @@ def insert_new(table: SavedTable, rows: DataFrame, **stamps) -> set[str]:
     """
     stamped = {name: F.lit(value) for name, value in stamps.items()}
     if not table.exists():
-        table.replace(rows.distinct().withColumns(stamped))
+        with shuffles_sized_for(rows):
+            table.replace(rows.distinct().withColumns(stamped))
         return table.partitions()
-    with cached(rows.distinct()) as load:
+    # A load can be as large as the table, so it is kept off the heap.
+    with cached(rows, StorageLevel.DISK_ONLY) as load:
         touched = partitions_of(load, table.partition_by)
         together = _beside_stored(load, narrowed_to(table.read(touched), load, load.columns))
         marked = together.groupBy(*load.columns).agg(F.every("is_new").alias("is_new"))
-        table.append(marked.where("is_new").drop("is_new").withColumns(stamped))
+        with shuffles_sized_for(together):
+            table.append(marked.where("is_new").drop("is_new").withColumns(stamped))
     table.compact()
     return touched
 
