@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -80,7 +81,7 @@ class MemberCounts(Stream):
 
     def save_batch(self, member_months: DataFrame, batch_id: int) -> None:
         # Spark commits a batch's state only as it is read, so it is read in full even if it was counted before.
-        with cached(member_months):
+        with cached(member_months, StorageLevel.DISK_ONLY):
             member_months.count()
             if not self.table.has_batch(batch_id):
                 self.table.replace(self._counts_with(member_months), batch_id=batch_id)

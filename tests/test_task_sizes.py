@@ -4,6 +4,7 @@ import pytest
 
 from monthwise.operators.skew import shuffle_width
 from monthwise.session import using_defaults, using_settings
+from monthwise.storage.folders import Folder
 from monthwise.storage.tables import SavedTable
 from monthwise.streaming import members
 from tests.support.build import month, record, tables
@@ -45,3 +46,10 @@ def test_ingest_shuffles_grow_with_the_batch_and_the_stored_rows_it_meets(narrow
         stream.save_batch(tables(narrow, member_months=batch)["member_months"], batch_id)
     assert (widths, narrow.conf.get(WIDTH)) == ([3, 10], "1")
     assert_rows(stream.result(), [(*row, JANUARY) for row in RECORDS])
+
+
+def test_the_state_of_member_counts_is_on_disk_in_partitions_sized_for_the_backlog(narrow, tmp_path):
+    stream = members.MemberCounts(Folder(narrow, str(tmp_path)), by=["age_band"])
+    stream.replay(tables(narrow, member_months=RECORDS), n_batches=1)
+    assert len(list(tmp_path.glob("_progress/state/0/*/1.zip"))) == 6
+    assert_rows(stream.result(), [(JANUARY, "25-34 ára", 60)])
