@@ -1,13 +1,17 @@
 """A larger input gets more tasks instead of larger ones, however narrow the session's shuffles are."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from monthwise.operators.skew import shuffle_width
+from monthwise.operators.skew import shuffle_width, spread_further
+from monthwise.plans import series
 from monthwise.session import using_defaults, using_settings
+from monthwise.sources import feeds
+from monthwise.sources.inputs import SCHEMAS
 from monthwise.storage.folders import Folder
 from monthwise.storage.tables import SavedTable
 from monthwise.streaming import members
-from tests.support.build import month, record, tables
+from tests.support.build import feed_file, feed_text, month, record, tables
 from tests.support.compare import assert_rows
 
 JANUARY = month("2020-01")
@@ -53,3 +57,45 @@ def test_the_state_of_member_counts_is_on_disk_in_partitions_sized_for_the_backl
     stream.replay(tables(narrow, member_months=RECORDS), n_batches=1)
     assert len(list(tmp_path.glob("_progress/state/0/*/1.zip"))) == 6
     assert_rows(stream.result(), [(JANUARY, "25-34 ára", 60)])
+
+
+def inputs_of_areas(spark, n_areas: int) -> dict:
+    """Prices and a survey for every area, with about 1,500 bytes of text between them. All else is empty."""
+
+    def download(area: int, number: int, feed: str) -> tuple:
+        columns = ([100 + (area + 1) * n**power % 23 for n in range(48)] for power in (2, 3))
+        return feed_file(2 * area + number, feed, feed_text("2020-01", *columns), area)
+
+    files = [download(area, *feed) for area in range(n_areas) for feed in enumerate(["prices", "survey"])]
+    return tables(spark, **dict.fromkeys(SCHEMAS, []) | {"feed_files": files})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        series.series_lead_lag,
+    ],
+)
+def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
+    parse, shares = feeds.file_observations, []
+
+    def watched(files, **options):
+        per_task = files.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("csv_text")))
+        shares.append([n_bytes for _, n_bytes in per_task.collect()])
+        return parse(files, **options)
+
+    monkeypatch.setattr(feeds, "TEXT_BYTES_PER_TASK", 4000)
+    monkeypatch.setattr(feeds, "file_observations", watched)
+    source = inputs_of_areas(narrow, 20)
+    (n_bytes,) = source["feed_files"].agg(F.sum(F.octet_length("csv_text"))).first()
+    assert job(narrow, source).collect()
+    assert max(map(sum, shares)) == n_bytes
+    assert max(share for some in shares for share in some) <= 3 * 4000
+
+
+@pytest.mark.parametrize("n_tasks", [2, 300])
+def test_a_spread_result_is_not_merged_again_even_at_the_width_of_the_session(narrow, n_tasks):
+    narrow.conf.set(WIDTH, n_tasks if n_tasks > narrow.sparkContext.defaultParallelism else 1)
+    spread = spread_further(narrow.range(20).groupBy((F.col("id") % 10).alias("key")).count(), n_tasks, "key")
+    assert spread.rdd.getNumPartitions() >= n_tasks
+    assert_rows(spread, [(key, 2) for key in range(10)])
