@@ -74,6 +74,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
     "job",
     [
         series.series_lead_lag,
+        series.series_coverage,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
