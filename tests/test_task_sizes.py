@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.operators.skew import shuffle_width, spread_further
-from monthwise.plans import national, series
+from monthwise.plans import bundle, national, series
 from monthwise.session import using_defaults, using_settings
 from monthwise.sources import feeds
 from monthwise.sources.inputs import SCHEMAS
@@ -76,6 +76,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
         series.series_lead_lag,
         series.series_coverage,
         national.all_area_indicators,
+        bundle.bundle_refresh,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
