@@ -77,6 +77,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
         series.series_coverage,
         national.all_area_indicators,
         bundle.bundle_refresh,
+        bundle.bundle_resume,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
