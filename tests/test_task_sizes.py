@@ -79,6 +79,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
         bundle.bundle_refresh,
         bundle.bundle_resume,
         dashboard.bundle_revisions,
+        bundle.bundle_with_settings,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
