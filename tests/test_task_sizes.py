@@ -82,6 +82,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
         bundle.bundle_with_settings,
         dashboard.dashboard_chart_series,
         dashboard.latest_key_figures,
+        series.yoy_change,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
