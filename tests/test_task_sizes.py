@@ -83,6 +83,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
         dashboard.dashboard_chart_series,
         dashboard.latest_key_figures,
         series.yoy_change,
+        series.area_month_panel,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
