@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.operators.skew import shuffle_width, spread_further
-from monthwise.plans import bundle, dashboard, national, series
+from monthwise.plans import bundle, dashboard, feed_intake, national, series
 from monthwise.session import using_defaults, using_settings
 from monthwise.sources import feeds
 from monthwise.sources.inputs import SCHEMAS
@@ -84,6 +84,7 @@ def inputs_of_areas(spark, n_areas: int) -> dict:
         dashboard.latest_key_figures,
         series.yoy_change,
         series.area_month_panel,
+        feed_intake.feed_series_table,
     ],
 )
 def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch, job):
