@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from monthwise.functions.labels import citizenship
 from monthwise.indicators import citizenship_shares
 from monthwise.operators.merge import insert_new
-from monthwise.operators.skew import narrowed_to
+from monthwise.operators.skew import narrowed_to, shuffles_sized_for
 from monthwise.registry import job
 from monthwise.sources.inputs import Source, load
 from monthwise.sources.members import active_records, dated_records, delay_days, rejected_records
@@ -84,7 +84,8 @@ class MemberCounts(Stream):
         with cached(member_months, StorageLevel.DISK_ONLY):
             member_months.count()
             if not self.table.has_batch(batch_id):
-                self.table.replace(self._counts_with(member_months), batch_id=batch_id)
+                with shuffles_sized_for(member_months):
+                    self.table.replace(self._counts_with(member_months), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -126,3 +126,18 @@ def test_a_replay_keeps_a_file_open_for_each_delivery_instead_of_sorting(narrow,
     result = members.stream_late_reports(narrow, tables(narrow, member_months=RECORDS))
     assert (open_files, narrow.conf.get(setting, None)) == ([REPLAY_BATCHES + 1], None)
     assert_rows(result, [(month("2020-02"), 60, 0, 31)])
+
+
+def test_the_batches_of_foreign_shares_have_small_splits_and_shuffles_of_their_size(narrow, monkeypatch):
+    save, settings = members.MemberCounts.save_batch, set()
+
+    def watched(stream, member_months, batch_id):
+        settings.add((member_months.sparkSession.conf.get(SPLIT_SIZE), shuffle_width(member_months)))
+        save(stream, member_months, batch_id)
+
+    monkeypatch.setattr(members.MemberCounts, "save_batch", watched)
+    register = [(member, None, "Ísland" if member % 4 else "Pólland") for member in range(60)]
+    source = tables(narrow, member_months=RECORDS, members=register)
+    source["member_months"] = source["member_months"].coalesce(1)
+    assert_rows(members.stream_foreign_share(narrow, source), [(JANUARY, 15, 45, 0.25)])
+    assert settings == {("16m", 2)}
