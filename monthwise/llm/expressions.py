@@ -34,7 +34,8 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     """The distinct words in lower case, every word and the one before it as indices into those, and the bounds."""
     data, bounds = arrays.flat_bytes(texts)
     spaced = arrays.binary_column(_PUNCTUATION_TO_SPACE[data], bounds).view(pa.string())
-    spellings, codes, bounds = arrays.coded_parts(pc.utf8_split_whitespace(spaced))
+    # After trailing whitespace Arrow decodes a character beyond the text, and may then leave it on the last word.
+    spellings, codes, bounds = arrays.coded_parts(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(spaced)))
     plain = pc.utf8_trim(pc.utf8_lower(spellings), OUTER_MARKS)
     words = pa.concat_arrays([pa.array([OPENING]), plain]).dictionary_encode()
     codes = words.indices.to_numpy().astype(np.int64)[codes + 1]

@@ -1,10 +1,13 @@
 import random
 import zlib
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from monthwise.llm import jobs
+from monthwise.llm import arrays, jobs
+from monthwise.llm.expressions import coded_words
 from monthwise.llm.toxicity import fit_toxicity_model, score_toxicity
 from monthwise.sources.inputs import table_path
 from tests.llm.build import ODD_DOCUMENTS, UNKEYED_DOCUMENTS, corpus, document, huge_text, labels_of, prose
@@ -48,6 +51,14 @@ def test_the_log_ratios_of_the_sample_are_those_of_dictionaries(spark, small_dat
     assert found == pytest.approx({row.doc_id: pair.log_ratio(row.text) for row in documents.itertuples()}, abs=1e-8)
 
 
+@pytest.mark.parametrize("text", ["one two.", "one two!?"])
+def test_the_last_word_does_not_depend_on_the_memory_behind_the_text(monkeypatch, text):
+    column, stray = arrays.binary_column, np.full(4, 0xFF, np.uint8)
+    monkeypatch.setattr(arrays, "binary_column", lambda flat, bounds: column(np.append(flat, stray), bounds))
+    words, codes, *_ = coded_words(pa.array([text]))
+    assert words.take(codes).to_pylist() == ["one", "two"]
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark):
     # The insults are made up for the test.
     insults = ["zö", "x😀", "qz", "wy", "zorgly"]
