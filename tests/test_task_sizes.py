@@ -62,13 +62,14 @@ def test_the_state_of_member_counts_is_on_disk_in_partitions_sized_for_the_backl
 
 
 def inputs_of_areas(spark, n_areas: int) -> dict:
-    """Prices and a survey for every area, with about 1,500 bytes of text between them. All else is empty."""
+    """Prices and a survey for every area, about 1,500 bytes together, and one superseded file. All else is empty."""
 
     def download(area: int, number: int, feed: str) -> tuple:
         columns = ([100 + (area + 1) * n**power % 23 for n in range(48)] for power in (2, 3))
         return feed_file(2 * area + number, feed, feed_text("2020-01", *columns), area)
 
     files = [download(area, *feed) for area in range(n_areas) for feed in enumerate(["prices", "survey"])]
+    files.append(feed_file(-1, "prices", files[2][-1], area=0, fetched="2025-01-01"))
     return tables(spark, **dict.fromkeys(SCHEMAS, []) | {"feed_files": files})
 
 
@@ -100,7 +101,7 @@ def test_no_task_parses_much_more_feed_text_than_its_share(narrow, monkeypatch,
     monkeypatch.setattr(feeds, "TEXT_BYTES_PER_TASK", 4000)
     monkeypatch.setattr(feeds, "file_observations", watched)
     source = inputs_of_areas(narrow, 20)
-    (n_bytes,) = source["feed_files"].agg(F.sum(F.octet_length("csv_text"))).first()
+    (n_bytes,) = source["feed_files"].where("file_id >= 0").agg(F.sum(F.octet_length("csv_text"))).first()
     assert job(narrow, source).collect()
     assert max(map(sum, shares)) == n_bytes
     assert max(share for some in shares for share in some) <= 3 * 4000
@@ -129,13 +130,13 @@ def test_a_replay_keeps_a_file_open_for_each_delivery_instead_of_sorting(narrow,
 
 
 def test_the_batches_of_foreign_shares_have_small_splits_and_shuffles_of_their_size(narrow, monkeypatch):
-    save, settings = members.MemberCounts.save_batch, set()
+    write, settings = SavedTable._write, set()
 
-    def watched(stream, member_months, batch_id):
-        settings.add((member_months.sparkSession.conf.get(SPLIT_SIZE), shuffle_width(member_months)))
-        save(stream, member_months, batch_id)
+    def watched(table, rows, level):
+        settings.add((rows.sparkSession.conf.get(SPLIT_SIZE), shuffle_width(rows)))
+        return write(table, rows, level)
 
-    monkeypatch.setattr(members.MemberCounts, "save_batch", watched)
+    monkeypatch.setattr(SavedTable, "_write", watched)
     register = [(member, None, "Ísland" if member % 4 else "Pólland") for member in range(60)]
     source = tables(narrow, member_months=RECORDS, members=register)
     source["member_months"] = source["member_months"].coalesce(1)
