@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.plans import series
+from monthwise.plans import dashboard, series
+from monthwise.plans.publish import INDICATORS
 from monthwise.sources import feeds
 from monthwise.sources.inputs import SCHEMAS
+from monthwise.window import DEFAULT_AS_OF
 from tests.support.build import feed_file, feed_text, month, tables
 from tests.support.compare import assert_rows
 
 AREAS = range(40)
 MONTHS = [month("2020-01"), month("2020-02")]
 PRICES = feed_text("2020-01", [100, 110], [200, 220])
+ROWS_PER_TASK = 10
 
 
 @pytest.fixture
@@ -22,6 +25,7 @@ def narrow(spark, monkeypatch):
     """A session with a single shuffle partition, in which a few files or rows fill a task."""
     monkeypatch.setattr(feeds, "TEXT_BYTES_PER_TASK", 4 * len(PRICES.encode()))
     monkeypatch.setattr(feeds, "DOWNLOAD_BYTES_PER_TASK", 20 * len(PRICES.encode()))
+    monkeypatch.setattr("monthwise.operators.skew.SPREAD_ROWS_PER_TASK", ROWS_PER_TASK)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -79,3 +83,35 @@ def test_long_download_histories_are_shared_out_even_within_one_area(narrow, mon
     assert_rows(current.select("area_id", "feed", "file_id"), [*expected, (0, "wages", 301)])
     assert current.rdd.getNumPartitions() >= 15
     assert max(shares) <= 80
+
+
+class BundleInMemory:
+    """Two months of slack in every area, and a policy rate that repeats each month many times. All else is empty."""
+
+    as_of, dates = DEFAULT_AS_OF, (month("2024-06"), month("2025-06"))
+
+    def __init__(self, spark, *values: float | None):
+        figures = list(zip(self.dates, values, strict=True))
+        slack = [(area, *figure) for area in AREAS for figure in figures]
+        rates = [("Ísland", date, value and value - less) for date, value in figures for less in range(30)]
+        self.spark = spark
+        self.tables = {
+            "labour_slack": spark.createDataFrame(slack, "area_id bigint, date date, value double"),
+            "policy_rates": spark.createDataFrame(rates, "local_name string, date date, policy_rate double"),
+        }
+
+    def read(self, name: str) -> DataFrame:
+        empty = self.spark.range(0).selectExpr("date(NULL) AS date", f"0D AS {INDICATORS[name].figure}")
+        return self.tables.get(name, empty)
+
+    @staticmethod
+    def lines() -> list[tuple]:
+        return [("policy_rates", None, "Ísland"), *[("labour_slack", area, None) for area in AREAS]]
+
+
+def test_bundles_are_compared_in_tasks_of_bounded_size(narrow):
+    result = dashboard.revisions(BundleInMemory(narrow, 1.0, 2.0), BundleInMemory(narrow, 1.5, None))
+    first, last = BundleInMemory.dates
+    changes = [(first, 1.0, 1.5, "revised"), (last, 2.0, None, "withdrawn")]
+    assert_rows(result, [(*line, *change) for line in BundleInMemory.lines() for change in changes])
+    assert most_rows_in_a_task(result) <= 2 * ROWS_PER_TASK
