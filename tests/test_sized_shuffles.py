@@ -115,3 +115,9 @@ def test_bundles_are_compared_in_tasks_of_bounded_size(narrow):
     changes = [(first, 1.0, 1.5, "revised"), (last, 2.0, None, "withdrawn")]
     assert_rows(result, [(*line, *change) for line in BundleInMemory.lines() for change in changes])
     assert most_rows_in_a_task(result) <= 2 * ROWS_PER_TASK
+
+
+def test_key_figures_are_picked_in_tasks_of_bounded_size(narrow):
+    result = dashboard.key_figures(BundleInMemory(narrow, 1.0, 3.0))
+    assert_rows(result, [(*line, month("2025-06"), 3.0, 1.0, 2.0, 2) for line in BundleInMemory.lines()])
+    assert most_rows_in_a_task(result) <= ROWS_PER_TASK
