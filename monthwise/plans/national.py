@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthwise.operators.skew import spread_further, tasks_for
 from monthwise.plans.bundle import SharedInputs
 from monthwise.plans.publish import INDICATORS
 from monthwise.registry import job
@@ -36,9 +37,11 @@ def all_area_indicators(spark: SparkSession, source: Source, *, as_of: date = DE
     is_weight = (F.col("measure") == "population") & (F.col("value") > 0) & (F.col("date") >= inputs.window.start)
     weights = inputs.feed("survey").where(is_weight).select("area_id", "date", F.col("value").alias("weight"))
     figures = reduce(DataFrame.union, (_area_figures(inputs, name) for name in AVERAGED + SUMMED))
+    n_tasks = tasks_for(inputs.all_feeds().where(F.col("date") >= inputs.window.start))
+    area_figures, area_weights = (spread_further(rows, n_tasks, "area_id", "date") for rows in (figures, weights))
 
     is_summed, figure, weight = F.col("indicator").isin(*SUMMED), F.col("figure"), F.col("weight")
-    contributions = figures.join(weights, ["area_id", "date"], "left").where(is_summed | weight.isNotNull())
+    contributions = area_figures.join(area_weights, ["area_id", "date"], "left").where(is_summed | weight.isNotNull())
     weighted_mean = F.try_divide(F.sum(figure * weight), F.sum(weight))
     value = F.when(is_summed | (F.count("*") == 1), F.sum(figure)).otherwise(weighted_mean)
     # The weights go along as a group without an indicator, whose sum is the month's whole population.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.plans import dashboard, series
+from monthwise.plans import dashboard, national, series
 from monthwise.plans.publish import INDICATORS
 from monthwise.sources import feeds
 from monthwise.sources.inputs import SCHEMAS
@@ -85,6 +85,23 @@ def test_long_download_histories_are_shared_out_even_within_one_area(narrow, mon
     assert max(shares) <= 80
 
 
+def test_figures_meet_their_weights_in_tasks_of_bounded_size(narrow, monkeypatch):
+    frame = type(narrow.range(0))
+    join, shares = frame.join, []
+
+    def watched(left, right, *arguments):
+        joined = join(left, right, *arguments)
+        if "weight" in right.columns:
+            shares.append(most_rows_in_a_task(joined))
+        return joined
+
+    monkeypatch.setattr(frame, "join", watched)
+    files = [feed_file(area, "survey", feed_text("2020-01", [100, 100], [5, 5]), area) for area in AREAS]
+    result = national.all_area_indicators(narrow, inputs(narrow, feed_files=files))
+    assert_rows(result, [("unemployment", "Hagstofa", date, len(AREAS), 0.05, 1.0) for date in MONTHS])
+    assert max(shares) <= 2 * ROWS_PER_TASK
+
+
 class BundleInMemory:
     """Two months of slack in every area, and a policy rate that repeats each month many times. All else is empty."""
 
