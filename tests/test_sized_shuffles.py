@@ -50,6 +50,7 @@ def most_rows_in_a_task(rows: DataFrame) -> int:
     "job",
     [
         series.series_coverage,
+        series.yoy_change,
     ],
 )
 def test_whole_files_are_shuffled_once_and_as_widely_as_their_text_needs(narrow, monkeypatch, capsys, job):
