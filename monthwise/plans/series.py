@@ -11,8 +11,9 @@ from monthwise.operators.columns import to_wide
 from monthwise.operators.correlation import lagged_correlations
 from monthwise.operators.seasonal import decompose
 from monthwise.operators.series import coverage, months_earlier, rebase, rows_earlier, standing_values
+from monthwise.operators.skew import spread_further, tasks_for
 from monthwise.registry import job
-from monthwise.sources.feeds import MEASURES, SERIES_KEYS, feed_series
+from monthwise.sources.feeds import MEASURES, SERIES_KEYS, TextSizes, feed_series
 from monthwise.sources.inputs import Source, load
 from monthwise.storage.tables import save_table
 from monthwise.window import DEFAULT_AS_OF, ReportingWindow
@@ -89,8 +90,11 @@ def rebase_index(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_A
 @job
 def area_month_panel(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """All feeds and stored series side by side, with a row per area and month."""
-    series = feed_series(load(spark, source, "feed_files")).drop("file_id").unionByName(stored_series(spark, source))
-    return save_table(to_wide(series, ["area_id", "date"], [*MEASURES, *STORED_SERIES]), output_dir, "area_month_panel")
+    files, *stored = (load(spark, source, table) for table in ("feed_files", *STORED_SERIES.values()))
+    series = feed_series(files).drop("file_id").unionByName(stored_series(spark, source))
+    n_tasks = max(TextSizes.of(files).n_tasks, tasks_for(*stored))
+    panel = to_wide(spread_further(series, n_tasks, "area_id"), ["area_id", "date"], [*MEASURES, *STORED_SERIES])
+    return save_table(panel, output_dir, "area_month_panel")
 
 
 @job

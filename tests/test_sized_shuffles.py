@@ -1,6 +1,7 @@
 """Steps that hold their rows in memory get tasks by the size of those rows, not by the session's shuffle width."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -139,3 +140,15 @@ def test_key_figures_are_picked_in_tasks_of_bounded_size(narrow):
     result = dashboard.key_figures(BundleInMemory(narrow, 1.0, 3.0))
     assert_rows(result, [(*line, month("2025-06"), 3.0, 1.0, 2.0, 2) for line in BundleInMemory.lines()])
     assert most_rows_in_a_task(result) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("with_prices", [AREAS, AREAS[:1]])
+def test_the_panel_is_laid_out_in_tasks_of_bounded_size_whichever_input_is_large(narrow, monkeypatch, with_prices):
+    monkeypatch.setattr(series, "save_table", lambda rows, *place: rows)
+    files = [feed_file(area, "prices", PRICES, area) for area in with_prices]
+    wages = [(area, datetime(2020, 1, day), 500.0 + day) for area in AREAS for day in (1, 2)]
+    panel = series.area_month_panel(narrow, inputs(narrow, feed_files=files, median_wages=wages))
+    january = [(area, MONTHS[0], 100.0 if area in with_prices else None, 502.0) for area in AREAS]
+    february = [(area, MONTHS[1], 110.0, None) for area in with_prices]
+    assert_rows(panel.select("area_id", "date", "cpi", "median_wage"), january + february)
+    assert most_rows_in_a_task(panel) <= 2 * ROWS_PER_TASK
