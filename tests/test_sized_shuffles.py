@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.plans import dashboard, national, series
+from monthwise.plans import dashboard, feed_intake, national, series
 from monthwise.plans.publish import INDICATORS
 from monthwise.sources import feeds
 from monthwise.sources.inputs import SCHEMAS
@@ -52,6 +52,7 @@ def most_rows_in_a_task(rows: DataFrame) -> int:
     [
         series.series_coverage,
         series.yoy_change,
+        feed_intake.feed_series_table,
     ],
 )
 def test_whole_files_are_shuffled_once_and_as_widely_as_their_text_needs(narrow, monkeypatch, capsys, job):
